@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from viewtally.sources.tables import SCHEMAS
@@ -31,6 +32,10 @@ def run_sql(data_dir: str, query: str, *relations: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+def stored_rows(data_dir: str, table: str) -> list[tuple]:
+    return rows_of(pq.read_table(Path(data_dir) / f"{table}.parquet"))
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     def key(row: tuple) -> tuple:
         return [repr(value) for value in row if not isinstance(value, float)], [value for value in row if isinstance(value, float)]
