@@ -65,7 +65,7 @@ def test_components_of_long_chains_and_cycles(spark):
 @pytest.mark.parametrize("max_narrow", [1, 3])
 def test_overlap_groups_with_members_that_are_everywhere(spark, max_narrow):
     rng = random.Random(max_narrow)
-    sets = {f"s{n:02}": {-1, *rng.sample(range(150), rng.randrange(1, 12))} for n in range(50)}
+    sets = {f"s{n:02}": {-1, *rng.sample(range(600), rng.randrange(1, 12))} for n in range(50)}
     for crawler, reach in [(-2, 12), (-3, 8)]:
         for name in rng.sample(sorted(sets), reach):
             sets[name].add(crawler)

@@ -44,7 +44,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """K-means, started again from other centres in the rare case that one of them ends without members."""
     for seed in range(MAX_STARTS):
-        model = KMeans(k=clusters, predictionCol="cluster_no", maxIter=MAX_ITERATIONS, seed=seed).fit(points)
+        # The default solver fails if there are fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=MAX_ITERATIONS, seed=seed, solver="row")
+        model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
             break
     return model
