@@ -7,6 +7,23 @@ MEBIBYTE = 1 << 20
 CHECKPOINT_INTERVAL_S = 10
 
 
+@dataclass(frozen=True)
+class ValidationRules:
+    """What an event needs to be counted, besides a postcode that is not blank.
+
+    Event times are accepted from ``earliest_ts`` (2020-01-01T00:00:00Z) until ``max_ahead_s`` after "now",
+    both bounds included. ``postcode_pattern`` is a regular expression for the whole postcode.
+    """
+
+    earliest_ts: int = 1_577_836_800
+    max_ahead_s: int = 3_600
+    postcode_pattern: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.earliest_ts < 0 or self.max_ahead_s < 0:
+            raise ValueError(f"time limits may not be negative: {self}")
+
+
 @dataclass(frozen=True)
 class WindowRules:
     """Tumbling event-time windows, aligned to the epoch.

@@ -3,39 +3,51 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Event times are accepted from 2020-01-01T00:00:00Z until one hour after "now", both bounds included.
-EARLIEST_EVENT_TS = 1_577_836_800
-MAX_AHEAD_S = 3_600
+from viewtally.config import ValidationRules
 
 # Code points that count as white space. No-break and zero-width spaces do not.
-WHITE_SPACE = r"\u0009-\u000D\u001C-\u0020\u1680\u2000-\u2006\u2008-\u200A\u2028\u2029\u205F\u3000"
+WHITE_SPACE = r"\u0009-\u000D\u001C-   -  -    　"
+# A postcode district: one or two letters, a digit, and at most one more letter or digit.
+DISTRICT_PATTERN = "[A-Z]{1,2}[0-9][A-Z0-9]?"
 
 VALID = "valid"
 BLANK_POSTCODE = "blank_postcode"
+BAD_POSTCODE = "bad_postcode"
 TOO_OLD = "too_old"
 FUTURE = "future"
 
 
 def is_blank(text: Column) -> Column:
-    return text.isNull() | ~text.rlike(f"[^{WHITE_SPACE}]")
+    """Null, empty or only white space. Text that starts with a visible ASCII character skips the costly search."""
+    return text.isNull() | ~(text.between("!", "~") | text.rlike(f"[^{WHITE_SPACE}]"))
+
 
+def matches_whole(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A(?:{pattern})\z")
 
-def verdict(now: Column | str = "arrived_at") -> Column:
+
+def verdict(now: Column | str = "arrived_at", rules: ValidationRules = ValidationRules()) -> Column:
     """The first rule that ``postcode`` and ``event_ts`` break, or ``'valid'``.
 
     ``now`` is a timestamp stored with the row, not the wall clock, so a retried task or a replayed
     batch reaches the same verdict. ``event_ts`` is only compared, so no value of it can overflow.
     """
-    event_ts = F.col("event_ts")
+    postcode, event_ts = F.col("postcode"), F.col("event_ts")
+    faults = F.when(is_blank(postcode), BLANK_POSTCODE)
+    if rules.postcode_pattern:
+        faults = faults.when(~matches_whole(postcode, rules.postcode_pattern), BAD_POSTCODE)
     return (
-        F.when(is_blank(F.col("postcode")), BLANK_POSTCODE)
-        .when(event_ts < EARLIEST_EVENT_TS, TOO_OLD)
-        .when(event_ts > F.unix_seconds(now) + MAX_AHEAD_S, FUTURE)
+        faults.when(event_ts < rules.earliest_ts, TOO_OLD)
+        .when(event_ts > F.unix_seconds(now) + rules.max_ahead_s, FUTURE)
         .otherwise(VALID)
     )
 
 
-def is_valid(now: Column | str = "arrived_at") -> Column:
-    """``verdict(now) = 'valid'``, written as conjuncts that can be pushed into a scan."""
-    in_range = F.col("event_ts").between(EARLIEST_EVENT_TS, F.unix_seconds(now) + MAX_AHEAD_S)
-    return in_range & ~is_blank(F.col("postcode"))
+def is_valid(now: Column | str = "arrived_at", rules: ValidationRules = ValidationRules()) -> Column:
+    """``verdict(now, rules) = 'valid'``, written as conjuncts that can be pushed into a scan."""
+    postcode = F.col("postcode")
+    in_range = F.col("event_ts").between(rules.earliest_ts, F.unix_seconds(now) + rules.max_ahead_s)
+    passes = in_range & ~is_blank(postcode)
+    return passes & matches_whole(postcode, rules.postcode_pattern) if rules.postcode_pattern else passes
+EARLIEST_EVENT_TS = 1_577_836_800
+MAX_AHEAD_S = 3_600

@@ -10,10 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -23,7 +26,15 @@ SESSION_SETTINGS = {
 
 def build_session(app_name: str = "viewtally", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results on any other session."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
+    chosen = SESSION_SETTINGS | dict(settings or {})
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="viewtally-")
     if context.getCheckpointDir() is None:
@@ -48,8 +59,12 @@ def new_run_folder(spark: SparkSession, job_name: str) -> str:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a shuffle should feed."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks a shuffle should feed: the session's own setting, but at least one for each core.
+
+    A cluster may not have all its executors yet, so there Spark's default is the lower limit too.
+    """
+    own = spark.conf.get(SHUFFLE_PARTITIONS, None) if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return max(int(own or 1), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
