@@ -33,7 +33,7 @@ class View(NamedTuple):
 
     @property
     def is_valid(self) -> bool:
-        has_text = any(not char.isspace() or char in "\x85\xa0  " for char in self.postcode or "")
+        has_text = any(not char.isspace() or char in "\x85\xa0\u2007\u202f" for char in self.postcode or "")
         return has_text and 1_577_836_800 <= self.event_ts <= self.arrived_at // SECOND + 3_600
 
 

@@ -20,16 +20,14 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
-def run_sql(data_dir: str, query: str, *relations: str) -> pa.Table:
-    """Run DuckDB SQL over the stored tables and the named statements of the library."""
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """Run one of the library's SQL statements in DuckDB, over the stored tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        for name in relations:
-            connection.execute(f"CREATE TABLE {name} AS {load_sql(name)}")
-        return pa.table(connection.sql(query))
+        return pa.table(connection.sql(load_sql(statement)))
 
 
 def stored_rows(data_dir: str, table: str) -> list[tuple]:
@@ -38,7 +36,8 @@ def stored_rows(data_dir: str, table: str) -> list[tuple]:
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     def key(row: tuple) -> tuple:
-        return [repr(value) for value in row if not isinstance(value, float)], [value for value in row if isinstance(value, float)]
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [value for value in row if isinstance(value, float)]
 
     actual, expected = sorted(actual, key=key), sorted(expected, key=key)
     for got, wanted in zip(actual, expected, strict=False):
@@ -54,7 +53,7 @@ def _close(got: object, wanted: object) -> bool:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     """The result has the columns, types and rows of the library's SQL statement ``name``."""
-    actual, expected = result.toArrow(), run_sql(data_dir, load_sql(name))
+    actual, expected = result.toArrow(), run_sql(data_dir, name)
     assert _layout(actual) == _layout(expected), f"got {_layout(actual)}, expected {_layout(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
 

@@ -14,7 +14,10 @@ from viewtally.session import build_session
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails, as on a cluster.
+        "spark.master": "local[4,2]",
+        # The queries are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "ERROR",
@@ -45,6 +48,7 @@ def _awkward_files(tmp_path_factory, awkward_tables) -> str:
 def small_blocks(monkeypatch) -> None:
     """Have ordered scans cut even a few rows into blocks, as they do with large tables."""
     monkeypatch.setattr(ordered_scan, "MIN_BLOCK_ROWS", 8)
+    monkeypatch.setattr(ordered_scan, "BLOCKS_PER_TASK", 8)
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
-"""Failing a streaming job at the worst moment."""
+"""Failing jobs and tasks at the worst moment."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
@@ -18,3 +19,14 @@ def crash_after_output(job: StreamJob, stream: DataFrame) -> None:
     job.process = process_then_fail
     with pytest.raises(StreamingQueryException, match="crash made up for the test"):
         job.drain(stream)
+
+
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die after delivering them unless they are being tried again."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task loss made up for the test")
+
+    return rows.mapInArrow(deliver, rows.schema)

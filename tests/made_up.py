@@ -18,9 +18,9 @@ START = 1_743_291_000
 LONG_MAX = 2**63 - 1
 
 POSTCODES = ["QA1", "QA1", "QA1", "QA1", "QB2", "QB2", "X9Z", "VV1"]
-ODD_POSTCODES = [None, "", " \t", " ", "\xa0", " qa1 ", "QA1\n", 'Q"\\1', "é1", "￿", "😀", "a/b=c"]
+ODD_POSTCODES = [None, "", " \t", "\u2003", "\xa0", " qa1 ", "QA1\n", 'Q"\\1', "é1", "\uffff", "😀", "a/b=c"]
 PAGES = [f"shop.example/{path}" for path in ("home", "item/1", "item/2?x=/pay", "basket", "pay#top", "thanks")]
-ODD_PAGES = [None, "", "?q", "no-slash", "a/b/pay", "shop.example/pay\n", "x/\r\x01 😀", "x/" + "y" * 20_000]
+ODD_PAGES = [None, "", "?q", "no-slash", "a/b/pay", "shop.example/pay\n", "x/\r\x01\u2028😀", "x/" + "y" * 20_000]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -41,14 +41,18 @@ def record_schema(**types) -> str:
 WRITER_SCHEMAS = {
     11: record_schema(**EVENT_TYPES),
     -7: record_schema(**EVENT_TYPES, referrer=["null", "string"]),
-    70_000: record_schema(timestamp="long", referrer=["null", "string"], webpage="string", user_id="long", postcode="string"),
+    70_000: record_schema(
+        timestamp="long", referrer=["null", "string"], webpage="string", user_id="long", postcode="string"
+    ),
     40: record_schema(**EVENT_TYPES | {"postcode": ["null", "string"]}),
 }
 
 
 def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
     columns = [column.split() for column in SCHEMAS[table].split(", ")]
-    arrays = {name: pa.array([row[index] for row in rows], _ARROW_TYPES[kind]) for index, (name, kind) in enumerate(columns)}
+    arrays = {
+        name: pa.array([row[index] for row in rows], _ARROW_TYPES[kind]) for index, (name, kind) in enumerate(columns)
+    }
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(arrays), path)
 
@@ -102,7 +106,8 @@ def awkward_views(seed: int, count: int) -> list[View]:
         event_ts = second - rng.choice([0, 0, 0, 0, 1, 4, 5, 6, 20, 34, 35, 36, 60, 65, 95, 400, -3])
         if rng.random() < 0.08:
             wild = [0, -1, 1_577_836_799, 1_577_836_800, -LONG_MAX - 1, second - 90_000, second + 36, second + 90]
-            event_ts = rng.choice(wild if n < 0.8 * count else [second + 3_600, second + 3_601, second * 1000, LONG_MAX])
+            far_ahead = [second + 3_600, second + 3_601, second * 1000, LONG_MAX]
+            event_ts = rng.choice(wild if n < 0.8 * count else far_ahead)
         event = (
             7 if rng.random() < 1 / 3 else rng.choice([-LONG_MAX - 1, LONG_MAX, *range(12)]),
             rng.choice(POSTCODES if rng.random() < 0.85 else ODD_POSTCODES),
@@ -127,7 +132,8 @@ def _binary_records(rng: random.Random) -> list[tuple]:
         schema_id = rng.choice([11, -7, 70_000] * 10 + [40])
         texts = {"postcode": view.postcode or "", "webpage": view.webpage or "", "referrer": rng.choice([None, "r"])}
         payload = encode_avro(schema_id, WRITER_SCHEMAS[schema_id], view.event | texts)
-        damaged = [None, b"", payload[:4], payload[:-1], payload + b"!", b"\x00\xff" + payload, payload[:6] + varint(-2)]
+        damaged = [None, b"", payload[:4], payload[:-1]]
+        damaged += [payload + b"!", b"\x00\xff" + payload, payload[:6] + varint(-2)]
         key = rng.choice([view.postcode] * 8 + [None, "ZZ9"])
         records.append((*view[:3], key, rng.choice(damaged) if rng.random() < 0.1 else payload))
     return records
@@ -192,7 +198,10 @@ def _collected(rng: random.Random, lines: Sequence[str]) -> list[tuple]:
     rows = []
     for line_no, line in enumerate(lines):
         file_no = rng.randrange(20)
-        committed_at = limits[file_no] if file_no < 4 else (START + rng.randrange(3_000)) * SECOND + rng.choice([0, 999])
+        if file_no < len(limits):
+            committed_at = limits[file_no]
+        else:
+            committed_at = (START + rng.randrange(3_000)) * SECOND + rng.choice([0, 999])
         rows += [(rng.choice("aab"), f"f/{file_no}", line_no, committed_at, line)] * rng.choice([1, 1, 1, 2])
     rng.shuffle(rows)
     return rows
@@ -208,7 +217,8 @@ def _count_lines(rng: random.Random) -> list[str]:
             "window_end": f"2025-03-29T23:{minute + rng.choice([1, 1, 1, 1, 5, 0])}:{second}Z",
             "count": rng.randrange(5),
         }
-        faults = [{"count": -1}, {"count": 1.0}, {"count": "1"}, {"postcode": None}, {"window_end": "2025-02-30T00:00:00Z"}]
+        faults = [{"count": -1}, {"count": 1.0}, {"count": "1"}, {"postcode": None}]
+        faults += [{"window_end": "2025-02-30T00:00:00Z"}]
         line = json.dumps(result | (rng.choice(faults) if rng.random() < 0.1 else {}), sort_keys=rng.random() < 0.1)
         lines.append(line if rng.random() < 0.95 else rng.choice(["", line[:40], line.replace("Z", "")]))
     return lines
@@ -217,7 +227,9 @@ def _count_lines(rng: random.Random) -> list[str]:
 def awkward_tables() -> dict[str, list[tuple]]:
     rng = random.Random(0)
     records = _binary_records(rng)
-    messages = [(*view[:3], None, _json_text(rng, view) if rng.random() < 0.98 else None) for view in awkward_views(3, 500)]
+    messages = [
+        (*view[:3], None, _json_text(rng, view) if rng.random() < 0.98 else None) for view in awkward_views(3, 500)
+    ]
     letters = [rng.choice(["", "[LATE] "]) + _json_text(rng, view) for view in awkward_views(4, 400)]
     review_times = [(1_743_984_000 + step) * SECOND for step in (-9, -1, 0)]
     return {
@@ -229,5 +241,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "metric_samples": _metric_samples(rng),
         "count_log": _collected(rng, _count_lines(rng)),
         "dead_letters": _collected(rng, letters),
-        "user_reviews": [(rng.randrange(14), rng.choice(review_times), rng.choice([None, True, False])) for _ in range(30)],
+        "user_reviews": [
+            (rng.randrange(14), rng.choice(review_times), rng.choice([None, True, False])) for _ in range(30)
+        ],
     }

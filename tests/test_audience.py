@@ -4,16 +4,13 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from tests.by_hand import smallest_connected
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.by_hand import View, smallest_connected
+from tests.compare import assert_same_rows, rows_of, run_sql, stored_rows
 from viewtally.catalog import JOBS
+from viewtally.operators.views import valid_views
 from viewtally.plans.audience.estimates import heavy_values, reach_to_date, store_audiences
 
 
-def exact(data_dir, query):
-    return rows_of(run_sql(data_dir, query, "valid_views"))
-
-
 def assert_good_estimates(pairs):
     pairs = list(pairs)
     assert all(abs(estimate - truth) <= max(0.15 * truth, 5) for estimate, truth in pairs)
@@ -21,7 +18,7 @@ def assert_good_estimates(pairs):
 
 
 def test_page_importance(spark, data_dir):
-    moves = rows_of(run_sql(data_dir, "SELECT from_page, to_page, move_share FROM page_transitions", "page_transitions"))
+    moves = rows_of(run_sql(data_dir, "page_transitions").select(["from_page", "to_page", "move_share"]))
     pages = {page for move in moves for page in move[:2]}
     dead_ends = pages - {move[0] for move in moves}
     scores = dict.fromkeys(pages, 1 / len(pages))
@@ -34,7 +31,10 @@ def test_page_importance(spark, data_dir):
 
 
 def test_linked_postcode_groups(spark, data_dir):
-    audiences = {postcode: set(users) for postcode, users in exact(data_dir, "SELECT postcode, list(user_id) FROM valid_views GROUP BY 1")}
+    audiences = defaultdict(set)
+    for view in map(View._make, stored_rows(data_dir, "page_views")):
+        if view.is_valid:
+            audiences[view.postcode].add(view.user_id)
     links = [
         (one, other)
         for one, other in combinations(audiences, 2)
@@ -47,18 +47,14 @@ def test_linked_postcode_groups(spark, data_dir):
 
 
 def test_hourly_users(spark, data_dir):
-    query = "SELECT postcode, date_trunc('hour', event_time), count(*), count(DISTINCT user_id) FROM valid_views GROUP BY ALL"
-    truth, estimates = sorted(exact(data_dir, query)), sorted(rows_of(JOBS["approx_hourly_users_stream"](spark, data_dir)))
+    truth = sorted(rows_of(run_sql(data_dir, "exact_hourly_users")))
+    estimates = sorted(rows_of(JOBS["approx_hourly_users_stream"](spark, data_dir)))
     assert [row[:3] for row in estimates] == [row[:3] for row in truth]
     assert_good_estimates((estimate[3], row[3]) for estimate, row in zip(estimates, truth, strict=True))
 
 
 def test_user_reach(spark, data_dir):
-    truth, seen = [], defaultdict(set)
-    query = "SELECT page, event_time::DATE, list(DISTINCT user_id) FROM valid_views WHERE page IS NOT NULL GROUP BY ALL"
-    for page, day, users in sorted(exact(data_dir, query)):
-        seen[page].update(users)
-        truth.append((page, day, len(users), len(seen[page])))
+    truth = sorted(rows_of(run_sql(data_dir, "exact_user_reach")))
     estimates = sorted(rows_of(JOBS["approx_user_reach"](spark, data_dir)))
     assert [row[:2] for row in estimates] == [row[:2] for row in truth]
     for column in (2, 3):
@@ -74,17 +70,17 @@ def test_large_audiences_stay_small_on_disk(spark, tmp_path):
         "timestamp_seconds(1800000000) AS arrived_at",
     )
     for load_id in ("first", "overlapping"):
-        store_audiences(views, str(tmp_path), load_id)
+        store_audiences(valid_views(views), str(tmp_path), load_id)
     first, second = reach_to_date(spark, str(tmp_path)).orderBy("event_day").collect()
-    assert_good_estimates([(first.users_to_date, 200_000), (second.day_users, 200_000), (second.users_to_date, 300_000)])
+    estimates = (first.users_to_date, second.day_users, second.users_to_date)
+    assert_good_estimates(zip(estimates, (200_000, 200_000, 300_000), strict=True))
     assert spark.read.parquet(str(tmp_path)).where("length(users) > 17000").isEmpty()
 
 
 def test_delay_quantiles(spark, data_dir):
-    query = "SELECT date_trunc('hour', arrived_at), list(epoch_us(arrived_at) // 1000 - event_ts * 1000) FROM valid_views GROUP BY 1"
-    hours = dict(exact(data_dir, query))
+    hours = dict(rows_of(run_sql(data_dir, "sorted_hourly_delays")))
     for hour, count, *quantiles, longest in rows_of(JOBS["approx_delay_quantiles"](spark, data_dir)):
-        delays = sorted(hours.pop(hour))
+        delays = hours.pop(hour)
         assert (count, longest) == (len(delays), delays[-1])
         for estimate, share in zip(quantiles, (0.5, 0.95, 0.99), strict=True):
             low, high = (delays[math.ceil((share + error) * count) - 1] for error in (-0.005, 0.005))
@@ -92,12 +88,7 @@ def test_delay_quantiles(spark, data_dir):
     assert not hours
 
 
-def test_heavy_pages(spark, data_dir):
-    query = """SELECT webpage, count(*) FROM valid_views WHERE webpage IS NOT NULL
-               GROUP BY 1 QUALIFY 1000 * count(*) >= sum(count(*)) OVER ()"""
-    assert_same_rows(rows_of(JOBS["approx_heavy_pages"](spark, data_dir)), exact(data_dir, query))
-
-
 def test_a_heavy_value_is_found_in_a_long_tail(spark):
-    rows = spark.range(200_000).selectExpr("CASE WHEN id % 1000 = 0 THEN 'even' WHEN id < 202 THEN 'early' ELSE string(id) END AS item")
+    item = "CASE WHEN id % 1000 = 0 THEN 'even' WHEN id < 202 THEN 'early' ELSE string(id) END AS item"
+    rows = spark.range(200_000).selectExpr(item)
     assert_same_rows(rows_of(heavy_values(rows, "item", 0.001)), [("even", 200), ("early", 201)])

@@ -1,6 +1,7 @@
 """The streaming count job: event-by-event semantics, whatever the batches, stops and crashes."""
 
-import json
+from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,17 +9,18 @@ from pyspark.errors import StreamingQueryException
 
 from tests import by_hand
 from tests.by_hand import SECOND, View, in_arrival_order
-from tests.compare import assert_same_rows, rows_of, stored_rows
-from tests.failures import crash_after_output
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
+from tests.failures import crash_after_output, losing_first_attempts
 from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at
 from viewtally import storage
-from viewtally.config import OutputFolders, RollingPolicy, WindowRules
+from viewtally.config import CountSettings, OutputFolders, RollingPolicy, ValidationRules, WindowRules
 from viewtally.sinks.lines import read_count_lines, read_lines
+from viewtally.sources import streams
 from viewtally.sources.registry import stored_schemas
-from viewtally.sources.streams import replay_topic
 from viewtally.streaming.counting.count_job import CountJob
 from viewtally.streaming.counting.formats import avro_payloads
-from viewtally.streaming.counting.stored import count_json_topic, topic_count_job
+from viewtally.streaming.counting.stored import count_json_topic, emission_log_stream, topic_count_job
+from viewtally.streaming.counting.watermarked import WatermarkedCounts, watermarked_counts_stream
 
 
 @pytest.fixture
@@ -28,7 +30,7 @@ def folders(tmp_path):
 
 @pytest.fixture
 def new_job(spark, tmp_path, folders):
-    return lambda **settings: CountJob(spark, folders, str(tmp_path / "checkpoint"), **settings)
+    return partial(CountJob, spark, folders, str(tmp_path / "checkpoint"))
 
 
 @pytest.fixture
@@ -71,7 +73,7 @@ def test_a_window_fires_is_revised_and_closes(spark, new_job, inbox):
     assert lines_in(spark, job.folders.dead_letters) == [f"[LATE] {views[7].line}"]
 
     for _ in range(2):
-        new_job().run_to_end(inbox.stream)
+        new_job().drain(inbox.stream).finish()
         assert results_of(job)[4:] == [(180, 1, "on_time")]
     assert lines_in(spark, job.folders.counts)[0] == (
         '{"postcode":"QA1","window_start":"2025-03-29T23:30:00Z","window_end":"2025-03-29T23:31:00Z","count":1}'
@@ -97,7 +99,7 @@ def test_crashes_lose_and_repeat_nothing(new_job, inbox, awkward_tables, monkeyp
         new_job().drain(inbox.add(second))
 
     job = new_job()
-    job.run_to_end(inbox.add(third))
+    job.drain(inbox.add(third)).finish()
     assert list(Path(job.folders.counts).glob("_staging/**/*.txt")), "the failed attempt left files behind"
     assert_outputs(job, views, by_hand.count_stream(views))
 
@@ -105,8 +107,9 @@ def test_crashes_lose_and_repeat_nothing(new_job, inbox, awkward_tables, monkeyp
 @pytest.mark.parametrize("rules", [WindowRules(), WindowRules(minutes=7, bound_s=0, grace_s=500)])
 def test_binary_topic_under_the_slowest_partitions_clock(spark, tmp_path, new_job, awkward_tables, rules):
     records = in_arrival_order(awkward_tables["topic_records"])
-    job = new_job(rules=rules, message_format=avro_payloads(lambda: WRITER_SCHEMAS), source_partitions=[0, 1, 5])
-    job.run_to_end(Inbox(spark, tmp_path, "topic_records").add(records[:30], records[30:333], records[333:]))
+    stream = Inbox(spark, tmp_path, "topic_records").add(records[:30], records[30:333], records[333:])
+    binary = avro_payloads(lambda: WRITER_SCHEMAS)
+    job = new_job(CountSettings(rules), message_format=binary, source_partitions=[0, 1, 5]).drain(stream).finish()
 
     views = by_hand.decoded_views(records, WRITER_SCHEMAS)
     assert_outputs(job, views, by_hand.count_stream(views, rules, partitions=[0, 1, 5]))
@@ -116,8 +119,8 @@ def test_binary_topic_under_the_slowest_partitions_clock(spark, tmp_path, new_jo
 
 def test_final_results_are_published_once(spark, new_job, inbox, awkward_tables):
     views, rules = in_arrival_order(awkward_tables["page_views"]), WindowRules(minutes=5)
-    job = new_job(rules=rules, final_only=True)
-    job.run_to_end(inbox.add(views[:450], views[450:]))
+    job = new_job(CountSettings(rules, final_only=True))
+    job.drain(inbox.add(views[:450], views[450:])).finish()
     expected = [(*window, total, "final") for window, total in by_hand.count_stream(views, rules).totals.items()]
     assert_same_rows(rows_of(read_count_lines(spark, job.folders.counts).drop("line_text")), expected)
 
@@ -145,7 +148,7 @@ def test_json_payloads_are_kept_as_received(spark, tmp_path, folders, awkward_di
 
 
 def test_raw_files_roll_at_about_the_size_limit(new_job, inbox):
-    job = new_job(rolling=RollingPolicy(max_bytes=2_000)).drain(inbox.add(views_at(*range(400))))
+    job = new_job(CountSettings(rolling=RollingPolicy(max_bytes=2_000))).drain(inbox.add(views_at(*range(400))))
     sizes = [path.stat().st_size for path in Path(job.folders.raw).rglob("*.txt")]
     assert 1_500 < max(sizes) <= 2_000
 
@@ -153,13 +156,68 @@ def test_raw_files_roll_at_about_the_size_limit(new_job, inbox):
 def test_a_checkpoint_refuses_other_windows(new_job):
     assert new_job().interval_s == 10
     with pytest.raises(ValueError, match="checkpoint holds windows"):
-        new_job(rules=WindowRules(minutes=5))
+        new_job(CountSettings(WindowRules(minutes=5)))
+
+
+def test_validation_rules_may_change_at_a_restart(new_job, inbox):
+    views = views_at(0, postcode="qa1") + views_at(-START + 1_000)
+    assert new_job().drain(inbox.add(views)).counters()["too_old"] == 1
+
+    other_rules = ValidationRules(earliest_ts=0, postcode_pattern="[A-Z]+[0-9]")
+    counters = new_job(CountSettings(validation=other_rules)).drain(inbox.add(views)).counters()
+    assert (counters["too_old"], counters["bad_postcode"], counters["late_routed_count"]) == (1, 1, 1)
+
+
+def test_a_batch_without_valid_events_moves_no_clock(new_job, inbox):
+    views = views_at(10) + views_at(500, postcode=" ") + views_at(20)
+    job = new_job().drain(inbox.add(*([view] for view in views))).finish()
+    assert results_of(job) == [(0, 2, "on_time")]
+
+
+def test_lost_tasks_change_no_output(new_job, inbox, awkward_tables):
+    views = awkward_tables["page_views"]
+    job = new_job().drain(losing_first_attempts(inbox.add(views))).finish()
+    assert_outputs(job, views, by_hand.count_stream(views))
 
 
 def test_replay_delivers_batches_in_arrival_order(spark, tmp_path, awkward_dir, awkward_tables):
     batches = []
-    stream = replay_topic(spark, awkward_dir, "page_views", str(tmp_path), min_batches=4)
-    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(in_arrival_order(rows_of(batch))))
-    writer.option("checkpointLocation", str(tmp_path / "query")).trigger(availableNow=True).start().awaitTermination()
+    replay = partial(streams.replay_topic, spark, awkward_dir, "page_views", str(tmp_path / "replay"), min_batches=4)
+    # A first run releases one batch and stops without reading it.
+    next(replay())
+    for stream in replay():
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(in_arrival_order(rows_of(batch))))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "query")).awaitTermination()
     assert len(batches) == 4
     assert [View(*row) for batch in batches for row in batch] == in_arrival_order(awkward_tables["page_views"])
+
+
+def test_a_topic_larger_than_one_batch_and_a_second_run(spark, tmp_path, monkeypatch, awkward_dir):
+    size = storage.size_in_bytes(spark, f"{awkward_dir}/page_views.parquet")
+    monkeypatch.setattr(streams, "BATCH_BYTES_PER_CORE", size // 10)
+    for _ in range(2):
+        emitted = emission_log_stream(spark, awkward_dir, work_dir=str(tmp_path))
+        assert_matches_sql(emitted, awkward_dir, "emission_log_stream")
+    assert len(storage.list_names(spark, f"{tmp_path}/checkpoint/query/commits")) == 3
+
+
+def test_the_watermark_closes_windows_between_batches(spark, tmp_path, inbox):
+    new_watermarked_job = partial(WatermarkedCounts, spark, str(tmp_path / "counts"), str(tmp_path / "checkpoint"))
+    views = views_at(10, 94, 30, 95, 31, 200, 32, 70)
+    new_watermarked_job().drain(inbox.add(views[:2], views[2:5]))
+    crash_after_output(new_watermarked_job(), inbox.add(views[5:7]))
+    job = new_watermarked_job().drain(inbox.stream).drain(inbox.add(views[7:]))
+    published = rows_of(read_count_lines(spark, job.folder).select("window_start", "view_count"))
+    assert sorted(published) == [(START * SECOND, 3), ((START + 60) * SECOND, 2)]
+
+
+def test_watermarked_counts_of_a_topic_that_fits_one_batch(spark, data_dir):
+    valid = [view for view in map(View._make, stored_rows(data_dir, "page_views")) if view.is_valid]
+    clock = max(view.event_ts for view in valid)
+    counts = Counter((view.postcode, view.event_ts // 60 * 60) for view in valid)
+    closed = [
+        (postcode, start * SECOND, (start + 60) * SECOND, count)
+        for (postcode, start), count in counts.items()
+        if start + 95 <= clock
+    ]
+    assert_same_rows(rows_of(watermarked_counts_stream(spark, data_dir)), closed)

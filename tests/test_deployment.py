@@ -1,17 +1,16 @@
-"""Settings, logins and the command line. Every host name and login here is made up for the tests."""
+"""Settings, logins and connections. Every host name and login here is made up for the tests."""
 
 import io
 import json
 from types import SimpleNamespace
+from unittest.mock import Mock
+from urllib.error import HTTPError
 
 import pytest
 
 from tests import by_hand
-from tests.compare import assert_matches_sql
 from tests.made_up import WRITER_SCHEMAS, Inbox
-from viewtally import cli
-from viewtally.catalog import JOBS
-from viewtally.config import OutputFolders, RollingPolicy, WindowRules
+from viewtally.config import OutputFolders, RollingPolicy, ValidationRules, WindowRules
 from viewtally.session import default_settings, shared_folder
 from viewtally.sinks.lines import read_lines
 from viewtally.sources import registry
@@ -32,7 +31,13 @@ def logins(monkeypatch):
 
 @pytest.mark.parametrize(
     "build",
-    [lambda: WindowRules(0), lambda: WindowRules(grace_s=-1), lambda: RollingPolicy(max_bytes=0), lambda: OutputFolders("a", "a/")],
+    [
+        lambda: WindowRules(0),
+        lambda: WindowRules(grace_s=-1),
+        lambda: ValidationRules(max_ahead_s=-1),
+        lambda: RollingPolicy(max_bytes=0),
+        lambda: OutputFolders("a", "a/"),
+    ],
 )
 def test_impossible_settings_are_refused(build):
     with pytest.raises(ValueError):
@@ -85,8 +90,8 @@ def test_live_job_runs_on_and_keeps_its_login_to_itself(spark, tmp_path, monkeyp
     monkeypatch.setattr(live, "stream_topic", lambda *_: connector_rows)
     monkeypatch.setattr(registry.urllib.request, "urlopen", answer)
     caplog.set_level("INFO", "viewtally")
-    folders = OutputFolders.under(str(tmp_path))
-    query = live.start_live_count(spark, TOPIC, folders, str(tmp_path / "checkpoint"), registry_url="https://registry.example/")
+    folders, checkpoint = OutputFolders.under(str(tmp_path)), str(tmp_path / "checkpoint")
+    query = live.start_live_count(spark, TOPIC, folders, checkpoint, registry_url="https://registry.example/")
     try:
         while query.lastProgress is None:
             query.awaitTermination(1)
@@ -101,15 +106,16 @@ def test_live_job_runs_on_and_keeps_its_login_to_itself(spark, tmp_path, monkeyp
     assert not any(b"made-up" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
 
 
-def test_command_line(spark, tmp_path, monkeypatch, capsys, awkward_dir, awkward_tables):
-    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    cli.main(["jobs"])
-    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+def test_a_short_registry_outage_is_waited_out(monkeypatch):
+    answers = [TimeoutError(), HTTPError("", 503, "", {}, None), io.StringIO('[{"id": 1, "schema": "{}"}]')]
+    monkeypatch.setattr(registry, "RETRY_PAUSES_S", (0, 0))
+    monkeypatch.setattr(registry.urllib.request, "urlopen", Mock(side_effect=answers))
+    assert registry.fetch_schemas("https://registry.example") == {1: "{}"}
 
-    cli.main(["run", "postcode_minute_counts", "--data-dir", awkward_dir, "--output", str(tmp_path / "result")])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), awkward_dir, "postcode_minute_counts")
 
-    folders = [f"--{name}={tmp_path / name}" for name in ("raw", "counts", "dead-letters", "checkpoint")]
-    cli.main(["count", "page_views", "--data-dir", awkward_dir, "--window-minutes", "5", *folders])
-    late = by_hand.count_stream(awkward_tables["page_views"], WindowRules(minutes=5)).late
-    assert json.loads(capsys.readouterr().out)["late_routed_count"] == len(late)
+def test_a_refused_registry_login_is_not_tried_again(monkeypatch):
+    refuse = Mock(side_effect=HTTPError("", 401, "", {}, None))
+    monkeypatch.setattr(registry.urllib.request, "urlopen", refuse)
+    with pytest.raises(HTTPError):
+        registry.fetch_schemas("https://registry.example")
+    assert refuse.call_count == 1

@@ -35,8 +35,8 @@ def test_verdicts_at_the_bounds(table):
         ("QA1", START + 3_600, "valid"),
         ("QA1", START + 3_601, "future"),
         ("QA1", LONG_MAX, "future"),
-        *((blank, 0, "blank_postcode") for blank in (None, "", "  ", "\t\n", " ", "\x1c", "　")),
-        *((space, START, "valid") for space in ("\xa0", " ", "​", "\x85")),
+        *((blank, 0, "blank_postcode") for blank in (None, "", "  ", "\t\n", "\u2003", "\x1c", "\u3000")),
+        *((space, START, "valid") for space in ("\xa0", "\u2007", "\u200b", "\x85")),
     ]
     views = table("page_views", [(0, 0, START * SECOND + 999_999, 1, postcode, None, ts) for postcode, ts, _ in cases])
     judged = views.select("postcode", "event_ts", verdict(), is_valid())
@@ -54,16 +54,17 @@ def test_json_is_read_strictly(table):
     plain = '{"user_id":1,"postcode":"QA1","webpage":"a","timestamp":2}'
     numbers = ["-0", "02", "2.0", "2e0", "+2", "NaN", '"2"', "true", "[2]", "null", "1e999", "9" * 18, "9" * 19]
     numbers += [str(LONG_MAX), str(-LONG_MAX - 1), str(-LONG_MAX - 2)]
-    texts = [r'"Q\/"', r'"😀"', r'"\x"', '"\t"', '"a"b"', "'a'", "{}", "7", '""', '":, }"']
+    texts = [r'"Q\/"', r'"😀"', r'"\ud83d\ude00"', r'"\x"', '"\t"', '"a"b"', "'a'", "{}", "7", '""', '":, }"']
     endings = ["}\n", "} x", "}{}", "},1", "},1]", "}]", ",}", "}//", ',"timestamp":3}', ',"user_id":null}']
-    endings += [',"x":{"a":1,"a":2}}', r',"user_id":5}', ',"Postcode":5}', ',"x":Infinity}']
-    payloads = [None, "", " ", "null", "7", "{}", f"[{plain}]", f"﻿{plain}", f"\r\n\t {plain}", json.dumps(plain)]
+    endings += [',"x":{"a":1,"a":2}}', ',"user_id":5}', r',"user\u005fid":5}', ',"Postcode":5}', ',"x":Infinity}']
+    payloads = [None, "", " ", "null", "7", "{}", f"[{plain}]", f"\ufeff{plain}", f"\r\n\t {plain}", json.dumps(plain)]
     payloads += [plain.replace(":2", f":{number}") for number in numbers]
     payloads += [plain.replace('"QA1"', text) for text in texts]
     payloads += [plain[:-1] + ending for ending in endings]
     payloads += [plain[:cut] for cut in range(len(plain))]
 
-    events = decode_json_events(table("json_messages", [(0, 0, 0, None, payload) for payload in payloads]).select("payload"))
+    messages = table("json_messages", [(0, 0, 0, None, payload) for payload in payloads])
+    events = decode_json_events(messages.select("payload"))
     assert_same_rows(rows_of(events), [(payload, *by_hand.decode_json(payload)) for payload in payloads])
 
 
@@ -93,7 +94,8 @@ def test_randomly_damaged_binary_payloads(table):
 
 
 def test_new_fields_of_other_primitive_types_are_skipped(table):
-    schema = record_schema(flag="boolean", price=["double", "null"], day={"type": "int", "logicalType": "date"}, **EVENT_TYPES)
+    day = {"type": "int", "logicalType": "date"}
+    schema = record_schema(flag="boolean", price=["double", "null"], day=day, **EVENT_TYPES)
     event = by_hand.encode_avro(1, WRITER_SCHEMAS[11], {"user_id": 3, "postcode": "P", "webpage": "w", "timestamp": 4})
     payload = event[:5] + b"\x01" + varint(0) + bytes(8) + varint(20_000) + event[5:]
     records = table("topic_records", [(0, 0, 0, None, payload)]).select("payload")
@@ -115,14 +117,15 @@ def test_binary_topic_reports(spark, data_dir):
 
     keys, partitions, hours = defaultdict(list), defaultdict(set), defaultdict(list)
     for (partition, _, arrived_at, key, payload), (status, _, postcode, *_) in zip(records, decoded, strict=True):
-        hours[partition, arrived_at - arrived_at % (3_600 * SECOND)].append(None if status == "ok" else len(payload or b""))
+        hour = arrived_at - arrived_at % (3_600 * SECOND)
+        hours[partition, hour].append(None if status == "ok" else len(payload or b""))
         if status == "ok":
             keys[postcode].append(key)
             partitions[postcode].add(partition)
-    audit = [
-        (postcode, len(found), found.count(None), sum(key not in (None, postcode) for key in found), len(partitions[postcode]))
-        for postcode, found in keys.items()
-    ]
+    audit = []
+    for postcode, found in keys.items():
+        wrong = sum(key not in (None, postcode) for key in found)
+        audit.append((postcode, len(found), found.count(None), wrong, len(partitions[postcode])))
     assert_same_rows(rows_of(JOBS["record_key_audit"](spark, data_dir)), audit)
 
     so_far, failures = Counter(), []
@@ -136,7 +139,8 @@ def test_binary_topic_reports(spark, data_dir):
 def test_key_hash_matches_the_brokers_published_values(spark):
     published = {"21": -973932308, "foobar": -790332482, "a-little-bit-long-string": -985981536, "abc": 479470107}
     keys = spark.createDataFrame([(key,) for key in published], "key string")
-    assert dict(rows_of(keys.select("key", key_hash("key")))) == {key: value % 2**31 for key, value in published.items()}
+    hashes = dict(rows_of(keys.select("key", key_hash("key"))))
+    assert hashes == {key: value % 2**31 for key, value in published.items()}
 
 
 def test_published_records(spark, data_dir):

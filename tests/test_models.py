@@ -1,5 +1,7 @@
 """Models are judged on data that they have not seen."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from tests.by_hand import SECOND, View
 from tests.compare import assert_same_rows, rows_of, run_sql, stored_rows
 from tests.made_up import START, views_at, write_tables
 from viewtally.plans.models.anomalies import metric_anomaly_scores
-from viewtally.plans.models.bots import bot_user_scores
+from viewtally.plans.models.bots import bot_user_scores, human_minute_counts
 from viewtally.plans.models.clusters import postcode_profile_clusters
 from viewtally.plans.models.forecast import traffic_forecast
 
@@ -16,18 +18,8 @@ APRIL_7 = APRIL_1 + 6 * 86_400
 
 
 def test_forecast_reports_actuals_and_baseline(spark, data_dir):
-    query = """
-        WITH history AS (FROM valid_views WHERE greatest(arrived_at, event_time) < DATE '2025-04-01'),
-        hours AS (SELECT postcode, unnest(range(DATE '2025-04-01', DATE '2025-04-02', INTERVAL 1 HOUR)) AS hour_start
-                  FROM (SELECT DISTINCT postcode FROM history))
-        SELECT postcode, hour_start,
-               (SELECT count(*) FROM valid_views
-                WHERE postcode = hours.postcode AND date_trunc('hour', event_time) = hour_start),
-               (SELECT count(*) FROM history
-                WHERE postcode = hours.postcode AND date_trunc('hour', event_time) + INTERVAL 1 DAY = hour_start)
-        FROM hours"""
     forecast = rows_of(traffic_forecast(spark, data_dir))
-    assert_same_rows([row[:4] for row in forecast], rows_of(run_sql(data_dir, query, "valid_views")))
+    assert_same_rows([row[:4] for row in forecast], rows_of(run_sql(data_dir, "forecast_day_views")))
     assert all(0 <= row[4] < np.inf for row in forecast)
 
 
@@ -44,8 +36,11 @@ def test_forecast_beats_the_day_before_without_seeing_the_day(spark, tmp_path, s
 
 
 def test_clusters_are_tight_and_stable(spark, sample_dir):
-    query = "SELECT postcode, list(hour(event_time)) FROM valid_views GROUP BY 1 HAVING count(*) >= 50"
-    hours = dict(rows_of(run_sql(sample_dir, query, "valid_views")))
+    hours = defaultdict(list)
+    for view in map(View._make, stored_rows(sample_dir, "page_views")):
+        if view.is_valid:
+            hours[view.postcode].append(view.event_ts // 3_600 % 24)
+    hours = {postcode: found for postcode, found in hours.items() if len(found) >= 50}
     postcodes, counts, clusters, reported = zip(*rows_of(postcode_profile_clusters(spark, sample_dir)), strict=True)
     assert sorted(zip(postcodes, counts, strict=True)) == sorted((postcode, len(hours[postcode])) for postcode in hours)
     assert set(clusters) == {0, 1, 2}
@@ -64,15 +59,8 @@ def test_fewer_profiles_than_clusters(spark, tmp_path):
 
 
 def test_bot_labels_and_splits(spark, data_dir):
-    query = """
-        SELECT user_id, views, is_bot,
-               CASE WHEN is_bot IS NULL THEN 'unlabelled' WHEN epoch(reviewed_at) < epoch(DATE '2025-04-07') THEN 'train'
-                    ELSE 'test' END
-        FROM (SELECT user_id, count(*) AS views FROM valid_views GROUP BY 1)
-        LEFT JOIN (FROM user_reviews WHERE is_bot IS NOT NULL) USING (user_id)
-        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY reviewed_at DESC, is_bot DESC) = 1"""
     users = rows_of(bot_user_scores(spark, data_dir))
-    assert_same_rows([row[:4] for row in users], rows_of(run_sql(data_dir, query, "valid_views")))
+    assert_same_rows([row[:4] for row in users], rows_of(run_sql(data_dir, "user_verdicts")))
     assert all(0 <= row[4] <= 1 for row in users)
 
 
@@ -91,14 +79,29 @@ def test_held_out_bots_outscore_people_by_behaviour_alone(spark, tmp_path, sampl
     assert {-row[0]: row[4] for row in again} == pytest.approx({row[0]: row[4] for row in users}, abs=1e-6)
 
 
+def test_bots_are_set_apart_in_the_minute_counts(spark, data_dir):
+    users = rows_of(bot_user_scores(spark, data_dir))
+    bots = {user for user, _, is_bot, _, score in users if (score > 0.5 if is_bot is None else is_bot)}
+    windows = defaultdict(Counter)
+    for view in map(View._make, stored_rows(data_dir, "page_views")):
+        if view.is_valid:
+            windows[view.postcode, view.event_ts // 60 * 60 * SECOND][view.user_id in bots] += 1
+    expected = [(*window, views[False], views[True]) for window, views in windows.items()]
+    assert_same_rows(rows_of(human_minute_counts(spark, data_dir)), expected)
+
+
 def test_unusual_minutes_stand_out_below_the_fixed_limits(spark, tmp_path):
-    usual = {"records_lag_max": 1.0, "records_in_per_second": 100.0, "checkpoint_duration_ms": 200.0}
-    incidents = {(10, "records_lag_max"): 8.0, (20, "records_in_per_second"): 30.0, (30, "checkpoint_duration_ms"): 5_000.0}
-    harmless = {(40, "checkpoint_duration_ms"): 5.0, (45, "records_lag_max"): float("nan")}
-    readings = incidents | harmless
+    lag, inflow, checkpoint = "records_lag_max", "records_in_per_second", "checkpoint_duration_ms"
+    usual = {lag: 1.0, inflow: 100.0, checkpoint: 200.0}
+    incidents = {(10, lag): 8.0, (20, inflow): 30.0, (30, checkpoint): 5_000.0}
+    harmless = {(40, checkpoint): 5.0, (45, lag): float("nan")}
+
+    def reading(metric, second):
+        return (incidents | harmless).get((second // 60, metric), usual[metric] * (1 + second % 7 / 100))
+
     samples = [
-        ("a", "one", metric, (START + second) * SECOND, readings.get((second // 60, metric), level * (1 + second % 7 / 100)))
-        for metric, level in usual.items()
+        ("a", "one", metric, (START + second) * SECOND, reading(metric, second))
+        for metric in usual
         for second in range(0, 3_600, 5)
     ]
     scores = metric_anomaly_scores(spark, write_tables(tmp_path, metric_samples=samples))

@@ -11,26 +11,27 @@ from tests.by_hand import smallest_connected
 from tests.compare import assert_same_rows, rows_of
 from viewtally.operators import frames
 from viewtally.operators.graphs import connected_components
-from viewtally.operators.ordered_scan import largest, latest, summed, with_earlier
+from viewtally.operators.offsets import missing_offsets
+from viewtally.operators.ordered_scan import largest, latest, smallest, summed, with_earlier
 from viewtally.operators.overlaps import overlap_groups
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_ordered_scan_is_exact_across_blocks(spark, small_blocks, keys):
     rng = random.Random(0)
-    rows = [
-        (rng.choice(["hot", "hot", None, f"cold{rng.randrange(50)}"]), n // 100, f"é{n:04}", rng.choice([None] * 9 + [n % 97 - 50]))
-        for n in range(1_500)
-    ]
-    expected, seen = [], defaultdict(list)
-    for row in rows:
-        earlier = seen[row[0] if keys else "all"]
-        expected.append((*row, *((max(earlier), sum(earlier), earlier[-1]) if earlier else [None] * 3)))
-        earlier += [] if row[3] is None else [row[3]]
+    rows, expected, seen = [], [], defaultdict(list)
+    for n in range(1_500):
+        key = rng.choice(["hot", "hot", None, f"cold{rng.randrange(50)}"])
+        value = rng.choice([None] * 9 + [n % 97 - 50])
+        rows.append((key, n // 100, f"é{n:04}", value))
+        earlier = seen[key if keys else "all"]
+        folded = (max(earlier), min(earlier), sum(earlier), earlier[-1]) if earlier else [None] * 4
+        expected.append((*rows[-1], *folded))
+        earlier += [] if value is None else [value]
 
     shuffled = spark.createDataFrame(rng.sample(rows, len(rows)), "key string, major int, minor string, value bigint")
-    scanned = with_earlier(shuffled, keys, ["major", "minor"], top=largest("value"), total=summed("value"), last=latest("value"))
-    assert_same_rows(rows_of(scanned), expected)
+    folds = {"top": largest("value"), "bottom": smallest("value"), "total": summed("value"), "last": latest("value")}
+    assert_same_rows(rows_of(with_earlier(shuffled, keys, ["major", "minor"], **folds)), expected)
 
 
 def test_ordered_scan_shares_one_key_between_tasks(spark):
@@ -40,6 +41,13 @@ def test_ordered_scan_shares_one_key_between_tasks(spark):
     assert max(load.rows for load in loads.collect()) < 300_000
 
 
+def test_gaps_within_and_between_stretches_of_offsets(spark):
+    offsets = [-65, -64, -1, *range(64), 65, 127, 129, *range(192, 256), 2**40, 2**63 - 1]
+    records = spark.createDataFrame([(0, offset, offset) for offset in offsets], ["log", "record_offset", "arrived_at"])
+    gaps = [(0, low + 1, high - 1, high - low - 1, high) for low, high in pairwise(offsets) if high > low + 1]
+    assert_same_rows(rows_of(missing_offsets(records, ["log"])), gaps)
+
+
 def test_explode_range_covers_each_number_once(spark, monkeypatch):
     monkeypatch.setattr(frames, "RANGE_PIECE", 4)
     ranges = [(1, 0), (5, 5), (-3, 4), (0, 8)]
@@ -77,6 +85,7 @@ def test_overlap_groups_with_members_that_are_everywhere(spark, max_narrow):
     roots = smallest_connected(sets, links)
     assert 5 < len(Counter(roots.values())) < 45
 
-    members = spark.createDataFrame([(name, member) for name in sets for member in sets[name]], "set string, member bigint")
+    memberships = [(name, member) for name in sets for member in sets[name]]
+    members = spark.createDataFrame(memberships, "set string, member bigint")
     groups = overlap_groups(frames.materialize(members), min_shared=2, min_percent=37, max_narrow=max_narrow)
     assert_same_rows(rows_of(groups), [(name, len(sets[name]), roots[name]) for name in sets])

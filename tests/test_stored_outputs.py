@@ -4,14 +4,12 @@ import time
 from datetime import UTC, datetime
 from pathlib import Path
 
-import pytest
-
 from tests.by_hand import View, decoded_views
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.failures import crash_after_output
 from tests.made_up import START, Inbox, thirds, views_at, write_tables
 from viewtally.config import OutputFolders, RollingPolicy
-from viewtally.plans.counts.backfill import DailyCountTable, arrival_days
+from viewtally.plans.counts.backfill import DailyCountTable, event_days_by_arrival_day
 from viewtally.plans.counts.corrections import CorrectedCounts
 from viewtally.plans.counts.reload import reload_views
 from viewtally.plans.ingest.exports import write_keyed_records, write_redacted
@@ -20,7 +18,7 @@ from viewtally.plans.upkeep.dead_letters import DeadLetterReplay
 from viewtally.plans.upkeep.files import apply_retention, collected_lines, compact_lines, compact_output_files
 from viewtally.sinks.keyed_table import KeyedTable
 from viewtally.sinks.lines import read_lines
-from viewtally.sources.tables import read_table
+from viewtally.sources.tables import LINE_KEY, read_table
 from viewtally.streaming.topics.archive import RawArchive
 from viewtally.streaming.topics.consumer import consume_topic
 
@@ -122,7 +120,7 @@ def test_a_consumer_reads_each_record_once(spark, tmp_path):
 def test_backfill_in_any_order_with_repeats(spark, tmp_path, awkward_dir):
     views = read_table(spark, awkward_dir, "page_views")
     folders = str(tmp_path / "counts"), str(tmp_path / "quarantine")
-    days = arrival_days(views)
+    days = list(event_days_by_arrival_day(views))
     DailyCountTable(spark, *folders).backfill(views, days[1:2])
     resumed = DailyCountTable(spark, *folders)
     resumed.backfill(views, reversed(days))
@@ -139,6 +137,15 @@ def test_late_letters_are_merged_once(spark, tmp_path, awkward_dir):
     assert_matches_sql(counts.read(), awkward_dir, "late_correction_merge")
 
 
+def test_windows_logged_after_a_merge_take_over_their_late_letters(spark, tmp_path, awkward_dir):
+    count_log, letters = (read_table(spark, awkward_dir, name) for name in ("count_log", "dead_letters"))
+    counts = CorrectedCounts(spark, str(tmp_path))
+    for some in (count_log.where("line_no < 40"), count_log.where("line_no >= 40")):
+        counts.store_published(some)
+        counts.merge(letters)
+    assert_matches_sql(counts.read(), awkward_dir, "late_correction_merge")
+
+
 def test_replay_publishes_no_letter_twice(spark, tmp_path, awkward_dir, awkward_tables):
     letters = read_table(spark, awkward_dir, "dead_letters")
     job = DeadLetterReplay(spark, str(tmp_path / "topic"), str(tmp_path / "quarantine"))
@@ -146,7 +153,18 @@ def test_replay_publishes_no_letter_twice(spark, tmp_path, awkward_dir, awkward_
     job.replay(letters, NOW)
     assert_matches_sql(job.published_events(), awkward_dir, "dead_letter_replay")
     published = {row[:3] for row in rows_of(job.published_events())}
-    assert_same_rows(rows_of(job.quarantine.read()), {row for row in awkward_tables["dead_letters"] if row[:3] not in published})
+    unpublished = {row for row in awkward_tables["dead_letters"] if row[:3] not in published}
+    assert_same_rows(rows_of(job.quarantine.read()), unpublished)
+
+
+def test_a_letter_leaves_the_quarantine_when_its_time_has_come(spark, tmp_path):
+    (view,) = views_at(0)
+    letters = read_table(spark, write_tables(tmp_path, dead_letters=[("a", "f", 1, 0, view.line)]), "dead_letters")
+    job = DeadLetterReplay(spark, str(tmp_path / "topic"), str(tmp_path / "quarantine"))
+    job.replay(letters, datetime(2025, 1, 1, tzinfo=UTC))
+    assert (job.published_events().count(), job.quarantine.read().count()) == (0, 1)
+    job.replay(letters, NOW)
+    assert (job.published_events().count(), job.quarantine.read().count()) == (1, 0)
 
 
 def test_compaction_report(spark, data_dir):
@@ -166,7 +184,7 @@ def test_compaction_splits_large_hours_and_keeps_every_line(spark, tmp_path, awk
 
 def test_retention_archives_exactly_the_kept_files(spark, tmp_path, awkward_dir, awkward_tables):
     archive, expired_list = str(tmp_path / "archive"), str(tmp_path / "expired")
-    lines = collected_lines(spark, awkward_dir).select("sink", "deployment", "file_path", "line_no", "committed_at", "line_text")
+    lines = collected_lines(spark, awkward_dir).select("sink", *LINE_KEY, "committed_at", "line_text")
     report = apply_retention(lines, archive, expired_list, NOW).collect()
     expired = set(rows_of(spark.read.parquet(expired_list).select(*lines.columns[:3])))
     assert len(expired) == sum(row.expired_files for row in report) > 0

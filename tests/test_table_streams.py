@@ -1,6 +1,7 @@
 """Table streams reach the same result when rows come in several batches, with a crash and restarts."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,8 @@ from tests import by_hand
 from tests.by_hand import SECOND, View, in_arrival_order
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.failures import crash_after_output
-from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at
+from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at, write_rows
+from viewtally.catalog import JOBS
 from viewtally.sources.registry import stored_schemas
 from viewtally.streaming.tables.counts import DeduplicatedCounts, SlidingCounts, TwoTopicCounts, two_topic_counts_stream
 from viewtally.streaming.tables.faults import RejectedViews
@@ -42,6 +44,22 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, awkward_dir, awkwar
     assert_matches_sql(job.result(), awkward_dir, statement)
 
 
+def test_a_long_run_compacts_its_table(spark, tmp_path, awkward_dir, awkward_tables):
+    job = RejectedViews(spark, str(tmp_path / "job"))
+    job.batches_per_compaction = 2
+    result = job.drain(Inbox(spark, tmp_path).add(*thirds(awkward_tables["page_views"]))).result()
+    assert_matches_sql(result, awkward_dir, "rejected_view_counter")
+    assert len({Path(path).parent for path in result.inputFiles()}) == 2
+
+
+def test_a_run_in_the_same_folder_reads_only_new_files(spark, tmp_path, awkward_dir, awkward_tables):
+    views = awkward_tables["page_views"]
+    for name, rows in {"monday": views[:400], "tuesday": views[400:]}.items():
+        write_rows(tmp_path / "page_views.parquet" / f"{name}.parquet", "page_views", rows)
+        result = JOBS["sliding_counts_stream"](spark, str(tmp_path), work_dir=str(tmp_path / "job"))
+    assert_matches_sql(result, awkward_dir, "sliding_counts_stream")
+
+
 def test_a_late_view_joins_two_sessions(spark, tmp_path):
     early, late, apart, bridge = views_at(0, 3_000, 4_800, 1_500)
     inbox, job = Inbox(spark, tmp_path), UserSessions(spark, str(tmp_path / "job"))
@@ -54,7 +72,8 @@ def test_a_late_view_joins_two_sessions(spark, tmp_path):
 
 
 def test_a_displaced_postcode_leaves_the_leaderboard(spark, tmp_path):
-    stream = Inbox(spark, tmp_path).add(views_at(1, 2, postcode="A1") + views_at(3, postcode="B1"), views_at(4, 5, postcode="B1"))
+    first = views_at(1, 2, postcode="A1") + views_at(3, postcode="B1")
+    stream = Inbox(spark, tmp_path).add(first, views_at(4, 5, postcode="B1"))
     leaders = TopPostcodes(spark, str(tmp_path / "job"), places=1).drain(stream).result()
     assert rows_of(leaders.drop("hour_start")) == [(1, "B1", 3, 0.6)]
 

@@ -1,153 +1,140 @@
-"""Every job that runs on a folder of stored tables, by name. Each takes ``(spark, data_dir)``."""
+"""Every job that runs on a folder of stored tables.
+
+A job takes ``(spark, data_dir)`` and optional settings, and returns its result. One that writes files also
+takes ``work_dir``: given the same folder again it resumes there, and given none it makes a new one.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from viewtally.plans.audience import catchments, estimates, journeys, volumes
+from viewtally.plans.capacity import keys, sizing
+from viewtally.plans.counts import backfill, corrections, published, reload
+from viewtally.plans.ingest import content_audits, delivery_audits, exports, intake
+from viewtally.plans.lateness import clock, partitions, silences, sweep
+from viewtally.plans.models import anomalies, bots, clusters, forecast
+from viewtally.plans.monitoring import alerts, consumers, metrics, topics, traffic
+from viewtally.plans.upkeep import dead_letters, files
+from viewtally.streaming.counting import recovery, stored, watermarked
+from viewtally.streaming.tables import counts, faults, leaders, service, users
+from viewtally.streaming.topics import archive, consumer
+
+Job = Callable[..., DataFrame]
+
+JOBS_BY_AREA: dict[str, list[Job]] = {
+    "Counting a stream": [
+        stored.topic_count_job,
+        stored.json_count_job,
+        stored.emission_log_stream,
+        stored.dead_letter_stream,
+        stored.five_minute_count_stream,
+        stored.closed_windows_stream,
+        recovery.restart_count_job,
+        watermarked.watermarked_counts_stream,
+    ],
+    "Copying a topic": [
+        archive.raw_archive_stream,
+        archive.timed_file_rolling,
+        consumer.resume_from_commits,
+    ],
+    "Tables kept from a stream": [
+        counts.sliding_counts_stream,
+        counts.deduplicated_counts_stream,
+        counts.approx_hourly_users_stream,
+        counts.two_topic_counts_stream,
+        faults.rejected_view_counter,
+        faults.decode_failure_counter,
+        leaders.top_postcodes_stream,
+        leaders.flood_alerts_stream,
+        service.latest_counts_upsert,
+        service.metric_rollup_stream,
+        users.user_sessions_stream,
+        users.user_counters_stream,
+    ],
+    "Stored and published counts": [
+        reload.postcode_minute_counts,
+        reload.bounded_count_job,
+        backfill.daily_count_backfill,
+        corrections.late_correction_merge,
+        published.window_revision_report,
+        published.rollup_window_counts,
+        published.result_freshness,
+        published.count_log_integrity,
+    ],
+    "Decoding, validation and audits": [
+        intake.decode_topic_records,
+        intake.decode_json_messages,
+        intake.validate_views,
+        intake.validation_rule_impact,
+        content_audits.schema_version_usage,
+        content_audits.json_field_drift,
+        content_audits.record_key_audit,
+        content_audits.postcode_spelling_audit,
+        delivery_audits.offset_gaps,
+        delivery_audits.duplicate_bursts,
+        exports.publish_keyed_records,
+        exports.redacted_raw_export,
+    ],
+    "Lateness": [
+        clock.view_lateness,
+        clock.watermark_jumps,
+        clock.out_of_order_profile,
+        partitions.partition_watermarks,
+        partitions.poisoned_watermark_loss,
+        silences.idle_partitions,
+        sweep.lateness_setting_sweep,
+    ],
+    "Monitoring": [
+        alerts.consumer_lag_alerts,
+        alerts.dead_letter_growth_alerts,
+        consumers.commit_lag,
+        consumers.unread_backlog,
+        metrics.service_level_scorecard,
+        metrics.checkpoint_duration_trend,
+        metrics.restart_recovery_times,
+        topics.broker_ingest_rates,
+        traffic.throughput_per_minute,
+        traffic.view_to_result_latency,
+        traffic.dead_letter_ratio,
+        traffic.ingestion_availability,
+    ],
+    "Capacity": [
+        keys.postcode_skew,
+        keys.repartition_load,
+        sizing.live_window_load,
+        sizing.peak_load_sizing,
+    ],
+    "Upkeep": [
+        dead_letters.dead_letter_triage,
+        dead_letters.dead_letter_replay,
+        files.compact_output_files,
+        files.expire_old_outputs,
+    ],
+    "Audience": [
+        catchments.linked_postcode_groups,
+        estimates.approx_user_reach,
+        estimates.approx_delay_quantiles,
+        estimates.approx_heavy_pages,
+        journeys.page_transitions,
+        journeys.page_importance,
+        journeys.payment_funnel,
+        volumes.traffic_spikes,
+        volumes.traffic_subtotals,
+        volumes.top_pages_per_postcode,
+    ],
+    "Models": [
+        anomalies.metric_anomaly_scores,
+        bots.bot_user_scores,
+        bots.human_minute_counts,
+        clusters.postcode_profile_clusters,
+        forecast.traffic_forecast,
+    ],
+}
 
-from viewtally.plans.audience.catchments import linked_postcode_groups
-from viewtally.plans.audience.estimates import approx_delay_quantiles, approx_heavy_pages, approx_user_reach
-from viewtally.plans.audience.journeys import page_importance, page_transitions, payment_funnel
-from viewtally.plans.audience.volumes import top_pages_per_postcode, traffic_spikes, traffic_subtotals
-from viewtally.plans.capacity.keys import postcode_skew, repartition_load
-from viewtally.plans.capacity.sizing import live_window_load, peak_load_sizing
-from viewtally.plans.counts.backfill import daily_count_backfill
-from viewtally.plans.counts.corrections import late_correction_merge
-from viewtally.plans.counts.published import result_freshness, rollup_window_counts, window_revision_report
-from viewtally.plans.counts.reload import bounded_count_job, postcode_minute_counts
-from viewtally.plans.ingest.content_audits import (
-    json_field_drift,
-    postcode_spelling_audit,
-    record_key_audit,
-    schema_version_usage,
-)
-from viewtally.plans.ingest.delivery_audits import duplicate_bursts, offset_gaps
-from viewtally.plans.ingest.exports import publish_keyed_records, redacted_raw_export
-from viewtally.plans.ingest.intake import decode_json_messages, decode_topic_records, validate_views
-from viewtally.plans.lateness.clock import (
-    lateness_setting_sweep,
-    out_of_order_profile,
-    view_lateness,
-    watermark_jumps,
-)
-from viewtally.plans.lateness.partitions import idle_partitions, partition_watermarks, poisoned_watermark_loss
-from viewtally.plans.models.anomalies import metric_anomaly_scores
-from viewtally.plans.models.bots import bot_user_scores
-from viewtally.plans.models.clusters import postcode_profile_clusters
-from viewtally.plans.models.forecast import traffic_forecast
-from viewtally.plans.monitoring.consumers import commit_lag
-from viewtally.plans.monitoring.metrics import (
-    consumer_lag_alerts,
-    dead_letter_growth_alerts,
-    restart_recovery_times,
-    service_level_scorecard,
-)
-from viewtally.plans.monitoring.traffic import (
-    dead_letter_ratio,
-    ingestion_availability,
-    throughput_per_minute,
-)
-from viewtally.plans.upkeep.dead_letters import dead_letter_replay, dead_letter_triage
-from viewtally.plans.upkeep.files import compact_output_files, expire_old_outputs
-from viewtally.streaming.counting.stored import (
-    closed_windows_stream,
-    dead_letter_stream,
-    emission_log_stream,
-    five_minute_count_stream,
-    json_count_job,
-    restart_count_job,
-    topic_count_job,
-)
-from viewtally.streaming.tables.counts import (
-    approx_hourly_users_stream,
-    deduplicated_counts_stream,
-    sliding_counts_stream,
-    two_topic_counts_stream,
-)
-from viewtally.streaming.tables.faults import decode_failure_counter, rejected_view_counter
-from viewtally.streaming.tables.leaders import flood_alerts_stream, top_postcodes_stream
-from viewtally.streaming.tables.service import latest_counts_upsert, metric_rollup_stream
-from viewtally.streaming.tables.users import user_counters_stream, user_sessions_stream
-from viewtally.streaming.topics.archive import raw_archive_stream, timed_file_rolling
-from viewtally.streaming.topics.consumer import resume_from_commits
+JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_AREA.values() for job in jobs}
 
-_ALL = (
-    approx_delay_quantiles,
-    approx_heavy_pages,
-    approx_hourly_users_stream,
-    approx_user_reach,
-    bot_user_scores,
-    bounded_count_job,
-    closed_windows_stream,
-    commit_lag,
-    compact_output_files,
-    consumer_lag_alerts,
-    daily_count_backfill,
-    dead_letter_growth_alerts,
-    dead_letter_ratio,
-    dead_letter_replay,
-    dead_letter_stream,
-    dead_letter_triage,
-    decode_failure_counter,
-    decode_json_messages,
-    decode_topic_records,
-    deduplicated_counts_stream,
-    duplicate_bursts,
-    emission_log_stream,
-    expire_old_outputs,
-    five_minute_count_stream,
-    flood_alerts_stream,
-    idle_partitions,
-    ingestion_availability,
-    json_count_job,
-    json_field_drift,
-    late_correction_merge,
-    lateness_setting_sweep,
-    latest_counts_upsert,
-    linked_postcode_groups,
-    live_window_load,
-    metric_anomaly_scores,
-    metric_rollup_stream,
-    offset_gaps,
-    out_of_order_profile,
-    page_importance,
-    page_transitions,
-    partition_watermarks,
-    payment_funnel,
-    peak_load_sizing,
-    poisoned_watermark_loss,
-    postcode_minute_counts,
-    postcode_profile_clusters,
-    postcode_skew,
-    postcode_spelling_audit,
-    publish_keyed_records,
-    raw_archive_stream,
-    record_key_audit,
-    redacted_raw_export,
-    rejected_view_counter,
-    repartition_load,
-    restart_count_job,
-    restart_recovery_times,
-    result_freshness,
-    resume_from_commits,
-    rollup_window_counts,
-    schema_version_usage,
-    service_level_scorecard,
-    sliding_counts_stream,
-    throughput_per_minute,
-    timed_file_rolling,
-    top_pages_per_postcode,
-    top_postcodes_stream,
-    topic_count_job,
-    traffic_forecast,
-    traffic_spikes,
-    traffic_subtotals,
-    two_topic_counts_stream,
-    user_counters_stream,
-    user_sessions_stream,
-    validate_views,
-    view_lateness,
-    watermark_jumps,
-    window_revision_report,
-)
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {job.__name__: job for job in _ALL}
+def purpose_of(job: Job) -> str:
+    """What a job is for, in one line."""
+    return job.__doc__.splitlines()[0]

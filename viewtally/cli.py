@@ -1,21 +1,22 @@
 """The command line: ``python -m viewtally <command>``, or the same through ``spark-submit``."""
 
-import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 from datetime import date
 
-from viewtally.catalog import JOBS
-from viewtally.config import OutputFolders
+from viewtally.catalog import JOBS, purpose_of
+from viewtally.config import CountSettings, OutputFolders
+from viewtally.options import add_options, chosen_options
 from viewtally.plans.counts.backfill import DailyCountTable
 from viewtally.plans.counts.reload import reload_views
 from viewtally.plans.ingest.exports import EVENT_SCHEMA_ID, is_encodable, keyed_records
 from viewtally.session import build_session
-from viewtally.sinks.parts import DEFAULT_LOAD
-from viewtally.sources.broker import Topic, send_records
+from viewtally.sources.broker import SECURITY_PROTOCOLS, Topic, send_records
 from viewtally.sources.tables import read_table
 from viewtally.streaming.counting.live import start_live_count
+from viewtally.streaming.counting.progress import read_progress
 from viewtally.streaming.counting.stored import count_binary_topic, count_decoded_topic, count_json_topic
 
 STORED_COUNT_JOBS = {
@@ -25,118 +26,157 @@ STORED_COUNT_JOBS = {
 }
 
 
-def jobs(args: argparse.Namespace) -> None:
+def jobs(args: Namespace) -> None:
     """List the jobs that the run command offers."""
     for name, job in JOBS.items():
-        print(f"{name}: {job.__doc__.splitlines()[0]}")
+        print(f"{name}: {purpose_of(job)}")
 
 
-def run(args: argparse.Namespace) -> None:
+def run(args: Namespace) -> None:
     """Run a job on the stored tables, and show its result or write it as Parquet."""
-    result = JOBS[args.job](build_session(args.job), args.data_dir)
+    job = JOBS[args.job]
+    result = job(build_session(args.job), args.data_dir, **chosen_options(args, job))
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=60)
 
 
-def count(args: argparse.Namespace) -> None:
+def count(args: Namespace) -> None:
     """Run the streaming count job on a stored topic to its end, and print its counters."""
     count_topic = STORED_COUNT_JOBS[args.table]
-    job = count_topic(build_session(), args.data_dir, _folders(args), args.checkpoint, args.window_minutes)
+    job = count_topic(build_session(), args.data_dir, _folders(args), args.checkpoint, _count_settings(args))
     print(json.dumps(job.counters()))
 
 
-def live(args: argparse.Namespace) -> None:
+def live(args: Namespace) -> None:
     """Run the count job on a broker topic until it is stopped."""
     start_live_count(
         build_session(),
         _topic(args),
         _folders(args),
         args.checkpoint,
+        _count_settings(args),
         registry_url=args.registry_url,
-        window_minutes=args.window_minutes,
         group=args.group,
         start_offsets=args.start_offsets,
         source_partitions=range(args.partitions) if args.partitions else None,
     ).awaitTermination()
 
 
-def reload(args: argparse.Namespace) -> None:
+def status(args: Namespace) -> None:
+    """Print a count job's counters and clock as Prometheus metrics."""
+    print(read_progress(build_session(), args.checkpoint).as_metrics(), end="")
+
+
+def reload(args: Namespace) -> None:
     """Write the raw, count and dead-letter lines of the stored page views, with nothing late."""
-    views = read_table(build_session(), args.data_dir, "page_views")
-    reload_views(views, _folders(args), args.window_minutes, args.load_id)
+    events = read_table(build_session(), args.data_dir, "page_views")
+    reload_views(events, _folders(args), **chosen_options(args, reload_views))
 
 
-def backfill(args: argparse.Namespace) -> None:
+def backfill(args: Namespace) -> None:
     """Load arrival days of the stored page views into the minute-count table."""
     spark = build_session()
     table = DailyCountTable(spark, args.table, args.quarantine)
     table.backfill(read_table(spark, args.data_dir, "page_views"), args.day)
 
 
-def publish(args: argparse.Namespace) -> None:
+def publish(args: Namespace) -> None:
     """Send the stored page views to a broker topic as binary records keyed by postcode."""
-    views = read_table(build_session(), args.data_dir, "page_views")
-    send_records(keyed_records(views, args.schema_id), _topic(args))
-    print(json.dumps({"withheld": views.where(~is_encodable()).count()}))
+    events = read_table(build_session(), args.data_dir, "page_views")
+    send_records(keyed_records(events, args.schema_id), _topic(args))
+    print(json.dumps({"withheld": events.where(~is_encodable()).count()}))
 
 
-def _folders(args: argparse.Namespace) -> OutputFolders:
+def _folders(args: Namespace) -> OutputFolders:
     return OutputFolders(args.raw, args.counts, args.dead_letters)
 
 
-def _topic(args: argparse.Namespace) -> Topic:
+def _topic(args: Namespace) -> Topic:
     return Topic(args.servers, args.topic, args.security_protocol)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")
+def _count_settings(args: Namespace) -> CountSettings:
+    return CountSettings(**chosen_options(args, CountSettings))
+
+
+def _stored_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")
+
 
-    broker = argparse.ArgumentParser(add_help=False)
-    broker.add_argument("--servers", required=True, help="bootstrap servers, as host:port,...")
-    broker.add_argument("--topic", required=True)
-    broker.add_argument("--security-protocol", choices=["SASL_PLAINTEXT", "SASL_SSL"], default="SASL_PLAINTEXT")
+def _broker_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--servers", required=True, help="bootstrap servers, as host:port,...")
+    parser.add_argument("--topic", required=True)
+    parser.add_argument("--security-protocol", choices=SECURITY_PROTOCOLS, default=Topic.security_protocol)
 
-    outputs = argparse.ArgumentParser(add_help=False)
+
+def _output_options(parser: ArgumentParser) -> None:
     for folder in ("--raw", "--counts", "--dead-letters"):
-        outputs.add_argument(folder, required=True, metavar="FOLDER")
-    outputs.add_argument("--window-minutes", type=int, default=1)
+        parser.add_argument(folder, required=True, metavar="FOLDER")
 
-    resumable = argparse.ArgumentParser(add_help=False)
-    resumable.add_argument("--checkpoint", required=True, help="a shared folder; give it again to resume")
 
-    parser = argparse.ArgumentParser(prog="viewtally", description="Page-view counting on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _checkpoint_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="a shared folder; give it again to resume")
 
-    def add(action: Callable[[argparse.Namespace], None], *parents: argparse.ArgumentParser):
-        command = commands.add_parser(action.__name__, help=action.__doc__, parents=parents)
-        command.set_defaults(action=action)
-        return command
 
-    add(jobs)
+def _run_options(parser: ArgumentParser) -> None:
+    choices = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in JOBS.items():
+        job_parser = choices.add_parser(name, description=purpose_of(job))
+        _stored_options(job_parser)
+        job_parser.add_argument("--output", help="a new folder for the result")
+        add_options(job_parser, job)
+
 
-    command = add(run, stored)
-    command.add_argument("job", choices=JOBS, metavar="job")
-    command.add_argument("--output", help="a new folder for the result")
+def _count_options(parser: ArgumentParser) -> None:
+    parser.add_argument("table", choices=STORED_COUNT_JOBS)
+    add_options(parser, CountSettings)
 
-    add(count, stored, outputs, resumable).add_argument("table", choices=STORED_COUNT_JOBS)
 
-    command = add(live, broker, outputs, resumable)
-    command.add_argument("--registry-url", help="the schema registry; without one, payloads are JSON")
-    command.add_argument("--group", help="the consumer group, if the broker demands a certain one")
-    command.add_argument("--start-offsets", type=json.loads, help='for the first run, as {"0": 42, "1": 7}')
-    command.add_argument("--partitions", type=int, help="follow the slowest of this many partitions")
+def _live_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--registry-url", help="the schema registry; without one, payloads are JSON")
+    parser.add_argument("--group", help="the consumer group, if the broker demands a certain one")
+    parser.add_argument("--start-offsets", type=json.loads, help='for the first run, as {"0": 42, "1": 7}')
+    parser.add_argument("--partitions", type=int, help="follow the slowest of this many partitions")
+    add_options(parser, CountSettings)
 
-    add(reload, stored, outputs).add_argument("--load-id", default=DEFAULT_LOAD, help="new input needs a new id")
 
-    command = add(backfill, stored)
-    command.add_argument("--table", required=True, metavar="FOLDER")
-    command.add_argument("--quarantine", required=True, metavar="FOLDER")
-    command.add_argument("--day", type=date.fromisoformat, action="append", help="by default, every day")
+def _reload_options(parser: ArgumentParser) -> None:
+    add_options(parser, reload_views)
 
-    add(publish, stored, broker).add_argument("--schema-id", type=int, default=EVENT_SCHEMA_ID)
+
+def _backfill_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, metavar="FOLDER")
+    parser.add_argument("--quarantine", required=True, metavar="FOLDER")
+    parser.add_argument("--day", type=date.fromisoformat, action="append", help="by default, every day")
+
+
+def _publish_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--schema-id", type=int, default=EVENT_SCHEMA_ID)
+
+
+_COMMANDS = {
+    jobs: [],
+    run: [_run_options],
+    count: [_stored_options, _output_options, _checkpoint_options, _count_options],
+    live: [_broker_options, _output_options, _checkpoint_options, _live_options],
+    status: [_checkpoint_options],
+    reload: [_stored_options, _output_options, _reload_options],
+    backfill: [_stored_options, _backfill_options],
+    publish: [_stored_options, _broker_options, _publish_options],
+}
+
+
+def build_parser() -> ArgumentParser:
+    """Any arguments may also come from a file, one to a line, that is named as ``@file``."""
+    parser = ArgumentParser(prog="viewtally", description="Page-view counting on Spark.", fromfile_prefix_chars="@")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for action, option_groups in _COMMANDS.items():
+        command = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for add_group in option_groups:
+            add_group(command)
     return parser
 
 

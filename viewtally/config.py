@@ -6,6 +6,11 @@ from typing import Self
 MEBIBYTE = 1 << 20
 CHECKPOINT_INTERVAL_S = 10
 
+# Service levels: how soon after its end a window's result is due, and the allowance of one idle minute,
+# and of one rejected event, in so many.
+FRESHNESS_TARGET_S = 120
+ERROR_BUDGET_ONE_IN = 1_000
+
 
 @dataclass(frozen=True)
 class ValidationRules:
@@ -74,6 +79,16 @@ class RollingPolicy:
         return min(self.max_age_s, self.max_idle_s)
 
 
+@dataclass(frozen=True)
+class CountSettings:
+    """Everything that shapes a count job's output. With ``final_only`` a window is published once, when it closes."""
+
+    windows: WindowRules = WindowRules(minutes=1)
+    validation: ValidationRules = ValidationRules()
+    rolling: RollingPolicy = RollingPolicy()
+    final_only: bool = False
+
+
 @dataclass(frozen=True)
 class OutputFolders:
     """The outputs of a count job. An output without a folder is not computed."""

@@ -12,3 +12,8 @@ def total(value: Column | str) -> Column:
 def totals(*names: str) -> list[Column]:
     """The total of each column, under the column's own name."""
     return [total(name).alias(name) for name in names]
+
+
+def totals_by_hour(name: str) -> Column:
+    """An array of a column's 24 totals by the ``hour`` of the day."""
+    return F.array(*(total(F.when(F.col("hour") == hour, F.col(name))) for hour in range(24)))

@@ -112,4 +112,5 @@ def zigzag_varints(longs: pa.Array) -> pa.Array:
     used = rests > 0
     used[:, 0] = True
     offsets = np.concatenate([[0], used.sum(axis=1).cumsum()]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(encoded[used])])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(encoded[used])]
+    return pa.Array.from_buffers(pa.binary(), len(values), buffers)

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LATE_PREFIX = "[LATE] "
+# The bytes of an event line and its line end besides the postcode and webpage, for numbers of the usual length.
+EVENT_LINE_OVERHEAD = 76
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
 _EVENT_LINE = "user_id bigint, postcode string, webpage string, timestamp bigint"
@@ -19,6 +21,11 @@ def event_line() -> Column:
     return json_line("user_id", "postcode", "webpage", F.col("event_ts").alias("timestamp"))
 
 
+def event_line_bytes() -> Column:
+    """About how much of a file an event's line takes, without building the line."""
+    return F.zeroifnull(F.octet_length("postcode")) + F.zeroifnull(F.octet_length("webpage")) + EVENT_LINE_OVERHEAD
+
+
 def late_line() -> Column:
     return F.concat(F.lit(LATE_PREFIX), event_line())
 

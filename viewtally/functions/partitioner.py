@@ -1,40 +1,47 @@
 """The broker's default choice of a partition for a record key."""
 
+import struct
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+# This module travels with the query, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Seed and multiplier of 32-bit MurmurHash2 as the broker's clients use it.
 SEED = 0x9747B28C
 MULTIPLIER = 0x5BD1E995
 
 
-def _times(value: str) -> str:
-    """Multiply modulo 2^32. The multiplier is below 2^31, so the product always fits a bigint."""
-    return f"((({value}) * {MULTIPLIER}L) & {0xFFFFFFFF}L)"
+def key_hash(key: str) -> Column:
+    """MurmurHash2 of the UTF-8 bytes in column ``key``, with the sign bit cleared.
+
+    A record's partition is this value modulo the number of partitions. Spark only has MurmurHash3 built
+    in. Keys repeat a lot, so each distinct one is hashed once for each Arrow batch.
+    """
+    return F.arrow_udf(_hash_keys, IntegerType())(F.col(key).cast("binary"))
+
 
+def _hash_keys(keys: pa.Array) -> pa.Array:
+    coded = keys.dictionary_encode()
+    hashes = [_murmur2(key) & 0x7FFFFFFF for key in coded.dictionary.to_pylist()]
+    return pa.array(hashes, pa.int32()).take(coded.indices)
 
-def _xor_shift(value: str, bits: int) -> str:
-    return f"({value} ^ shiftrightunsigned({value}, {bits}))"
 
+def _murmur2(key: bytes) -> int:
+    word_count, tail_bytes = divmod(len(key), 4)
+    value = SEED ^ len(key)
+    for word in map(_scramble, struct.unpack_from(f"<{word_count}I", key)):
+        value = _scramble(value) ^ _scramble(word ^ (word >> 24))
+    if tail_bytes:
+        value = _scramble(value ^ int.from_bytes(key[-tail_bytes:], "little"))
+    value = _scramble(value ^ (value >> 13))
+    return value ^ (value >> 15)
 
-def key_hash(key: str) -> Column:
-    """MurmurHash2 of the UTF-8 bytes in column ``key``, with the sign bit cleared.
 
-    A record's partition is this value modulo the number of partitions.
-    """
-    size = f"octet_length({key})"
-
-    def little_endian(start: str) -> str:
-        backwards = ", ".join(f"substring(binary({key}), {start} + {byte}, 1)" for byte in (4, 3, 2, 1))
-        return f"bigint(conv(hex(concat({backwards})), 16, 10))"
-
-    word_starts = f"slice(sequence(0, {size}, 4), 1, int({size} div 4))"
-    tail = little_endian(f"{size} - {size} % 4")
-    with_tail = f"if({size} % 4 = 0, h, {_times(f'h ^ {tail}')})"
-    mixed = f"""aggregate(
-        transform({word_starts}, start -> {_times(little_endian("start"))}),
-        {SEED}L ^ {size},
-        (h, word) -> {_times("h")} ^ {_times(_xor_shift("word", 24))},
-        h -> {with_tail})"""
-    avalanche = _xor_shift(_times(_xor_shift("h", 13)), 15)
-    return F.expr(f"transform(array({mixed}), h -> {avalanche} & {0x7FFFFFFF})[0]")
+def _scramble(value: int) -> int:
+    return (value * MULTIPLIER) & 0xFFFFFFFF

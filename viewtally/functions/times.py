@@ -1,5 +1,7 @@
 """UTC calendar arithmetic on epoch seconds."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ DAY = 86_400
 MICROS = 1_000_000
 
 
+def first_second(day: date) -> int:
+    """The epoch second at which a UTC day begins."""
+    return (day - date(1970, 1, 1)).days * DAY
+
+
 def floor_to(value: Column | str, step: Column | int) -> Column:
     """The largest multiple of ``step`` that does not exceed ``value``."""
     value = F.col(value) if isinstance(value, str) else value
@@ -24,6 +31,10 @@ def plus_seconds(instant: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + seconds * MICROS)
 
 
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier)
+
+
 def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtally.config import ValidationRules
 
 # Code points that count as white space. No-break and zero-width spaces do not.
-WHITE_SPACE = r"\u0009-\u000D\u001C-   -  -    　"
+WHITE_SPACE = r"\x09-\x0D\x1C-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}"
 # A postcode district: one or two letters, a digit, and at most one more letter or digit.
 DISTRICT_PATTERN = "[A-Z]{1,2}[0-9][A-Z0-9]?"
 
@@ -49,5 +49,3 @@ def is_valid(now: Column | str = "arrived_at", rules: ValidationRules = Validati
     in_range = F.col("event_ts").between(rules.earliest_ts, F.unix_seconds(now) + rules.max_ahead_s)
     passes = in_range & ~is_blank(postcode)
     return passes & matches_whole(postcode, rules.postcode_pattern) if rules.postcode_pattern else passes
-EARLIEST_EVENT_TS = 1_577_836_800
-MAX_AHEAD_S = 3_600

@@ -12,6 +12,7 @@ SELECT * EXCLUDE (doc),
        user_id IS NOT NULL AND event_ts IS NOT NULL
            AND coalesce(json_type(doc, 'postcode'), 'NULL') IN ('VARCHAR', 'NULL')
            AND coalesce(json_type(doc, 'webpage'), 'NULL') IN ('VARCHAR', 'NULL') AS is_ok,
-       postcode IS NULL OR regexp_full_match(postcode, '[\t-\r\x1C- \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*')
+       postcode IS NULL OR regexp_full_match(postcode,
+           '[\t-\r\x1C- \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*')
            AS is_blank
 FROM letters

@@ -13,18 +13,18 @@ OPEN_WINDOWS = "postcode string, window_start_s bigint, view_count bigint"
 END_OF_TIME = (1 << 63) - 1
 
 
-def tally(open_windows: DataFrame, judged: DataFrame | None = None) -> DataFrame:
+def tally(open_windows: DataFrame, timed: DataFrame | None = None) -> DataFrame:
     """Add a step's events, as ``with_timing`` judged them, to the open windows.
 
-    For each window, ``settled`` is its count before this step's ``revisions``.
+    For each window, ``settled`` is its count before this step's ``revisions``. ``late_views`` came too late.
     """
     rows = open_windows.selectExpr("postcode", "window_start_s", "view_count AS settled", "0L AS revisions")
-    if judged is None:
+    if timed is None:
         return rows
-    counted = judged.where(f"timing != '{LATE}'").selectExpr(
-        "postcode", "window_start_s", f"int(timing = '{ON_TIME}') AS settled", f"int(timing = '{GRACE}') AS revisions"
-    )
-    return stack(counted, rows).groupBy("postcode", "window_start_s").agg(*totals("settled", "revisions"))
+    measures = {"settled": ON_TIME, "revisions": GRACE, "late_views": LATE}
+    flags = ((F.col("timing") == timing).cast("int").alias(name) for name, timing in measures.items())
+    events = timed.select("postcode", "window_start_s", *flags)
+    return stack(events, rows).groupBy("postcode", "window_start_s").agg(*totals(*measures))
 
 
 def running_results(windows: DataFrame, rules: WindowRules, clock_before: int, clock_after: int) -> DataFrame:
@@ -41,6 +41,7 @@ def final_results(windows: DataFrame, rules: WindowRules, clock_before: int, clo
 
 
 def still_open(windows: DataFrame, rules: WindowRules, clock: int) -> DataFrame:
+    """The windows to carry into the next step. Those whose grace has ended are dropped."""
     return windows.where(f"window_start_s + {rules.closes_after_s} > {clock}").selectExpr(
         "postcode", "window_start_s", "settled + revisions AS view_count"
     )

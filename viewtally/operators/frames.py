@@ -36,10 +36,13 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits for the cluster, ahead of costly work on each row."""
+def use_all_cores(scan: DataFrame, *identity: str) -> DataFrame:
+    """Spread a scan that has too few splits for the cluster, ahead of costly work on each row.
+
+    ``identity`` names columns that differ from row to row. A large scan has splits enough and is left alone.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *identity) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
@@ -60,6 +63,7 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> Da
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer removes from joins and unions."""
     fields = StructType.fromDDL(schema).fields
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 

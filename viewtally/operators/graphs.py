@@ -14,53 +14,66 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges alike, is known from one observed total and shared equally.
     """
     edges = with_share(edges, ["source"], "weight", "share")
-    nodes = materialize(
-        edges.selectExpr("explode(array(source, target)) AS node").distinct().withColumn("id", F.monotonically_increasing_id())
-    )
+    names = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    nodes = materialize(names.withColumn("id", F.monotonically_increasing_id()))
     node_count = nodes.count()
     if node_count == 0:
-        return nodes.selectExpr("node", "0D AS score")
-
-    numbered = (
-        edges.join(nodes.toDF("source", "id"), "source")
-        .join(nodes.toDF("target", "target_id"), "target")
-        .select("id", "target_id", "share")
-    )
-    # A loop that carries nothing keeps nodes without incoming edges in every aggregate.
-    links = materialize(numbered.union(nodes.selectExpr("id", "id AS target_id", "0D AS share")).hint("rebalance", "target_id"))
+        return nodes.select("node", F.lit(0.0).alias("score"))
 
+    links = materialize(_numbered_links(edges, nodes))
     scores = nodes.select("id", F.lit(1 / node_count).alias("score"))
     for _ in range(iterations):
         passed = Observation()
         received = materialize(
             links.join(broadcast_if_small(scores, node_count), "id")
-            .groupBy("target_id")
-            .agg(F.expr(f"{damping!r}D * sum(share * score) AS received"))
-            .observe(passed, F.expr("sum(received) AS total"))
+            .groupBy(F.col("target_id").alias("id"))
+            .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
+            .observe(passed, F.sum("score").alias("total"))
         )
         equal_share = (1 - passed.get["total"]) / node_count
-        scores = received.selectExpr("target_id AS id", f"received + {equal_share!r}D AS score")
+        scores = received.withColumn("score", F.col("score") + equal_share)
     return nodes.join(scores, "id").select("node", "score")
 
 
+def _numbered_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges between node ids, clustered by target so that each iteration's sums shrink before their shuffle."""
+    numbered = (
+        edges.join(nodes.toDF("source", "id"), "source")
+        .join(nodes.toDF("target", "target_id"), "target")
+        .select("id", "target_id", "share")
+    )
+    # A loop that carries nothing keeps nodes without incoming edges in every aggregate.
+    loops = nodes.selectExpr("id", "id AS target_id", "0D AS share")
+    return numbered.union(loops).hint("rebalance", "target_id")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node, ``root``, of the component of every ``node`` that is not itself the smallest.
 
     ``edges`` has two columns of comparable nodes. Large-star and small-star steps (Kiveris et al., 2014)
     alternate until the graph is a set of stars. A chain's length is roughly halved in each iteration.
     """
-    one, other = edges.columns
-    links = _downward(edges.selectExpr(f"greatest({one}, {other})", f"least({one}, {other})"))
+    links = _downward(edges.select(F.greatest(*edges.columns), F.least(*edges.columns)))
     while True:
-        both_ways = links.union(links.select("root", "node"))
-        neighbours = materialize(
-            both_ways.groupBy("node").agg(F.expr("least(node, min(root)) AS smallest"), F.expr("count(*) AS degree"))
+        neighbourhoods = materialize(
+            links.union(links.select("root", "node"))
+            .groupBy("node")
+            .agg(F.least("node", F.min("root")).alias("smallest"), F.count("*").alias("degree"))
         )
-        if neighbours.where("smallest < node AND degree > 1").isEmpty():
+        if neighbourhoods.where("smallest < node AND degree > 1").isEmpty():
             return links
-        links = _downward(links.join(neighbours.withColumnRenamed("node", "root"), "root").select("node", "smallest"))
-        smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-        links = _downward(links.join(smallest, "node").select("root", "smallest").union(smallest))
+        links = _small_star(_large_star(links, neighbourhoods))
+
+
+def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    return _downward(links.join(neighbourhoods.withColumnRenamed("node", "root"), "root").select("node", "smallest"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
+    return _downward(links.join(smallest, "node").select("root", "smallest").union(smallest))
 
 
 def _downward(pairs: DataFrame) -> DataFrame:

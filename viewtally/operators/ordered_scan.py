@@ -6,7 +6,7 @@ blocks of consecutive rows. Blocks are scanned in parallel, and a summary of the
 carried into each. The cuts only decide how work is shared; the result is exact for any of them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -15,8 +15,8 @@ from pyspark.sql.types import ArrayType
 
 from viewtally.session import shuffle_width
 
-BLOCKS_PER_TASK = 8
-SAMPLES_PER_BLOCK = 8
+BLOCKS_PER_TASK = 2
+SAMPLES_PER_BLOCK = 32
 MIN_BLOCK_ROWS = 5_000
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -33,19 +33,27 @@ class Fold:
 
 
 def largest(value: Column | str) -> Fold:
+    """The running maximum."""
     return Fold(value, F.max, F.max, F.greatest)
 
 
+def smallest(value: Column | str) -> Fold:
+    """The running minimum."""
+    return Fold(value, F.min, F.min, F.least)
+
+
 def summed(value: Column | str) -> Fold:
+    """The running total."""
     return Fold(value, F.sum, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
 
 
 def latest(value: Column | str) -> Fold:
+    """The value of the closest row that has one."""
     return Fold(
         value,
-        lambda item: F.max_by(item, F.when(F.isnotnull(item), F.col("_place"))),
-        lambda item: F.last(item, ignorenulls=True),
-        lambda earlier, later: F.coalesce(later, earlier),
+        of_block=lambda item: F.max_by(item, F.when(F.isnotnull(item), F.col("_place"))),
+        over_rows=lambda item: F.last(item, ignorenulls=True),
+        combine=lambda earlier, later: F.coalesce(later, earlier),
     )
 
 
@@ -59,45 +67,42 @@ def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     steps = (F.col(step) if isinstance(step, str) else step for step in order)
     place = F.struct(key_hash.alias("key_hash"), *(step.alias(f"step{n}") for n, step in enumerate(steps)))
     placed = rows.withColumn("_place", place)
-    cuts = _sample_cuts(placed)
+    tasks = shuffle_width(rows.sparkSession)
+    cuts = _sample_cuts(placed, tasks)
+    if not cuts:
+        return _scan(rows, keys, order, folds)
+
+    # Consecutive blocks of a key go to consecutive tasks, which shares them out more evenly than a hash.
     blocks = _with_block(placed, [cut.place for cut in cuts])
+    task = F.pmod(F.pmod(key_hash, F.lit(tasks)) + F.col("_block"), F.lit(tasks)).cast("int")
+    dealt = blocks.withColumn("_task", task).repartitionById(tasks, "_task")
+    scanned = _scan(dealt, [*keys, "_block", "_task"], order, folds)
+    cut_keys = blocks.where(key_hash.isin(*{cut.key_hash for cut in cuts}))
+    return _with_earlier_blocks(scanned, cut_keys, keys, folds).select(*rows.columns, *folds)
 
-    in_block = _before(Window.partitionBy(*keys, "_block").orderBy(*order))
-    scanned = blocks.withColumns({name: fold.over_rows(fold.value).over(in_block) for name, fold in folds.items()})
-    if not cuts:
-        return scanned.select(*rows.columns, *folds)
 
-    # Only keys that were cut are summarised, so there are at most two summaries for each cut.
-    block_id = F.struct(*keys, "_block").alias("_block_id")
-    earlier_blocks = _before(Window.partitionBy(*keys).orderBy("_block"))
-    carried = (
-        blocks.where(key_hash.isin(*{cut.key_hash for cut in cuts}))
-        .groupBy(*keys, "_block")
-        .agg(*(fold.of_block(fold.value).alias(name) for name, fold in folds.items()))
-        .select(block_id, *(fold.over_rows(name).over(earlier_blocks).alias(f"_{name}") for name, fold in folds.items()))
-    )
-    return (
-        scanned.select("*", block_id)
-        .join(F.broadcast(carried), "_block_id", "left")
-        .select(*rows.columns, *(fold.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, fold in folds.items()))
-    )
+def _rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], folds: Mapping[str, Fold]) -> DataFrame:
+    earlier = _rows_before(keys, order)
+    return rows.withColumns({name: fold.over_rows(fold.value).over(earlier) for name, fold in folds.items()})
 
 
-def _sample_cuts(placed: DataFrame) -> list[Row]:
-    """Ascending places, as JSON, that cut heavy keys into about ``BLOCKS_PER_TASK`` blocks for each task."""
+def _sample_cuts(placed: DataFrame, tasks: int) -> list[Row]:
+    """Ascending places, as JSON, that cut heavy keys into blocks. Their number follows ``tasks``, not the data."""
     row_count = placed.count()
-    block_rows = max(MIN_BLOCK_ROWS, row_count / (BLOCKS_PER_TASK * shuffle_width(placed.sparkSession)))
+    block_rows = max(MIN_BLOCK_ROWS, row_count // (BLOCKS_PER_TASK * tasks))
     if row_count <= block_rows:
         return []
-    sample = placed.select("_place").sample(min(1.0, SAMPLES_PER_BLOCK / block_rows), seed=0)
+    samples_per_block = min(SAMPLES_PER_BLOCK, block_rows)
     return (
-        sample.withColumn("nth", F.expr("row_number() OVER (PARTITION BY _place.key_hash ORDER BY _place)"))
-        .where(f"nth % {SAMPLES_PER_BLOCK} = 0")
+        placed.select("_place")
+        .sample(samples_per_block / block_rows, seed=0)
         .repartition(1)
+        .withColumn("nth", F.row_number().over(Window.partitionBy("_place.key_hash").orderBy("_place")))
+        .where(F.col("nth") % samples_per_block == 0)
         .sortWithinPartitions("_place")
         .select("_place.key_hash", F.to_json("_place", _EXACT_TIMES).alias("place"))
         .collect()
@@ -109,7 +114,29 @@ def _with_block(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     pivot_list = ArrayType(placed.schema["_place"].dataType)
     blocks = placed.withColumn("_block", F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"), pivot_list)
+        level_cuts = cuts[2**level - 1 :: 2 ** (level + 1)]
+        pivots = F.from_json(F.lit(f"[{','.join(level_cuts)}]"), pivot_list)
         went_right = F.when(F.get(pivots, "_block") <= F.col("_place"), 1).otherwise(0)
-        blocks = blocks.withColumn("_block", F.expr("2 * _block") + went_right)
+        blocks = blocks.withColumn("_block", 2 * F.col("_block") + went_right)
     return blocks
+
+
+def _with_earlier_blocks(
+    scanned: DataFrame, cut_keys: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """Complete the folds within each block by the summary of its key's earlier blocks.
+
+    Only keys that were cut are summarised, so at most two summaries for each cut are broadcast.
+    """
+    block_id = F.struct(*keys, "_block").alias("_block_id")
+    earlier = _rows_before(keys, ["_block"])
+    carried = (
+        cut_keys.groupBy(*keys, "_block")
+        .agg(*(fold.of_block(fold.value).alias(name) for name, fold in folds.items()))
+        .select(block_id, *(fold.over_rows(name).over(earlier).alias(f"_{name}") for name, fold in folds.items()))
+    )
+    return (
+        scanned.select("*", block_id)
+        .join(F.broadcast(carried), "_block_id", "left")
+        .withColumns({name: fold.combine(F.col(f"_{name}"), F.col(name)) for name, fold in folds.items()})
+    )

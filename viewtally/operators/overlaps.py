@@ -22,7 +22,9 @@ MAX_NARROW_SETS = 32
 _PAIR = ["set", "partner", "need"]
 
 
-def overlap_groups(members: DataFrame, min_shared: int, min_percent: int, max_narrow: int = MAX_NARROW_SETS) -> DataFrame:
+def overlap_groups(
+    members: DataFrame, min_shared: int, min_percent: int, max_narrow: int = MAX_NARROW_SETS
+) -> DataFrame:
     """Each ``set`` with its ``size`` and ``root``, the smallest set that a chain of links leads to.
 
     ``members`` holds distinct, materialized rows of ``set`` and ``member``. A link needs ``min_shared``
@@ -44,8 +46,10 @@ def overlap_groups(members: DataFrame, min_shared: int, min_percent: int, max_na
 
 
 def _larger_partners(probes: DataFrame, holders: DataFrame, on: list[str]) -> DataFrame:
+    """One row for each member that a probing set shares with a larger one. Names settle equal sizes."""
     partners = holders.selectExpr(*on, "set AS partner", "size AS partner_size")
-    return probes.join(partners, on).where("size < partner_size OR (size = partner_size AND set < partner)").select(*_PAIR)
+    is_smaller = "size < partner_size OR (size = partner_size AND set < partner)"
+    return probes.join(partners, on).where(is_smaller).select(*_PAIR)
 
 
 def _held_by_partner(lookups: DataFrame, holders: DataFrame) -> DataFrame:
@@ -57,16 +61,11 @@ def _links_with_wide_members(narrow_matches: DataFrame, wide: DataFrame, shared:
     wide = materialize(ranked.withColumn("is_aside", F.expr("coalesce(wider, 0) < need - 1")))
     anchored = materialize(_anchor_links(wide, shared))
     counted = materialize(stack(narrow_matches, _matches_across_anchors(wide, anchored)).groupBy(*_PAIR).count())
-
-    aside = wide.where("is_aside").select("set", "member")
-    undecided = counted.join(aside.groupBy("set").agg(F.count("*").alias("put_aside")), "set").where(
-        "count < need AND count + put_aside >= need"
-    )
-    completed = _held_by_partner(undecided.join(aside, "set"), wide).groupBy(*_PAIR).agg(F.expr("max(count) + count(*) AS count"))
-    return stack(anchored, counted, completed).where("count >= need")
+    return stack(anchored, counted, _with_members_put_aside(counted, wide)).where("count >= need")
 
 
 def _anchor_links(wide: DataFrame, shared: DataFrame) -> DataFrame:
+    """The sets that are linked to the largest holder of one of their wide members."""
     largest_holders = wide.groupBy("member").agg(F.expr("max(struct(size, set)) AS holder"))
     anchors = (
         wide.where("NOT is_aside")
@@ -79,7 +78,10 @@ def _anchor_links(wide: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _matches_across_anchors(wide: DataFrame, anchored: DataFrame) -> DataFrame:
-    labelled = wide.join(anchored.select("set", "partner"), "set", "left").selectExpr(*wide.columns, "coalesce(partner, set) AS anchor")
+    """Matches on wide members, between sets that are not yet known to be in one group."""
+    labelled = wide.join(anchored.select("set", "partner"), "set", "left").select(
+        *wide.columns, F.coalesce("partner", "set").alias("anchor")
+    )
     probes = (
         labelled.where("NOT is_aside")
         .withColumnRenamed("anchor", "own_anchor")
@@ -87,3 +89,12 @@ def _matches_across_anchors(wide: DataFrame, anchored: DataFrame) -> DataFrame:
         .where("anchor != own_anchor")
     )
     return _larger_partners(probes, labelled, ["member", "anchor"])
+
+
+def _with_members_put_aside(counted: DataFrame, wide: DataFrame) -> DataFrame:
+    """The full counts of the pairs that fall short, but that the members put aside could still link."""
+    aside = wide.where("is_aside").select("set", "member")
+    reserves = aside.groupBy("set").agg(F.count("*").alias("put_aside"))
+    undecided = counted.join(reserves, "set").where("count < need AND count + put_aside >= need")
+    also_shared = _held_by_partner(undecided.join(aside, "set"), wide)
+    return also_shared.groupBy(*_PAIR).agg((F.max("count") + F.count("*")).alias("count"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.functions.aggregates import total
 from viewtally.operators.frames import materialize
 from viewtally.operators.ordered_scan import summed, with_earlier
 
@@ -22,4 +23,9 @@ def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> Da
 
 def percentile_of(value: str, percent: int) -> Column:
     """Over a cumulative histogram, the smallest value that at least ``percent`` of the rows do not exceed."""
-    return F.expr(f"min({value}) FILTER (WHERE 100 * at_most >= {percent} * group_size)")
+    return F.min(F.when(100 * F.col("at_most") >= percent * F.col("group_size"), F.col(value)))
+
+
+def count_above(value: str, limit: int) -> Column:
+    """Over a histogram, the number of rows whose value exceeds ``limit``."""
+    return total(F.when(F.col(value) > limit, F.col("frequency")))

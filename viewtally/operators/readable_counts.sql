@@ -1,6 +1,6 @@
 -- The readable lines of the count log.
 WITH fields AS (
-    SELECT deployment, make_timestamp(epoch_us(committed_at)) AS committed_at,
+    SELECT deployment, file_path, line_no, make_timestamp(epoch_us(committed_at)) AS committed_at,
            CASE WHEN json_type(doc, 'postcode') = 'VARCHAR' THEN doc ->> 'postcode' END AS postcode,
            try_strptime(doc ->> 'window_start', '%Y-%m-%dT%H:%M:%SZ') AS window_start,
            try_strptime(doc ->> 'window_end', '%Y-%m-%dT%H:%M:%SZ') AS window_end,

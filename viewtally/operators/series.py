@@ -1,10 +1,10 @@
 """Monitoring series: the readings of one metric on one node of one deployment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.frames import materialize
-from viewtally.operators.ordered_scan import latest, with_earlier
+from viewtally.operators.ordered_scan import largest, latest, with_earlier
 
 SERIES = ("deployment", "node", "metric")
 
@@ -15,12 +15,16 @@ RECORDS_IN = "records_in_per_second"
 RECORDS_OUT = "records_out_per_second"
 REJECTED = "dlq_routed_count"
 
-# NaN sorts above infinity in Spark, so one comparison rules out both.
-IS_FINITE = "abs(reading) < double('Infinity')"
+SCRAPE_INTERVAL_S = 5
+
+
+def is_finite() -> Column:
+    """NaN sorts above infinity in Spark, so one comparison rules out both."""
+    return F.abs("reading") < float("inf")
 
 
 def finite_readings(samples: DataFrame) -> DataFrame:
-    return samples.where(IS_FINITE)
+    return samples.where(is_finite())
 
 
 def usable_samples(samples: DataFrame, *metrics: str) -> DataFrame:
@@ -34,7 +38,9 @@ def of_metric(samples: DataFrame, metric: str) -> DataFrame:
 
 def with_previous_sample(samples: DataFrame) -> DataFrame:
     """Add ``previous_at`` and ``previous_reading`` of the sample before each one in its series."""
-    return with_earlier(samples, SERIES, ["scraped_at"], previous_at=latest("scraped_at"), previous_reading=latest("reading"))
+    return with_earlier(
+        samples, SERIES, ["scraped_at"], previous_at=largest("scraped_at"), previous_reading=latest("reading")
+    )
 
 
 def with_increase(counter_samples: DataFrame) -> DataFrame:

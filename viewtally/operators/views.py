@@ -1,30 +1,43 @@
 """The page views that reports are made from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.config import WindowRules
+from viewtally.config import ValidationRules, WindowRules
 from viewtally.functions.pages import page_of
 from viewtally.functions.times import plus_seconds, start_of
-from viewtally.functions.validation import is_valid
+from viewtally.functions.validation import is_valid, verdict
+from viewtally.sources.tables import read_table
 
 
-def valid_views(views: DataFrame) -> DataFrame:
+def valid_views(events: DataFrame, rules: ValidationRules = ValidationRules()) -> DataFrame:
     """The events that pass validation, with their own time as the timestamp ``event_time``."""
-    return views.where(is_valid()).withColumn("event_time", F.timestamp_seconds("event_ts"))
+    return events.where(is_valid(rules=rules)).withColumn("event_time", F.timestamp_seconds("event_ts"))
 
 
-def valid_page_visits(views: DataFrame) -> DataFrame:
+def rejected_views(events: DataFrame, rules: ValidationRules = ValidationRules()) -> DataFrame:
+    """The other events, each with its ``verdict``."""
+    return events.where(~is_valid(rules=rules)).withColumn("verdict", verdict(rules=rules))
+
+
+def read_valid_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows of the stored ``page_views`` table."""
+    return valid_views(read_table(spark, data_dir, "page_views"))
+
+
+def page_visits(valid: DataFrame) -> DataFrame:
     """Valid views with their ``page``, leaving out those that name none."""
-    return valid_views(views).withColumn("page", page_of("webpage")).where("page != ''")
+    # Testing the first character spares the filter from cutting out the page a second time.
+    names_a_page = ~F.substring("webpage", 1, 1).isin("", "?", "#")
+    return valid.where(names_a_page).withColumn("page", page_of("webpage"))
 
 
-def window_counts(views: DataFrame, minutes: int = 1) -> DataFrame:
+def window_counts(valid: DataFrame, minutes: int = 1) -> DataFrame:
     """Valid views per postcode and tumbling window, however late they arrived."""
     length_s = WindowRules(minutes).length_s
+    window_end = plus_seconds("window_start", length_s).alias("window_end")
     return (
-        valid_views(views)
-        .groupBy("postcode", start_of("event_time", length_s).alias("window_start"))
+        valid.groupBy("postcode", start_of("event_time", length_s).alias("window_start"))
         .agg(F.count("*").alias("view_count"))
-        .select("postcode", "window_start", plus_seconds("window_start", length_s).alias("window_end"), "view_count")
+        .select("postcode", "window_start", window_end, "view_count")
     )

@@ -16,37 +16,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.config import WindowRules
-from viewtally.functions.arrival import after_all, before_all, position
+from viewtally.functions.arrival import after_all, arrival_time, before_all, position
 from viewtally.functions.times import floor_to
-from viewtally.functions.validation import EARLIEST_EVENT_TS
 from viewtally.operators.frames import broadcast_if_small, materialize
 
 ON_TIME, GRACE, LATE = "on_time", "grace", "late"
 SINGLE_LANE = 0
 # The mark of a lane without events. It lies before every window, so it fires none.
 NO_MARK = 0
+# Wide enough for every valid event time, and narrow enough for arithmetic without overflow.
+ANY_TIME = range(1 << 62)
 
 
-def _level(event_ts: str, rules: WindowRules, horizon: int | None) -> Column:
+def _level(event_ts: str, rules: WindowRules, valid_times: range) -> Column:
     """An event time lowered to the last instant at which some window starts, fires or closes.
 
-    Times before all windows are alike, and so are those from ``horizon`` on, when the last one has closed.
+    All times before ``valid_times`` act alike, and so do all at which its last window has closed. That
+    keeps the wild times of invalid events from making levels of their own.
     """
-    time = f"greatest({event_ts}, {EARLIEST_EVENT_TS})"
-    if horizon is not None:
-        time = f"least({time}, {horizon})"
+    time = f"least(greatest({event_ts}, {valid_times.start}), {valid_times.stop + rules.closes_after_s})"
     offsets = (0, rules.fires_after_s, rules.closes_after_s)
-    return F.expr(f"{time} - least({', '.join(f'pmod({time} - {offset}, {rules.length_s})' for offset in offsets)})")
+    since_last = ", ".join(f"pmod({time} - {offset}, {rules.length_s})" for offset in offsets)
+    return F.expr(f"{time} - least({since_last})")
 
 
-def first_arrivals(events: DataFrame, rules: WindowRules, *by: Column | str, horizon: int | None = None) -> DataFrame:
+def first_arrivals(
+    events: DataFrame, rules: WindowRules, *by: Column | str, valid_times: range = ANY_TIME
+) -> DataFrame:
     """The position, ``reached_at``, of the first event of each group at each ``level`` of event time."""
-    level = _level("event_ts", rules, horizon).alias("level")
+    level = _level("event_ts", rules, valid_times).alias("level")
     return events.groupBy(level, *by).agg(F.min(position()).alias("reached_at"))
 
 
 def window_schedule(
-    arrivals: DataFrame, rules: WindowRules, marks: Mapping[int, int], horizon: int | None = None
+    arrivals: DataFrame, rules: WindowRules, marks: Mapping[int, int], valid_times: range = ANY_TIME
 ) -> DataFrame:
     """``fires_at`` and ``closes_at`` of each ``window_start_s`` that has an event.
 
@@ -54,13 +57,14 @@ def window_schedule(
     What had happened by then is at ``before_all``, and what does not happen is at ``after_all``.
     """
     lanes = arrivals.sparkSession.createDataFrame(pa.table({"lane": list(marks), "mark": list(marks.values())}))
-    earlier = lanes.select("lane", _level("mark", rules, horizon).alias("level"), before_all().alias("reached_at"))
+    earlier = lanes.select("lane", _level("mark", rules, valid_times).alias("level"), before_all().alias("reached_at"))
+    reached = arrivals.select(*earlier.columns).union(earlier)
+    if len(marks) == 1:
+        # One lane has at most three levels per window, and gathering them now saves two shuffles.
+        reached = reached.repartition(1)
+
     above = Window.partitionBy("lane").orderBy(F.desc("level")).rangeBetween(Window.unboundedPreceding, -1)
-    departures = (
-        arrivals.select(*earlier.columns)
-        .union(earlier)
-        .select("level", F.coalesce(F.min("reached_at").over(above), after_all()).alias("left_at"))
-    )
+    departures = reached.select("level", F.coalesce(F.min("reached_at").over(above), after_all()).alias("left_at"))
     # A window's start gets a row even if no event lies at that level.
     levels = (
         departures.withColumn("time", F.explode(F.array("level", floor_to("level", rules.length_s))))
@@ -77,21 +81,27 @@ def window_schedule(
         F.col("time").alias("window_start_s"),
         clock_reaches(rules.fires_after_s).alias("fires_at"),
         clock_reaches(rules.closes_after_s).alias("closes_at"),
-    ).where(f"window_start_s % {rules.length_s} = 0")
-
-
-def single_clock_schedule(events: DataFrame, rules: WindowRules) -> DataFrame:
-    """The schedule of stored events that all move one clock, ready to be joined back to them."""
-    arrivals = first_arrivals(events, rules).withColumn("lane", F.lit(SINGLE_LANE))
-    return broadcast_if_small(materialize(window_schedule(arrivals, rules, {SINGLE_LANE: NO_MARK})))
+    ).where(F.col("window_start_s") % rules.length_s == 0)
 
 
-def with_timing(events: DataFrame, schedule: DataFrame, rules: WindowRules) -> DataFrame:
+def with_timing(valid: DataFrame, schedule: DataFrame, rules: WindowRules) -> DataFrame:
     """Add the schedule of each valid event's window, and its ``timing``: on time, in grace or late."""
     place = position()
-    timing = F.when(place > F.col("closes_at"), LATE).when(place > F.col("fires_at"), GRACE).otherwise(ON_TIME)
+    timing = F.when(place <= F.col("fires_at"), ON_TIME).when(place <= F.col("closes_at"), GRACE).otherwise(LATE)
     return (
-        events.withColumn("window_start_s", floor_to("event_ts", rules.length_s))
+        valid.withColumn("window_start_s", floor_to("event_ts", rules.length_s))
         .join(schedule, "window_start_s", "left")
         .withColumn("timing", timing)
     )
+
+
+def replay_windows(valid: DataFrame, rules: WindowRules) -> DataFrame:
+    """``with_timing`` for stored views that all move one clock.
+
+    ``emitted_at`` is when the first result that includes a view is made, or null if none is.
+    """
+    arrivals = first_arrivals(valid, rules).withColumn("lane", F.lit(SINGLE_LANE))
+    schedule = materialize(window_schedule(arrivals, rules, {SINGLE_LANE: NO_MARK}))
+    timing = F.col("timing")
+    emitted_at = F.when(timing == ON_TIME, arrival_time("fires_at")).when(timing == GRACE, F.col("arrived_at"))
+    return with_timing(valid, broadcast_if_small(schedule), rules).withColumn("emitted_at", emitted_at)

@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from viewtally.operators.frames import materialize
 from viewtally.operators.overlaps import overlap_groups
-from viewtally.operators.views import valid_views
-from viewtally.sources.tables import read_table
+from viewtally.operators.views import read_valid_views
 
 
-def linked_postcode_groups(spark: SparkSession, data_dir: str, min_users: int = 2, min_percent: int = 2) -> DataFrame:
-    """Each postcode's catchment area, where a link needs two shared users and 2% of the smaller audience."""
-    views = valid_views(read_table(spark, data_dir, "page_views"))
-    members = materialize(views.selectExpr("postcode AS set", "user_id AS member").distinct())
+def catchment_areas(valid: DataFrame, min_users: int, min_percent: int) -> DataFrame:
+    """Each postcode with its area, which is named after its smallest postcode."""
+    members = materialize(valid.selectExpr("postcode AS set", "user_id AS member").distinct())
     postcodes = materialize(overlap_groups(members, min_users, min_percent))
     groups = postcodes.groupBy("root").agg(F.count("*").alias("group_size"))
     return postcodes.join(groups, "root").selectExpr(
         "set AS postcode", "size AS audience_size", "root AS group_postcode", "group_size"
     )
+
+
+def linked_postcode_groups(spark: SparkSession, data_dir: str, min_users: int = 2, min_percent: int = 2) -> DataFrame:
+    """Each postcode's catchment area, where a link needs two shared users and 2% of the smaller audience."""
+    return catchment_areas(read_valid_views(spark, data_dir), min_users, min_percent)

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from viewtally.functions.sketches import user_sketch
 from viewtally.functions.times import HOUR, start_of, utc_day
 from viewtally.operators.timeline import so_far
-from viewtally.operators.views import valid_page_visits, valid_views
+from viewtally.operators.views import page_visits, read_valid_views
 from viewtally.session import new_run_folder
 from viewtally.sinks.parts import DEFAULT_LOAD, load_part, publish
-from viewtally.sources.tables import read_table
 
 # Quantile sketches are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 2_000
 
 
-def store_audiences(views: DataFrame, folder: str, load_id: str = DEFAULT_LOAD) -> None:
+def store_audiences(valid: DataFrame, folder: str, load_id: str = DEFAULT_LOAD) -> None:
     """Store one sketch of the users of each page and day, so that their ids need not be kept."""
-    sketches = valid_page_visits(views).groupBy("page", utc_day("event_time").alias("event_day")).agg(user_sketch().alias("users"))
-    publish(views.sparkSession, folder, load_part(load_id), sketches.write.parquet)
+    page_days = page_visits(valid).groupBy("page", utc_day("event_time").alias("event_day"))
+    sketches = page_days.agg(user_sketch().alias("users"))
+    publish(valid.sparkSession, folder, load_part(load_id), sketches.write.parquet)
 
 
 def reach_to_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,23 +37,15 @@ def reach_to_date(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's estimated distinct users per day and to date, from small stored summaries."""
-    folder = new_run_folder(spark, "approx_user_reach")
-    store_audiences(read_table(spark, data_dir, "page_views"), folder)
-    return reach_to_date(spark, folder)
-
-
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of the delay from event to broker, for each hour."""
+def hourly_delays(valid: DataFrame) -> DataFrame:
+    """Quantiles of the time from event to arrival, for each hour of arrival."""
+    delay_ms = F.unix_millis("arrived_at") - F.unix_millis("event_time")
     return (
-        valid_views(read_table(spark, data_dir, "page_views"))
-        .withColumn("delay_ms", F.expr("unix_millis(arrived_at) - event_ts * 1000"))
-        .groupBy(start_of("arrived_at", HOUR).alias("hour_start"))
+        valid.groupBy(start_of("arrived_at", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("view_count"),
-            F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("ms"),
-            F.max("delay_ms").alias("max_ms"),
+            F.percentile_approx(delay_ms, [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("ms"),
+            F.max(delay_ms).alias("max_ms"),
         )
         .selectExpr("hour_start", "view_count", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms", "max_ms")
     )
@@ -77,7 +69,19 @@ def heavy_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     )
 
 
+def approx_user_reach(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each page's estimated distinct users per day and to date, from small stored summaries."""
+    work_dir = work_dir or new_run_folder(spark, "approx_user_reach")
+    store_audiences(read_valid_views(spark, data_dir), work_dir)
+    return reach_to_date(spark, work_dir)
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median and tail of the delay from event to broker, for each hour."""
+    return hourly_delays(read_valid_views(spark, data_dir))
+
+
 def approx_heavy_pages(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
     """The full page addresses that take at least 0.1% of all views, however many distinct ones there are."""
-    views = valid_views(read_table(spark, data_dir, "page_views"))
-    return heavy_values(views, "webpage", min_share).withColumnRenamed("count", "approx_views")
+    pages = heavy_values(read_valid_views(spark, data_dir), "webpage", min_share)
+    return pages.withColumnRenamed("count", "approx_views")

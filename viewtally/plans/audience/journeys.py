@@ -1,80 +1,87 @@
 """How visitors move through the site. A bot's views are scanned in parallel like anybody else's."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.arrival import VISIT_ORDER
-from viewtally.functions.pages import path_of
 from viewtally.functions.times import MINUTE, utc_day
-from viewtally.operators.frames import materialize, stack
+from viewtally.operators.frames import materialize, stack, with_columns_once
 from viewtally.operators.graphs import page_rank
 from viewtally.operators.groups import with_share
 from viewtally.operators.ordered_scan import largest, latest, with_earlier
-from viewtally.operators.views import valid_page_visits, valid_views
-from viewtally.sources.tables import read_table
+from viewtally.operators.views import page_visits, read_valid_views
 
 MAX_MOVE_S = 30 * MINUTE
+# The paths of the funnel's steps, after the host: anything below /item/, then /basket, /pay and /thanks.
+FUNNEL_STEP = r"\A[^/?#]*+/(item(?=/)|(?:basket|pay|thanks)(?![^?#]))"
 
 
-def page_moves(views: DataFrame) -> DataFrame:
+def page_moves(valid: DataFrame) -> DataFrame:
     """How often, and how fast, one page was followed by another in a user's views."""
-    visits = valid_page_visits(views)
+    visits = page_visits(valid)
     return (
         with_earlier(visits, ["user_id"], VISIT_ORDER, from_page=latest("page"), from_ts=largest("event_ts"))
-        .where(f"from_page != page AND event_ts - from_ts < {MAX_MOVE_S}")
+        .withColumn("gap_s", F.col("event_ts") - F.col("from_ts"))
+        .where((F.col("from_page") != F.col("page")) & (F.col("gap_s") < MAX_MOVE_S))
         .groupBy("from_page", F.col("page").alias("to_page"))
-        .agg(F.expr("count(*) AS move_count"), F.expr("sum(event_ts - from_ts) / count(*) AS mean_gap_s"))
+        .agg(F.count("*").alias("move_count"), F.avg("gap_s").alias("mean_gap_s"))
+    )
+
+
+def funnel_counts(valid: DataFrame) -> DataFrame:
+    """The users of each postcode and day, and how many of them take each step of the funnel in order.
+
+    The funnel is closed in on from both ends, which needs aggregates and no scan of a user's views. Their
+    first item gives the first basket that counts, and their last confirmation the last payment that does.
+    They got all the way if that payment follows that basket.
+    """
+    visitor = ["postcode", "event_day", "user_id"]
+    place = F.struct(*VISIT_ORDER)
+    views = with_columns_once(valid, event_day=utc_day("event_time"), step=F.regexp_extract("webpage", FUNNEL_STEP, 1))
+
+    def place_of(step: str, provided: Column | bool = True) -> Column:
+        return F.when((F.col("step") == step) & provided, place)
+
+    visitors = materialize(
+        views.groupBy(*visitor).agg(F.min(place_of("item")).alias("item"), F.max(place_of("thanks")).alias("thanks"))
+    )
+    # Grouping by a struct asks for a new shuffle, which leaves Spark free to split a bot's share of the join.
+    checkouts = (
+        views.where(F.col("step").isin("basket", "pay"))
+        .join(visitors.where("item IS NOT NULL"), visitor)
+        .groupBy(F.struct(*visitor).alias("visitor"))
+        .agg(
+            F.min(place_of("basket", place > F.col("item"))).alias("basket"),
+            F.max(place_of("pay")).alias("payment"),
+            F.max(place_of("pay", place < F.col("thanks"))).alias("confirmed_payment"),
+        )
+        .select("visitor.postcode", "visitor.event_day", "basket", "payment", "confirmed_payment")
+    )
+    return (
+        stack(visitors, checkouts)
+        .groupBy("postcode", "event_day")
+        .agg(
+            F.count("user_id").alias("user_count"),
+            F.count("item").alias("item_users"),
+            F.count("basket").alias("basket_users"),
+            F.count_if(F.col("payment") > F.col("basket")).alias("pay_users"),
+            F.count_if(F.col("confirmed_payment") > F.col("basket")).alias("thanks_users"),
+        )
     )
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move from page to page, with each move's mean time and share of those leaving its page."""
-    return with_share(page_moves(read_table(spark, data_dir, "page_views")), ["from_page"], "move_count", "move_share")
+    return with_share(page_moves(read_valid_views(spark, data_dir)), ["from_page"], "move_count", "move_share")
 
 
 def page_importance(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Pages scored by where navigation leads: PageRank over the observed moves, weighted by their number."""
-    moves = page_moves(read_table(spark, data_dir, "page_views"))
+    moves = page_moves(read_valid_views(spark, data_dir))
     edges = moves.selectExpr("from_page AS source", "to_page AS target", "move_count AS weight")
     return page_rank(edges, iterations, damping).toDF("page", "importance")
 
 
 def payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users of each postcode and day who go from an item to the basket, to payment and to its confirmation.
-
-    One ordered scan tells each basket whether an item came before it, and each confirmation the last payment
-    before it. A user got all the way if such a payment follows the first such basket.
-    """
-    visitor = ["postcode", "event_day", "user_id"]
-    views = valid_views(read_table(spark, data_dir, "page_views")).select(
-        "postcode",
-        utc_day("event_time").alias("event_day"),
-        "user_id",
-        F.regexp_extract(path_of("webpage"), r"\A/(item(?=/)|(?:basket|pay|thanks)\z)", 1).alias("step"),
-        *VISIT_ORDER,
-    )
-    place = f"struct({', '.join(VISIT_ORDER)})"
-    steps = with_earlier(
-        materialize(views.where("step != ''")),
-        visitor,
-        VISIT_ORDER,
-        follows_item=largest(F.expr("step = 'item'")),
-        last_payment=largest(F.expr(f"if(step = 'pay', {place}, NULL)")),
-    )
-    progress = steps.groupBy(*visitor).agg(
-        F.expr("bool_or(step = 'item') AS saw_item"),
-        F.expr(f"min({place}) FILTER (WHERE step = 'basket' AND follows_item) AS basket"),
-        F.expr(f"max({place}) FILTER (WHERE step = 'pay') AS payment"),
-        F.expr("max(last_payment) FILTER (WHERE step = 'thanks') AS confirmed_payment"),
-    )
-    return (
-        stack(progress, views.select(*visitor).distinct().withColumn("is_visitor", F.lit(True)))
-        .groupBy("postcode", "event_day")
-        .agg(
-            F.expr("count(is_visitor) AS user_count"),
-            F.expr("count_if(saw_item) AS item_users"),
-            F.expr("count(basket) AS basket_users"),
-            F.expr("count_if(payment > basket) AS pay_users"),
-            F.expr("count_if(confirmed_payment > basket) AS thanks_users"),
-        )
-    )
+    """The users of each postcode and day who go from an item to the basket, to payment and to its confirmation."""
+    return funnel_counts(read_valid_views(spark, data_dir))

@@ -7,44 +7,50 @@ from viewtally.functions.times import MINUTE, start_of, utc_day
 from viewtally.operators.frames import materialize
 from viewtally.operators.groups import most_viewed
 from viewtally.operators.timeline import minutes_back
-from viewtally.operators.views import valid_page_visits, valid_views
-from viewtally.sources.tables import read_table
+from viewtally.operators.views import page_visits, read_valid_views
 
+BASELINE_MINUTES = 60
+# The levels of the subtotals, by how many of their three columns are rolled up.
+GRAINS = ["postcode", "area", "day", "total"]
 
-def traffic_spikes(spark: SparkSession, data_dir: str, factor: int = 10, min_views: int = 10) -> DataFrame:
-    """Minutes in which a postcode's views jump to ten times its average of the hour before, and who made them."""
-    hour_before = minutes_back("window_start", 60, 1, "postcode")
+
+def find_spikes(valid: DataFrame, factor: int, min_views: int) -> DataFrame:
+    """The minutes with ``min_views`` or more that also reach ``factor`` times their postcode's recent mean."""
+    views, prior_views = F.col("view_count"), F.col("prior_views")
+    baseline = minutes_back("window_start", BASELINE_MINUTES, 1, "postcode")
     return (
-        valid_views(read_table(spark, data_dir, "page_views"))
-        .groupBy("postcode", start_of("event_time", MINUTE).alias("window_start"), "user_id")
-        .agg(F.count("*").alias("views"))
+        valid.groupBy("postcode", start_of("event_time", MINUTE).alias("window_start"), "user_id")
+        .agg(F.count("*").alias("user_views"))
         .groupBy("postcode", "window_start")
-        .agg(F.expr("sum(views) AS view_count"), F.expr("count(*) AS user_count"), F.expr("max(views) AS top_user_views"))
-        .withColumn("prior_views", F.zeroifnull(F.sum("view_count").over(hour_before)))
-        .where(f"view_count >= {min_views} AND 60 * view_count >= {factor} * prior_views")
-        .select("postcode", "window_start", "view_count", "prior_views", "user_count", "top_user_views")
+        .agg(
+            F.sum("user_views").alias("view_count"),
+            F.count("*").alias("user_count"),
+            F.max("user_views").alias("top_user_views"),
+        )
+        .withColumn("prior_views", F.zeroifnull(F.sum(views).over(baseline)))
+        .where((views >= min_views) & (BASELINE_MINUTES * views >= factor * prior_views))
+        .select("postcode", "window_start", views, prior_views, "user_count", "top_user_views")
     )
 
 
-def traffic_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views and exact distinct users per day, postcode area and postcode, with subtotals and a grand total."""
-    grain = "array('postcode', 'area', 'day', 'total')[bit_count(grouping_id())] AS grain"
+def subtotals(valid: DataFrame) -> DataFrame:
+    """Views and distinct users at every grain. Views are first reduced to one row per day, postcode and user."""
+    grain = F.lit(GRAINS)[F.bit_count(F.grouping_id())]
     return (
-        valid_views(read_table(spark, data_dir, "page_views"))
-        .groupBy(utc_day("event_time").alias("event_day"), "postcode", "user_id")
+        valid.groupBy(utc_day("event_time").alias("event_day"), "postcode", "user_id")
         .agg(F.count("*").alias("views"))
         .withColumn("area", F.regexp_extract("postcode", r"\A[A-Z]*", 0))
         .rollup("event_day", "area", "postcode")
-        .agg(F.expr(grain), F.sum("views").alias("view_count"), F.count_distinct("user_id").alias("user_count"))
+        .agg(grain.alias("grain"), F.sum("views").alias("view_count"), F.count_distinct("user_id").alias("user_count"))
         .select("grain", "event_day", "area", "postcode", "view_count", "user_count")
     )
 
 
-def top_pages_per_postcode(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """The three most viewed pages of each postcode and day, with their share of its views."""
+def favourite_pages(valid: DataFrame, places: int) -> DataFrame:
+    """The most viewed pages of each postcode and day."""
     group = ["postcode", "event_day"]
     counts = materialize(
-        valid_page_visits(read_table(spark, data_dir, "page_views"))
+        page_visits(valid)
         .groupBy("postcode", utc_day("event_time").alias("event_day"), "page")
         .agg(F.count("*").alias("view_count"))
     )
@@ -53,3 +59,18 @@ def top_pages_per_postcode(spark: SparkSession, data_dir: str, places: int = 3)
         .join(counts.groupBy(*group).agg(F.sum("view_count").alias("day_views")), group)
         .selectExpr(*group, "view_rank", "page", "view_count", "view_count / day_views AS view_share")
     )
+
+
+def traffic_spikes(spark: SparkSession, data_dir: str, factor: int = 10, min_views: int = 10) -> DataFrame:
+    """Minutes in which a postcode's views jump to ten times its average of the hour before, and who made them."""
+    return find_spikes(read_valid_views(spark, data_dir), factor, min_views)
+
+
+def traffic_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and exact distinct users per day, postcode area and postcode, with subtotals and a grand total."""
+    return subtotals(read_valid_views(spark, data_dir))
+
+
+def top_pages_per_postcode(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """The three most viewed pages of each postcode and day, with their share of its views."""
+    return favourite_pages(read_valid_views(spark, data_dir), places)

@@ -2,69 +2,79 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.aggregates import totals
+from viewtally.functions.aggregates import total, totals
 from viewtally.functions.partitioner import key_hash
-from viewtally.operators.frames import materialize, stack, with_columns_once
+from viewtally.operators.frames import materialize, stack
 from viewtally.operators.ordered_scan import summed, with_earlier
-from viewtally.operators.views import window_counts
+from viewtally.operators.views import read_valid_views, window_counts
 from viewtally.sources.tables import read_table
 
 
-def postcode_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postcodes ranked by their share of the traffic, with their busiest minute, to find hot keys."""
+def rank_postcodes(valid: DataFrame) -> DataFrame:
+    """All postcodes, busiest first, with their own and their cumulative share of the views."""
+    views = F.col("view_count")
     postcodes = materialize(
-        window_counts(read_table(spark, data_dir, "page_views"))
+        window_counts(valid)
         .groupBy("postcode")
         .agg(
-            F.expr("sum(view_count) AS view_count"),
-            F.expr("max(view_count) AS peak_minute_views"),
-            F.expr("min(struct(-view_count, window_start)).window_start AS peak_minute"),
+            F.sum(views).alias("view_count"),
+            F.max(views).alias("peak_minute_views"),
+            F.min_by("window_start", F.struct(-views, "window_start")).alias("peak_minute"),
         )
     )
-    (all_views,) = postcodes.agg(*totals("view_count")).first()
-    busiest_first = [F.negative("view_count"), "postcode"]
-    return with_earlier(postcodes, [], busiest_first, places_ahead=summed(F.lit(1)), views_ahead=summed("view_count")).selectExpr(
+    (all_views,) = postcodes.agg(total(views)).first()
+    ranked = with_earlier(postcodes, [], [-views, "postcode"], places_ahead=summed(F.lit(1)), views_ahead=summed(views))
+    return ranked.select(
         "postcode",
-        "view_count",
-        f"view_count / {all_views} AS view_share",
-        "coalesce(places_ahead, 0) + 1 AS view_rank",
-        f"(coalesce(views_ahead, 0) + view_count) / {all_views} AS cumulative_share",
+        views,
+        (views / all_views).alias("view_share"),
+        (F.zeroifnull("places_ahead") + 1).alias("view_rank"),
+        ((F.zeroifnull("views_ahead") + views) / all_views).alias("cumulative_share"),
         "peak_minute_views",
         "peak_minute",
     )
 
 
-def repartition_load(spark: SparkSession, data_dir: str, partition_totals: Sequence[int] = (3, 12, 24, 48)) -> DataFrame:
-    """Each partition's load, and the records that move, if the keyed topic grows from the first size to another."""
-    present = partition_totals[0]
-    keys = (
-        read_table(spark, data_dir, "page_views")
-        .where("postcode IS NOT NULL")
-        .groupBy("postcode")
-        .agg(F.count("*").alias("record_count"))
-    )
+def partition_loads(events: DataFrame, partition_totals: Sequence[int]) -> DataFrame:
+    """The load of every partition at each size of the topic. Records move away from the first size."""
+    keys = events.where("postcode IS NOT NULL").groupBy("postcode").agg(F.count("*").alias("record_count"))
+    target, present = F.col("key_hash") % F.col("partition_total"), F.col("key_hash") % partition_totals[0]
     placed = (
-        with_columns_once(keys, key_hash=key_hash("postcode"))
+        keys.withColumn("key_hash", key_hash("postcode"))
         .withColumn("partition_total", F.explode(F.lit(list(partition_totals))))
-        .selectExpr(
+        .select(
             "partition_total",
-            "int(key_hash % partition_total) AS target_partition",
+            target.alias("target_partition"),
             "record_count",
-            "1 AS key_count",
-            f"if(key_hash % partition_total = key_hash % {present}, 0, record_count) AS moved_records",
+            F.lit(1).alias("key_count"),
+            F.when(target != present, F.col("record_count")).alias("moved_records"),
         )
     )
     every_target = (
-        spark.range(size, numPartitions=1).selectExpr(f"{size} AS partition_total", "int(id) AS target_partition")
+        events.sparkSession.range(size, numPartitions=1).selectExpr(
+            f"{size} AS partition_total", "int(id) AS target_partition"
+        )
         for size in partition_totals
     )
-    all_records = "sum(record_count) OVER (PARTITION BY partition_total)"
+    mean_load = F.avg("record_count").over(Window.partitionBy("partition_total"))
     return (
         stack(placed, *every_target)
         .groupBy("partition_total", "target_partition")
         .agg(*totals("record_count", "key_count", "moved_records"))
-        .withColumn("load_factor", F.expr(f"try_divide(record_count * partition_total, {all_records})"))
+        .withColumn("load_factor", F.try_divide("record_count", mean_load))
     )
+
+
+def postcode_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcodes ranked by their share of the traffic, with their busiest minute, to find hot keys."""
+    return rank_postcodes(read_valid_views(spark, data_dir))
+
+
+def repartition_load(
+    spark: SparkSession, data_dir: str, partition_totals: Sequence[int] = (3, 12, 24, 48)
+) -> DataFrame:
+    """Each partition's load, and the records that move, if the keyed topic grows from the first size to another."""
+    return partition_loads(read_table(spark, data_dir, "page_views"), partition_totals)

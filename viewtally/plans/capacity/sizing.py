@@ -9,8 +9,8 @@ from viewtally.functions.arrival import arrival_time
 from viewtally.functions.times import HOUR, start_of
 from viewtally.operators.frames import stack
 from viewtally.operators.timeline import by_minute, so_far
-from viewtally.operators.views import valid_views
-from viewtally.operators.window_schedule import LATE, single_clock_schedule, with_timing
+from viewtally.operators.views import read_valid_views
+from viewtally.operators.window_schedule import LATE, replay_windows
 from viewtally.sources.tables import read_table
 
 # Planning figures: the state of one open window, and what one worker and one partition sustain.
@@ -19,18 +19,17 @@ WORKER_RECORDS_PER_S = 5_000
 PARTITION_BYTES_PER_S = 10_000_000
 
 
-def live_window_load(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
-    """How many postcode windows the count job holds, and how many it has released, after each minute."""
-    views = valid_views(read_table(spark, data_dir, "page_views"))
+def state_by_minute(valid: DataFrame, rules: WindowRules) -> DataFrame:
+    """Running totals of two changes for each postcode window: one when it opens, one when it is released."""
     changes = (
-        with_timing(views, single_clock_schedule(views, rules), rules)
-        .where(f"timing != '{LATE}'")
+        replay_windows(valid, rules)
+        .where(F.col("timing") != LATE)
         .groupBy("postcode", "window_start_s")
         .agg(F.min("arrived_at").alias("opened_at"), F.min(arrival_time("closes_at")).alias("released_at"))
         .selectExpr("stack(2, opened_at, 1, 0, released_at, -1, 1) AS (changed_at, live_windows, released_windows)")
         .where("changed_at IS NOT NULL")
     )
-    active_minutes = by_minute(views, "arrived_at").count().selectExpr("minute_start AS changed_at")
+    active_minutes = by_minute(valid, "arrived_at").count().selectExpr("minute_start AS changed_at")
     measures = ["live_windows", "released_windows"]
     return (
         by_minute(stack(changes, active_minutes), "changed_at")
@@ -40,11 +39,12 @@ def live_window_load(spark: SparkSession, data_dir: str, rules: WindowRules = Wi
     )
 
 
-def peak_load_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's peak message and byte rates on the binary topic, and the workers and partitions they need."""
+def hourly_peaks(records: DataFrame) -> DataFrame:
+    """Each hour's totals, its busiest seconds, and what it takes to keep up with them."""
+    workers = F.ceil(F.col("peak_records_per_s") / WORKER_RECORDS_PER_S)
+    partitions = F.greatest(workers, F.ceil(F.col("peak_bytes_per_s") / PARTITION_BYTES_PER_S))
     return (
-        read_table(spark, data_dir, "topic_records")
-        .groupBy(start_of("arrived_at", 1).alias("second"))
+        records.groupBy(start_of("arrived_at", 1).alias("second"))
         .agg(F.count("*").alias("record_count"), total(F.length("payload")).alias("payload_bytes"))
         .groupBy(start_of("second", HOUR).alias("hour_start"))
         .agg(
@@ -52,6 +52,15 @@ def peak_load_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("record_count").alias("peak_records_per_s"),
             F.max("payload_bytes").alias("peak_bytes_per_s"),
         )
-        .withColumn("workers_needed", F.expr(f"ceil(peak_records_per_s / {WORKER_RECORDS_PER_S})"))
-        .withColumn("partitions_needed", F.expr(f"greatest(workers_needed, ceil(peak_bytes_per_s / {PARTITION_BYTES_PER_S}))"))
+        .withColumns({"workers_needed": workers, "partitions_needed": partitions})
     )
+
+
+def live_window_load(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
+    """How many postcode windows the count job holds, and how many it has released, after each minute."""
+    return state_by_minute(read_valid_views(spark, data_dir), rules)
+
+
+def peak_load_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's peak message and byte rates on the binary topic, and the workers and partitions they need."""
+    return hourly_peaks(read_table(spark, data_dir, "topic_records"))

@@ -1,21 +1,19 @@
 """The minute-count table, built in daily loads that may amend earlier days."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import DAY, utc_day
-from viewtally.functions.validation import is_valid, verdict
-from viewtally.operators.frames import cached
-from viewtally.operators.views import window_counts
+from viewtally.functions.times import DAY, first_second, utc_day
+from viewtally.functions.validation import is_valid
+from viewtally.operators.views import rejected_views, valid_views, window_counts
 from viewtally.session import new_run_folder, run_together
 from viewtally.sinks.keyed_table import KeyedTable
 from viewtally.sinks.parts import publish
 from viewtally.sources.tables import read_table
 
-_EPOCH = date(1970, 1, 1)
 _KEYS = ["event_day", "postcode", "window_start"]
 _SCHEMA = "postcode string, window_start timestamp, view_count bigint, load_days array<date>, event_day date"
 
@@ -32,57 +30,68 @@ class DailyCountTable:
         self.table = KeyedTable(spark, folder, _SCHEMA, _KEYS, stored_by=["event_day"])
         self.quarantine = quarantine
 
-    def backfill(self, views: DataFrame, days: Iterable[date] | None = None) -> None:
-        """Load the given arrival days, or all of them."""
-        for day in arrival_days(views) if days is None else days:
-            self.load(views, day)
-
-    def load(self, views: DataFrame, day: date) -> None:
-        """Merge in the valid views that arrived on ``day``, and quarantine the others."""
-        start = (day - _EPOCH).days * DAY
-        arrivals = views.where(f"arrived_at >= timestamp_seconds({start}) AND arrived_at < timestamp_seconds({start + DAY})")
-        rejected = arrivals.where(~is_valid()).withColumn("verdict", verdict()).hint("rebalance")
+    def backfill(self, events: DataFrame, days: Iterable[date] | None = None) -> None:
+        """Load the given arrival days, or all of them. Days without arrivals are passed over."""
+        chosen = None if days is None else list(days)
+        touched = event_days_by_arrival_day(_arrived_on(events, min(chosen), max(chosen)) if chosen else events)
+        for day in touched if chosen is None else chosen:
+            if day in touched:
+                self.load(events, day, touched[day])
+
+    def load(self, events: DataFrame, day: date, event_days: Sequence[date]) -> None:
+        """Merge the valid views that arrived on ``day`` into their ``event_days``, and quarantine the others."""
+        arrivals = _arrived_on(events, day, day)
+        rejected = rejected_views(arrivals).hint("rebalance")
         run_together(
             self.spark,
-            lambda: self._merge(window_counts(arrivals), day),
+            lambda: self.table.upsert(self._merged(window_counts(valid_views(arrivals)), day, event_days)),
             lambda: publish(self.spark, self.quarantine, f"load_day={day}", rejected.write.parquet),
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        """Each window's count, with the number and the latest of the loads that it came from."""
+        return self.table.read().select(
             "postcode",
             "window_start",
             "event_day",
             "view_count",
-            "bigint(size(load_days)) AS load_count",
-            "array_max(load_days) AS last_load_day",
+            F.size("load_days").cast("bigint").alias("load_count"),
+            F.array_max("load_days").alias("last_load_day"),
+        )
+
+    def _merged(self, counts: DataFrame, day: date, event_days: Sequence[date]) -> DataFrame:
+        """The rows that a load changes. The folders of other event days are neither read nor written."""
+        stored = self.table.read(F.col("event_day").isin(*event_days)).withColumnRenamed("view_count", "stored_count")
+        earlier_loads = F.coalesce("load_days", F.array())
+        return (
+            counts.withColumn("event_day", utc_day("window_start"))
+            .join(stored, _KEYS, "left")
+            .where(~F.array_contains(earlier_loads, day))
+            .withColumn("view_count", F.col("view_count") + F.zeroifnull("stored_count"))
+            .withColumn("load_days", F.array_append(earlier_loads, day))
         )
 
-    def _merge(self, counts: DataFrame, day: date) -> None:
-        loaded = counts.select(utc_day("window_start").alias("event_day"), "postcode", "window_start", F.expr("view_count AS added"))
-        with cached(loaded):
-            touched_days = [row.event_day for row in loaded.select("event_day").distinct().collect()]
-            stored = self.table.read(F.col("event_day").isin(touched_days))
-            self.table.upsert(
-                loaded.join(stored, _KEYS, "left")
-                .where(f"array_contains(load_days, DATE '{day}') IS NOT TRUE")
-                .selectExpr(
-                    *_KEYS,
-                    "coalesce(view_count, 0) + added AS view_count",
-                    f"array_append(coalesce(load_days, array()), DATE '{day}') AS load_days",
-                )
-            )
+
+def event_days_by_arrival_day(events: DataFrame) -> dict[date, list[date]]:
+    """The arrival days in order, each with the event days of its valid views. The calendar bounds both."""
+    event_day = F.when(is_valid(), utc_day(F.timestamp_seconds("event_ts")))
+    pairs = events.select(utc_day("arrived_at").alias("arrival_day"), event_day.alias("event_day")).distinct()
+    return dict(sorted(pairs.groupBy("arrival_day").agg(F.collect_list("event_day")).collect()))
 
 
-def arrival_days(views: DataFrame) -> list[date]:
-    return sorted(row.day for row in views.select(utc_day("arrived_at").alias("day")).distinct().collect())
+def _arrived_on(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Written as a range of ``arrived_at``, which the scan can use to skip other days."""
+    start = F.timestamp_seconds(F.lit(first_second(first_day)))
+    end = F.timestamp_seconds(F.lit(first_second(last_day) + DAY))
+    return events.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
 
 
-def daily_count_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_count_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Backfill the minute-count table day by day, then repeat the first load as a retry would; returns the table."""
-    run = new_run_folder(spark, "daily_count_backfill")
-    views = read_table(spark, data_dir, "page_views")
-    counts = DailyCountTable(spark, f"{run}/counts", f"{run}/quarantine")
-    days = arrival_days(views)
-    counts.backfill(views, days + days[:1])
+    work_dir = work_dir or new_run_folder(spark, "daily_count_backfill")
+    events = read_table(spark, data_dir, "page_views")
+    counts = DailyCountTable(spark, f"{work_dir}/counts", f"{work_dir}/quarantine")
+    loads = list(event_days_by_arrival_day(events).items())
+    for day, event_days in loads + loads[:1]:
+        counts.load(events, day, event_days)
     return counts.read()

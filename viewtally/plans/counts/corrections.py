@@ -9,7 +9,7 @@ from viewtally.functions.validation import is_valid
 from viewtally.operators.decoding import OK, decode_dead_letters
 from viewtally.plans.counts.published import WINDOW_KEY, final_counts
 from viewtally.session import new_run_folder
-from viewtally.sinks.keyed_table import KeyedTable
+from viewtally.sinks.keyed_table import DELETED, KeyedTable
 from viewtally.sources.tables import LINE_KEY, read_table
 
 _COUNTS = (
@@ -31,34 +31,58 @@ class CorrectedCounts:
         self.ledger = KeyedTable(spark, f"{folder}/late_events", _LEDGER, LINE_KEY)
 
     def store_published(self, count_log: DataFrame) -> None:
-        """Start the table from the count log. A table that has been started stays as it is."""
-        published = final_counts(count_log).selectExpr(
-            *WINDOW_KEY, "true AS is_logged", "view_count AS published_count", "0L AS late_count"
+        """Store the windows of the count log that are new or have been revised."""
+        self.table.upsert(
+            final_counts(count_log)
+            .join(self.table.read(), WINDOW_KEY, "left")
+            .where("is_logged IS NOT TRUE OR view_count > published_count")
+            .withColumns({"is_logged": F.lit(True), "published_count": F.col("view_count")})
+            .fillna({"late_count": 0})
         )
-        self.table.upsert(published, version=0)
 
     def merge(self, dead_letters: DataFrame) -> None:
-        """Update the windows that have gained late events, and insert those that were never published."""
-        late = decode_dead_letters(dead_letters).where(f"was_late AND status = '{OK}'").where(is_valid("committed_at"))
-        self.ledger.insert_new(late)
+        """Update the windows that have gained late events, and insert those that were never published.
+
+        An inserted window goes again if a window that is logged later takes over its events.
+        """
+        is_late_event = F.col("was_late") & (F.col("status") == OK) & is_valid("committed_at")
+        self.ledger.insert_new(decode_dead_letters(dead_letters).where(is_late_event))
         stored = self.table.read()
-        corrections = late_counts(self.ledger.read(), stored.where("is_logged"))
         self.table.upsert(
-            corrections.join(stored.withColumnRenamed("late_count", "merged_before"), WINDOW_KEY, "left")
+            late_counts(self.ledger.read(), stored.where("is_logged"))
+            .join(stored.withColumnRenamed("late_count", "merged_before"), WINDOW_KEY, "full")
+            .fillna({"is_logged": False, "published_count": 0, "late_count": 0})
             .where("late_count IS DISTINCT FROM merged_before")
-            .fillna({"is_logged": False, "published_count": 0})
+            .withColumn(DELETED, F.expr("late_count = 0 AND NOT is_logged"))
         )
 
     def read(self) -> DataFrame:
+        """Each window's published count, its late events, and their sum."""
         return self.table.read().drop("is_logged").withColumn("view_count", F.expr("published_count + late_count"))
 
 
 def late_counts(events: DataFrame, windows: DataFrame) -> DataFrame:
-    """Count events by the window of their deployment and postcode that holds them, or else by their minute.
+    """Count events by the window of their deployment and postcode that holds them, or else by their minute."""
+    seconds = events.groupBy("deployment", "postcode", "event_ts").agg(F.count("*").alias("late_count"))
+    minute_start = start_of(F.timestamp_seconds("event_ts"), MINUTE)
+    return (
+        _with_holder(seconds, windows)
+        .groupBy(
+            "deployment",
+            "postcode",
+            F.coalesce("holder.window_start", minute_start).alias("window_start"),
+            F.coalesce("holder.window_end", plus_seconds(minute_start, MINUTE)).alias("window_end"),
+        )
+        .agg(*totals("late_count"))
+    )
 
-    Of several such windows the latest start wins, then the earliest end. To avoid pairing each event with
-    every window of its postcode, windows are filed in bins of the next power of two above their length.
-    A window touches at most two bins, and an event looks into one bin for each size that occurs.
+
+def _with_holder(seconds: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add the window that holds each ``event_ts``. Of several, the latest start wins, then the earliest end.
+
+    To avoid pairing a second with every window of its postcode, windows are filed in bins of the next power
+    of two above their length. A window touches at most two bins, and a second looks into one bin for each
+    of the at most 64 sizes that occur.
     """
     binned = (
         windows.where("window_start < window_end")
@@ -67,34 +91,19 @@ def late_counts(events: DataFrame, windows: DataFrame) -> DataFrame:
         .withColumn("bin", F.expr("explode(sequence(first_ts >> bin_bits, last_ts >> bin_bits))"))
     )
     bin_bits = [row.bin_bits for row in binned.select("bin_bits").distinct().collect()]
-    second = ["deployment", "postcode", "event_ts"]
-    minute_start = start_of(F.timestamp_seconds("event_ts"), MINUTE)
+    holds = F.col("event_ts").between(F.col("first_ts"), F.col("last_ts"))
     return (
-        events.groupBy(*second)
-        .agg(F.count("*").alias("late_count"))
-        .withColumn("bin_bits", F.explode(F.lit(bin_bits or [0])))
+        seconds.withColumn("bin_bits", F.explode(F.lit(bin_bits or [0])))
         .withColumn("bin", F.expr("event_ts >> bin_bits"))
         .join(binned, ["deployment", "postcode", "bin_bits", "bin"], "left")
-        .groupBy(*second, "late_count")
-        .agg(
-            F.expr(
-                "min(struct(-first_ts, window_end, window_start))"
-                " FILTER (WHERE event_ts BETWEEN first_ts AND last_ts) AS holder"
-            )
-        )
-        .groupBy(
-            "deployment",
-            "postcode",
-            F.coalesce("holder.window_start", minute_start).alias("window_start"),
-            F.coalesce("holder.window_end", plus_seconds(minute_start, MINUTE)).alias("window_end"),
-        )
-        .agg(*totals("late_count"))
+        .groupBy(*seconds.columns)
+        .agg(F.min(F.when(holds, F.struct(-F.col("first_ts"), "window_end", "window_start"))).alias("holder"))
     )
 
 
-def late_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_correction_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the published counts and merge in their late dead letters; returns the corrected table."""
-    counts = CorrectedCounts(spark, new_run_folder(spark, "late_correction_merge"))
+    counts = CorrectedCounts(spark, work_dir or new_run_folder(spark, "late_correction_merge"))
     counts.store_published(read_table(spark, data_dir, "count_log"))
     counts.merge(read_table(spark, data_dir, "dead_letters"))
     return counts.read()

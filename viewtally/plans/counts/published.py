@@ -5,77 +5,123 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.aggregates import totals
+from viewtally.config import FRESHNESS_TARGET_S
+from viewtally.functions.aggregates import total, totals
 from viewtally.functions.times import HOUR, MINUTE, start_of, utc_day
 from viewtally.operators.decoding import decode_count_lines
 from viewtally.operators.frames import use_all_cores
-from viewtally.operators.quantiles import cumulative_histogram, percentile_of
-from viewtally.sources.tables import read_table
+from viewtally.operators.quantiles import count_above, cumulative_histogram, percentile_of
+from viewtally.sources.tables import LINE_KEY, read_table
 
 WINDOW_KEY = ["deployment", "postcode", "window_start", "window_end"]
-FRESHNESS_TARGET_S = 120
 
 
 def lines_by_window(count_log: DataFrame) -> GroupedData:
     """The readable lines of the log, grouped by the window that they report on."""
-    return decode_count_lines(use_all_cores(count_log)).where("is_readable").groupBy(*WINDOW_KEY)
+    return decode_count_lines(use_all_cores(count_log, "line_text")).where("is_readable").groupBy(*WINDOW_KEY)
 
 
 def final_counts(count_log: DataFrame) -> DataFrame:
+    """Each window's largest count, since a revision replaces the total."""
     return lines_by_window(count_log).agg(F.max("view_count").alias("view_count"))
 
 
-def window_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per deployment and day, how often counts were revised and how far first results fell short."""
+def revisions_by_day(count_log: DataFrame) -> DataFrame:
+    """First results against final ones, for each deployment and day."""
     return (
-        lines_by_window(read_table(spark, data_dir, "count_log"))
+        lines_by_window(count_log)
         .agg(
-            F.expr("min(view_count) AS first_count"),
-            F.expr("max(view_count) AS final_count"),
-            F.expr("count(DISTINCT view_count) - 1 AS revisions"),
+            F.min("view_count").alias("first_count"),
+            F.max("view_count").alias("final_count"),
+            (F.count_distinct("view_count") - 1).alias("revisions"),
         )
         .groupBy("deployment", utc_day("window_start").alias("window_day"))
         .agg(
-            F.expr("count(*) AS window_count"),
-            F.expr("count_if(revisions > 0) AS revised_windows"),
-            F.expr("sum(revisions) AS revisions"),
-            F.expr("sum(first_count) AS first_total"),
-            F.expr("sum(final_count) AS final_total"),
-            F.expr("max(final_count - first_count) AS largest_change"),
+            F.count("*").alias("window_count"),
+            F.count_if(F.col("revisions") > 0).alias("revised_windows"),
+            F.sum("revisions").alias("revisions"),
+            F.sum("first_count").alias("first_total"),
+            F.sum("final_count").alias("final_total"),
+            F.max(F.col("final_count") - F.col("first_count")).alias("largest_change"),
         )
     )
 
 
 def roll_up(counts: DataFrame, bucket_minutes: Sequence[int]) -> DataFrame:
     """Add final window counts up into longer buckets. A window belongs to the bucket in which it starts."""
+    bucket_start = start_of("window_start", F.col("bucket_minutes") * MINUTE)
     return (
-        counts.select("*", F.explode(F.lit(list(bucket_minutes))).alias("bucket_minutes"))
-        .groupBy("bucket_minutes", "postcode", start_of("window_start", F.col("bucket_minutes") * MINUTE).alias("bucket_start"))
+        counts.withColumn("bucket_minutes", F.explode(F.lit(list(bucket_minutes))))
+        .groupBy("bucket_minutes", "postcode", bucket_start.alias("bucket_start"))
         .agg(*totals("view_count"), F.count("*").alias("window_count"))
     )
 
 
-def rollup_window_counts(spark: SparkSession, data_dir: str, bucket_minutes: Sequence[int] = (5, 60, 1440)) -> DataFrame:
-    """Five-minute, hourly and daily totals per postcode over all deployments, without the raw events."""
-    return roll_up(final_counts(read_table(spark, data_dir, "count_log")), bucket_minutes)
-
-
-def result_freshness(spark: SparkSession, data_dir: str, target_s: int = FRESHNESS_TARGET_S) -> DataFrame:
-    """Per deployment and hour, how soon after its end each window's first result became visible."""
+def delays_by_hour(count_log: DataFrame, target_s: int) -> DataFrame:
+    """The distribution of the time from a window's end to its first line, for each deployment and hour."""
     keys = ["deployment", "hour_start"]
     delays = (
-        lines_by_window(read_table(spark, data_dir, "count_log"))
-        .agg(F.expr("unix_millis(min(committed_at)) - unix_millis(window_end) AS delay_ms"))
+        lines_by_window(count_log)
+        .agg((F.unix_millis(F.min("committed_at")) - F.unix_millis("window_end")).alias("delay_ms"))
         .withColumn("hour_start", start_of("window_end", HOUR))
     )
     return (
         cumulative_histogram(delays, keys, "delay_ms")
         .groupBy(*keys)
         .agg(
-            F.expr("sum(frequency) AS window_count"),
-            F.expr(f"sum(if(delay_ms > {target_s * 1000}, frequency, 0)) AS breaches"),
+            F.sum("frequency").alias("window_count"),
+            count_above("delay_ms", target_s * 1000).alias("breaches"),
             percentile_of("delay_ms", 50).alias("p50_ms"),
             percentile_of("delay_ms", 99).alias("p99_ms"),
             F.max("delay_ms").alias("max_ms"),
         )
     )
+
+
+def faults_by_deployment(count_log: DataFrame) -> DataFrame:
+    """What a sound count job never writes: broken lines, a result twice, or a count that falls.
+
+    Premature windows were published before they had ended, which shows that the clock had been pushed ahead.
+    """
+    is_readable = F.col("is_readable")
+    return (
+        decode_count_lines(use_all_cores(count_log, *LINE_KEY).distinct())
+        .groupBy(*WINDOW_KEY, is_readable)
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("view_count").alias("results"),
+            (F.max(F.struct("committed_at", "view_count"))["view_count"] < F.max("view_count")).alias("has_fallen"),
+            (F.min("committed_at") < F.col("window_end")).alias("is_premature"),
+        )
+        .groupBy("deployment")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            total(F.when(~is_readable, F.col("lines"))).alias("unreadable_lines"),
+            total(F.when(is_readable, F.col("lines") - F.col("results"))).alias("repeated_results"),
+            F.count_if(is_readable).alias("window_count"),
+            F.count_if(is_readable & F.col("has_fallen")).alias("fallen_windows"),
+            F.count_if(is_readable & F.col("is_premature")).alias("premature_windows"),
+        )
+    )
+
+
+def window_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deployment and day, how often counts were revised and how far first results fell short."""
+    return revisions_by_day(read_table(spark, data_dir, "count_log"))
+
+
+def rollup_window_counts(
+    spark: SparkSession, data_dir: str, bucket_minutes: Sequence[int] = (5, 60, 1440)
+) -> DataFrame:
+    """Five-minute, hourly and daily totals per postcode over all deployments, without the raw events."""
+    return roll_up(final_counts(read_table(spark, data_dir, "count_log")), bucket_minutes)
+
+
+def result_freshness(spark: SparkSession, data_dir: str, target_s: int = FRESHNESS_TARGET_S) -> DataFrame:
+    """Per deployment and hour, how soon after its end each window's first result became visible."""
+    return delays_by_hour(read_table(spark, data_dir, "count_log"), target_s)
+
+
+def count_log_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each deployment's count log for broken, doubled, falling and premature results."""
+    return faults_by_deployment(read_table(spark, data_dir, "count_log"))

@@ -3,38 +3,47 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewtally.config import OutputFolders
+from viewtally.config import OutputFolders, ValidationRules
 from viewtally.functions.lines import count_line, event_line
-from viewtally.functions.validation import is_valid
-from viewtally.operators.frames import stack, use_all_cores
-from viewtally.operators.views import window_counts
+from viewtally.operators.frames import stack
+from viewtally.operators.views import read_valid_views, rejected_views, valid_views, window_counts
 from viewtally.session import new_run_folder, run_together
 from viewtally.sinks.lines import publish_lines, read_lines
 from viewtally.sinks.parts import DEFAULT_LOAD, load_part
 from viewtally.sources.tables import read_table
 
 
-def postcode_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many page views each postcode received in each one-minute window."""
-    return window_counts(read_table(spark, data_dir, "page_views"))
-
-
-def reload_views(views: DataFrame, folders: OutputFolders, window_minutes: int = 1, load_id: str = DEFAULT_LOAD) -> None:
+def reload_views(
+    events: DataFrame,
+    folders: OutputFolders,
+    window_minutes: int = 1,
+    rules: ValidationRules = ValidationRules(),
+    load_id: str = DEFAULT_LOAD,
+) -> None:
     """Write the raw, count and dead-letter lines of stored views. Repeating a load leaves the same lines."""
-    outputs = {
-        folders.raw: use_all_cores(views).select(event_line()),
-        folders.counts: window_counts(views, window_minutes).select(count_line()),
-        folders.dead_letters: views.where(~is_valid()).hint("rebalance").select(event_line()),
-    }
+    outputs = [
+        (folders.raw, events.select(event_line())),
+        (folders.counts, window_counts(valid_views(events, rules), window_minutes).select(count_line())),
+        (folders.dead_letters, rejected_views(events, rules).hint("rebalance").select(event_line())),
+    ]
     part = load_part(load_id)
-    writes = [partial(publish_lines, lines.toDF("line_text"), folder, part) for folder, lines in outputs.items() if folder]
-    run_together(views.sparkSession, *writes)
+    writes = [partial(publish_lines, lines.toDF("line_text"), folder, part) for folder, lines in outputs if folder]
+    run_together(events.sparkSession, *writes)
+
+
+def postcode_minute_counts(spark: SparkSession, data_dir: str, window_minutes: int = 1) -> DataFrame:
+    """How many page views each postcode received in each one-minute window."""
+    return window_counts(read_valid_views(spark, data_dir), window_minutes)
 
 
-def bounded_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def bounded_count_job(
+    spark: SparkSession, data_dir: str, window_minutes: int = 1, work_dir: str | None = None
+) -> DataFrame:
     """Reload the stored page views into raw, count and dead-letter folders; returns all their lines."""
-    folders = OutputFolders.under(new_run_folder(spark, "bounded_count_job"))
-    reload_views(read_table(spark, data_dir, "page_views"), folders)
+    folders = OutputFolders.under(work_dir or new_run_folder(spark, "bounded_count_job"))
+    reload_views(read_table(spark, data_dir, "page_views"), folders, window_minutes)
     sinks = {"raw": folders.raw, "counts": folders.counts, "dead_letter": folders.dead_letters}
-    return stack(*(read_lines(spark, folder).selectExpr(f"'{sink}' AS sink", "line_text") for sink, folder in sinks.items()))
+    lines = (read_lines(spark, folder).withColumn("sink", F.lit(sink)) for sink, folder in sinks.items())
+    return stack(*lines).select("sink", "line_text")

@@ -5,81 +5,97 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.aggregates import total
 from viewtally.functions.avro import schema_id_of
 from viewtally.functions.times import utc_day
+from viewtally.functions.validation import DISTRICT_PATTERN, matches_whole
 from viewtally.operators.avro_decoding import EVENT_RECORD, decode_avro_events
 from viewtally.operators.decoding import OK
 from viewtally.operators.frames import use_all_cores
 from viewtally.operators.groups import with_share
 from viewtally.operators.strict_json import json_type, with_json_fields
-from viewtally.operators.views import valid_views
+from viewtally.operators.views import read_valid_views
 from viewtally.sources.registry import stored_schemas
-from viewtally.sources.tables import read_table
+from viewtally.sources.tables import RECORD_KEY, read_table
 
-# A postcode district: one or two letters, a digit, and at most one more letter or digit.
-WELL_FORMED_POSTCODE = r"\A[A-Z]{1,2}[0-9][A-Z0-9]?\z"
 
-
-def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema ids, registered or not, that producers used each day, to follow a rollout."""
+def schemas_by_day(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """The records of each day by the schema id in their header, with what the registry knows of that id."""
     usage = (
-        read_table(spark, data_dir, "topic_records")
-        .withColumn("schema_id", schema_id_of("payload"))
-        .where("schema_id IS NOT NULL")
-        .groupBy(utc_day("arrived_at").alias("arrival_day"), "schema_id")
+        records.groupBy(utc_day("arrived_at").alias("arrival_day"), schema_id_of("payload").alias("schema_id"))
         .agg(
             F.count("*").alias("record_count"),
             F.min("arrived_at").alias("first_at"),
             F.max("arrived_at").alias("last_at"),
         )
+        .where("schema_id IS NOT NULL")
     )
     return (
         with_share(usage, ["arrival_day"], "record_count", "day_share")
-        .join(read_table(spark, data_dir, "schema_versions"), "schema_id", "left")
+        .join(registry, "schema_id", "left")
         .select("arrival_day", "schema_id", "subject", "version_no", "record_count", "first_at", "last_at", "day_share")
     )
 
 
-def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-level JSON fields and types seen each day, to find renamed, new and retyped fields early."""
-    messages = with_json_fields(use_all_cores(read_table(spark, data_dir, "json_messages")), F.col("payload"))
-    declared = " OR ".join(f"(field_name = '{name}' AND json_type = '{kind}')" for name, kind in EVENT_RECORD.items())
+def fields_by_day(messages: DataFrame) -> DataFrame:
+    """The JSON objects of each day by top-level field and type, and whether the event schema declares both."""
+    declared = [F.struct(F.lit(name), F.lit(kind)) for name, kind in EVENT_RECORD.items()]
     return (
-        messages.select(utc_day("arrived_at").alias("arrival_day"), F.explode("fields").alias("field_name", "value"))
+        with_json_fields(messages, F.col("payload"))
+        .select(utc_day("arrived_at").alias("arrival_day"), F.explode("fields").alias("field_name", "value"))
         .groupBy("arrival_day", "field_name", json_type("value").alias("json_type"))
         .agg(F.count("*").alias("message_count"))
-        .withColumn("is_declared", F.expr(declared))
+        .withColumn("is_declared", F.struct("field_name", "json_type").isin(*declared))
     )
 
 
-def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per postcode, the records whose key is missing or another postcode, and the partitions it is spread over."""
+def keys_by_postcode(decoded: DataFrame) -> DataFrame:
+    """How the decodable records of each postcode are keyed and spread over partitions."""
     return (
-        decode_avro_events(read_table(spark, data_dir, "topic_records"), stored_schemas(spark, data_dir))
-        .where(F.col("status") == OK)
+        decoded.where(F.col("status") == OK)
         .groupBy("postcode")
         .agg(
-            F.expr("count(*) AS record_count"),
-            F.expr("count_if(record_key IS NULL) AS null_keys"),
-            F.expr("count_if(record_key != postcode) AS wrong_keys"),
-            F.expr("count(DISTINCT partition_id) AS partition_count"),
+            F.count("*").alias("record_count"),
+            F.count_if(F.isnull("record_key")).alias("null_keys"),
+            F.count_if(F.col("record_key") != F.col("postcode")).alias("wrong_keys"),
+            F.count_distinct("partition_id").alias("partition_count"),
         )
     )
 
 
-def postcode_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many counted views sit under padded, lower-case or ill-formed spellings of each postcode."""
-    canonical = F.translate(F.trim("postcode"), ascii_lowercase, ascii_uppercase)
+def spellings_by_postcode(valid: DataFrame) -> DataFrame:
+    """Valid views by their postcode without padding and in capitals."""
+    canonical = F.col("canonical_postcode")
     return (
-        valid_views(read_table(spark, data_dir, "page_views"))
-        .groupBy("postcode")
+        valid.groupBy("postcode")
         .agg(F.count("*").alias("views"))
-        .withColumn("canonical_postcode", canonical)
-        .groupBy("canonical_postcode")
+        .withColumn("canonical_postcode", F.translate(F.trim("postcode"), ascii_lowercase, ascii_uppercase))
+        .groupBy(canonical)
         .agg(
-            F.expr("sum(views) AS view_count"),
-            F.expr("count(*) AS spellings"),
-            F.expr("sum(if(postcode = canonical_postcode, 0, views)) AS variant_views"),
+            F.sum("views").alias("view_count"),
+            F.count("*").alias("spellings"),
+            total(F.when(F.col("postcode") != canonical, F.col("views"))).alias("variant_views"),
         )
-        .withColumn("well_formed", F.col("canonical_postcode").rlike(WELL_FORMED_POSTCODE))
+        .withColumn("well_formed", matches_whole(canonical, DISTRICT_PATTERN))
     )
+
+
+def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema ids, registered or not, that producers used each day, to follow a rollout."""
+    return schemas_by_day(read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "schema_versions"))
+
+
+def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-level JSON fields and types seen each day, to find renamed, new and retyped fields early."""
+    return fields_by_day(use_all_cores(read_table(spark, data_dir, "json_messages"), *RECORD_KEY))
+
+
+def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per postcode, the records whose key is missing or another postcode, and the partitions it is spread over."""
+    records = read_table(spark, data_dir, "topic_records")
+    return keys_by_postcode(decode_avro_events(records, stored_schemas(spark, data_dir)))
+
+
+def postcode_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many counted views sit under padded, lower-case or ill-formed spellings of each postcode."""
+    return spellings_by_postcode(read_valid_views(spark, data_dir))

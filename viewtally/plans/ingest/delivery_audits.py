@@ -3,53 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.aggregates import totals
 from viewtally.functions.arrival import ARRIVAL_ORDER
 from viewtally.functions.times import MICROS, start_of
 from viewtally.operators.frames import materialize, stack
+from viewtally.operators.offsets import missing_offsets
 from viewtally.operators.ordered_scan import largest, with_earlier
 from viewtally.operators.spans import with_chain_start
 from viewtally.sources.tables import EVENT_FIELDS, TOPICS, read_table
 
 
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of offsets missing from each partition of each topic, to check completeness before a replay."""
-    records = stack(
-        *(read_table(spark, data_dir, topic).selectExpr(f"'{topic}' AS topic_table", *ARRIVAL_ORDER) for topic in TOPICS)
-    )
-    return (
-        with_earlier(records, ["topic_table", "partition_id"], ["record_offset"], previous=largest("record_offset"))
-        .where("record_offset > previous + 1")
-        .selectExpr(
-            "topic_table",
-            "partition_id",
-            "previous + 1 AS first_missing",
-            "record_offset - 1 AS last_missing",
-            "record_offset - previous - 1 AS missing_count",
-            "arrived_at AS noticed_at",
-        )
-    )
-
-
-def resent_views(views: DataFrame) -> DataFrame:
+def resent_views(events: DataFrame) -> DataFrame:
     """The rows whose event has arrived before, in any partition."""
-    return with_earlier(views, EVENT_FIELDS, ARRIVAL_ORDER, is_resent=largest(F.lit(True))).where("is_resent").drop("is_resent")
+    marked = with_earlier(events, EVENT_FIELDS, ARRIVAL_ORDER, is_resent=largest(F.lit(True)))
+    return marked.where("is_resent").drop("is_resent")
 
 
-def duplicate_bursts(spark: SparkSession, data_dir: str, max_pause_s: int = 10) -> DataFrame:
-    """The bursts of resent events that producer restarts leave in each partition."""
+def bursts_of(resent: DataFrame, max_pause_s: int) -> DataFrame:
+    """Each partition's runs of resent rows that follow each other within ``max_pause_s``."""
     slot = ["partition_id", "slot"]
-    extent = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     per_user = materialize(
-        resent_views(read_table(spark, data_dir, "page_views"))
-        .withColumns({"slot": start_of("arrived_at", max_pause_s), "started_at": F.col("arrived_at"), "ended_at": F.col("arrived_at")})
+        resent.withColumn("slot", start_of("arrived_at", max_pause_s))
         .groupBy(*slot, "user_id")
-        .agg(*extent, F.count("*").alias("resent_count"))
+        .agg(
+            F.min("arrived_at").alias("started_at"),
+            F.max("arrived_at").alias("ended_at"),
+            F.count("*").alias("resent_count"),
+        )
     )
+    extent = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     slots = per_user.groupBy(*slot).agg(*extent)
     bursts = with_chain_start(slots, ["partition_id"], "started_at", "ended_at", max_pause_s * MICROS + 1)
     return (
         per_user.join(bursts.select(*slot, "chain_start"), slot)
         .groupBy("partition_id", "chain_start")
-        .agg(*extent, F.sum("resent_count").alias("resent_count"), F.count_distinct("user_id").alias("user_count"))
+        .agg(*extent, *totals("resent_count"), F.count_distinct("user_id").alias("user_count"))
         .drop("chain_start")
     )
+
+
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of offsets missing from each partition of each topic, to check completeness before a replay."""
+    topics = (
+        read_table(spark, data_dir, topic).select(F.lit(topic).alias("topic_table"), *ARRIVAL_ORDER) for topic in TOPICS
+    )
+    return missing_offsets(stack(*topics), ["topic_table", "partition_id"])
+
+
+def duplicate_bursts(spark: SparkSession, data_dir: str, max_pause_s: int = 10) -> DataFrame:
+    """The bursts of resent events that producer restarts leave in each partition."""
+    return bursts_of(resent_views(read_table(spark, data_dir, "page_views")), max_pause_s)

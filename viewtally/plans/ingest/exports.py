@@ -49,7 +49,7 @@ def write_keyed_records(
     def write(rows: DataFrame, path: str) -> None:
         keyed_records(rows, schema_id, partitions).write.partitionBy("target_partition").parquet(path)
 
-    return _export(use_all_cores(views), is_encodable(), write, folder, load_id)
+    return _export(views, is_encodable(), write, folder, load_id)
 
 
 def write_redacted(messages: DataFrame, folder: str, load_id: str = DEFAULT_LOAD) -> dict[str, int]:
@@ -63,7 +63,8 @@ def write_redacted(messages: DataFrame, folder: str, load_id: str = DEFAULT_LOAD
         line = json_line("postcode", "webpage", F.col("event_ts").alias("timestamp"))
         events.select(*RECORD_KEY, line.alias("line_text")).write.parquet(path)
 
-    return _export(decode_json_events(use_all_cores(messages)), F.col("status") == OK, write, folder, load_id)
+    decoded = decode_json_events(use_all_cores(messages, *RECORD_KEY))
+    return _export(decoded, F.col("status") == OK, write, folder, load_id)
 
 
 def _export(
@@ -83,18 +84,18 @@ def _export(
     return report
 
 
-def publish_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_keyed_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish page views as binary records so that each postcode stays in one partition; returns the records."""
-    topic = new_run_folder(spark, "publish_keyed_records")
+    topic = work_dir or new_run_folder(spark, "publish_keyed_records")
     write_keyed_records(read_table(spark, data_dir, "page_views"), topic)
     schema = "partition_id bigint, record_offset bigint, record_key string, payload binary, target_partition int"
     records = spark.read.schema(schema).parquet(topic)
     return records.selectExpr(*RECORD_KEY, "record_key", "hex(payload) AS payload_hex", "target_partition")
 
 
-def redacted_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def redacted_raw_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export the JSON events without the personal ``user_id``; returns the exported lines."""
-    export = new_run_folder(spark, "redacted_raw_export")
+    export = work_dir or new_run_folder(spark, "redacted_raw_export")
     write_redacted(read_table(spark, data_dir, "json_messages"), export)
     lines = spark.read.schema("partition_id bigint, record_offset bigint, line_text string").parquet(export)
     return lines.select(*RECORD_KEY, "line_text")

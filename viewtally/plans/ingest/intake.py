@@ -1,16 +1,48 @@
 """Decoding and validation of whole stored topics, record by record."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewtally.functions.validation import VALID, is_valid, verdict
+from viewtally.config import ValidationRules
+from viewtally.functions.times import MINUTE, utc_day
+from viewtally.functions.validation import DISTRICT_PATTERN, VALID, is_valid, verdict
 from viewtally.operators.avro_decoding import decode_avro_events
 from viewtally.operators.decoding import decode_json_events
 from viewtally.operators.frames import stack, use_all_cores
+from viewtally.operators.views import rejected_views
 from viewtally.session import new_run_folder, run_together
 from viewtally.sinks.parts import DEFAULT_LOAD, load_part, publish
 from viewtally.sources.registry import stored_schemas
 from viewtally.sources.tables import EVENT_FIELDS, RECORD_KEY, SCHEMAS, read_table
 
+# Rules that would keep out misspelt postcodes, and the fast client clocks that make other events late.
+STRICT_RULES = ValidationRules(max_ahead_s=MINUTE, postcode_pattern=DISTRICT_PATTERN)
+
+
+def split_by_verdict(
+    events: DataFrame,
+    valid_folder: str,
+    quarantine: str,
+    rules: ValidationRules = ValidationRules(),
+    load_id: str = DEFAULT_LOAD,
+) -> None:
+    """Write valid views unchanged to one folder, and the others with their verdict to the quarantine."""
+    spark, part = events.sparkSession, load_part(load_id)
+    run_together(
+        spark,
+        lambda: publish(spark, valid_folder, part, events.where(is_valid(rules=rules)).write.parquet),
+        lambda: publish(spark, quarantine, part, rejected_views(events, rules).hint("rebalance").write.parquet),
+    )
+
+
+def compare_verdicts(events: DataFrame, present: ValidationRules, proposed: ValidationRules) -> DataFrame:
+    """Each arrival day's events, and their distinct postcodes, by their verdict under two sets of rules."""
+    return events.groupBy(
+        utc_day("arrived_at").alias("arrival_day"),
+        verdict(rules=present).alias("present_verdict"),
+        verdict(rules=proposed).alias("proposed_verdict"),
+    ).agg(F.count("*").alias("view_count"), F.count_distinct("postcode").alias("postcode_count"))
+
 
 def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each binary record as an event, whichever schema version wrote it, or the fault that keeps it from being one."""
@@ -20,28 +52,24 @@ def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON message as an event, or the fault that keeps it from being one."""
-    events = decode_json_events(use_all_cores(read_table(spark, data_dir, "json_messages")))
+    events = decode_json_events(use_all_cores(read_table(spark, data_dir, "json_messages"), *RECORD_KEY))
     return events.select(*RECORD_KEY, "status", *EVENT_FIELDS)
 
 
-def split_by_verdict(views: DataFrame, valid_folder: str, quarantine: str, load_id: str = DEFAULT_LOAD) -> None:
-    """Write valid views unchanged to one folder, and the others with their verdict to the quarantine."""
-    spark, part = views.sparkSession, load_part(load_id)
-    rejected = views.where(~is_valid()).withColumn("verdict", verdict())
-    run_together(
-        spark,
-        lambda: publish(spark, valid_folder, part, views.where(is_valid()).write.parquet),
-        lambda: publish(spark, quarantine, part, rejected.hint("rebalance").write.parquet),
-    )
-
-
-def validate_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_views(
+    spark: SparkSession, data_dir: str, rules: ValidationRules = ValidationRules(), work_dir: str | None = None
+) -> DataFrame:
     """Split page views into valid and quarantined ones; returns each row's verdict and event time."""
-    run = new_run_folder(spark, "validate_views")
-    split_by_verdict(read_table(spark, data_dir, "page_views"), f"{run}/valid", f"{run}/quarantine")
-    valid = spark.read.schema(SCHEMAS["page_views"]).parquet(f"{run}/valid")
-    rejected = spark.read.schema(f"{SCHEMAS['page_views']}, verdict string").parquet(f"{run}/quarantine")
+    work_dir = work_dir or new_run_folder(spark, "validate_views")
+    split_by_verdict(read_table(spark, data_dir, "page_views"), f"{work_dir}/valid", f"{work_dir}/quarantine", rules)
+    valid = spark.read.schema(SCHEMAS["page_views"]).parquet(f"{work_dir}/valid")
+    rejected = spark.read.schema(f"{SCHEMAS['page_views']}, verdict string").parquet(f"{work_dir}/quarantine")
     return stack(
-        valid.selectExpr(*RECORD_KEY, f"'{VALID}' AS verdict", "timestamp_seconds(event_ts) AS event_time"),
+        valid.select(*RECORD_KEY, F.lit(VALID).alias("verdict"), F.timestamp_seconds("event_ts").alias("event_time")),
         rejected.select(*RECORD_KEY, "verdict"),
     )
+
+
+def validation_rule_impact(spark: SparkSession, data_dir: str, proposed: ValidationRules = STRICT_RULES) -> DataFrame:
+    """How many events would change their verdict under other validation rules, before those are rolled out."""
+    return compare_verdicts(read_table(spark, data_dir, "page_views"), ValidationRules(), proposed)

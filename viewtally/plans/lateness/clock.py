@@ -1,112 +1,76 @@
 """The clock that each valid event met on arrival, and the reports that need it exactly."""
 
-from collections.abc import Sequence
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.config import WindowRules
 from viewtally.functions.arrival import ARRIVAL_ORDER
+from viewtally.functions.times import floor_to
 from viewtally.operators.ordered_scan import largest, with_earlier
-from viewtally.operators.quantiles import cumulative_histogram, percentile_of
-from viewtally.operators.views import valid_views
+from viewtally.operators.quantiles import count_above, cumulative_histogram, percentile_of
+from viewtally.operators.views import read_valid_views
 from viewtally.operators.window_schedule import GRACE, LATE, ON_TIME
-from viewtally.sources.tables import RECORD_KEY, read_table
+from viewtally.sources.tables import RECORD_KEY
 
 
-def replay_clock(views: DataFrame, rules: WindowRules = WindowRules()) -> DataFrame:
-    """Valid views with ``clock_ts``, the largest event time before them, their ``window_start_s`` and ``timing``."""
-    timing = f"""CASE WHEN clock_ts >= window_start_s + {rules.closes_after_s} THEN '{LATE}'
-        WHEN clock_ts >= window_start_s + {rules.fires_after_s} THEN '{GRACE}' ELSE '{ON_TIME}' END"""
-    return (
-        with_earlier(valid_views(views), [], ARRIVAL_ORDER, clock_ts=largest("event_ts"))
-        .withColumn("window_start_s", F.expr(f"event_ts - event_ts % {rules.length_s}"))
-        .withColumn("timing", F.expr(timing))
+def replay_clock(valid: DataFrame, rules: WindowRules = WindowRules()) -> DataFrame:
+    """Add ``clock_ts``, the largest event time before each valid view, its ``window_end`` and its ``timing``."""
+    clock, window_start = F.col("clock_ts"), floor_to("event_ts", rules.length_s)
+    timing = (
+        F.when(clock >= window_start + rules.closes_after_s, LATE)
+        .when(clock >= window_start + rules.fires_after_s, GRACE)
+        .otherwise(ON_TIME)
     )
+    clocked = with_earlier(valid, [], ARRIVAL_ORDER, clock_ts=largest("event_ts"))
+    return clocked.withColumns({"window_end": F.timestamp_seconds(window_start + rules.length_s), "timing": timing})
 
 
-def view_lateness(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
-    """For each valid view, whether it was on time, revised a published count or came too late."""
-    window_end = f"timestamp_seconds(window_start_s + {rules.length_s}) AS window_end"
-    return replay_clock(read_table(spark, data_dir, "page_views"), rules).selectExpr(*RECORD_KEY, "clock_ts", window_end, "timing")
-
-
-def watermark_jumps(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
-    """Valid views from fast client clocks that pushed the clock ahead, and the views lost while each held it."""
-    is_jump = f"(clock_ts IS NULL OR event_ts > clock_ts) AND ahead_s > {rules.bound_s + rules.grace_s}"
-    jump = "struct(partition_id, record_offset, user_id, postcode, event_ts, ahead_s)"
+def clock_jumps(valid: DataFrame, rules: WindowRules) -> DataFrame:
+    """The views that moved the clock further ahead of their arrival than a window waits, with their victims."""
+    advances = F.isnull("clock_ts") | (F.col("event_ts") > F.col("clock_ts"))
+    is_jump = advances & (F.col("ahead_s") > rules.bound_s + rules.grace_s)
     # A jump and its victims meet in the group of the clock value that it set, so no join is needed.
     return (
-        replay_clock(read_table(spark, data_dir, "page_views"), rules)
-        .withColumn("ahead_s", F.expr("event_ts - unix_seconds(arrived_at)"))
-        .withColumn("jump", F.expr(f"if({is_jump}, {jump}, NULL)"))
-        .where(f"jump IS NOT NULL OR timing = '{LATE}'")
+        replay_clock(valid, rules)
+        .withColumn("ahead_s", F.col("event_ts") - F.unix_seconds("arrived_at"))
+        .withColumn("jump", F.when(is_jump, F.struct(*RECORD_KEY, "user_id", "postcode", "event_ts", "ahead_s")))
+        .where(is_jump | (F.col("timing") == LATE))
         .groupBy(F.coalesce("jump.event_ts", "clock_ts"))
-        .agg(F.expr("max(jump) AS jump"), F.expr("count_if(jump IS NULL) AS late_views"))
-        .where("jump IS NOT NULL")
-        .select("jump.*", "late_views")
+        .agg(F.max("jump").alias("culprit"), F.count_if(F.isnull("jump")).alias("late_views"))
+        .where("culprit IS NOT NULL")
+        .select("culprit.*", "late_views")
     )
 
 
-def sweep_settings(views: DataFrame, candidates: Sequence[WindowRules]) -> DataFrame:
-    """What each candidate would have made of the views. The clock is the same for all, so it is replayed once."""
-    delays = sorted({delay for rules in candidates for delay in (rules.bound_s, rules.bound_s + rules.grace_s)})
-    # Views that arrive before their window ends are on time under any setting and need no window of their own.
-    windows = (
-        replay_clock(views)
-        .withColumn("minutes", F.explode(F.lit(sorted({rules.minutes for rules in candidates}))))
-        .withColumn("window_end_s", F.expr("(event_ts div (60 * minutes) + 1) * 60 * minutes"))
-        .withColumn("overdue_s", F.expr("clock_ts - window_end_s"))
-        .groupBy("minutes", F.expr("if(overdue_s >= 0, postcode, NULL)"), F.expr("if(overdue_s >= 0, window_end_s, NULL)"))
-        .agg(F.expr("count(*) AS views"), *(F.expr(f"count_if(overdue_s >= {delay}) AS past_{delay}") for delay in delays))
-    )
-
-    def outcome(rules: WindowRules) -> str:
-        fired, closed = f"past_{rules.bound_s}", f"past_{rules.bound_s + rules.grace_s}"
-        measures = {
-            "on_time_views": f"views - {fired}",
-            "grace_views": f"{fired} - {closed}",
-            "late_views": closed,
-            "short_windows": f"windows_{closed}",
-        }
-        sums = (f"coalesce(sum({value}) FILTER (WHERE minutes = {rules.minutes}), 0) AS {name}" for name, value in measures.items())
-        return f"struct({rules.minutes} AS window_minutes, {rules.bound_s} AS bound_s, {rules.grace_s} AS grace_s, {', '.join(sums)})"
-
-    by_length = windows.groupBy("minutes").agg(
-        F.expr("sum(views) AS views"),
-        *(F.expr(f"sum(past_{delay}) AS past_{delay}") for delay in delays),
-        *(F.expr(f"count_if(past_{delay} > 0) AS windows_past_{delay}") for delay in delays),
-    )
-    return by_length.agg(F.expr(f"array({', '.join(map(outcome, candidates))}) AS outcomes")).select(F.inline("outcomes"))
-
-
-def lateness_setting_sweep(
-    spark: SparkSession,
-    data_dir: str,
-    window_minutes: Sequence[int] = (1, 5),
-    bounds_s: Sequence[int] = (0, 5, 30),
-    graces_s: Sequence[int] = (0, 30, 300),
-) -> DataFrame:
-    """Revisions and losses under each combination of window length, out-of-order bound and grace."""
-    candidates = [WindowRules(*setting) for setting in product(window_minutes, bounds_s, graces_s)]
-    return sweep_settings(read_table(spark, data_dir, "page_views"), candidates)
-
-
-def out_of_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far events run behind within each partition, to judge the five-second out-of-order bound."""
-    views = valid_views(read_table(spark, data_dir, "page_views"))
-    lags = with_earlier(views, ["partition_id"], ["record_offset"], mark=largest("event_ts")).selectExpr(
-        "partition_id", "greatest(mark - event_ts, 0) AS lag_s"
-    )
-    thresholds = {"out_of_order": 0, "over_5s": 5, "over_35s": 35}
+def lag_by_partition(valid: DataFrame) -> DataFrame:
+    """The distribution of how far each view lies behind the latest event time at a smaller offset."""
+    marked = with_earlier(valid, ["partition_id"], ["record_offset"], mark=largest("event_ts"))
+    lags = marked.withColumn("lag_s", F.greatest(F.col("mark") - F.col("event_ts"), F.lit(0)))
     return (
         cumulative_histogram(lags, ["partition_id"], "lag_s")
         .groupBy("partition_id")
         .agg(
             F.sum("frequency").alias("view_count"),
-            *(F.expr(f"sum(if(lag_s > {seconds}, frequency, 0)) AS {name}") for name, seconds in thresholds.items()),
+            count_above("lag_s", 0).alias("out_of_order"),
+            count_above("lag_s", 5).alias("over_5s"),
+            count_above("lag_s", 35).alias("over_35s"),
             percentile_of("lag_s", 99).alias("p99_lag_s"),
             F.max("lag_s").alias("max_lag_s"),
         )
     )
+
+
+def view_lateness(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
+    """For each valid view, whether it was on time, revised a published count or came too late."""
+    replayed = replay_clock(read_valid_views(spark, data_dir), rules)
+    return replayed.select(*RECORD_KEY, "clock_ts", "window_end", "timing")
+
+
+def watermark_jumps(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
+    """Valid views from fast client clocks that pushed the clock ahead, and the views lost while each held it."""
+    return clock_jumps(read_valid_views(spark, data_dir), rules)
+
+
+def out_of_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far events run behind within each partition, to judge the five-second out-of-order bound."""
+    return lag_by_partition(read_valid_views(spark, data_dir))

@@ -1,118 +1,108 @@
-"""How a topic's partitions steer the source watermark: which lags, which falls silent, and at what cost."""
+"""How a topic's partitions steer the source watermark: which one lags, and what invalid times cost."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.config import WindowRules
+from viewtally.config import ValidationRules, WindowRules
 from viewtally.functions.arrival import position
-from viewtally.functions.times import HOUR, MICROS, floor_to, start_of
-from viewtally.functions.validation import MAX_AHEAD_S, is_valid
+from viewtally.functions.times import HOUR, floor_to, start_of
+from viewtally.functions.validation import is_valid
 from viewtally.operators.frames import broadcast_if_small, materialize, stack
-from viewtally.operators.ordered_scan import summed, with_earlier
 from viewtally.operators.timeline import by_minute, so_far
 from viewtally.operators.views import valid_views
 from viewtally.operators.window_schedule import NO_MARK, SINGLE_LANE, first_arrivals, window_schedule
 from viewtally.sources.tables import read_table
 
 
-def partition_watermarks(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
-    """The source watermark after each minute, and the partition that holds it back.
+def source_watermarks(events: DataFrame, bound_s: int) -> DataFrame:
+    """The smallest and largest of the partitions' marks after each minute.
 
     A partition's mark never falls, so the smallest current mark is also the smallest of all marks that are
     replaced later or never. That needs no grid of all partitions and minutes.
     """
-    in_partition = Window.partitionBy("partition_id").orderBy("minute_start")
-    minutes = (
-        by_minute(read_table(spark, data_dir, "page_views"), "arrived_at", "partition_id")
-        .agg(F.expr(f"greatest(max(event_ts), 0) - {rules.bound_s} AS mark"))
-        .withColumn("held", F.struct(F.max("mark").over(in_partition).alias("mark"), "partition_id"))
-        .withColumns({"replaced": F.lag("held").over(in_partition), "next": F.lead("held").over(in_partition)})
-        .groupBy("minute_start")
-        .agg(
-            F.expr("count_if(replaced IS NULL) AS newcomers"),
-            F.expr("min(replaced) AS replaced"),
-            F.expr("min(held) FILTER (WHERE next IS NULL) AS kept"),
-            F.expr("max(held.mark) AS leading_ts"),
-        )
-    )
     later = Window.orderBy(F.desc("minute_start")).rowsBetween(Window.unboundedPreceding, -1)
     ever = later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return minutes.select(
+    minutes = _mark_changes(events, bound_s).select(
         "minute_start",
         F.zeroifnull(F.sum("newcomers").over(later)).alias("waiting_partitions"),
         F.least(F.min("replaced").over(later), F.min("kept").over(ever)).alias("slowest"),
         F.max("leading_ts").over(so_far("minute_start")).alias("leading_ts"),
-    ).selectExpr(
+    )
+    all_started = F.col("waiting_partitions") == 0
+    return minutes.select(
         "minute_start",
         "waiting_partitions",
-        "if(waiting_partitions = 0, slowest.mark, NULL) AS watermark_ts",
-        "if(waiting_partitions = 0, slowest.partition_id, NULL) AS slowest_partition",
+        F.when(all_started, F.col("slowest.mark")).alias("watermark_ts"),
+        F.when(all_started, F.col("slowest.partition_id")).alias("slowest_partition"),
         "leading_ts",
     )
 
 
-def poisoned_watermark_loss(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
-    """Per hour, the good views lost to a clock that follows valid events, all events, or the slowest partition."""
-    views = read_table(spark, data_dir, "page_views")
-    last_arrivals = dict(views.groupBy("partition_id").agg(F.expr("unix_seconds(max(arrived_at))")).collect())
-    horizon = max(last_arrivals.values(), default=0) + MAX_AHEAD_S + rules.closes_after_s
-    arrivals = materialize(first_arrivals(views, rules, "partition_id", is_valid().alias("is_valid"), horizon=horizon))
-    together = arrivals.withColumn("lane", F.lit(SINGLE_LANE))
-    clocks = {
-        "late_valid_clock": (together.where("is_valid"), [SINGLE_LANE]),
-        "late_all_clock": (together, [SINGLE_LANE]),
-        "late_partition_clock": (arrivals.withColumnRenamed("partition_id", "lane"), last_arrivals or [SINGLE_LANE]),
-    }
+def _mark_changes(events: DataFrame, bound_s: int) -> DataFrame:
+    """Per minute: the partitions that start, and the smallest mark that is ``replaced`` or ``kept`` for good."""
+    in_partition = Window.partitionBy("partition_id").orderBy("minute_start")
+    return (
+        by_minute(events, "arrived_at", "partition_id")
+        .agg((F.greatest(F.max("event_ts"), F.lit(0)) - bound_s).alias("mark"))
+        .withColumn("held", F.struct(F.max("mark").over(in_partition).alias("mark"), "partition_id"))
+        .withColumns({"previous": F.lag("held").over(in_partition), "next": F.lead("held").over(in_partition)})
+        .groupBy("minute_start")
+        .agg(
+            F.count_if(F.isnull("previous")).alias("newcomers"),
+            F.min("previous").alias("replaced"),
+            F.min(F.when(F.isnull("next"), F.col("held"))).alias("kept"),
+            F.max("held.mark").alias("leading_ts"),
+        )
+    )
 
-    def closings(name: str) -> DataFrame:
-        lane_arrivals, lanes = clocks[name]
-        firsts = lane_arrivals.groupBy("lane", "level").agg(F.min("reached_at").alias("reached_at"))
-        schedule = window_schedule(firsts, rules, dict.fromkeys(lanes, NO_MARK), horizon)
-        return schedule.selectExpr("window_start_s", f"closes_at AS {name}")
 
-    closes = stack(*map(closings, clocks)).groupBy("window_start_s").agg(*(F.max(name).alias(name) for name in clocks))
+def losses_by_clock(events: DataFrame, rules: WindowRules) -> DataFrame:
+    """Each arrival hour's valid views, and how many of them each kind of clock makes late."""
+    closings = materialize(_closings_by_clock(events, rules))
+    clocks = closings.drop("window_start_s").columns
     return (
-        valid_views(views)
+        valid_views(events)
         .withColumn("window_start_s", floor_to("event_ts", rules.length_s))
-        .join(broadcast_if_small(materialize(closes)), "window_start_s", "left")
+        .join(broadcast_if_small(closings), "window_start_s", "left")
         .groupBy(start_of("arrived_at", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("valid_views"), *(F.count_if(position() > F.col(name)).alias(name) for name in clocks))
+        .agg(
+            F.count("*").alias("valid_views"),
+            *(F.count_if(position() > F.col(clock)).alias(f"late_{clock}") for clock in clocks),
+        )
     )
 
 
-def idle_partitions(spark: SparkSession, data_dir: str, min_silence_s: int = 120) -> DataFrame:
-    """Silences of a partition that outlast the freshness target, and the traffic held up meanwhile."""
-    views = read_table(spark, data_dir, "page_views")
-    # No such silence fits inside a slot of its own length, so each slot's first and last arrival suffice.
-    silences = materialize(
-        views.groupBy("partition_id", start_of("arrived_at", min_silence_s))
-        .agg(F.min("arrived_at").alias("silent_until"), F.max("arrived_at").alias("last_at"))
-        .selectExpr(
-            "partition_id",
-            "lag(last_at) OVER (PARTITION BY partition_id ORDER BY last_at) AS silent_from",
-            "silent_until",
-        )
-        .where(f"unix_micros(silent_until) - unix_micros(silent_from) > {min_silence_s * MICROS}")
-    )
-    ends = "inline(array(struct(unix_micros(silent_from) + 1 AS micros, -1 AS sign), struct(unix_micros(silent_until) AS micros, 1 AS sign)))"
-    return (
-        _with_arrivals_before(silences.selectExpr("*", ends), views)
-        .groupBy(*silences.columns)
-        .agg(F.expr("sum(sign * arrivals_before) AS other_records"))
-    )
+def _closings_by_clock(events: DataFrame, rules: WindowRules) -> DataFrame:
+    """Where in arrival order each window closes, in a column for each kind of clock."""
+    validation = ValidationRules()
+    last_arrivals = dict(events.groupBy("partition_id").agg(F.unix_seconds(F.max("arrived_at"))).collect())
+    latest_valid_ts = max(last_arrivals.values(), default=0) + validation.max_ahead_s
+    valid_times = range(validation.earliest_ts, latest_valid_ts + 1)
+
+    partition, validity = F.col("partition_id").alias("lane"), is_valid().alias("is_valid")
+    arrivals = materialize(first_arrivals(events, rules, partition, validity, valid_times=valid_times))
+    together = arrivals.withColumn("lane", F.lit(SINGLE_LANE))
+    clocks = {
+        "valid_clock": (together.where("is_valid"), [SINGLE_LANE]),
+        "all_clock": (together, [SINGLE_LANE]),
+        "partition_clock": (arrivals, last_arrivals or [SINGLE_LANE]),
+    }
 
+    def closings(clock: str) -> DataFrame:
+        lane_arrivals, lanes = clocks[clock]
+        firsts = lane_arrivals.groupBy("lane", "level").agg(F.min("reached_at").alias("reached_at"))
+        schedule = window_schedule(firsts, rules, dict.fromkeys(lanes, NO_MARK), valid_times)
+        return schedule.select("window_start_s", F.col("closes_at").alias(clock))
 
-def _with_arrivals_before(instants: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the number of records that arrived before each instant, given in epoch ``micros``.
+    side_by_side = (F.max(clock).alias(clock) for clock in clocks)
+    return stack(*map(closings, clocks)).groupBy("window_start_s").agg(*side_by_side)
 
-    Only the seconds that hold such an instant need exact arrival times; any other is reduced to one row.
-    """
-    exact_seconds = materialize(instants.selectExpr(f"floor(micros / {MICROS}) AS second", "true AS is_exact").distinct())
-    arrivals = materialize(
-        records.withColumn("second", F.unix_seconds("arrived_at"))
-        .join(broadcast_if_small(exact_seconds), "second", "left")
-        .groupBy(F.expr(f"if(is_exact, unix_micros(arrived_at), second * {MICROS}) AS micros"))
-        .agg(F.count("*").alias("arrivals"))
-    )
-    order = ["micros", F.isnotnull("arrivals")]
-    return with_earlier(stack(instants, arrivals), [], order, arrivals_before=summed("arrivals")).where("arrivals IS NULL")
+
+def partition_watermarks(spark: SparkSession, data_dir: str, bound_s: int = WindowRules.bound_s) -> DataFrame:
+    """The source watermark after each minute, and the partition that holds it back."""
+    return source_watermarks(read_table(spark, data_dir, "page_views"), bound_s)
+
+
+def poisoned_watermark_loss(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
+    """Per hour, the good views lost to a clock that follows valid events, all events, or the slowest partition."""
+    return losses_by_clock(read_table(spark, data_dir, "page_views"), rules)

@@ -4,8 +4,11 @@ WITH ordered AS (
            max(event_ts) FILTER (verdict = 'valid') OVER earlier AS valid_clock,
            max(event_ts) OVER earlier AS all_clock
     FROM judged_views
-    WINDOW earlier AS (ORDER BY arrived_at, partition_id, record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
-marks AS (SELECT partition_id, place, max(event_ts) OVER (PARTITION BY partition_id ORDER BY place) AS mark FROM ordered),
+    WINDOW earlier
+        AS (ORDER BY arrived_at, partition_id, record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+marks AS (
+    SELECT partition_id, place, max(event_ts) OVER (PARTITION BY partition_id ORDER BY place) AS mark
+    FROM ordered),
 grid AS (SELECT place, unnest((SELECT list(DISTINCT partition_id) FROM ordered)) AS partition_id FROM ordered),
 slowest AS (
     SELECT grid.place, CASE WHEN count(mark) = count(*) THEN min(mark) END AS partition_clock

@@ -43,7 +43,8 @@ def fit_baselines(levels: DataFrame) -> DataFrame:
 def score_minutes(levels: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
     """Score each deployment's minute by the series that lies the most spreads from its usual level."""
     deviation = F.expr("(level - usual_level) / spread")
-    score = F.when(F.col("metric").isin(*RISING_METRICS), F.greatest(deviation, F.lit(0.0))).otherwise(F.abs(deviation))
+    only_rises = F.col("metric").isin(*RISING_METRICS)
+    score = F.when(only_rises, F.greatest(deviation, F.lit(0.0))).otherwise(F.abs(deviation))
     return (
         levels.join(baselines, list(series.SERIES))
         .withColumns({"anomaly_score": score, "usual_reading": F.sinh("usual_level")})

@@ -7,12 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.aggregates import total
 from viewtally.functions.arrival import VISIT_ORDER
 from viewtally.functions.pages import path_of
-from viewtally.functions.times import MINUTE, utc_hour_of_day
+from viewtally.functions.times import MINUTE, start_of, utc_hour_of_day
 from viewtally.operators.frames import materialize
 from viewtally.operators.ordered_scan import largest, with_earlier
-from viewtally.operators.views import valid_views
+from viewtally.operators.views import read_valid_views
 from viewtally.sources.tables import read_table
 
 TEST_FROM = datetime(2025, 4, 7, tzinfo=UTC)
@@ -33,19 +34,20 @@ FEATURES = {
 }
 
 
-def browsing_features(views: DataFrame) -> DataFrame:
+def browsing_features(valid: DataFrame) -> DataFrame:
     """Each user's ``view_count`` and ``features``."""
-    features = ", ".join(f"coalesce({feature}, 0D)" for feature in FEATURES.values())
+    pause_s = F.col("event_ts") - F.col("previous_ts")
+    features = F.array(*(F.zeroifnull(F.expr(feature)) for feature in FEATURES.values()))
     return (
-        with_earlier(valid_views(views), ["user_id"], VISIT_ORDER, previous_ts=largest("event_ts"))
+        with_earlier(valid, ["user_id"], VISIT_ORDER, previous_ts=largest("event_ts"))
         .select(
             "user_id",
-            F.expr(f"if(event_ts - previous_ts < {MAX_PAUSE_S}, event_ts - previous_ts, NULL) AS pause_s"),
+            F.when(pause_s < MAX_PAUSE_S, pause_s).alias("pause_s"),
             path_of("webpage").alias("path"),
             utc_hour_of_day("event_time").alias("hour"),
         )
         .groupBy("user_id")
-        .agg(F.count("*").alias("view_count"), F.expr(f"array({features}) AS features"))
+        .agg(F.count("*").alias("view_count"), features.alias("features"))
     )
 
 
@@ -73,15 +75,39 @@ def score_users(users: DataFrame) -> DataFrame:
         return users.withColumn("bot_score", F.lit(0.5))
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
     # The fitted weights are applied as plain arithmetic, which keeps scoring in generated code.
-    terms = (f"({float(weight)!r}D) * features[{index}]" for index, weight in enumerate(model.coefficients))
-    return users.withColumn("bot_score", F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"))
+    terms = (float(weight) * F.col("features")[index] for index, weight in enumerate(model.coefficients))
+    return users.withColumn("bot_score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+
+
+def bot_scores(valid: DataFrame, reviews: DataFrame, test_from: datetime) -> DataFrame:
+    """Every user of the views with their verdict, if any, and their score."""
+    users = browsing_features(valid).join(latest_verdicts(reviews, test_from), "user_id", "left")
+    scored = score_users(users.fillna({"data_split": "unlabelled"}))
+    return scored.select("user_id", "view_count", "is_bot", "data_split", "bot_score")
+
+
+def counts_by_kind(valid: DataFrame, users: DataFrame, max_score: float) -> DataFrame:
+    """Minute counts split between people and bots. A user's verdict goes before their score."""
+    bots = users.where(F.coalesce("is_bot", F.col("bot_score") > max_score))
+    return (
+        valid.groupBy("postcode", start_of("event_time", MINUTE).alias("window_start"), "user_id")
+        .agg(F.count("*").alias("views"))
+        .join(bots.select("user_id", F.lit(True).alias("is_bot")), "user_id", "left")
+        .groupBy("postcode", "window_start")
+        .agg(
+            total(F.when(F.isnull("is_bot"), F.col("views"))).alias("human_views"),
+            total(F.when(F.col("is_bot"), F.col("views"))).alias("bot_views"),
+        )
+    )
 
 
 def bot_user_scores(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """A bot score for every user, learned from the users reviewed before ``test_from``."""
-    users = (
-        browsing_features(read_table(spark, data_dir, "page_views"))
-        .join(latest_verdicts(read_table(spark, data_dir, "user_reviews"), test_from), "user_id", "left")
-        .fillna({"data_split": "unlabelled"})
-    )
-    return score_users(users).select("user_id", "view_count", "is_bot", "data_split", "bot_score")
+    return bot_scores(read_valid_views(spark, data_dir), read_table(spark, data_dir, "user_reviews"), test_from)
+
+
+def human_minute_counts(
+    spark: SparkSession, data_dir: str, max_score: float = 0.5, test_from: datetime = TEST_FROM
+) -> DataFrame:
+    """Minute counts with the views of known and likely bots set apart."""
+    return counts_by_kind(read_valid_views(spark, data_dir), bot_user_scores(spark, data_dir, test_from), max_score)

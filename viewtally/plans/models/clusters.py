@@ -1,30 +1,29 @@
 """Kinds of postcode, told apart by the time of day at which their visitors are active."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.aggregates import totals_by_hour
 from viewtally.functions.times import utc_hour_of_day
 from viewtally.operators.frames import materialize
-from viewtally.operators.views import valid_views
-from viewtally.sources.tables import read_table
+from viewtally.operators.views import read_valid_views
 
-HOURS = range(24)
 MAX_ITERATIONS = 100
 MAX_STARTS = 5
 
 
-def daily_profiles(views: DataFrame, min_views: int) -> DataFrame:
+def daily_profiles(valid: DataFrame, min_views: int) -> DataFrame:
     """The 24 hourly shares of the views of each postcode that has enough of them."""
-    shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in HOURS)
     return (
-        valid_views(views)
-        .groupBy("postcode", utc_hour_of_day("event_time").alias("hour"))
-        .count()
+        valid.groupBy("postcode", utc_hour_of_day("event_time").alias("hour"))
+        .agg(F.count("*").alias("views"))
         .groupBy("postcode")
-        .agg(F.sum("count").alias("view_count"), F.expr(f"array({shares}) AS profile"))
-        .where(f"view_count >= {min_views}")
+        .agg(F.sum("views").alias("view_count"), totals_by_hour("views").alias("profile"))
+        .where(F.col("view_count") >= min_views)
+        .withColumn("profile", F.transform("profile", lambda views: views / F.col("view_count")))
     )
 
 
@@ -32,13 +31,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add each profile's k-means ``cluster_no`` and its ``centre_distance`` from the mean of that cluster."""
     profiles = materialize(profiles)
     if profiles.isEmpty():
-        return profiles.selectExpr("*", "0 AS cluster_no", "0D AS centre_distance")
+        return profiles.withColumns({"cluster_no": F.lit(0), "centre_distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
-    assigned = _fit(points, clusters).transform(points).drop("features")
-    centres = assigned.groupBy("cluster_no").agg(F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)}) AS centre"))
-    distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (sum, square) -> sum + square))"
+    assigned = _fit(points, clusters).transform(points)
+    centres = assigned.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
+    squares = F.zip_with("profile", "centre", lambda share, mean: F.pow(share - mean, 2))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     # There are only as many centres as clusters.
-    return assigned.join(F.broadcast(centres), "cluster_no").selectExpr(*assigned.columns, f"{distance} AS centre_distance")
+    with_centre = assigned.join(F.broadcast(centres), "cluster_no")
+    return with_centre.select(*profiles.columns, "cluster_no", distance.alias("centre_distance"))
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
@@ -54,4 +55,4 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
 
 def postcode_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 3, min_views: int = 50) -> DataFrame:
     """Postcodes clustered by the hours of the day in which they are active."""
-    return cluster_profiles(daily_profiles(read_table(spark, data_dir, "page_views"), min_views), clusters).drop("profile")
+    return cluster_profiles(daily_profiles(read_valid_views(spark, data_dir), min_views), clusters).drop("profile")

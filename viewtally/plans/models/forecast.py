@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import DAY, HOUR, utc_hour_of_day
+from viewtally.functions.aggregates import totals_by_hour
+from viewtally.functions.times import DAY, HOUR, first_second, utc_day, utc_hour_of_day
 from viewtally.operators.frames import materialize
-from viewtally.operators.views import valid_views
-from viewtally.sources.tables import read_table
+from viewtally.operators.views import read_valid_views
 
 FORECAST_DAY = date(2025, 4, 1)
-HOURS = 24
 # A postcode's own rhythm outweighs the site's once its history holds more than this many views.
 PRIOR_VIEWS = 300
 # One user's views in one hour weigh in fully up to this number and only logarithmically beyond it,
@@ -25,46 +24,60 @@ def forecast_day(history: DataFrame) -> DataFrame:
     The prediction is the postcode's daily volume times its rhythm, the share of its views in that hour.
     Quiet postcodes have too few views for a rhythm of their own, so each is shrunk towards the site's.
     """
-    damped = f"if(count <= {USUAL_USER_VIEWS}, count, {USUAL_USER_VIEWS} * (1 + ln(count / {USUAL_USER_VIEWS})))"
-    hourly = materialize(
-        history.groupBy("postcode", F.expr(f"event_ts div {DAY} AS day"), utc_hour_of_day("event_time").alias("hour"), "user_id")
-        .count()
-        .groupBy("postcode", "day", "hour")
-        .agg(F.expr(f"sum({damped}) AS views"))
-    )
-    by_hour = F.expr(f"array({', '.join(f'sum(if(hour = {hour}, views, 0))' for hour in range(HOURS))}) AS by_hour")
-    (site_views,) = hourly.agg(by_hour).first()
-    # Days are weighted by their traffic, so a stray event from years ago does not count as a day of history.
-    (days,) = hourly.groupBy("day").agg(F.sum("views").alias("views")).agg(F.expr("pow(sum(views), 2) / sum(views * views)")).first()
-    site_rhythm = [views / sum(site_views) for views in site_views] if days else [0.0] * HOURS
-
-    rhythm = (F.col("hour_views") + PRIOR_VIEWS * F.lit(site_rhythm)[F.col("hour")]) / (F.col("views") + PRIOR_VIEWS)
+    hourly = materialize(_damped_hourly_views(history))
+    views = F.col("views")
+    prior = PRIOR_VIEWS * F.lit(_site_rhythm(hourly))[F.col("hour")]
+    rhythm = (F.col("hour_views") + prior) / (views + PRIOR_VIEWS)
     return (
         hourly.groupBy("postcode")
-        .agg(F.sum("views").alias("views"), by_hour)
-        .select("postcode", "views", F.posexplode("by_hour").alias("hour", "hour_views"))
-        .select("postcode", "hour", (F.col("views") / (days or 1) * rhythm).alias("predicted_views"))
+        .agg(F.sum(views).alias("views"), totals_by_hour("views").alias("by_hour"))
+        .select("postcode", views, F.posexplode("by_hour").alias("hour", "hour_views"))
+        .select("postcode", "hour", (views / _effective_days(hourly) * rhythm).alias("predicted_views"))
     )
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, day: date = FORECAST_DAY) -> DataFrame:
-    """A day's hourly forecast from what was known before it, beside the actual views and the day before's."""
-    start = (day - date(1970, 1, 1)).days * DAY
-    views = valid_views(read_table(spark, data_dir, "page_views"))
-    was_known = f"arrived_at < timestamp_seconds({start}) AND event_ts < {start}"
+def backtest(valid: DataFrame, day: date) -> DataFrame:
+    """The forecast for ``day`` from what was known before it, beside that day's views and the day before's."""
+    start, event_ts = first_second(day), F.col("event_ts")
+    was_known = (F.col("arrived_at") < F.timestamp_seconds(F.lit(start))) & (event_ts < start)
     observed = (
-        views.where(f"event_ts >= {start - DAY} AND event_ts < {start + DAY}")
+        valid.where((event_ts >= start - DAY) & (event_ts < start + DAY))
         .groupBy("postcode", utc_hour_of_day("event_time").alias("hour"))
-        .agg(F.expr(f"count_if(event_ts >= {start}) AS actual_views"), F.expr(f"count_if({was_known}) AS baseline_views"))
+        .agg(F.count_if(event_ts >= start).alias("actual_views"), F.count_if(was_known).alias("baseline_views"))
     )
+    hour_start = F.timestamp_seconds(start + F.col("hour").cast("bigint") * HOUR)
     return (
-        forecast_day(views.where(was_known))
+        forecast_day(valid.where(was_known))
         .join(observed, ["postcode", "hour"], "left")
-        .selectExpr(
-            "postcode",
-            f"timestamp_seconds({start}L + hour * {HOUR}) AS hour_start",
-            "coalesce(actual_views, 0) AS actual_views",
-            "coalesce(baseline_views, 0) AS baseline_views",
-            "predicted_views",
-        )
+        .select("postcode", hour_start.alias("hour_start"), "actual_views", "baseline_views", "predicted_views")
+        .fillna(0, ["actual_views", "baseline_views"])
+    )
+
+
+def _damped_hourly_views(history: DataFrame) -> DataFrame:
+    views = F.col("user_views")
+    damped = F.when(views <= USUAL_USER_VIEWS, views).otherwise(USUAL_USER_VIEWS * (1 + F.ln(views / USUAL_USER_VIEWS)))
+    return (
+        history.withColumns({"day": utc_day("event_time"), "hour": utc_hour_of_day("event_time")})
+        .groupBy("postcode", "day", "hour", "user_id")
+        .agg(F.count("*").alias("user_views"))
+        .groupBy("postcode", "day", "hour")
+        .agg(F.sum(damped).alias("views"))
     )
+
+
+def _site_rhythm(hourly: DataFrame) -> list[float]:
+    (by_hour,) = hourly.agg(totals_by_hour("views")).first()
+    return [views / (sum(by_hour) or 1) for views in by_hour]
+
+
+def _effective_days(hourly: DataFrame) -> float:
+    """The days of history, weighted by their traffic so that a stray event from years ago does not add one."""
+    daily = hourly.groupBy("day").agg(F.sum("views").alias("views"))
+    (days,) = daily.agg(F.pow(F.sum("views"), 2) / F.sum(F.pow("views", 2))).first()
+    return days or 1.0
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str, day: date = FORECAST_DAY) -> DataFrame:
+    """A day's hourly forecast from what was known before it, beside the actual views and the day before's."""
+    return backtest(read_valid_views(spark, data_dir), day)

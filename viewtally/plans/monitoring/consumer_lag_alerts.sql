@@ -8,7 +8,8 @@ linked AS (
     FROM samples
     WINDOW series AS (PARTITION BY deployment, node ORDER BY scraped_at)),
 runs AS (
-    SELECT *, max(if(continues, NULL, scraped_at)) OVER (PARTITION BY deployment, node ORDER BY scraped_at) AS started_at
+    SELECT *, max(if(continues, NULL, scraped_at)) OVER (PARTITION BY deployment, node ORDER BY scraped_at)
+           AS started_at
     FROM linked
     WHERE is_high)
 SELECT deployment, node, started_at, min(scraped_at) FILTER (scraped_at >= started_at + INTERVAL 10 SECOND) AS fired_at,

@@ -1,43 +1,74 @@
-"""How far consumer groups are behind their topic."""
+"""How far consumer groups are behind their topic.
 
-from pyspark.sql import DataFrame, SparkSession
+These are as-of lookups. Commits are sorted in among their partition's records, so no commit is ever
+paired with a range of records.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.times import HOUR, plus_seconds
 from viewtally.operators.frames import materialize, stack
-from viewtally.operators.ordered_scan import Fold, largest, latest, with_earlier
+from viewtally.operators.offsets import committed_positions
+from viewtally.operators.ordered_scan import Fold, largest, latest, smallest, summed, with_earlier
 from viewtally.session import run_together
 from viewtally.sources.tables import read_table
 
-_COMMIT = ["consumer_group", "partition_id", "committed_at", "next_offset"]
+TOPIC_RETENTION_HOURS = 7 * 24
 
 
 def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Each commit's distance from the end of the log, and since when its oldest unread record had waited.
-
-    Both are as-of lookups. Commits are sorted in among the partition's records, once by time and once by
-    offset, so no commit is ever paired with a range of records.
-    """
-    rows = stack(
-        materialize(commits.distinct()).selectExpr("*", "committed_at AS time", "next_offset AS offset", "true AS is_commit"),
-        records.selectExpr("partition_id", "arrived_at AS time", "record_offset AS offset", "false AS is_commit"),
+    """Each commit's distance from the end of the log, and since when its oldest unread record had waited."""
+    commits = materialize(commits.distinct())
+    in_time = F.coalesce("arrived_at", "committed_at")
+    ends, next_records = run_together(
+        commits.sparkSession,
+        lambda: _over_records_before(commits, records, in_time, last_offset=largest("record_offset")),
+        lambda: _over_unread_records(commits, records, unread_since=latest("arrived_at")),
+    )
+    log_end = F.col("last_offset") + 1
+    is_behind = log_end > F.col("next_offset")
+    return ends.join(next_records, commits.columns).select(
+        *commits.columns,
+        log_end.alias("log_end"),
+        F.when(is_behind, log_end - F.col("next_offset")).otherwise(0).alias("lag_offsets"),
+        F.when(is_behind, F.col("unread_since")).alias("waiting_since"),
     )
 
-    def look_up(order: list, **fold: Fold) -> DataFrame:
-        return with_earlier(rows, ["partition_id"], order, **fold).where("is_commit").select(*_COMMIT, *fold)
 
-    ends, oldest_unread = run_together(
-        commits.sparkSession,
-        lambda: look_up(["time", "is_commit", "offset"], log_end=largest(F.expr("if(is_commit, NULL, offset + 1)"))),
-        lambda: look_up([F.bitwise_not("offset"), "is_commit"], unread_since=latest(F.expr("if(is_commit, NULL, time)"))),
-    )
-    return ends.join(oldest_unread, _COMMIT).selectExpr(
-        *_COMMIT,
-        "log_end",
-        "if(log_end > next_offset, log_end - next_offset, 0) AS lag_offsets",
-        "if(log_end > next_offset, unread_since, NULL) AS waiting_since",
+def backlog_at_positions(commits: DataFrame, records: DataFrame, retention_hours: int) -> DataFrame:
+    """What each group has left to read in each partition where it has committed, and when the first of it expires."""
+    backlog = _over_unread_records(
+        materialize(committed_positions(commits)),
+        records.withColumn("payload_bytes", F.length("payload")),
+        unread_records=summed(F.isnotnull("record_offset").cast("int")),
+        unread_bytes=summed("payload_bytes"),
+        oldest_unread_at=smallest("arrived_at"),
     )
+    expires_at = plus_seconds("oldest_unread_at", retention_hours * HOUR)
+    return backlog.fillna(0, ["unread_records", "unread_bytes"]).withColumn("expires_at", expires_at)
+
+
+def _over_unread_records(commits: DataFrame, records: DataFrame, **folds: Fold) -> DataFrame:
+    """Add folds over the records from the end of the log back to each commit's ``next_offset``."""
+    backwards = F.bitwise_not(F.coalesce("record_offset", "next_offset"))
+    return _over_records_before(commits, records, backwards, **folds)
+
+
+def _over_records_before(commits: DataFrame, records: DataFrame, order: Column, **folds: Fold) -> DataFrame:
+    """Add folds over the records of each commit's partition that ``order`` does not put after it."""
+    is_commit = F.isnull("record_offset")
+    total_order = [order, is_commit, F.coalesce("record_offset", "next_offset")]
+    scanned = with_earlier(stack(commits, records), ["partition_id"], total_order, **folds)
+    return scanned.where(is_commit).select(*commits.columns, *folds)
 
 
 def commit_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far behind the binary topic each consumer group was at every commit, in offsets and in waiting time."""
     return lag_at_commits(read_table(spark, data_dir, "offset_commits"), read_table(spark, data_dir, "topic_records"))
+
+
+def unread_backlog(spark: SparkSession, data_dir: str, retention_hours: int = TOPIC_RETENTION_HOURS) -> DataFrame:
+    """What each consumer group has yet to read, and when the topic's retention starts to delete it."""
+    commits, records = read_table(spark, data_dir, "offset_commits"), read_table(spark, data_dir, "topic_records")
+    return backlog_at_positions(commits, records, retention_hours)

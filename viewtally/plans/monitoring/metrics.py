@@ -1,98 +1,77 @@
-"""Alerts and scorecards from the scraped metrics of each deployment."""
+"""Service levels, checkpoints and recoveries, from the scraped metrics of each deployment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewtally.config import ERROR_BUDGET_ONE_IN
 from viewtally.functions.aggregates import totals
-from viewtally.functions.times import MICROS, MINUTE, utc_day
+from viewtally.functions.times import MINUTE, start_of, utc_day
 from viewtally.operators import series
 from viewtally.operators.frames import materialize, stack
-from viewtally.operators.ordered_scan import largest, latest, with_earlier
-from viewtally.operators.timeline import by_minute, minutes_back
-from viewtally.plans.monitoring.traffic import ERROR_BUDGET_ONE_IN
+from viewtally.operators.ordered_scan import smallest, with_earlier
+from viewtally.operators.timeline import by_minute
 from viewtally.sources.tables import read_table
 
-SCRAPE_INTERVAL_S = 5
 CHECKPOINT_TIMEOUT_MS = 60_000
 RECOVERY_OBJECTIVE_MS = 60_000
 
 
-def consumer_lag_alerts(spark: SparkSession, data_dir: str, max_lag: float = 10, hold_s: int = 10) -> DataFrame:
-    """The periods in which a node's lag stayed above the limit for the hold time. Missing data counts as healthy."""
-    samples = series.of_metric(read_table(spark, data_dir, "metric_samples"), series.CONSUMER_LAG).distinct()
-    # An unusable reading ends a period just as a low one does.
-    readings = F.expr(f"if({series.IS_FINITE} AND reading > {max_lag}, reading, double('-Infinity'))")
-    pause_us = "unix_micros(scraped_at) - unix_micros(previous_at)"
-    continues = f"previous_reading > {max_lag} AND {pause_us} <= {2 * SCRAPE_INTERVAL_S * MICROS}"
-    lagging = materialize(
-        series.with_previous_sample(materialize(samples.withColumn("reading", readings)))
-        .where(f"reading > {max_lag}")
-        .selectExpr("deployment", "node", "scraped_at", "reading", f"if({continues}, NULL, scraped_at) AS own_start")
-    )
-    has_held = f"unix_micros(scraped_at) - unix_micros(started_at) >= {hold_s * MICROS}"
-    return (
-        with_earlier(lagging, ["deployment", "node"], ["scraped_at"], earlier_start=largest("own_start"))
-        .withColumn("started_at", F.coalesce("own_start", "earlier_start"))
-        .groupBy("deployment", "node", "started_at")
-        .agg(
-            F.expr(f"min(scraped_at) FILTER (WHERE {has_held}) AS fired_at"),
-            F.expr("max(scraped_at) AS last_at"),
-            F.expr("max(reading) AS peak_lag"),
-        )
-        .where("fired_at IS NOT NULL")
-    )
-
-
-def dead_letter_growth_alerts(spark: SparkSession, data_dir: str, max_growth: float = 10, minutes: int = 5) -> DataFrame:
-    """The minutes in which a deployment's rejected-event counter had grown too fast, allowing for resets."""
-    samples = series.usable_samples(read_table(spark, data_dir, "metric_samples"), series.REJECTED)
-    return (
-        by_minute(series.with_increase(samples), "scraped_at", "deployment")
-        .agg(F.sum("increase").alias("growth"))
-        .withColumn("growth", F.sum("growth").over(minutes_back("minute_start", minutes - 1, 0, "deployment")))
-        .where(f"growth > {max_growth}")
-    )
-
-
-def service_level_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per deployment and day: ingestion availability, dead-letter ratio and checkpoints within the timeout."""
-    scrapes = read_table(spark, data_dir, "metric_samples")
-    samples = stack(
-        series.with_increase(series.usable_samples(scrapes, series.REJECTED)),
-        series.finite_readings(scrapes).where(F.col("metric") != series.REJECTED).distinct(),
-    )
-    is_inflow, is_checkpoint = f"metric = '{series.RECORDS_IN}'", f"metric = '{series.CHECKPOINT_DURATION}'"
+def daily_scorecards(samples: DataFrame) -> DataFrame:
+    """Each deployment's days, judged against the availability and checkpoint targets."""
+    span_minutes = f"(unix_seconds(max(minute_start)) - unix_seconds(min(minute_start))) div {MINUTE} + 1"
+    idle_minutes = F.col("observed_minutes") - F.col("flowing_minutes")
+    records_in = F.col("inflow") * series.SCRAPE_INTERVAL_S
     return (
-        by_minute(samples, "scraped_at", "deployment")
-        .agg(
-            F.expr(f"int(bool_or({is_inflow} AND reading > 0)) AS flowing_minutes"),
-            F.expr(f"sum(reading) FILTER (WHERE {is_inflow}) AS inflow"),
-            F.expr("sum(increase) AS rejected"),
-            F.expr(f"count_if({is_checkpoint}) AS checkpoint_samples"),
-            F.expr(f"count_if({is_checkpoint} AND reading >= {CHECKPOINT_TIMEOUT_MS}) AS slow_checkpoint_samples"),
-        )
+        _health_by_minute(samples)
         .groupBy("deployment", utc_day("minute_start").alias("scrape_day"))
         .agg(
-            F.expr(f"(unix_seconds(max(minute_start)) - unix_seconds(min(minute_start))) div {MINUTE} + 1 AS observed_minutes"),
-            *totals("flowing_minutes", "inflow", "rejected", "checkpoint_samples", "slow_checkpoint_samples"),
+            F.expr(span_minutes).alias("observed_minutes"),
+            F.count_if("is_flowing").alias("flowing_minutes"),
+            *totals("inflow", "rejected", "checkpoint_samples", "slow_checkpoint_samples"),
         )
-        .selectExpr(
+        .select(
             "deployment",
             "scrape_day",
             "observed_minutes",
             "flowing_minutes",
-            f"{ERROR_BUDGET_ONE_IN} * (observed_minutes - flowing_minutes) <= observed_minutes AS availability_met",
+            (ERROR_BUDGET_ONE_IN * idle_minutes <= F.col("observed_minutes")).alias("availability_met"),
             "rejected",
-            f"if(inflow > 0, rejected / ({SCRAPE_INTERVAL_S} * inflow), NULL) AS rejected_ratio",
+            F.when(records_in > 0, F.col("rejected") / records_in).alias("rejected_ratio"),
             "slow_checkpoint_samples",
-            "if(checkpoint_samples > 0, slow_checkpoint_samples = 0, NULL) AS checkpoints_met",
+            F.when(F.col("checkpoint_samples") > 0, F.col("slow_checkpoint_samples") == 0).alias("checkpoints_met"),
         )
     )
 
 
-def restart_recovery_times(spark: SparkSession, data_dir: str, objective_ms: int = RECOVERY_OBJECTIVE_MS) -> DataFrame:
-    """Each restart seen in the uptime metric, and the time until records flowed again."""
-    samples = series.usable_samples(read_table(spark, data_dir, "metric_samples"), series.UPTIME, series.RECORDS_IN)
+def _health_by_minute(samples: DataFrame) -> DataFrame:
+    metric, reading = F.col("metric"), F.col("reading")
+    counters = series.with_increase(series.usable_samples(samples, series.REJECTED))
+    gauges = series.finite_readings(samples).where(metric != series.REJECTED).distinct()
+    inflow, is_checkpoint = F.when(metric == series.RECORDS_IN, reading), metric == series.CHECKPOINT_DURATION
+    return by_minute(stack(counters, gauges), "scraped_at", "deployment").agg(
+        F.bool_or(inflow > 0).alias("is_flowing"),
+        F.sum(inflow).alias("inflow"),
+        F.sum("increase").alias("rejected"),
+        F.count_if(is_checkpoint).alias("checkpoint_samples"),
+        F.count_if(is_checkpoint & (reading >= CHECKPOINT_TIMEOUT_MS)).alias("slow_checkpoint_samples"),
+    )
+
+
+def checkpoint_durations(samples: DataFrame, period_minutes: int) -> DataFrame:
+    """Each deployment's checkpoint durations per period, against the timeout and its previous period with samples."""
+    durations = series.finite_readings(series.of_metric(samples, series.CHECKPOINT_DURATION)).distinct()
+    previous_mean = F.lag("mean_ms").over(Window.partitionBy("deployment").orderBy("period_start"))
+    return (
+        durations.groupBy("deployment", start_of("scraped_at", period_minutes * MINUTE).alias("period_start"))
+        .agg(F.count("*").alias("sample_count"), F.avg("reading").alias("mean_ms"), F.max("reading").alias("max_ms"))
+        .withColumn("timeout_share", F.col("max_ms") / CHECKPOINT_TIMEOUT_MS)
+        .withColumn("growth_factor", F.try_divide("mean_ms", previous_mean))
+    )
+
+
+def recoveries(samples: DataFrame) -> DataFrame:
+    """Each fall of a node's uptime, with the next sample in which any node of its deployment took in records."""
+    samples = series.usable_samples(samples, series.UPTIME, series.RECORDS_IN)
     restarts = materialize(
         series.with_previous_sample(series.of_metric(samples, series.UPTIME))
         .where("reading < previous_reading")
@@ -100,10 +79,10 @@ def restart_recovery_times(spark: SparkSession, data_dir: str, objective_ms: int
     )
     flows = series.of_metric(samples, series.RECORDS_IN).where("reading > 0")
     events = stack(restarts, flows.selectExpr("deployment", "node", "scraped_at", "scraped_at AS flowed_at"))
-    # Backwards in time, with a restart ahead of the flows of its own instant, the latest flow is the next one.
-    backwards = [F.expr("-unix_micros(scraped_at)"), F.isnotnull("flowed_at"), "node"]
+    # Backwards in time, with a restart ahead of the flows of its own instant, the flows passed are the later ones.
+    backwards = [-F.unix_micros("scraped_at"), F.isnotnull("flowed_at"), "node"]
     return (
-        with_earlier(events, ["deployment"], backwards, recovered_at=latest("flowed_at"))
+        with_earlier(events, ["deployment"], backwards, recovered_at=smallest("flowed_at"))
         .where("flowed_at IS NULL")
         .selectExpr(
             "deployment",
@@ -113,5 +92,20 @@ def restart_recovery_times(spark: SparkSession, data_dir: str, objective_ms: int
             "recovered_at",
             "(unix_micros(recovered_at) - unix_micros(scraped_at)) div 1000 AS recovery_ms",
         )
-        .withColumn("objective_met", F.col("recovery_ms") <= objective_ms)
     )
+
+
+def service_level_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deployment and day: ingestion availability, dead-letter ratio and checkpoints within the timeout."""
+    return daily_scorecards(read_table(spark, data_dir, "metric_samples"))
+
+
+def checkpoint_duration_trend(spark: SparkSession, data_dir: str, period_minutes: int = 15) -> DataFrame:
+    """Whether checkpoints are getting slower, a sign of growing state or slow storage, before any times out."""
+    return checkpoint_durations(read_table(spark, data_dir, "metric_samples"), period_minutes)
+
+
+def restart_recovery_times(spark: SparkSession, data_dir: str, objective_ms: int = RECOVERY_OBJECTIVE_MS) -> DataFrame:
+    """Each restart seen in the uptime metric, and the time until records flowed again."""
+    restarts = recoveries(read_table(spark, data_dir, "metric_samples"))
+    return restarts.withColumn("objective_met", F.col("recovery_ms") <= objective_ms)

@@ -3,73 +3,105 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.config import WindowRules
-from viewtally.functions.arrival import arrival_time
-from viewtally.functions.times import MINUTE, utc_day
+from viewtally.config import ERROR_BUDGET_ONE_IN, FRESHNESS_TARGET_S, WindowRules
+from viewtally.functions.times import HOUR, MINUTE, start_of, utc_day
 from viewtally.functions.validation import is_valid
 from viewtally.operators.frames import stack
 from viewtally.operators.timeline import by_minute, fill_minutes, minutes_back, so_far
-from viewtally.operators.views import valid_views
-from viewtally.operators.window_schedule import GRACE, ON_TIME, single_clock_schedule, with_timing
+from viewtally.operators.views import read_valid_views, valid_views
+from viewtally.operators.window_schedule import GRACE, replay_windows
 from viewtally.sources.tables import read_table
 
-# Both targets allow one in a thousand: idle minutes, and rejected events.
-ERROR_BUDGET_ONE_IN = 1_000
 
-
-def throughput_per_minute(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
-    """Events coming in and window results going out, for every minute of the traffic."""
-    views = read_table(spark, data_dir, "page_views")
-    valid = valid_views(views)
-    timing = F.col("timing")
-    emitted_at = F.when(timing == GRACE, F.col("arrived_at")).when(timing == ON_TIME, arrival_time("fires_at"))
-    judged = with_timing(valid, single_clock_schedule(valid, rules), rules).withColumn("emitted_at", emitted_at)
+def flow_by_minute(events: DataFrame, rules: WindowRules) -> DataFrame:
+    """The events that arrive in each minute, and the results that the count job makes in it."""
+    published = replay_windows(valid_views(events), rules).where("emitted_at IS NOT NULL")
     # A window's on-time events share one result, and each event in grace has its own.
-    results = by_minute(judged.where("emitted_at IS NOT NULL"), "emitted_at", "postcode", "window_start_s", "timing").agg(
-        F.expr(f"if(timing = '{GRACE}', count(*), 1) AS records_out")
+    results = by_minute(published, "emitted_at", "postcode", "window_start_s", "timing").agg(
+        F.when(F.col("timing") == GRACE, F.count("*")).otherwise(1).alias("records_out")
     )
-    arrivals = by_minute(views, "arrived_at").agg(F.count("*").alias("records_in"))
-    return fill_minutes(stack(arrivals, results.select("minute_start", "records_out"))).selectExpr(
-        "*", f"records_in / {MINUTE} AS in_per_second", f"records_out / {MINUTE} AS out_per_second"
+    arrivals = by_minute(events, "arrived_at").agg(F.count("*").alias("records_in"))
+    return fill_minutes(stack(arrivals, results.select("minute_start", "records_out"))).withColumns(
+        {"in_per_second": F.col("records_in") / MINUTE, "out_per_second": F.col("records_out") / MINUTE}
     )
 
 
-def dead_letter_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of events rejected over a rolling hour, against the target of under 0.1%."""
-    minutes = by_minute(read_table(spark, data_dir, "page_views"), "arrived_at").agg(
+def latency_by_hour(valid: DataFrame, rules: WindowRules, budget_s: int) -> DataFrame:
+    """The time from each view's own instant to the first result that includes it, by hour of arrival."""
+    latency_ms = F.unix_millis("emitted_at") - F.unix_millis("event_time")
+    return (
+        replay_windows(valid, rules)
+        .groupBy(start_of("arrived_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("view_count"),
+            F.count("emitted_at").alias("published_views"),
+            F.count_if(latency_ms > budget_s * 1000).alias("slow_views"),
+            F.avg(latency_ms).alias("mean_ms"),
+            F.max(latency_ms).alias("max_ms"),
+        )
+    )
+
+
+def rejections_in_last_hour(events: DataFrame) -> DataFrame:
+    """After every minute, the events of the last 60 and the share of them that was invalid."""
+    records_in, rejected = F.col("records_in"), F.col("rejected")
+    minutes = by_minute(events, "arrived_at").agg(
         F.count("*").alias("records_in"), F.count_if(~is_valid()).alias("rejected")
     )
     last_hour = minutes_back("minute_start", 59, 0)
     return (
         fill_minutes(minutes)
-        .withColumns({name: F.sum(name).over(last_hour) for name in ("records_in", "rejected")})
-        .selectExpr(
-            "*",
-            "try_divide(rejected, records_in) AS rejected_ratio",
-            f"records_in > 0 AND {ERROR_BUDGET_ONE_IN} * rejected >= records_in AS is_breach",
-        )
+        .withColumns({"records_in": F.sum(records_in).over(last_hour), "rejected": F.sum(rejected).over(last_hour)})
+        .withColumn("rejected_ratio", F.try_divide(rejected, records_in))
+        .withColumn("is_breach", (records_in > 0) & (ERROR_BUDGET_ONE_IN * rejected >= records_in))
     )
 
 
-def ingestion_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's share of minutes with records against the 99.9% target, with its budget and longest outage."""
-    minutes = by_minute(read_table(spark, data_dir, "page_views"), "arrived_at").agg(F.count("*").alias("records"))
+def availability_by_day(records: DataFrame) -> DataFrame:
+    """Each day's minutes with and without arrivals, from the first arrival through the last."""
+    observed, idle = F.col("observed_minutes"), F.col("idle_minutes")
+    minutes = fill_minutes(by_minute(records, "arrived_at").agg(F.count("*").alias("records")))
     # The idle minutes of one outage all follow the same number of records.
     return (
-        fill_minutes(minutes)
-        .withColumn("arrival_day", utc_day("minute_start"))
+        minutes.withColumn("arrival_day", utc_day("minute_start"))
         .withColumn("records_so_far", F.sum("records").over(so_far("minute_start", "arrival_day")))
         .groupBy("arrival_day", "records_so_far")
-        .agg(F.expr("count(*) AS minutes"), F.expr("count_if(records = 0) AS outage"))
+        .agg(F.count("*").alias("minutes"), F.count_if(F.col("records") == 0).alias("outage_minutes"))
         .groupBy("arrival_day")
-        .agg(F.expr("sum(minutes) AS observed_minutes"), F.expr("sum(outage) AS idle"), F.expr("max(outage) AS longest"))
-        .selectExpr(
+        .agg(
+            F.sum("minutes").alias("observed_minutes"),
+            F.sum("outage_minutes").alias("idle_minutes"),
+            F.max("outage_minutes").alias("longest_outage_minutes"),
+        )
+        .select(
             "arrival_day",
-            "observed_minutes",
-            "observed_minutes - idle AS active_minutes",
-            "(observed_minutes - idle) / observed_minutes AS availability",
-            f"{ERROR_BUDGET_ONE_IN} * idle / observed_minutes AS budget_used",
-            f"{ERROR_BUDGET_ONE_IN} * idle <= observed_minutes AS target_met",
-            "longest AS longest_outage_minutes",
+            observed,
+            (observed - idle).alias("active_minutes"),
+            ((observed - idle) / observed).alias("availability"),
+            (ERROR_BUDGET_ONE_IN * idle / observed).alias("budget_used"),
+            (ERROR_BUDGET_ONE_IN * idle <= observed).alias("target_met"),
+            "longest_outage_minutes",
         )
     )
+
+
+def throughput_per_minute(spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules()) -> DataFrame:
+    """Events coming in and window results going out, for every minute of the traffic."""
+    return flow_by_minute(read_table(spark, data_dir, "page_views"), rules)
+
+
+def view_to_result_latency(
+    spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules(), budget_s: int = FRESHNESS_TARGET_S
+) -> DataFrame:
+    """Per hour, how long views wait until a result includes them, which grows whenever traffic is thin."""
+    return latency_by_hour(read_valid_views(spark, data_dir), rules, budget_s)
+
+
+def dead_letter_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of events rejected over a rolling hour, against the target of under 0.1%."""
+    return rejections_in_last_hour(read_table(spark, data_dir, "page_views"))
+
+
+def ingestion_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's share of minutes with records against the 99.9% target, with its budget and longest outage."""
+    return availability_by_day(read_table(spark, data_dir, "page_views"))

@@ -11,7 +11,7 @@ from viewtally.functions.validation import is_valid, verdict
 from viewtally.operators.decoding import OK, decode_dead_letters
 from viewtally.operators.frames import cached
 from viewtally.session import new_run_folder, run_together
-from viewtally.sinks.keyed_table import KeyedTable
+from viewtally.sinks.keyed_table import DELETED, KeyedTable
 from viewtally.sources.tables import LINE_KEY, SCHEMAS, read_table
 
 REPLAY_TIME = datetime(2025, 4, 2, tzinfo=UTC)
@@ -24,8 +24,8 @@ _TOPIC = (
 )
 
 
-def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead letters and the users they affect, by deployment, day and cause."""
+def letters_by_cause(dead_letters: DataFrame) -> DataFrame:
+    """Judge each letter again as of its commit, and count letters and users by deployment, day and outcome."""
     reason = (
         F.when(F.col("status") != OK, "unreadable")
         .when(F.col("was_late"), "late")
@@ -33,7 +33,7 @@ def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(verdict("committed_at"))
     )
     return (
-        decode_dead_letters(read_table(spark, data_dir, "dead_letters"))
+        decode_dead_letters(dead_letters)
         .groupBy("deployment", utc_day("committed_at").alias("commit_day"), reason.alias("reason"))
         .agg(F.count("*").alias("line_count"), F.count_distinct("user_id").alias("user_count"))
     )
@@ -52,23 +52,14 @@ class DeadLetterReplay:
         self.quarantine = KeyedTable(spark, quarantine, SCHEMAS["dead_letters"], LINE_KEY)
 
     def replay(self, dead_letters: DataFrame, now: datetime) -> None:
-        """Repair times sent in milliseconds, publish the events that are valid at ``now`` and keep the other lines."""
-        in_milliseconds = f"event_ts >= {MILLISECOND_TIMES.start} AND event_ts < {MILLISECOND_TIMES.stop}"
-        judged = (
-            decode_dead_letters(dead_letters)
-            .withColumn("was_repaired", F.expr(in_milliseconds))
-            .withColumn("event_ts", F.expr("if(was_repaired, event_ts div 1000, event_ts)"))
-            .withColumn("is_recovered", (F.col("status") == OK) & is_valid(F.lit(now)))
-        )
-        with cached(judged):
-            records = judged.where("is_recovered").withColumns({"record_key": F.col("postcode"), "payload": event_line()})
-            run_together(
-                self.spark,
-                lambda: self.topic.insert_new(records),
-                lambda: self.quarantine.insert_new(judged.where("NOT is_recovered")),
-            )
+        """Repair times sent in milliseconds, publish the events that are valid at ``now`` and keep the rest."""
+        with cached(_repaired(dead_letters, now)) as letters:
+            recovered = letters.where("is_recovered")
+            records = recovered.withColumns({"record_key": F.col("postcode"), "payload": event_line()})
+            run_together(self.spark, lambda: self.topic.insert_new(records), lambda: self._update_quarantine(letters))
 
     def published_events(self) -> DataFrame:
+        """The events in the topic, each with the position of its letter."""
         return (
             self.topic.read()
             .withColumn("event", parse_event_line("payload"))
@@ -76,10 +67,32 @@ class DeadLetterReplay:
             .withColumnRenamed("timestamp", "event_ts")
         )
 
+    def _update_quarantine(self, letters: DataFrame) -> None:
+        """Take in the new letters that stay dead, and let go of those whose future time has come since."""
+        held = self.quarantine.read().select(*LINE_KEY, F.lit(True).alias("is_held"))
+        moves = letters.join(held, list(LINE_KEY), "left").where(F.col("is_recovered") == F.isnotnull("is_held"))
+        self.quarantine.upsert(moves.withColumnRenamed("is_recovered", DELETED))
+
+
+def _repaired(dead_letters: DataFrame, now: datetime) -> DataFrame:
+    return (
+        decode_dead_letters(dead_letters)
+        .withColumn("was_repaired", F.col("event_ts").between(MILLISECOND_TIMES[0], MILLISECOND_TIMES[-1]))
+        .withColumn("event_ts", F.expr("if(was_repaired, event_ts div 1000, event_ts)"))
+        .withColumn("is_recovered", (F.col("status") == OK) & is_valid(F.lit(now)))
+    )
+
+
+def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters and the users they affect, by deployment, day and cause."""
+    return letters_by_cause(read_table(spark, data_dir, "dead_letters"))
+
 
-def dead_letter_replay(spark: SparkSession, data_dir: str, now: datetime = REPLAY_TIME) -> DataFrame:
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, now: datetime = REPLAY_TIME, work_dir: str | None = None
+) -> DataFrame:
     """Republish the dead letters that pass validation after repair; returns the published events."""
-    run = new_run_folder(spark, "dead_letter_replay")
-    job = DeadLetterReplay(spark, f"{run}/topic", f"{run}/quarantine")
+    work_dir = work_dir or new_run_folder(spark, "dead_letter_replay")
+    job = DeadLetterReplay(spark, f"{work_dir}/topic", f"{work_dir}/quarantine")
     job.replay(read_table(spark, data_dir, "dead_letters"), now)
     return job.published_events()

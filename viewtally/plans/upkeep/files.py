@@ -36,28 +36,36 @@ def compact_lines(
 
     An hour gets as many files as its text needs, but never more than it had.
     """
-    spark = lines.sparkSession
+    spark, part = lines.sparkSession, load_part(load_id)
     lines = materialize(lines.withColumns({"date": utc_day("committed_at"), "hour": utc_hour_of_day("committed_at")}))
-    text_bytes = F.expr("sum(octet_length(line_text))")
     hours = materialize(
         lines.groupBy(*_HOUR_FOLDER).agg(
             F.count_distinct("deployment", "file_path").alias("files_before"),
-            files_needed(text_bytes, text_bytes_per_file).alias("files_needed"),
+            files_needed(F.sum(F.octet_length("line_text")), text_bytes_per_file).alias("files_needed"),
         )
     )
-    plan = hours.selectExpr(*_HOUR_FOLDER, "least(files_before, files_needed) AS file_count")
+    plan = hours.select(*_HOUR_FOLDER, F.least("files_before", "files_needed").alias("file_count"))
     arranged = split_into_files(lines, plan, LINE_KEY).sortWithinPartitions(*_HOUR_FOLDER, *LINE_KEY)
-    publish(spark, folder, load_part(load_id), arranged.write.partitionBy(*_HOUR_FOLDER).parquet)
+    publish(spark, folder, part, arranged.write.partitionBy(*_HOUR_FOLDER).parquet)
 
-    written = (
+    hour_start = F.timestamp_seconds(F.unix_date("date").cast("bigint") * DAY + F.col("hour") * HOUR)
+    return hours.join(_written_hours(spark, f"{folder}/{part}"), _HOUR_FOLDER).select(
+        "sink", hour_start.alias("hour_start"), "files_before", "files_after", "line_count", "text_bytes"
+    )
+
+
+def _written_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return (
         spark.read.schema(f"{SCHEMAS['count_log']}, sink string, date date, hour int")
-        .parquet(f"{folder}/{load_part(load_id)}")
+        .parquet(folder)
         .select(*_HOUR_FOLDER, "line_text", F.col("_metadata.file_path").alias("compacted_file"))
         .groupBy(*_HOUR_FOLDER)
-        .agg(F.count_distinct("compacted_file").alias("files_after"), F.count("*").alias("line_count"), text_bytes.alias("text_bytes"))
+        .agg(
+            F.count_distinct("compacted_file").alias("files_after"),
+            F.count("*").alias("line_count"),
+            F.sum(F.octet_length("line_text")).alias("text_bytes"),
+        )
     )
-    hour_start = f"timestamp_seconds(unix_date(date) * {DAY}L + hour * {HOUR}) AS hour_start"
-    return hours.join(written, _HOUR_FOLDER).selectExpr("sink", hour_start, "files_before", "files_after", "line_count", "text_bytes")
 
 
 def apply_retention(
@@ -73,16 +81,17 @@ def apply_retention(
     files = materialize(
         lines.groupBy(*_FILE)
         .agg(
-            F.expr("max(committed_at) AS last_committed_at"),
-            F.expr("count(*) AS line_count"),
-            F.expr("sum(octet_length(line_text) + 1) AS file_bytes"),
+            F.max("committed_at").alias("last_committed_at"),
+            F.count("*").alias("line_count"),
+            F.sum(F.octet_length("line_text") + 1).alias("file_bytes"),
         )
         .withColumn("is_expired", F.coalesce(F.col("last_committed_at") < cutoffs[F.col("sink")], F.lit(False)))
     )
     expired = files.where("is_expired").drop("is_expired")
+    kept_lines = lines.join(expired, _FILE, "left_anti")
     run_together(
         spark,
-        lambda: publish(spark, archive, part, lines.join(expired, _FILE, "left_anti").write.partitionBy("sink").parquet),
+        lambda: publish(spark, archive, part, kept_lines.write.partitionBy("sink").parquet),
         lambda: publish(spark, expired_list, part, expired.write.parquet),
     )
     return files.groupBy("sink", "deployment").agg(
@@ -94,12 +103,14 @@ def apply_retention(
     )
 
 
-def compact_output_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_output_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite the many small count and dead-letter files as few large ones; returns each hour's files and lines."""
-    return compact_lines(collected_lines(spark, data_dir), new_run_folder(spark, "compact_output_files"))
+    return compact_lines(collected_lines(spark, data_dir), work_dir or new_run_folder(spark, "compact_output_files"))
 
 
-def expire_old_outputs(spark: SparkSession, data_dir: str, now: datetime = RETENTION_TIME) -> DataFrame:
+def expire_old_outputs(
+    spark: SparkSession, data_dir: str, now: datetime = RETENTION_TIME, work_dir: str | None = None
+) -> DataFrame:
     """Keep a year of counts and 30 days of dead letters; returns what stays and goes in each deployment."""
-    run = new_run_folder(spark, "expire_old_outputs")
-    return apply_retention(collected_lines(spark, data_dir), f"{run}/archive", f"{run}/expired_files", now)
+    work_dir = work_dir or new_run_folder(spark, "expire_old_outputs")
+    return apply_retention(collected_lines(spark, data_dir), f"{work_dir}/archive", f"{work_dir}/expired_files", now)

@@ -1,5 +1,6 @@
 """The Spark session, its shared folder, and running several actions on it at once."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -10,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,7 +58,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, job_name: str) -> str:
     """An unused path in the shared folder, for the outputs and checkpoints of one run."""
-    return f"{shared_folder(spark)}/{job_name}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{job_name}-{uuid.uuid4().hex}"
+    log.info("%s works in %s", job_name, folder)
+    return folder
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally import storage
-from viewtally.functions.lines import parse_count_line
+from viewtally.functions.lines import parse_count_line, parse_event_line, without_late_prefix
 from viewtally.operators.frames import empty_frame, with_columns_once
 from viewtally.sinks.parts import publish
 
 
-def publish_lines(lines: DataFrame, folder: str, part: str, lines_per_file: int = 0) -> None:
-    """Publish ``line_text`` as one part. Every other column is a label that names a sub-folder."""
+def publish_lines(lines: DataFrame, folder: str, part: str, lines_per_file: int = 0) -> bool:
+    """Publish ``line_text`` as one part, and say whether it is new. Other columns are labels that name sub-folders."""
     labels = [name for name in lines.columns if name != "line_text"]
     writer = lines.write.partitionBy(*labels).option("maxRecordsPerFile", lines_per_file)
-    publish(lines.sparkSession, folder, part, writer.text)
+    return publish(lines.sparkSession, folder, part, writer.text)
 
 
 def read_lines(spark: SparkSession, folder: str, *labels: str) -> DataFrame:
@@ -26,6 +26,12 @@ def read_lines(spark: SparkSession, folder: str, *labels: str) -> DataFrame:
     return empty_frame(spark, ", ".join(f"{name} string" for name in (*labels, "file_path", "line_text")))
 
 
+def read_event_lines(spark: SparkSession, folder: str, *labels: str) -> DataFrame:
+    """The events in a raw or dead-letter folder, with the given labels."""
+    lines = read_lines(spark, folder, *labels).withColumn("event", parse_event_line(without_late_prefix("line_text")))
+    return lines.select(*labels, "event.*").withColumnRenamed("timestamp", "event_ts")
+
+
 def read_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every result that a streaming count job has published, revisions included."""
     lines = with_columns_once(read_lines(spark, folder, "emission"), line=parse_count_line("line_text"))

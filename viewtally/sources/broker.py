@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtally.sources.credentials import Credentials
 
 LOGIN_VARIABLES = "VIEWTALLY_BROKER"
+SECURITY_PROTOCOLS = ("SASL_PLAINTEXT", "SASL_SSL")
 
 
 @dataclass(frozen=True)

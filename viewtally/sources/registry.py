@@ -2,6 +2,9 @@
 
 import base64
 import json
+import logging
+import time
+import urllib.error
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtally.sources.credentials import Credentials
 from viewtally.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Schemas become part of the query plan, so a table far larger than any real registry is refused.
 MAX_SCHEMAS = 100_000
 REQUEST_TIMEOUT_S = 30
+RETRY_PAUSES_S = (1, 5, 25)
 
 
 def collect_schemas(registry: DataFrame) -> dict[int, str]:
@@ -26,10 +32,26 @@ def stored_schemas(spark: SparkSession, data_dir: str) -> dict[int, str]:
 
 
 def fetch_schemas(url: str, credentials: Credentials | None = None) -> dict[int, str]:
-    """Every schema that the registry at ``url`` knows now."""
+    """Every schema that the registry at ``url`` knows now.
+
+    A short outage is waited out. A longer one is raised, because going on with stale schemas would drop
+    the records of a new version as undecodable.
+    """
     request = urllib.request.Request(f"{url.rstrip('/')}/schemas", headers={"Accept": "application/json"})
     if credentials:
         token = base64.b64encode(f"{credentials.username}:{credentials.password}".encode()).decode()
         request.add_unredirected_header("Authorization", f"Basic {token}")
+    for pause_s in RETRY_PAUSES_S:
+        try:
+            return _read_schemas(request)
+        except OSError as error:
+            if isinstance(error, urllib.error.HTTPError) and error.code < 500:
+                raise
+            log.warning("the schema registry did not answer (%s); trying again in %d s", error, pause_s)
+            time.sleep(pause_s)
+    return _read_schemas(request)
+
+
+def _read_schemas(request: urllib.request.Request) -> dict[int, str]:
     with urllib.request.urlopen(request, timeout=REQUEST_TIMEOUT_S) as response:
         return {entry["id"]: entry["schema"] for entry in json.load(response)}

@@ -1,9 +1,10 @@
 """Stored tables read as streams, in any order or in the order in which the broker took the records."""
 
 import math
-import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewtally import storage
 from viewtally.config import MEBIBYTE
@@ -15,48 +16,51 @@ from viewtally.sources.tables import SCHEMAS, read_table, table_path
 BATCH_BYTES_PER_CORE = 64 * MEBIBYTE
 
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
-def _files_of(data_dir: str, name: str) -> str:
-    """The table's path as a glob, which a file stream accepts for a single file as well as a folder."""
-    return table_path(data_dir, f"{{{name}}}")
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files as they are found, in batches sized to the cluster."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _batch_bytes(spark))
     return reader.parquet(_files_of(data_dir, name))
 
 
-def replay_topic(spark: SparkSession, data_dir: str, name: str, folder: str, min_batches: int = 1) -> DataFrame:
-    """Stream a stored topic so that no batch holds a record that arrived before one of an earlier batch.
+def replay_topic(
+    spark: SparkSession, data_dir: str, name: str, folder: str, min_batches: int = 1
+) -> Iterator[DataFrame]:
+    """Yield a stream over a stored topic again and again, each time with the next batch of arrivals in it.
 
-    Stored rows are in no order, so they are first copied into ``folder`` as consecutive ranges of arrival
-    order. The copy is made once; a restarted job finds it again. A topic that fits one batch needs none.
+    Stored rows are in no order, so they are first copied into ``folder`` as consecutive slices of arrival
+    order. The copy is made once, and a restart goes on with the slices that are left. A topic that fits
+    one batch needs no copy.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     size = storage.size_in_bytes(spark, table_path(data_dir, name))
-    batches = max(min_batches, math.ceil(size / _batch_bytes(spark)))
-    layout = storage.remember(spark, f"{folder}/{name}.json", {"copied": batches > 1})
-    if not layout["copied"]:
-        return reader.parquet(_files_of(data_dir, name))
+    batches = storage.remember(spark, f"{folder}/batches.json", max(min_batches, math.ceil(size / _batch_bytes(spark))))
+    if batches == 1:
+        yield reader.parquet(_files_of(data_dir, name))
+        return
+
+    slices = _in_arrival_slices(read_table(spark, data_dir, name), batches)
+    publish(spark, folder, "waiting", slices.write.partitionBy("slice").parquet)
+    storage.make_folder(spark, f"{folder}/released")
+    stream = reader.option("recursiveFileLookup", True).parquet(f"{folder}/released")
+    if storage.list_names(spark, f"{folder}/released"):
+        # An earlier run may have stopped before it finished its last slice.
+        yield stream
+    for waiting in storage.list_names(spark, f"{folder}/waiting"):
+        storage.move(spark, f"{folder}/waiting/{waiting}", f"{folder}/released/{waiting}")
+        yield stream
+
 
-    files_per_batch = spark.sparkContext.defaultParallelism
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
-    def write_ranges(path: str) -> None:
-        ranges = read_table(spark, data_dir, name).repartitionByRange(batches * files_per_batch, *ARRIVAL_ORDER)
-        ranges.write.parquet(path)
-        _date_in_name_order(spark, path)
 
-    publish(spark, folder, name, write_ranges)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{name}")
+def _files_of(data_dir: str, name: str) -> str:
+    """The table's path as a glob, which a file stream accepts for a single file as well as a folder."""
+    return table_path(data_dir, f"{{{name}}}")
 
 
-def _date_in_name_order(spark: SparkSession, folder: str) -> None:
-    """File streams read the oldest file first, and range files are named in range order."""
-    names = storage.list_names(spark, folder)
-    first_second = int(time.time()) - len(names)
-    for index, name in enumerate(names):
-        storage.set_modified(spark, f"{folder}/{name}", first_second + index)
+def _in_arrival_slices(records: DataFrame, slices: int) -> DataFrame:
+    """Label records with their ``slice`` of arrival order. Every core gets a share of each slice."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    ranges = records.repartitionByRange(slices * cores, *ARRIVAL_ORDER)
+    return ranges.withColumn("slice", F.expr(f"lpad(string(spark_partition_id() div {cores}), 9, '0')"))

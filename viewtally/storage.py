@@ -34,11 +34,9 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def set_modified(spark: SparkSession, path: str, epoch_seconds: int) -> None:
-    system, location = _locate(spark, path)
-    system.setTimes(location, epoch_seconds * 1000, -1)
-    if system.getFileStatus(location).getModificationTime() != epoch_seconds * 1000:
-        raise OSError(f"the file system does not let modification times be set: {path}")
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

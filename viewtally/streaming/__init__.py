@@ -1 +1 @@
-"""Structured Streaming jobs. Their results do not depend on batch sizes or restarts."""
+"""Structured Streaming jobs. A restart loses and repeats nothing."""

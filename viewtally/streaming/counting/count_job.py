@@ -3,41 +3,39 @@
 import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally import storage
-from viewtally.config import CHECKPOINT_INTERVAL_S, OutputFolders, RollingPolicy, WindowRules
+from viewtally.config import CHECKPOINT_INTERVAL_S, CountSettings, OutputFolders
+from viewtally.functions.aggregates import total
 from viewtally.functions.arrival import ARRIVAL_ORDER
-from viewtally.functions.lines import count_line, event_line, late_line
-from viewtally.functions.validation import VALID
+from viewtally.functions.lines import event_line_bytes
+from viewtally.functions.validation import VALID, verdict
 from viewtally.operators import emissions
-from viewtally.operators.frames import broadcast_if_small, cached, stack, use_all_cores
+from viewtally.operators.decoding import OK
+from viewtally.operators.frames import broadcast_if_small, cached
 from viewtally.operators.window_schedule import LATE, SINGLE_LANE, first_arrivals, window_schedule, with_timing
 from viewtally.session import run_together
-from viewtally.sinks.lines import publish_lines
-from viewtally.sources.tables import EVENT_FIELDS
 from viewtally.streaming.counting.formats import Format, decoded_events
-from viewtally.streaming.counting.progress import BatchSummary, Progress
+from viewtally.streaming.counting.outputs import BatchOutputs
+from viewtally.streaming.counting.progress import BatchSummary, Progress, read_progress, window_state
 from viewtally.streaming.job import StreamJob
-from viewtally.streaming.state import SavedState
 
 log = logging.getLogger(__name__)
 
-# The bytes of a count line with a postcode of the usual length.
-COUNT_LINE_BYTES = 110
-
 
 @dataclass(frozen=True)
 class _Step:
     """One batch's move of the job."""
 
     batch_id: int
-    summary: BatchSummary
+    valid_times: range
     before: Progress
     after: Progress
-    part: str
+    outputs: BatchOutputs
 
 
 class CountJob(StreamJob):
@@ -50,7 +48,7 @@ class CountJob(StreamJob):
     By default one clock follows the valid events. With ``source_partitions``, all the topic's partitions,
     the clock is that of the slowest partition and also follows invalid events. That tolerates partitions
     that are read at different speeds, but stalls while one is silent, and far-future times in all of them
-    make every later event late. With ``final_only`` each window is published once, when it closes.
+    make every later event late.
     """
 
     def __init__(
@@ -58,57 +56,79 @@ class CountJob(StreamJob):
         spark: SparkSession,
         folders: OutputFolders,
         checkpoint: str,
+        settings: CountSettings = CountSettings(),
         *,
-        rules: WindowRules = WindowRules(),
         message_format: Format = decoded_events,
         source_partitions: Collection[int] | None = None,
-        final_only: bool = False,
-        rolling: RollingPolicy = RollingPolicy(),
     ) -> None:
         super().__init__(spark, checkpoint)
         self.folders = folders
-        self.rules = rules
+        self.settings = settings
+        self.rules = settings.windows
         self.message_format = message_format
         self.source_partitions = source_partitions
-        self.final_only = final_only
-        self.rolling = rolling
-        self.interval_s = min(CHECKPOINT_INTERVAL_S, rolling.interval_s)
-        self.state = SavedState(spark, f"{checkpoint}/windows", emissions.OPEN_WINDOWS)
+        self.interval_s = min(CHECKPOINT_INTERVAL_S, settings.rolling.interval_s)
+        self.state = window_state(spark, checkpoint)
         self._lane_per_partition = source_partitions is not None
+        self._writes_events = bool(folders.raw or folders.dead_letters)
         self._finished_flag = f"{checkpoint}/finished.json"
-
-        settings = asdict(rules) | {"final_only": final_only, "lane_per_partition": self._lane_per_partition}
-        saved = storage.remember(spark, f"{checkpoint}/settings.json", settings)
-        if saved != settings:
-            raise ValueError(f"the checkpoint holds windows made with {saved}, not with {settings}")
+        self._check_against_checkpoint()
 
     def counters(self) -> dict[str, int]:
         """Records read, dropped, rejected and late so far, and the number with each fault."""
-        return Progress.from_facts(self.state.facts(self.state.last_batch())).counters
+        return read_progress(self.spark, self.checkpoint).counters
 
     def open_windows(self) -> DataFrame:
+        """The windows that can still change, with their counts so far."""
         return self.state.rows(self.state.last_batch())
 
-    def run_to_end(self, stream: DataFrame) -> None:
-        """Drain a source that will get no more records, and then fire every window that is still open."""
-        self.drain(stream)
+    def finish(self) -> Self:
+        """Declare the end of input and fire every window that is still open. Safe to repeat."""
         storage.remember(self.spark, self._finished_flag, True)
-        progress = Progress.from_facts(self.state.facts(self.state.last_batch()))
+        progress = read_progress(self.spark, self.checkpoint)
         if progress.marks:
-            part = f"hour={progress.hour}/{self.part_name('end')}"
-            self._publish_counts(emissions.tally(self.open_windows()), progress.clock, emissions.END_OF_TIME, part)
+            outputs = BatchOutputs(self.folders, self.settings, f"hour={progress.hour}/{self.part_name('end')}")
+            outputs.publish_counts(emissions.tally(self.open_windows()), progress.clock, emissions.END_OF_TIME)
+        return self
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        """Columns are not pruned across ``foreachBatch``, so those that only event lines need go here."""
+        return stream if self._writes_events else stream.drop("user_id", "webpage")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if storage.exists(self.spark, self._finished_flag):
             raise RuntimeError("this job has fired all its windows; further input needs a new checkpoint")
-        decoded = self.message_format(use_all_cores(batch))
-        with cached(decoded.select(*ARRIVAL_ORDER, *EVENT_FIELDS, "verdict", "is_dropped", "as_received")) as records:
+        with cached(self._decode_and_validate(batch)) as records:
             summary = BatchSummary.of(records)
             if not summary.groups:
                 self.state.save(batch_id, self.state.rows(batch_id - 1), self.state.facts(batch_id - 1))
                 return
             step = self._step(batch_id, summary)
-            run_together(batch.sparkSession, lambda: self._publish_raw(records, step), lambda: self._count(records, step))
+            run_together(
+                batch.sparkSession,
+                lambda: step.outputs.publish_raw(records),
+                lambda: self._count(records, step),
+            )
+
+    def _check_against_checkpoint(self) -> None:
+        """Open windows only make sense under the rules that opened them. Validation and rolling may change."""
+        fixed = asdict(self.rules) | {
+            "final_only": self.settings.final_only,
+            "lane_per_partition": self._lane_per_partition,
+        }
+        saved = storage.remember(self.spark, f"{self.checkpoint}/settings.json", fixed)
+        if saved != fixed:
+            raise ValueError(f"the checkpoint holds windows made with {saved}, not with {fixed}")
+
+    def _decode_and_validate(self, batch: DataFrame) -> DataFrame:
+        status = F.col("status")
+        judgement = F.when(status == OK, verdict(rules=self.settings.validation)).otherwise(status)
+        records = self.message_format(batch).withColumn("verdict", judgement)
+        for_counting = [*ARRIVAL_ORDER, "postcode", "event_ts", "verdict", "is_dropped"]
+        if not self._writes_events:
+            return records.select(*for_counting, F.lit(1).alias("line_bytes"))
+        line_bytes = F.coalesce(F.octet_length("as_received") + 1, event_line_bytes())
+        return records.select(*for_counting, "user_id", "webpage", "as_received", line_bytes.alias("line_bytes"))
 
     def _step(self, batch_id: int, summary: BatchSummary) -> _Step:
         lanes = [SINGLE_LANE]
@@ -116,56 +136,37 @@ class CountJob(StreamJob):
             lanes = [*self.source_partitions, *(group.partition_id for group in summary.groups)]
         before = Progress.from_facts(self.state.facts(batch_id - 1)).with_lanes(lanes)
         after = before.after(summary, self._lane_per_partition)
-        return _Step(batch_id, summary, before, after, f"hour={after.hour}/{self.part_name(batch_id)}")
+        outputs = BatchOutputs(
+            self.folders,
+            self.settings,
+            part=f"hour={after.hour}/{self.part_name(batch_id)}",
+            events_per_file=summary.lines_per_file(self.settings.rolling.max_bytes),
+        )
+        return _Step(batch_id, summary.valid_times, before, after, outputs)
 
     def _schedule(self, records: DataFrame, step: _Step) -> DataFrame:
         if self._lane_per_partition:
             ticks, lane = records.where("event_ts IS NOT NULL"), F.col("partition_id")
         else:
-            ticks, lane = records.where(f"verdict = '{VALID}'"), F.lit(SINGLE_LANE)
-        horizon = step.summary.latest_valid_ts + self.rules.closes_after_s
-        arrivals = first_arrivals(ticks, self.rules, lane.alias("lane"), horizon=horizon)
-        return window_schedule(arrivals, self.rules, step.before.marks, horizon)
+            ticks, lane = records.where(F.col("verdict") == VALID), F.lit(SINGLE_LANE)
+        arrivals = first_arrivals(ticks, self.rules, lane.alias("lane"), valid_times=step.valid_times)
+        return window_schedule(arrivals, self.rules, step.before.marks, step.valid_times)
 
     def _count(self, records: DataFrame, step: _Step) -> None:
         with cached(self._schedule(records, step)) as schedule:
-            judged = with_timing(records.where(f"verdict = '{VALID}'"), broadcast_if_small(schedule), self.rules)
-            late = judged.where(f"timing = '{LATE}'")
-            counted = judged if self.folders.counts else None
-            with cached(emissions.tally(self.state.rows(step.batch_id - 1), counted)) as windows:
+            timed = with_timing(records.where(F.col("verdict") == VALID), broadcast_if_small(schedule), self.rules)
+            late = timed.where(F.col("timing") == LATE)
+            tallied = timed if self.folders.counts else late
+            with cached(emissions.tally(self.state.rows(step.batch_id - 1), tallied)) as windows:
                 run_together(
                     records.sparkSession,
-                    lambda: self._publish_counts(windows, step.before.clock, step.after.clock, step.part),
-                    lambda: self._publish_dead_letters(records, late, step),
-                    lambda: self._save_state(windows, late.count(), step),
+                    lambda: step.outputs.publish_counts(windows, step.before.clock, step.after.clock),
+                    lambda: step.outputs.publish_dead_letters(records, late),
+                    lambda: self._save_state(windows, step),
                 )
 
-    def _publish_raw(self, records: DataFrame, step: _Step) -> None:
-        if self.folders.raw:
-            lines = records.where("NOT is_dropped").select(_own_line().alias("line_text"))
-            publish_lines(lines, self.folders.raw, step.part, step.summary.lines_per_file(self.rolling.max_bytes))
-
-    def _publish_dead_letters(self, records: DataFrame, late: DataFrame, step: _Step) -> None:
-        if self.folders.dead_letters:
-            rejected = records.where(f"verdict != '{VALID}' AND NOT is_dropped")
-            lines = stack(
-                rejected.select(F.col("verdict").alias("reason"), _own_line().alias("line_text")),
-                late.select(F.lit(LATE).alias("reason"), late_line().alias("line_text")),
-            )
-            publish_lines(lines, self.folders.dead_letters, step.part, step.summary.lines_per_file(self.rolling.max_bytes))
-
-    def _publish_counts(self, windows: DataFrame, clock_before: int, clock_after: int, part: str) -> None:
-        if self.folders.counts:
-            due = emissions.final_results if self.final_only else emissions.running_results
-            lines = due(windows, self.rules, clock_before, clock_after).select("emission", count_line().alias("line_text"))
-            publish_lines(lines, self.folders.counts, part, max(1, self.rolling.max_bytes // COUNT_LINE_BYTES))
-
-    def _save_state(self, windows: DataFrame, late_count: int, step: _Step) -> None:
-        facts = asdict(step.after)
-        facts["counters"]["late_routed_count"] += late_count
-        self.state.save(step.batch_id, emissions.still_open(windows, self.rules, step.after.clock), facts)
-        log.info("batch %d: clock %d, counters %s", step.batch_id, step.after.clock, facts["counters"])
-
-
-def _own_line() -> Column:
-    return F.coalesce("as_received", event_line())
+    def _save_state(self, windows: DataFrame, step: _Step) -> None:
+        (late_views,) = windows.agg(total("late_views")).first()
+        progress = step.after.with_late(late_views)
+        self.state.save(step.batch_id, emissions.still_open(windows, self.rules, progress.clock), asdict(progress))
+        log.info("batch %d: clock %d, counters %s", step.batch_id, progress.clock, progress.counters)

@@ -1,8 +1,8 @@
 """How each kind of topic enters the count job.
 
-A format adds to a batch the four event fields and three columns: ``verdict``, which is ``valid`` or names
-the record's fault; ``is_dropped``, for records that reach no output; and ``as_received``, the text to
-archive and reject in place of the event's own line, if any.
+A format adds to a batch the event's fields and three columns: ``status``, which is ``ok`` or names the
+fault that keeps the record from being decoded; ``is_dropped``, for records that reach no output; and
+``as_received``, the text to archive and reject in place of the event's own line, if any.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,23 +10,23 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions.validation import verdict
 from viewtally.operators.avro_decoding import decode_avro_events
 from viewtally.operators.decoding import OK, decode_json_events
+from viewtally.operators.frames import use_all_cores
 
 Format = Callable[[DataFrame], DataFrame]
 
 
 def decoded_events(batch: DataFrame) -> DataFrame:
     """Events that need no decoding."""
-    return batch.withColumns({"verdict": verdict(), "is_dropped": F.lit(False), "as_received": _no_text()})
+    return batch.withColumns({"status": F.lit(OK), "is_dropped": F.lit(False), "as_received": _no_text()})
 
 
 def json_payloads(batch: DataFrame) -> DataFrame:
     """JSON payloads, kept as received. Undecodable ones are rejected, and only null ones are dropped."""
-    return decode_json_events(batch.withColumn("payload", F.expr("string(payload)"))).withColumns(
-        {"verdict": _status_or_verdict(), "is_dropped": F.isnull("payload"), "as_received": F.col("payload")}
-    )
+    messages = use_all_cores(batch, "record_offset").withColumn("payload", F.col("payload").cast("string"))
+    events = decode_json_events(messages)
+    return events.withColumns({"is_dropped": F.isnull("payload"), "as_received": F.col("payload")})
 
 
 def avro_payloads(schemas: Callable[[], Mapping[int, str]]) -> Format:
@@ -36,16 +36,11 @@ def avro_payloads(schemas: Callable[[], Mapping[int, str]]) -> Format:
     """
 
     def decode(batch: DataFrame) -> DataFrame:
-        return decode_avro_events(batch, schemas()).withColumns(
-            {"verdict": _status_or_verdict(), "is_dropped": F.col("status") != OK, "as_received": _no_text()}
-        )
+        events = decode_avro_events(batch, schemas())
+        return events.withColumns({"is_dropped": F.col("status") != OK, "as_received": _no_text()})
 
     return decode
 
 
-def _status_or_verdict() -> Column:
-    return F.when(F.col("status") == OK, verdict()).otherwise(F.col("status"))
-
-
 def _no_text() -> Column:
-    return F.expr("string(NULL)")
+    return F.lit(None).cast("string")

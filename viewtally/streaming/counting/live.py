@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.config import OutputFolders, WindowRules
+from viewtally.config import CountSettings, OutputFolders
 from viewtally.sources.broker import Topic, as_topic_records, stream_topic
 from viewtally.sources.credentials import Credentials
 from viewtally.sources.registry import fetch_schemas
@@ -27,9 +27,9 @@ def start_live_count(
     topic: Topic,
     folders: OutputFolders,
     checkpoint: str,
+    settings: CountSettings = CountSettings(),
     *,
     registry_url: str | None = None,
-    window_minutes: int = 1,
     group: str | None = None,
     start_offsets: Mapping[int, int] | None = None,
     source_partitions: Collection[int] | None = None,
@@ -47,7 +47,7 @@ def start_live_count(
         spark,
         folders,
         checkpoint,
-        rules=WindowRules(window_minutes),
+        settings,
         message_format=message_format,
         source_partitions=source_partitions,
     )

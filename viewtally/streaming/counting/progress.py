@@ -2,18 +2,20 @@
 
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import hour_label
 from viewtally.functions.validation import VALID
+from viewtally.operators.emissions import OPEN_WINDOWS
 from viewtally.operators.window_schedule import NO_MARK, SINGLE_LANE
+from viewtally.streaming.state import SavedState
 
-# The bytes of an event line besides its postcode and webpage, for numbers of the usual length.
-LINE_OVERHEAD = 75
+# Counters that are reported even while they are 0. Each fault that occurs gets one of its own too.
+READ, DROPPED, REJECTED, TOO_LATE = "records_in", "dropped_count", "dlq_routed_count", "late_routed_count"
 
 
 @dataclass(frozen=True)
@@ -24,18 +26,22 @@ class BatchSummary:
 
     @classmethod
     def of(cls, records: DataFrame) -> Self:
-        line_bytes = f"coalesce(octet_length(as_received), octet_length(concat_ws('', postcode, webpage)) + {LINE_OVERHEAD})"
         groups = records.groupBy("partition_id", "verdict", "is_dropped").agg(
-            F.expr("count(*) AS records"),
-            F.expr("max(event_ts) AS latest_ts"),
-            F.expr(f"sum({line_bytes} + 1) AS line_bytes"),
+            F.count("*").alias("records"),
+            F.min("event_ts").alias("earliest_ts"),
+            F.max("event_ts").alias("latest_ts"),
+            F.sum("line_bytes").alias("line_bytes"),
             hour_label(F.max("arrived_at")).alias("hour"),
         )
         return cls(groups.collect())
 
     @property
-    def latest_valid_ts(self) -> int:
-        return max((group.latest_ts for group in self.groups if group.verdict == VALID), default=NO_MARK)
+    def valid_times(self) -> range:
+        """The event times from the batch's earliest valid event through its latest."""
+        valid = [group for group in self.groups if group.verdict == VALID]
+        if not valid:
+            return range(0)
+        return range(min(group.earliest_ts for group in valid), max(group.latest_ts for group in valid) + 1)
 
     def lines_per_file(self, max_bytes: int) -> int:
         """How many lines of this batch's mean length fit a file."""
@@ -43,11 +49,11 @@ class BatchSummary:
         return max(1, max_bytes * records // sum(group.line_bytes for group in self.groups))
 
     def counters(self) -> Counter[str]:
-        counters = Counter(records_in=0, dropped_count=0, dlq_routed_count=0, late_routed_count=0)
+        counters = Counter(dict.fromkeys((READ, DROPPED, REJECTED, TOO_LATE), 0))
         for group in self.groups:
-            counters["records_in"] += group.records
+            counters[READ] += group.records
             if group.verdict != VALID:
-                counters["dropped_count" if group.is_dropped else "dlq_routed_count"] += group.records
+                counters[DROPPED if group.is_dropped else REJECTED] += group.records
                 counters[group.verdict] += group.records
         return counters
 
@@ -62,7 +68,9 @@ class Progress:
 
     @classmethod
     def from_facts(cls, facts: dict) -> Self:
-        return cls(**facts | {"marks": {int(lane): mark for lane, mark in facts.get("marks", {}).items()}})
+        """Undo ``asdict`` and the trip through JSON, which turns lane numbers into text."""
+        saved = cls(**facts)
+        return replace(saved, marks={int(lane): mark for lane, mark in saved.marks.items()})
 
     @property
     def clock(self) -> int:
@@ -70,15 +78,36 @@ class Progress:
 
     def with_lanes(self, lanes: Collection[int]) -> Self:
         """Lanes that are new, as when a topic gains partitions, join at the clock so that it never falls."""
-        return type(self)(dict.fromkeys(lanes, self.clock) | self.marks, self.counters, self.hour)
+        return replace(self, marks=dict.fromkeys(lanes, self.clock) | self.marks)
+
+    def with_late(self, late_views: int) -> Self:
+        return replace(self, counters=self.counters | {TOO_LATE: self.counters[TOO_LATE] + late_views})
 
     def after(self, batch: BatchSummary, lane_per_partition: bool) -> Self:
+        """The progress once a batch has been read, but for its late events, which are counted afterwards."""
         marks = dict(self.marks)
-        if lane_per_partition:
-            for group in batch.groups:
-                marks[group.partition_id] = max(marks[group.partition_id], group.latest_ts or NO_MARK)
-        else:
-            marks[SINGLE_LANE] = max(marks[SINGLE_LANE], batch.latest_valid_ts)
+        for group in batch.groups:
+            if lane_per_partition or group.verdict == VALID:
+                lane = group.partition_id if lane_per_partition else SINGLE_LANE
+                marks[lane] = max(marks[lane], group.latest_ts or NO_MARK)
         counters = batch.counters()
         counters.update(self.counters)
-        return type(self)(marks, dict(counters), max(self.hour, *(group.hour for group in batch.groups)))
+        hour = max(self.hour, *(group.hour for group in batch.groups))
+        return replace(self, marks=marks, counters=dict(counters), hour=hour)
+
+    def as_metrics(self) -> str:
+        """The counters and the clock in the text format that Prometheus collects."""
+        metrics = [(name, "counter", value) for name, value in sorted(self.counters.items())]
+        metrics.append(("clock_seconds", "gauge", self.clock))
+        return "".join(f"# TYPE viewtally_{name} {kind}\nviewtally_{name} {value}\n" for name, kind, value in metrics)
+
+
+def window_state(spark: SparkSession, checkpoint: str) -> SavedState:
+    """Where a count job keeps its open windows and its progress."""
+    return SavedState(spark, f"{checkpoint}/windows", OPEN_WINDOWS)
+
+
+def read_progress(spark: SparkSession, checkpoint: str) -> Progress:
+    """How far the count job with this checkpoint has come. It may be running or stopped."""
+    state = window_state(spark, checkpoint)
+    return Progress.from_facts(state.facts(state.last_batch()))

@@ -1,27 +1,30 @@
-"""The count job on stored topics, and what can be read back from its folders."""
+"""The count job on stored topics, and what can be read back from its folders.
 
-import time
+Each job keeps its outputs and its checkpoint in ``work_dir``, and resumes if it is given the same one again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.config import OutputFolders, WindowRules
+from viewtally.config import CountSettings, OutputFolders, WindowRules
 from viewtally.functions.aggregates import totals
-from viewtally.functions.lines import parse_event_line, without_late_prefix
-from viewtally.functions.times import DAY, MINUTE, plus_seconds, start_of
 from viewtally.operators.frames import stack
+from viewtally.operators.views import window_counts
 from viewtally.operators.window_schedule import LATE
 from viewtally.session import new_run_folder
-from viewtally.sinks.lines import read_count_lines, read_current_counts, read_lines
+from viewtally.sinks.lines import read_count_lines, read_current_counts, read_event_lines, read_lines
 from viewtally.sources.registry import stored_schemas
-from viewtally.sources.streams import replay_topic
 from viewtally.sources.tables import read_table
 from viewtally.streaming.counting.count_job import CountJob
 from viewtally.streaming.counting.formats import avro_payloads, json_payloads
 
 
 def count_binary_topic(
-    spark: SparkSession, data_dir: str, folders: OutputFolders, checkpoint: str, window_minutes: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    folders: OutputFolders,
+    checkpoint: str,
+    settings: CountSettings = CountSettings(),
 ) -> CountJob:
     """Run the production job on ``topic_records`` to its end, under the clock of the slowest partition."""
     schemas = stored_schemas(spark, data_dir)
@@ -30,21 +33,23 @@ def count_binary_topic(
         spark,
         folders,
         checkpoint,
-        rules=WindowRules(window_minutes),
+        settings,
         message_format=avro_payloads(lambda: schemas),
         source_partitions=[partition.partition_id for partition in partitions],
     )
-    job.run_to_end(replay_topic(spark, data_dir, "topic_records", checkpoint))
-    return job
+    return job.replay(data_dir, "topic_records").finish()
 
 
 def count_json_topic(
-    spark: SparkSession, data_dir: str, folders: OutputFolders, checkpoint: str, window_minutes: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    folders: OutputFolders,
+    checkpoint: str,
+    settings: CountSettings = CountSettings(),
 ) -> CountJob:
     """Run the job on ``json_messages`` to its end, keeping payloads as they were received."""
-    job = CountJob(spark, folders, checkpoint, rules=WindowRules(window_minutes), message_format=json_payloads)
-    job.run_to_end(replay_topic(spark, data_dir, "json_messages", checkpoint))
-    return job
+    job = CountJob(spark, folders, checkpoint, settings, message_format=json_payloads)
+    return job.replay(data_dir, "json_messages").finish()
 
 
 def count_decoded_topic(
@@ -52,112 +57,77 @@ def count_decoded_topic(
     data_dir: str,
     folders: OutputFolders,
     checkpoint: str,
-    window_minutes: int = 1,
-    final_only: bool = False,
+    settings: CountSettings = CountSettings(),
 ) -> CountJob:
     """Run the job on ``page_views`` to its end."""
-    job = CountJob(spark, folders, checkpoint, rules=WindowRules(window_minutes), final_only=final_only)
-    job.run_to_end(replay_topic(spark, data_dir, "page_views", checkpoint))
-    return job
+    return CountJob(spark, folders, checkpoint, settings).replay(data_dir, "page_views").finish()
 
 
-def topic_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_count_job(
+    spark: SparkSession, data_dir: str, window_minutes: int = 1, work_dir: str | None = None
+) -> DataFrame:
     """Decode, archive, validate and count the binary topic; returns each window's last published count."""
-    run = new_run_folder(spark, "topic_count_job")
-    folders = OutputFolders.under(run)
-    count_binary_topic(spark, data_dir, folders, f"{run}/checkpoint")
+    work_dir = work_dir or new_run_folder(spark, "topic_count_job")
+    folders = OutputFolders.under(work_dir)
+    count_binary_topic(spark, data_dir, folders, f"{work_dir}/checkpoint", CountSettings(WindowRules(window_minutes)))
     return read_current_counts(spark, folders.counts).drop("count_lines")
 
 
-def json_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_count_job(
+    spark: SparkSession, data_dir: str, window_minutes: int = 1, work_dir: str | None = None
+) -> DataFrame:
     """Archive, validate and count the JSON topic; returns each window's count, late events and count lines."""
-    run = new_run_folder(spark, "json_count_job")
-    folders = OutputFolders.under(run)
-    count_json_topic(spark, data_dir, folders, f"{run}/checkpoint")
-    late = (
-        _read_events(spark, folders.dead_letters, "reason")
-        .where(f"reason = '{LATE}'")
-        .select("postcode", start_of(F.timestamp_seconds("timestamp"), MINUTE).alias("window_start"))
-        .withColumns({"window_end": plus_seconds("window_start", MINUTE), "late_count": F.lit(1)})
-    )
+    work_dir = work_dir or new_run_folder(spark, "json_count_job")
+    folders = OutputFolders.under(work_dir)
+    count_json_topic(spark, data_dir, folders, f"{work_dir}/checkpoint", CountSettings(WindowRules(window_minutes)))
+
+    late = read_event_lines(spark, folders.dead_letters, "reason").where(F.col("reason") == LATE)
+    late_counts = window_counts(late.withColumn("event_time", F.timestamp_seconds("event_ts")), window_minutes)
     return (
-        stack(read_current_counts(spark, folders.counts), late)
+        stack(read_current_counts(spark, folders.counts), late_counts.withColumnRenamed("view_count", "late_count"))
         .groupBy("postcode", "window_start", "window_end")
         .agg(*totals("view_count", "late_count", "count_lines"))
     )
 
 
-def emission_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def emission_log_stream(
+    spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules(), work_dir: str | None = None
+) -> DataFrame:
     """Every published minute count: the first result of each window and one revision per event in grace."""
-    run = new_run_folder(spark, "emission_log_stream")
-    folders = OutputFolders(counts=f"{run}/counts")
-    count_decoded_topic(spark, data_dir, folders, f"{run}/checkpoint")
+    work_dir = work_dir or new_run_folder(spark, "emission_log_stream")
+    folders = OutputFolders(counts=f"{work_dir}/counts")
+    count_decoded_topic(spark, data_dir, folders, f"{work_dir}/checkpoint", CountSettings(rules))
     return read_count_lines(spark, folders.counts).drop("line_text")
 
 
-def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_stream(
+    spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules(), work_dir: str | None = None
+) -> DataFrame:
     """Route invalid and too-late events into one dead-letter folder; returns its lines with their reasons."""
-    run = new_run_folder(spark, "dead_letter_stream")
-    folders = OutputFolders(dead_letters=f"{run}/dead_letters")
-    count_decoded_topic(spark, data_dir, folders, f"{run}/checkpoint")
-    return read_lines(spark, folders.dead_letters, "reason").selectExpr(
-        f"if(reason = '{LATE}', 'late', 'invalid') AS kind", "reason", "line_text"
-    )
+    work_dir = work_dir or new_run_folder(spark, "dead_letter_stream")
+    folders = OutputFolders(dead_letters=f"{work_dir}/dead_letters")
+    count_decoded_topic(spark, data_dir, folders, f"{work_dir}/checkpoint", CountSettings(rules))
+    kind = F.when(F.col("reason") == LATE, "late").otherwise("invalid")
+    return read_lines(spark, folders.dead_letters, "reason").select(kind.alias("kind"), "reason", "line_text")
 
 
-def five_minute_count_stream(spark: SparkSession, data_dir: str, window_minutes: int = 5) -> DataFrame:
+def five_minute_count_stream(
+    spark: SparkSession, data_dir: str, window_minutes: int = 5, work_dir: str | None = None
+) -> DataFrame:
     """Count in longer windows and deliver each final result as its JSON line."""
-    run = new_run_folder(spark, "five_minute_count_stream")
-    folders = OutputFolders(counts=f"{run}/counts")
-    count_decoded_topic(spark, data_dir, folders, f"{run}/checkpoint", window_minutes, final_only=True)
+    work_dir = work_dir or new_run_folder(spark, "five_minute_count_stream")
+    folders = OutputFolders(counts=f"{work_dir}/counts")
+    settings = CountSettings(WindowRules(window_minutes), final_only=True)
+    count_decoded_topic(spark, data_dir, folders, f"{work_dir}/checkpoint", settings)
     return read_count_lines(spark, folders.counts).select("postcode", "window_start", "view_count", "line_text")
 
 
-def closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_windows_stream(
+    spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules(), work_dir: str | None = None
+) -> DataFrame:
     """Publish each minute count once it can no longer change; open windows wait in the checkpoint."""
-    run = new_run_folder(spark, "closed_windows_stream")
-    job = CountJob(spark, OutputFolders(counts=f"{run}/counts"), f"{run}/checkpoint", final_only=True)
-    job.drain(replay_topic(spark, data_dir, "page_views", job.checkpoint))
-    return read_count_lines(spark, job.folders.counts).drop("emission", "line_text")
-
-
-def restart_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the count job midway, restart it from its checkpoint and reconcile its outputs."""
-    run = new_run_folder(spark, "restart_count_job")
-    folders, checkpoint = OutputFolders.under(run), f"{run}/checkpoint"
-    stream = replay_topic(spark, data_dir, "page_views", checkpoint, min_batches=2)
-
-    # The first batch starts at once; the long interval keeps the next from starting before the stop.
-    query = CountJob(spark, folders, checkpoint).start(stream, interval_s=DAY)
-    try:
-        while query.isActive and query.lastProgress is None:
-            time.sleep(0.02)
-    finally:
-        query.stop()
-    query.awaitTermination()
-
-    CountJob(spark, folders, checkpoint).run_to_end(stream)
-    return reconcile_outputs(spark, folders)
-
-
-def reconcile_outputs(spark: SparkSession, folders: OutputFolders) -> DataFrame:
-    """Per postcode, the lines in a job's three folders.
-
-    Nothing was lost or doubled if ``raw_lines = invalid_lines + late_lines + counted_views``.
-    """
-    return (
-        stack(
-            _read_events(spark, folders.raw).selectExpr("postcode", "1 AS raw_lines"),
-            _read_events(spark, folders.dead_letters, "reason").selectExpr(
-                "postcode", f"int(reason != '{LATE}') AS invalid_lines", f"int(reason = '{LATE}') AS late_lines"
-            ),
-            read_current_counts(spark, folders.counts).selectExpr("postcode", "view_count AS counted_views", "count_lines"),
-        )
-        .groupBy("postcode")
-        .agg(*totals("raw_lines", "invalid_lines", "late_lines", "counted_views", "count_lines"))
-    )
-
-
-def _read_events(spark: SparkSession, folder: str, *labels: str) -> DataFrame:
-    event = parse_event_line(without_late_prefix("line_text"))
-    return read_lines(spark, folder, *labels).select(*labels, event.alias("event")).select(*labels, "event.*")
+    work_dir = work_dir or new_run_folder(spark, "closed_windows_stream")
+    folders = OutputFolders(counts=f"{work_dir}/counts")
+    job = CountJob(spark, folders, f"{work_dir}/checkpoint", CountSettings(rules, final_only=True))
+    job.replay(data_dir, "page_views")
+    return read_count_lines(spark, folders.counts).drop("emission", "line_text")

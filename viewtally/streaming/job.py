@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import storage
 from viewtally.config import CHECKPOINT_INTERVAL_S
-from viewtally.session import default_settings
+from viewtally.session import SHUFFLE_PARTITIONS, default_settings, shuffle_width
+from viewtally.sources.streams import replay_topic
 
 # State lives in RocksDB, so it is bounded by disk rather than heap, and only its changes are checkpointed.
 STREAM_SETTINGS = {
@@ -36,6 +37,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, checkpoint: str) -> None:
         self.spark = spark
         self.checkpoint = checkpoint
+        self.replay_folder = f"{checkpoint}/replay"
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, before ``process``."""
@@ -45,10 +47,9 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the outputs of one micro-batch."""
 
-    def start(self, stream: DataFrame, interval_s: int | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame) -> StreamingQuery:
         """Run until stopped, with a batch and a checkpoint every ``interval_s`` seconds."""
-        interval_s = self.interval_s if interval_s is None else interval_s
-        return self._start(stream, processingTime=f"{interval_s} seconds")
+        return self._start(stream, processingTime=f"{self.interval_s} seconds")
 
     def drain(self, stream: DataFrame) -> Self:
         """Work through what the source holds now, checkpointing after each batch, and then stop."""
@@ -59,6 +60,12 @@ class StreamJob(ABC):
             query.stop()
         return self
 
+    def replay(self, data_dir: str, topic: str) -> Self:
+        """Work through a stored topic in arrival order, from where this job last stopped."""
+        for stream in replay_topic(self.spark, data_dir, topic, self.replay_folder):
+            self.drain(stream)
+        return self
+
     def part_name(self, batch: int | str) -> str:
         """What a batch's output is published as. Jobs that share a folder never use the same name."""
         return f"batch={self._job_id}-{batch:0>9}"
@@ -76,6 +83,11 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # The number of state partitions is fixed when a checkpoint is first used.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        partitions = {SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}
         with default_settings(self.spark, STREAM_SETTINGS | partitions):
             return writer.start()
+
+
+def advance_state(batch: DataFrame) -> None:
+    """Compute a repeated batch whose output is published already, as the state store only advances with it."""
+    batch.write.format("noop").mode("append").save()

@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.operators.frames import cached
-from viewtally.session import new_run_folder
 from viewtally.sinks.keyed_table import KeyedTable
-from viewtally.sources.streams import stream_table
-from viewtally.streaming.job import StreamJob
+from viewtally.streaming.job import StreamJob, advance_state
 
 
 class TableStream(StreamJob):
@@ -22,6 +20,8 @@ class TableStream(StreamJob):
     """
 
     output_mode = "update"
+    # Readers merge all versions since the last compaction. At the usual interval this is one an hour.
+    batches_per_compaction = 360
     schema: ClassVar[str]
     keys: ClassVar[Sequence[str]]
 
@@ -29,12 +29,8 @@ class TableStream(StreamJob):
         super().__init__(spark, f"{folder}/checkpoint")
         self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
 
-    @classmethod
-    def over_table(cls, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-        """The result of a new job that has streamed a whole stored table."""
-        return cls(spark, new_run_folder(spark, cls.__name__)).drain(stream_table(spark, data_dir, name)).result()
-
     def result(self) -> DataFrame:
+        """The table as its readers see it."""
         return self.table.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,10 +39,11 @@ class TableStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
-            # A repeated batch must still be computed, or the state store would not advance with it.
-            batch.write.format("noop").mode("append").save()
+            advance_state(batch)
         else:
             self.apply(batch, batch_id)
+        if (batch_id + 1) % self.batches_per_compaction == 0:
+            self.table.compact()
 
 
 class MergingStream(TableStream):
@@ -68,8 +65,10 @@ class MergingStream(TableStream):
         """A filter that lets the table's scan skip everything older than the earliest of ``rows``."""
         if self.table.is_empty():
             return None
-        (earliest,) = rows.agg(F.min(F.unix_seconds(instant))).first()
-        return F.lit(False) if earliest is None else F.col(stored_instant) >= F.timestamp_seconds(F.lit(earliest - margin_s))
+        (earliest_s,) = rows.agg(F.min(F.unix_seconds(instant))).first()
+        if earliest_s is None:
+            return F.lit(False)
+        return F.col(stored_instant) >= F.timestamp_seconds(F.lit(earliest_s - margin_s))
 
     def combined(self, partials: DataFrame, instant: str, aggregates: Sequence[Column]) -> DataFrame:
         """Partial rows, one per key, combined with the stored rows of their keys. ``instant`` is one of the keys."""
@@ -88,7 +87,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .drop("is_new")
     )

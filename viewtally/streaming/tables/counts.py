@@ -33,8 +33,8 @@ class SlidingCounts(TableStream):
         return (
             valid_views(stream)
             .groupBy("postcode", self.window)
-            .count()
-            .selectExpr("postcode", "window.start AS window_start", "window.end AS window_end", "count AS view_count")
+            .agg(F.count("*").alias("view_count"))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
 
 
@@ -117,26 +117,31 @@ class TwoTopicCounts(TableStream):
         return uncounted.selectExpr("outcome", "binary_views AS binary_records", "json_views AS json_records")
 
 
-def sliding_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_counts_stream(
+    spark: SparkSession, data_dir: str, window_minutes: int = 5, slide_minutes: int = 1, work_dir: str | None = None
+) -> DataFrame:
     """Each postcode's views over five minutes, for a window starting at every minute."""
-    return SlidingCounts.over_table(spark, data_dir, "page_views")
+    job = SlidingCounts(spark, work_dir or new_run_folder(spark, "sliding_counts"), window_minutes, slide_minutes)
+    return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 
-def deduplicated_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Minute counts without resent events, so that producer restarts do not inflate them."""
-    return DeduplicatedCounts.over_table(spark, data_dir, "page_views")
+    job = DeduplicatedCounts(spark, work_dir or new_run_folder(spark, "deduplicated_counts"))
+    return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 
-def approx_hourly_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hourly_users_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimated distinct users per postcode and hour, in bounded memory per window."""
-    return HourlyUsers.over_table(spark, data_dir, "page_views")
+    job = HourlyUsers(spark, work_dir or new_run_folder(spark, "hourly_users"))
+    return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 
-def two_topic_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_topic_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Minute counts across both topics, for the time in which producers migrate from JSON to binary."""
     events = TwoTopicCounts.decoded(
         stream_table(spark, data_dir, "topic_records"),
         stream_table(spark, data_dir, "json_messages"),
         stored_schemas(spark, data_dir),
     )
-    return TwoTopicCounts(spark, new_run_folder(spark, "two_topic_counts")).drain(events).result()
+    return TwoTopicCounts(spark, work_dir or new_run_folder(spark, "two_topic_counts")).drain(events).result()

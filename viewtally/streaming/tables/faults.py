@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.aggregates import total
 from viewtally.functions.times import HOUR, start_of
-from viewtally.functions.validation import BLANK_POSTCODE, FUTURE, TOO_OLD, is_valid, verdict
+from viewtally.functions.validation import BLANK_POSTCODE, FUTURE, TOO_OLD
 from viewtally.operators.avro_decoding import decode_avro_events
 from viewtally.operators.decoding import OK
 from viewtally.operators.timeline import by_minute, so_far
+from viewtally.operators.views import rejected_views
 from viewtally.session import new_run_folder
 from viewtally.sources.registry import stored_schemas
 from viewtally.sources.streams import stream_table
@@ -24,9 +26,8 @@ class RejectedViews(TableStream):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         reasons = {"blank_count": BLANK_POSTCODE, "too_old_count": TOO_OLD, "future_count": FUTURE}
-        rejected = stream.where(~is_valid()).withColumn("verdict", verdict())
-        return by_minute(rejected, "arrived_at").agg(
-            *(F.expr(f"count_if(verdict = '{reason}') AS {name}") for name, reason in reasons.items())
+        return by_minute(rejected_views(stream), "arrived_at").agg(
+            *(F.count_if(F.col("verdict") == reason).alias(name) for name, reason in reasons.items())
         )
 
     def result(self) -> DataFrame:
@@ -45,26 +46,29 @@ class DecodeFailures(TableStream):
         self.schemas = schemas
 
     def plan(self, stream: DataFrame) -> DataFrame:
+        failed = F.col("status") != OK
         return (
             decode_avro_events(stream, self.schemas)
             .groupBy("partition_id", start_of("arrived_at", HOUR).alias("hour_start"))
             .agg(
-                F.expr("count(*) AS record_count"),
-                F.expr(f"count_if(status != '{OK}') AS failures"),
-                F.expr(f"sum(if(status != '{OK}', coalesce(length(payload), 0), 0)) AS failed_bytes"),
+                F.count("*").alias("record_count"),
+                F.count_if(failed).alias("failures"),
+                total(F.when(failed, F.length("payload"))).alias("failed_bytes"),
             )
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().withColumn("failures_so_far", F.sum("failures").over(so_far("hour_start", "partition_id")))
+        running_total = F.sum("failures").over(so_far("hour_start", "partition_id"))
+        return self.table.read().withColumn("failures_so_far", running_total)
 
 
-def rejected_view_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_view_counter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The cumulative count of events rejected by validation, with each minute's split by reason."""
-    return RejectedViews.over_table(spark, data_dir, "page_views")
+    job = RejectedViews(spark, work_dir or new_run_folder(spark, "rejected_views"))
+    return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 
-def decode_failure_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_failure_counter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The running count and the size of undecodable records, per partition and hour."""
-    job = DecodeFailures(spark, new_run_folder(spark, "decode_failures"), stored_schemas(spark, data_dir))
+    job = DecodeFailures(spark, work_dir or new_run_folder(spark, "decode_failures"), stored_schemas(spark, data_dir))
     return job.drain(stream_table(spark, data_dir, "topic_records")).result()

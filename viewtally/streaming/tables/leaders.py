@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from viewtally.functions.times import HOUR, MINUTE, start_of
 from viewtally.operators.groups import most_viewed
 from viewtally.operators.views import valid_views
+from viewtally.session import new_run_folder
+from viewtally.sources.streams import stream_table
 from viewtally.streaming.tables.base import MergingStream
 
 
@@ -34,7 +36,7 @@ class TopPostcodes(MergingStream):
         contenders = (
             most_viewed(summary.where("postcode IS NOT NULL"), ["hour_start"], "postcode", self.places)
             .drop("view_rank")
-            .union(old_leaders)
+            .unionByName(old_leaders)
             .groupBy("hour_start", "postcode")
             .agg(F.max("view_count").alias("view_count"))
         )
@@ -70,9 +72,10 @@ class FloodAlerts(MergingStream):
         earlier = self.table.read(matching=windows.select(*window)).select(*self.keys, "user_views")
         return (
             summary.where("user_id IS NOT NULL")
-            .union(earlier)
+            .withColumnRenamed("view_count", "user_views")
+            .unionByName(earlier)
             .groupBy(*self.keys)
-            .agg(F.max("view_count").alias("user_views"))
+            .agg(F.max("user_views").alias("user_views"))
             .join(windows, window)
             .withColumn("view_share", F.expr("user_views / window_views"))
         )
@@ -82,11 +85,17 @@ def _count_members(views: DataFrame, window: list[str], member: str) -> DataFram
     return views.groupingSets([[*window, member], window], *window, member).agg(F.count("*").alias("view_count"))
 
 
-def top_postcodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_postcodes_stream(
+    spark: SparkSession, data_dir: str, places: int = 10, work_dir: str | None = None
+) -> DataFrame:
     """The ten busiest postcodes of each hour, kept as a live leaderboard."""
-    return TopPostcodes.over_table(spark, data_dir, "page_views")
+    job = TopPostcodes(spark, work_dir or new_run_folder(spark, "top_postcodes"), places)
+    return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 
-def flood_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def flood_alerts_stream(
+    spark: SparkSession, data_dir: str, min_views: int = 30, work_dir: str | None = None
+) -> DataFrame:
     """Users with 30 or more views in one postcode and minute, and their share of its count."""
-    return FloodAlerts.over_table(spark, data_dir, "page_views")
+    job = FloodAlerts(spark, work_dir or new_run_folder(spark, "flood_alerts"), min_views)
+    return job.drain(stream_table(spark, data_dir, "page_views")).result()

@@ -7,7 +7,9 @@ from viewtally.operators.decoding import decode_count_lines
 from viewtally.operators.frames import cached, use_all_cores
 from viewtally.operators.series import SERIES, finite_readings
 from viewtally.operators.timeline import by_minute
+from viewtally.session import new_run_folder
 from viewtally.sinks.keyed_table import KeyedTable
+from viewtally.sources.streams import stream_table
 from viewtally.sources.tables import LINE_KEY, SCHEMAS
 from viewtally.streaming.tables.base import MergingStream, first_sightings
 
@@ -26,7 +28,7 @@ class LatestCounts(MergingStream):
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SCHEMAS["count_log"], LINE_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_count_lines(use_all_cores(batch))) as lines:
+        with cached(decode_count_lines(use_all_cores(batch, *LINE_KEY))) as lines:
             self.quarantine.upsert(lines.where("NOT is_readable").select(*batch.columns).distinct(), batch_id)
             super().apply(lines.where("is_readable"), batch_id)
 
@@ -65,26 +67,29 @@ class MetricRollup(MergingStream):
         return self.combined(summary, "minute_start", self._merged_summary())
 
     def result(self) -> DataFrame:
-        mean = "reading_sum / sample_count AS mean_reading"
-        return self.table.read().selectExpr(*self.keys, "sample_count", "min_reading", "max_reading", mean, "last_reading")
+        summaries = self.table.read().withColumn("mean_reading", F.col("reading_sum") / F.col("sample_count"))
+        readings = ["min_reading", "max_reading", "mean_reading", "last_reading"]
+        return summaries.select(*self.keys, "sample_count", *readings)
 
     @staticmethod
     def _merged_summary() -> list[Column]:
         return [
-            F.expr("sum(sample_count) AS sample_count"),
-            F.expr("min(min_reading) AS min_reading"),
-            F.expr("max(max_reading) AS max_reading"),
-            F.expr("sum(reading_sum) AS reading_sum"),
-            F.expr("max_by(last_reading, last_at) AS last_reading"),
-            F.expr("max(last_at) AS last_at"),
+            F.sum("sample_count").alias("sample_count"),
+            F.min("min_reading").alias("min_reading"),
+            F.max("max_reading").alias("max_reading"),
+            F.sum("reading_sum").alias("reading_sum"),
+            F.max_by("last_reading", "last_at").alias("last_reading"),
+            F.max("last_at").alias("last_at"),
         ]
 
 
-def latest_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_counts_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Turn the append-only count log into a table of each window's current count."""
-    return LatestCounts.over_table(spark, data_dir, "count_log")
+    job = LatestCounts(spark, work_dir or new_run_folder(spark, "latest_counts"))
+    return job.drain(stream_table(spark, data_dir, "count_log")).result()
 
 
-def metric_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_rollup_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A one-minute summary of every monitoring series, updated as late and repeated samples come in."""
-    return MetricRollup.over_table(spark, data_dir, "metric_samples")
+    job = MetricRollup(spark, work_dir or new_run_folder(spark, "metric_rollup"))
+    return job.drain(stream_table(spark, data_dir, "metric_samples")).result()

@@ -10,7 +10,7 @@ from viewtally.operators.spans import with_chain_start
 from viewtally.operators.views import valid_views
 from viewtally.session import new_run_folder
 from viewtally.sinks.keyed_table import DELETED
-from viewtally.sources.streams import replay_topic
+from viewtally.sources.streams import stream_table
 from viewtally.streaming.job import StreamJob
 from viewtally.streaming.state import SavedState
 from viewtally.streaming.tables.base import MergingStream
@@ -39,12 +39,13 @@ class UserSessions(MergingStream):
         self.gap_s = gap_s
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        view = f"struct({', '.join(VISIT_ORDER)}, postcode, webpage)"
-        return valid_views(stream).selectExpr("user_id", "event_time", f"{view} AS view")
+        view = F.struct(*VISIT_ORDER, "postcode", "webpage")
+        return valid_views(stream).select("user_id", "event_time", view.alias("view"))
 
     def summarise(self, batch: DataFrame) -> DataFrame:
+        """Views in one slot of the gap's length cannot be parted, so each slot becomes one span."""
         slots = batch.groupBy("user_id", start_of("event_time", self.gap_s).alias("slot"))
-        return slots.agg(*_session_of("event_time", "event_time", "1", "view", "view")).drop("slot")
+        return slots.agg(*_session_of("event_time", "event_time", F.lit(1), "view", "view")).drop("slot")
 
     def changes(self, summary: DataFrame) -> DataFrame:
         within_reach = self.since_earliest(summary, "session_start", "session_end", margin_s=self.gap_s)
@@ -74,13 +75,13 @@ class UserSessions(MergingStream):
         )
 
 
-def _session_of(start: str, end: str, views: str, first_view: str, last_view: str) -> list[Column]:
+def _session_of(start: str, end: str, views: Column | str, first_view: str, last_view: str) -> list[Column]:
     return [
-        F.expr(f"min({start}) AS session_start"),
-        F.expr(f"max({end}) AS session_end"),
-        F.expr(f"sum({views}) AS view_count"),
-        F.expr(f"min({first_view}) AS first_view"),
-        F.expr(f"max({last_view}) AS last_view"),
+        F.min(start).alias("session_start"),
+        F.max(end).alias("session_end"),
+        F.sum(views).alias("view_count"),
+        F.min(first_view).alias("first_view"),
+        F.max(last_view).alias("last_view"),
     ]
 
 
@@ -127,12 +128,17 @@ def _add_up(counters: DataFrame, span: Column) -> DataFrame:
     )
 
 
-def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_sessions_stream(
+    spark: SparkSession, data_dir: str, gap_s: int = 30 * MINUTE, work_dir: str | None = None
+) -> DataFrame:
     """Each user's sessions, which end after 30 idle minutes, with their entry and exit pages."""
-    return UserSessions.over_table(spark, data_dir, "page_views")
+    job = UserSessions(spark, work_dir or new_run_folder(spark, "user_sessions"), gap_s)
+    return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 
-def user_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_counters_stream(
+    spark: SparkSession, data_dir: str, ttl_s: int = DAY, work_dir: str | None = None
+) -> DataFrame:
     """The running view counters of the users who were active in the last 24 hours."""
-    job = UserCounters(spark, new_run_folder(spark, "user_counters"))
-    return job.drain(replay_topic(spark, data_dir, "page_views", job.checkpoint)).result()
+    job = UserCounters(spark, work_dir or new_run_folder(spark, "user_counters"), ttl_s)
+    return job.replay(data_dir, "page_views").result()

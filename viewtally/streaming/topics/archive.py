@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.config import RollingPolicy
-from viewtally.functions.lines import event_line
-from viewtally.functions.times import hour_label
-from viewtally.operators.frames import cached, use_all_cores
+from viewtally.functions.lines import event_line, event_line_bytes
+from viewtally.functions.times import HOUR, hour_label, start_of
+from viewtally.operators.frames import cached
 from viewtally.session import new_run_folder
 from viewtally.sinks.lines import read_lines
 from viewtally.sinks.parts import publish_in_subfolders
 from viewtally.sinks.sized_files import files_needed, split_into_files
 from viewtally.sources.streams import stream_table
+from viewtally.sources.tables import RECORD_KEY
 from viewtally.streaming.job import StreamJob
 
 
@@ -22,43 +23,51 @@ class RawArchive(StreamJob):
     therefore set the trigger interval, and its size limit sets how many files each hour of a batch gets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, checkpoint: str, rolling: RollingPolicy = RollingPolicy()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, checkpoint: str, rolling: RollingPolicy = RollingPolicy()
+    ) -> None:
         super().__init__(spark, checkpoint)
         self.folder = folder
         self.rolling = rolling
         self.interval_s = rolling.interval_s
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        identity = ["partition_id", "record_offset"]
-        lines = use_all_cores(batch).select(*identity, hour_label("arrived_at").alias("hour"), event_line().alias("line_text"))
-        file_count = files_needed(F.expr("sum(octet_length(line_text) + 1)"), self.rolling.max_bytes)
-        with cached(lines), cached(lines.groupBy("hour").agg(file_count.alias("file_count"))) as plan:
-            writer = split_into_files(lines, plan, identity).select("hour", "line_text").write.partitionBy("hour")
+        events = batch.withColumn("hour", start_of("arrived_at", HOUR))
+        file_count = files_needed(F.sum(event_line_bytes()), self.rolling.max_bytes)
+        with cached(events.groupBy("hour").agg(file_count.alias("file_count"))) as plan:
+            # Lines are built after the shuffle, as they are larger than the fields that they hold.
+            arranged = split_into_files(events, plan, RECORD_KEY)
+            writer = arranged.select(hour_label("hour").alias("hour"), event_line()).write.partitionBy("hour")
             publish_in_subfolders(self.spark, self.folder, self.part_name(batch_id), writer.text)
 
     def lines(self) -> DataFrame:
+        """The published lines with their hour and file."""
         return read_lines(self.spark, self.folder, "hour").withColumnRenamed("hour", "hour_folder")
 
     def files(self) -> DataFrame:
         """The published files with their sizes."""
         return (
             self.lines()
-            .groupBy("hour_folder", F.expr("substring_index(file_path, '/', -2) AS file_name"))
-            .agg(F.expr("count(*) AS line_count"), F.expr("sum(octet_length(line_text) + 1) AS file_bytes"))
+            .groupBy("hour_folder", F.substring_index("file_path", "/", -2).alias("file_name"))
+            .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("file_bytes"))
             .withColumn("within_size_limit", F.col("file_bytes") <= self.rolling.max_bytes)
         )
 
 
-def _archive_views(spark: SparkSession, data_dir: str, rolling: RollingPolicy) -> RawArchive:
-    run = new_run_folder(spark, "raw_archive")
-    return RawArchive(spark, f"{run}/raw", f"{run}/checkpoint", rolling).drain(stream_table(spark, data_dir, "page_views"))
+def archive_views(spark: SparkSession, data_dir: str, rolling: RollingPolicy, work_dir: str | None) -> RawArchive:
+    """Archive those files of the stored ``page_views`` that the archive in ``work_dir`` does not hold yet."""
+    work_dir = work_dir or new_run_folder(spark, "raw_archive")
+    archive = RawArchive(spark, f"{work_dir}/raw", f"{work_dir}/checkpoint", rolling)
+    return archive.drain(stream_table(spark, data_dir, "page_views"))
 
 
-def raw_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_archive_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Archive every page view exactly once in hourly folders; returns the lines read back."""
-    return _archive_views(spark, data_dir, RollingPolicy()).lines().drop("file_path")
+    return archive_views(spark, data_dir, RollingPolicy(), work_dir).lines().drop("file_path")
 
 
-def timed_file_rolling(spark: SparkSession, data_dir: str, rolling: RollingPolicy = RollingPolicy()) -> DataFrame:
+def timed_file_rolling(
+    spark: SparkSession, data_dir: str, rolling: RollingPolicy = RollingPolicy(), work_dir: str | None = None
+) -> DataFrame:
     """Archive the page views under a rolling policy; returns the files that it published."""
-    return _archive_views(spark, data_dir, rolling).files()
+    return archive_views(spark, data_dir, rolling, work_dir).files()

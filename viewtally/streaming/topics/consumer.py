@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally import storage
 from viewtally.operators.frames import broadcast_if_small, empty_frame
+from viewtally.operators.offsets import committed_positions, unread_ranges
 from viewtally.session import new_run_folder
 from viewtally.sinks.parts import publish
 from viewtally.sources.streams import stream_table
@@ -14,29 +15,6 @@ from viewtally.streaming.job import StreamJob
 _RANGES = "partition_id bigint, started_from string, start_offset bigint, end_offset bigint"
 
 
-def committed_positions(commits: DataFrame, group: str) -> DataFrame:
-    """The ``next_offset`` of a group's latest commit in each partition, so that a rewind is honoured."""
-    return (
-        commits.where(F.col("consumer_group") == group)
-        .groupBy("partition_id")
-        .agg(F.expr("max(struct(committed_at, next_offset)).next_offset AS next_offset"))
-    )
-
-
-def unread_ranges(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each partition's offsets from its position on, or all of them if it has none inside the log."""
-    logs = records.groupBy("partition_id").agg(
-        F.expr("min(record_offset) AS earliest"), F.expr("max(record_offset) + 1 AS end_offset")
-    )
-    usable = "next_offset BETWEEN earliest AND end_offset"
-    return logs.join(positions, "partition_id", "left").selectExpr(
-        "partition_id",
-        f"if({usable}, 'commit', 'earliest') AS started_from",
-        f"if({usable}, next_offset, earliest) AS start_offset",
-        "end_offset",
-    )
-
-
 class _RangeCopy(StreamJob):
     """Copies the records inside the given offset ranges to a folder."""
 
@@ -72,7 +50,8 @@ def consume_topic(spark: SparkSession, data_dir: str, group: str, output: str, c
     if finished:
         positions = spark.read.parquet(f"{checkpoint}/positions/{finished[-1]}")
     else:
-        positions = committed_positions(read_table(spark, data_dir, "offset_commits"), group)
+        commits = read_table(spark, data_dir, "offset_commits")
+        positions = committed_positions(commits.where(F.col("consumer_group") == group))
     unread = unread_ranges(read_table(spark, data_dir, "topic_records"), positions)
     publish(spark, f"{checkpoint}/ranges", run, unread.write.parquet)
     ranges = spark.read.schema(_RANGES).parquet(f"{checkpoint}/ranges/{run}")
@@ -90,7 +69,9 @@ def consume_topic(spark: SparkSession, data_dir: str, group: str, output: str, c
     return ranges.join(consumed, "partition_id", "left").fillna(0, ["records_read", "payload_bytes"])
 
 
-def resume_from_commits(spark: SparkSession, data_dir: str, group: str = "view-counter") -> DataFrame:
+def resume_from_commits(
+    spark: SparkSession, data_dir: str, group: str = "view-counter", work_dir: str | None = None
+) -> DataFrame:
     """Resume a consumer group from its commits, or from the earliest record, and consume the rest of the topic."""
-    run = new_run_folder(spark, "resume_from_commits")
-    return consume_topic(spark, data_dir, group, f"{run}/records", f"{run}/checkpoint")
+    work_dir = work_dir or new_run_folder(spark, "resume_from_commits")
+    return consume_topic(spark, data_dir, group, f"{work_dir}/records", f"{work_dir}/checkpoint")
