@@ -11,7 +11,7 @@ from tests import by_hand
 from tests.by_hand import SECOND, View, in_arrival_order
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.failures import crash_after_output, losing_first_attempts
-from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at
+from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at, write_tables
 from viewtally import storage
 from viewtally.config import CountSettings, OutputFolders, RollingPolicy, ValidationRules, WindowRules
 from viewtally.sinks.lines import read_count_lines, read_lines
@@ -192,6 +192,16 @@ def test_replay_delivers_batches_in_arrival_order(spark, tmp_path, awkward_dir,
     assert [View(*row) for batch in batches for row in batch] == in_arrival_order(awkward_tables["page_views"])
 
 
+def test_a_replay_refuses_a_topic_that_has_changed(spark, tmp_path):
+    def first_batch(views):
+        data_dir = write_tables(tmp_path, page_views=views)
+        return next(streams.replay_topic(spark, data_dir, "page_views", str(tmp_path / "replay"), min_batches=2))
+
+    first_batch(views_at(1, 2))
+    with pytest.raises(ValueError, match="has changed"):
+        first_batch(views_at(1, 2, 3))
+
+
 def test_a_topic_larger_than_one_batch_and_a_second_run(spark, tmp_path, monkeypatch, awkward_dir):
     size = storage.size_in_bytes(spark, f"{awkward_dir}/page_views.parquet")
     monkeypatch.setattr(streams, "BATCH_BYTES_PER_CORE", size // 10)

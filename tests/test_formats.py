@@ -103,7 +103,38 @@ def test_new_fields_of_other_primitive_types_are_skipped(table):
     assert rows_of(decode_avro_events(records, {}).select("status")) == [("unknown_schema",)]
 
 
-@pytest.mark.parametrize("schema", ["", '"long"', "[]", "{}", record_schema(**EVENT_TYPES | {"user_id": "int"})])
+def test_new_fields_of_complex_types_are_skipped(table):
+    kind = {"type": "enum", "name": "shop.Kind", "symbols": ["PHONE", "DESK"]}
+    device = {"type": "record", "name": "Device", "fields": [{"name": "user_id", "type": kind}]}
+    schema = record_schema(
+        device=device,
+        others={"type": "array", "items": ["null", "Device", "shop.Kind"]},
+        tags={"type": "map", "values": {"type": "fixed", "name": "Pair", "size": 2}},
+        nothing={"type": "array", "items": "null"},
+        **EVENT_TYPES,
+    )
+    event = by_hand.encode_avro(1, WRITER_SCHEMAS[11], {"user_id": 3, "postcode": "P", "webpage": "w", "timestamp": 4})
+    others = b"".join(map(varint, [2, 0, 1, 1, -1, 2, 2, 0, 0]))
+    tags = varint(1) + varint(1) + b"k" + b"vv" + varint(0)
+    filled = event[:5] + varint(1) + others + tags + varint(2**60) + varint(0) + event[5:]
+    empty = event[:5] + bytes(4) + event[5:]
+    cut = [filled[:length] for length in range(5, len(filled))]
+
+    records = table("topic_records", [(0, 0, 0, None, payload) for payload in (filled, empty, *cut)]).select("payload")
+    expected = [(payload, "ok", 3, "P", "w", 4) for payload in (filled, empty)]
+    expected += [(payload, "bad_body", *by_hand.NO_EVENT) for payload in cut]
+    assert_same_rows(rows_of(decode_avro_events(records, {1: schema})), expected)
+
+
+@pytest.mark.parametrize(
+    "schema",
+    [
+        *("", '"long"', "[]", "{}", "7"),
+        record_schema(**EVENT_TYPES | {"user_id": "int"}),
+        record_schema(**EVENT_TYPES, other="Undefined"),
+        record_schema(**EVENT_TYPES, previous=["null", "Made"]),
+    ],
+)
 def test_other_schemas_are_no_event_layout(schema):
     assert event_layout(schema) is None
 

@@ -7,7 +7,6 @@ a payload, or joins it into one.
 
 import sys
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +15,11 @@ from pyspark import cloudpickle
 # This module travels with the query, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How far each Avro type extends: one varint, a varint length and that many bytes, or a fixed byte count.
-VARINT, SIZED = -1, -2
-EXTENTS = {
-    "null": 0,
-    "boolean": 1,
-    "int": VARINT,
-    "long": VARINT,
-    "float": 4,
-    "double": 8,
-    "bytes": SIZED,
-    "string": SIZED,
-}
+# A type as an Avro schema writes it: a name, a list of union branches, or a definition.
+AvroType = str | list | dict
 
-
-class WriterField(NamedTuple):
-    name: str
-    types: tuple[str, ...]
-    is_union: bool
+# The bytes taken by Avro's primitives of constant size.
+FIXED_SIZES = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 
 
 class _Cursors:
@@ -48,11 +34,52 @@ class _Cursors:
         self.at = self.start + skip
         self.broken = np.zeros(len(payloads), bool)
 
-    def varint(self, rows: np.ndarray) -> np.ndarray:
+    def value(self, rows: np.ndarray, kind: AvroType) -> np.ndarray | None:
+        """Move ``rows`` past one value, and return it if it is an integer or its size in bytes if it is text."""
+        match kind:
+            case "int" | "long" | {"type": "enum"}:
+                return self._varint(rows)
+            case "string" | "bytes":
+                size = self._varint(rows)
+                self._skip(rows, size)
+                return size
+            case [*branches]:
+                chosen = self._varint(rows)
+                self.broken[rows[(chosen < 0) | (chosen >= len(branches))]] = True
+                for number, branch in enumerate(branches):
+                    self.value(rows[chosen == number], branch)
+            case {"type": "record", "fields": fields}:
+                for field in fields:
+                    self.value(rows, field["type"])
+            case {"type": "array", "items": item}:
+                self._collection(rows, [item])
+            case {"type": "map", "values": item}:
+                self._collection(rows, ["string", item])
+            case {"type": "fixed", "size": size}:
+                self._skip(rows, size)
+            case _:
+                self._skip(rows, FIXED_SIZES[kind])
+        return None
+
+    def _collection(self, rows: np.ndarray, entry: Sequence[AvroType]) -> None:
+        """Entries come in counted blocks up to an empty one. After a negative count comes the block's size."""
+        while rows.size:
+            counts = self._varint(rows)
+            self.value(rows[counts < 0], "bytes")
+            reading, left = rows[counts > 0], counts[counts > 0]
+            while reading.size:
+                before = self.at[reading]
+                for kind in entry:
+                    self.value(reading, kind)
+                goes_on = (left > 1) & (self.at[reading] > before) & ~self.broken[reading]
+                reading, left = reading[goes_on], left[goes_on] - 1
+            rows = rows[(counts != 0) & ~self.broken[rows]]
+
+    def _varint(self, rows: np.ndarray) -> np.ndarray:
         bits = np.zeros(len(rows), np.uint64)
         unfinished = np.arange(len(rows))
         for shift in range(0, 70, 7):
-            self.skip(rows[unfinished], 1)
+            self._skip(rows[unfinished], 1)
             unfinished = unfinished[~self.broken[rows[unfinished]]]
             byte = self.data[self.at[rows[unfinished]] - 1]
             bits[unfinished] |= (byte & 127).astype(np.uint64) << np.uint64(shift)
@@ -60,32 +87,16 @@ class _Cursors:
         self.broken[rows[unfinished]] = True
         return (bits >> np.uint64(1)).view(np.int64) ^ -(bits.view(np.int64) & 1)
 
-    def skip(self, rows: np.ndarray, size: np.ndarray | int) -> None:
+    def _skip(self, rows: np.ndarray, size: np.ndarray | int) -> None:
         fits = (size >= 0) & (size <= self.end[rows] - self.at[rows])
         self.broken[rows[~fits]] = True
         self.at[rows] += size * fits
 
-    def field(self, rows: np.ndarray, field: WriterField) -> np.ndarray | None:
-        """Pass one field and, unless it is a union, return its number or its size in bytes."""
-        if not field.is_union:
-            return self._value(rows, EXTENTS[field.types[0]])
-        branch = self.varint(rows)
-        self.broken[rows[(branch < 0) | (branch >= len(field.types))]] = True
-        for number, kind in enumerate(field.types):
-            self._value(rows[branch == number], EXTENTS[kind])
-        return None
-
-    def _value(self, rows: np.ndarray, extent: int) -> np.ndarray:
-        number = self.varint(rows) if extent < 0 else np.full(len(rows), extent)
-        if extent != VARINT:
-            self.skip(rows, number)
-        return number
-
 
 def scan_records(
     schema_ids: pa.Array,
     payloads: pa.Array,
-    layouts: Mapping[int, Sequence[WriterField]],
+    layouts: Mapping[int, Mapping[str, AvroType]],
     wanted: Sequence[str],
     header_bytes: int,
 ) -> pa.StructArray:
@@ -95,11 +106,11 @@ def scan_records(
     ids = schema_ids.to_numpy(zero_copy_only=False)
     for schema_id in layouts.keys() & set(schema_ids.unique().to_pylist()):
         rows = np.flatnonzero(ids == schema_id)
-        for field in layouts[schema_id]:
-            number = cursors.field(rows, field)
-            if field.name in wanted and number is not None:
-                found[field.name][rows] = number
-                found[f"{field.name}_end"][rows] = cursors.at[rows] - cursors.start[rows]
+        for name, kind in layouts[schema_id].items():
+            number = cursors.value(rows, kind)
+            if name in wanted:
+                found[name][rows] = number
+                found[f"{name}_end"][rows] = cursors.at[rows] - cursors.start[rows]
     return pa.StructArray.from_arrays([cursors.broken, *found.values()], ["is_broken", *found])
 
 

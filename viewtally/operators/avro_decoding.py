@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtally.functions.avro import HEADER_BYTES, schema_id_of
-from viewtally.functions.avro_arrays import EXTENTS, WriterField, scan_records
+from viewtally.functions.avro_arrays import FIXED_SIZES, AvroType, scan_records
 from viewtally.operators.decoding import OK
 from viewtally.operators.frames import with_columns_once
 
@@ -17,22 +17,37 @@ from viewtally.operators.frames import with_columns_once
 EVENT_RECORD = {"user_id": "long", "postcode": "string", "webpage": "string", "timestamp": "long"}
 
 
-def event_layout(schema_text: str) -> list[WriterField] | None:
-    """The fields of a writer schema, if it is an event record made of primitives and unions of them."""
+def event_layout(schema_text: str) -> dict[str, AvroType] | None:
+    """The types of a writer schema's fields in their order, if it is an event record that is not recursive."""
+    primitives = {name: name for name in ("int", "long", "string", "bytes", *FIXED_SIZES)}
     try:
-        schema = json.loads(schema_text)
-        fields = [_writer_field(field) for field in schema["fields"]] if schema["type"] == "record" else []
+        record = _spelled_out(json.loads(schema_text), primitives)
+        layout = {field["name"]: field["type"] for field in record["fields"]}
     except (ValueError, KeyError, TypeError):
         return None
-    has_event = all(WriterField(name, (kind,), False) in fields for name, kind in EVENT_RECORD.items())
-    return fields if has_event and all(kind in EXTENTS for field in fields for kind in field.types) else None
+    return layout if all(layout.get(name) == kind for name, kind in EVENT_RECORD.items()) else None
 
 
-def _writer_field(field: dict) -> WriterField:
-    is_union = isinstance(field["type"], list)
-    branches = field["type"] if is_union else [field["type"]]
-    types = tuple(str(branch["type"] if isinstance(branch, dict) else branch) for branch in branches)
-    return WriterField(field["name"], types, is_union)
+def _spelled_out(kind: AvroType, known: dict[str, AvroType]) -> AvroType:
+    """A type with names replaced by their definitions and annotations dropped. Definitions join ``known``."""
+    match kind:
+        case [*branches]:
+            return [_spelled_out(branch, known) for branch in branches]
+        case {"type": "array", "items": item}:
+            return {"type": "array", "items": _spelled_out(item, known)}
+        case {"type": "map", "values": item}:
+            return {"type": "map", "values": _spelled_out(item, known)}
+        case {"type": "record" | "enum" | "fixed"}:
+            fields = [field | {"type": _spelled_out(field["type"], known)} for field in kind.get("fields", [])]
+            definition = known[_simple_name(kind.get("name"))] = kind | {"fields": fields}
+            return definition
+        case {"type": annotated}:
+            return _spelled_out(annotated, known)
+    return known[_simple_name(kind)]
+
+
+def _simple_name(name: object) -> str:
+    return str(name).rpartition(".")[2]
 
 
 def decode_avro_events(records: DataFrame, schemas: Mapping[int, str]) -> DataFrame:

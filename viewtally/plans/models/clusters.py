@@ -30,10 +30,11 @@ def daily_profiles(valid: DataFrame, min_views: int) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add each profile's k-means ``cluster_no`` and its ``centre_distance`` from the mean of that cluster."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    fillable = profiles.select("profile").distinct().limit(clusters).count()
+    if fillable == 0:
         return profiles.withColumns({"cluster_no": F.lit(0), "centre_distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
-    assigned = _fit(points, clusters).transform(points)
+    assigned = _fit(points, clusters, fillable).transform(points)
     centres = assigned.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
@@ -42,13 +43,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     return with_centre.select(*profiles.columns, "cluster_no", distance.alias("centre_distance"))
 
 
-def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """K-means, started again from other centres in the rare case that one of them ends without members."""
+def _fit(points: DataFrame, clusters: int, fillable: int) -> KMeansModel:
+    """K-means, started again from other centres in the rare case that fewer than ``fillable`` clusters are used."""
     for seed in range(MAX_STARTS):
         # The default solver fails if there are fewer distinct points than clusters.
         k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=MAX_ITERATIONS, seed=seed, solver="row")
         model = k_means.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
+        if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
             break
     return model
 

@@ -16,8 +16,11 @@ log = logging.getLogger(__name__)
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split a hot key's share of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Timestamps of the default type have no statistics, so scans could skip nothing by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep generated code across the many queries of a job and the sessions of its streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -37,7 +40,8 @@ def build_session(app_name: str = "viewtally", settings: Mapping[str, str] | Non
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:

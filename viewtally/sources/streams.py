@@ -33,12 +33,15 @@ def replay_topic(
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     size = storage.size_in_bytes(spark, table_path(data_dir, name))
-    batches = storage.remember(spark, f"{folder}/batches.json", max(min_batches, math.ceil(size / _batch_bytes(spark))))
-    if batches == 1:
+    planned = {"size": size, "batches": max(min_batches, math.ceil(size / _batch_bytes(spark)))}
+    layout = storage.remember(spark, f"{folder}/layout.json", planned)
+    if layout["batches"] == 1:
         yield reader.parquet(_files_of(data_dir, name))
         return
+    if layout["size"] != size:
+        raise ValueError(f"{name} has changed since it was copied to {folder}; replay it with a new checkpoint")
 
-    slices = _in_arrival_slices(read_table(spark, data_dir, name), batches)
+    slices = _in_arrival_slices(read_table(spark, data_dir, name), layout["batches"])
     publish(spark, folder, "waiting", slices.write.partitionBy("slice").parquet)
     storage.make_folder(spark, f"{folder}/released")
     stream = reader.option("recursiveFileLookup", True).parquet(f"{folder}/released")

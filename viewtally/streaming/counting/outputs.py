@@ -41,8 +41,7 @@ class BatchOutputs:
                 late.select(F.lit(LATE).alias("reason"), late_line().alias("line_text")),
             )
             # Every task finds a few letters, which would make a tiny file for each task and reason.
-            gathered = lines.hint("rebalance", "reason")
-            publish_lines(gathered, self.folders.dead_letters, self.part, self.events_per_file)
+            publish_lines(lines.hint("rebalance"), self.folders.dead_letters, self.part, self.events_per_file)
 
     def publish_counts(self, windows: DataFrame, clock_before: int, clock_after: int) -> None:
         """The results that a move of the clock makes due, in a sub-folder for each kind of emission."""

@@ -13,14 +13,16 @@ from viewtally.config import CHECKPOINT_INTERVAL_S
 from viewtally.session import SHUFFLE_PARTITIONS, default_settings, shuffle_width
 from viewtally.sources.streams import replay_topic
 
-# State lives in RocksDB, so it is bounded by disk rather than heap, and only its changes are checkpointed.
 STREAM_SETTINGS = {
+    # State lives in RocksDB, so it is bounded by disk rather than heap, and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A cached batch lives for seconds, and compressing it would double the cost of caching it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 

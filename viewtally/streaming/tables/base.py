@@ -43,7 +43,11 @@ class TableStream(StreamJob):
         else:
             self.apply(batch, batch_id)
         if (batch_id + 1) % self.batches_per_compaction == 0:
-            self.table.compact()
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the versions of what the job stores."""
+        self.table.compact()
 
 
 class MergingStream(TableStream):

@@ -32,6 +32,10 @@ class LatestCounts(MergingStream):
             self.quarantine.upsert(lines.where("NOT is_readable").select(*batch.columns).distinct(), batch_id)
             super().apply(lines.where("is_readable"), batch_id)
 
+    def compact(self) -> None:
+        super().compact()
+        self.quarantine.compact()
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         return batch.withColumnRenamed("committed_at", "updated_at").groupBy(*self.keys).agg(*self._largest_count())
 
