@@ -1,6 +1,7 @@
 """What holds for all jobs, and the shape of the plans that matter most at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -30,6 +31,11 @@ def shuffles_in(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- `(\w+)`°?: ", readme, re.MULTILINE) == list(JOBS)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_stop_no_job(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_TRAFFIC.get(name, 0)
