@@ -4,7 +4,7 @@ import time
 from datetime import UTC, datetime
 from pathlib import Path
 
-from tests.by_hand import View, decoded_views
+from tests.by_hand import SECOND, View, decoded_views, in_arrival_order
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.failures import crash_after_output
 from tests.made_up import START, Inbox, thirds, views_at, write_tables
@@ -19,8 +19,9 @@ from viewtally.plans.upkeep.files import apply_retention, collected_lines, compa
 from viewtally.sinks.keyed_table import KeyedTable
 from viewtally.sinks.lines import read_lines
 from viewtally.sources.tables import LINE_KEY, read_table
-from viewtally.streaming.topics.archive import RawArchive
+from viewtally.streaming.topics.archive import RawArchive, raw_archive_stream
 from viewtally.streaming.topics.consumer import consume_topic
+from viewtally.streaming.topics.rolling import RollingArchive, timed_file_rolling
 
 NOW = datetime(2025, 4, 2, tzinfo=UTC)
 
@@ -84,9 +85,15 @@ def test_archive_survives_a_crash(spark, tmp_path, awkward_dir, awkward_tables):
     assert_matches_sql(lines.drop("file_path"), awkward_dir, "raw_archive_stream")
 
 
+def test_a_busy_hour_of_the_archive_is_split_by_size(spark, tmp_path):
+    data_dir = write_tables(tmp_path, page_views=views_at(*[0] * 12_000))
+    assert raw_archive_stream(spark, data_dir, max_bytes=100_000, work_dir=str(tmp_path / "job")).count() == 12_000
+    assert all(50_000 < path.stat().st_size <= 100_000 for path in tmp_path.rglob("*.txt"))
+
+
 def test_archive_files_roll_by_size_and_time(spark, tmp_path):
     rolling = RollingPolicy(max_age_s=60, max_idle_s=1, max_bytes=100_000)
-    archive = RawArchive(spark, str(tmp_path / "raw"), str(tmp_path / "checkpoint"), rolling)
+    archive = RollingArchive(spark, str(tmp_path / "raw"), str(tmp_path / "checkpoint"), rolling)
     query = archive.start(Inbox(spark, tmp_path).add(views_at(*[0] * 12_000)))
     try:
         deadline = time.monotonic() + 120
@@ -101,6 +108,22 @@ def test_archive_files_roll_by_size_and_time(spark, tmp_path):
     assert all(rolling.max_bytes / 2 < file.file_bytes <= rolling.max_bytes for file in files)
 
 
+def test_a_backlog_is_rolled_by_its_arrival_times(spark, tmp_path, awkward_dir, awkward_tables):
+    expected = []
+    for view in in_arrival_order(awkward_tables["page_views"]):
+        opened_at, lines, size = view.arrived_at, 0, 0
+        if expected and view.arrived_at < expected[-1][1]:
+            opened_at, _, _, lines, size = expected.pop()
+        minute_end = (opened_at // (60 * SECOND) + 1) * 60 * SECOND
+        closing = min((minute_end, "age"), (view.arrived_at + 30 * SECOND, "idle"))
+        expected.append((opened_at, *closing, lines + 1, size + len(view.line.encode()) + 1))
+    assert {file[2] for file in expected} == {"age", "idle"}
+
+    files = rows_of(timed_file_rolling(spark, awkward_dir, work_dir=str(tmp_path)))
+    assert_same_rows([file[1:] for file in files], expected)
+    assert all((tmp_path / "raw" / name).stat().st_size == size for name, *_, size in files)
+
+
 def test_a_consumer_reads_each_record_once(spark, tmp_path):
     records = [(partition, offset, 0, None, b"xy") for partition in (0, 1, 2) for offset in (10, 11, 13)]
     commits = [("g", 0, 1, 14), ("g", 0, 2, 11), ("g", 1, 1, 15), ("g", 2, 1, 14), ("other", 1, 9, 13)]
@@ -179,7 +202,7 @@ def test_compaction_splits_large_hours_and_keeps_every_line(spark, tmp_path, awk
         hours = compact_lines(lines, str(tmp_path), text_bytes_per_file=2_000).collect()
         assert all(1 <= hour.files_after <= hour.files_before for hour in hours)
         assert max(hour.files_after for hour in hours) > 4
-        assert_same_rows(rows_of(spark.read.parquet(str(tmp_path)).select(*lines.columns)), rows_of(lines))
+        assert_same_rows(rows_of(spark.read.parquet(str(tmp_path)).select(*lines.columns)), set(rows_of(lines)))
 
 
 def test_retention_archives_exactly_the_kept_files(spark, tmp_path, awkward_dir, awkward_tables):
@@ -188,6 +211,6 @@ def test_retention_archives_exactly_the_kept_files(spark, tmp_path, awkward_dir,
     report = apply_retention(lines, archive, expired_list, NOW).collect()
     expired = set(rows_of(spark.read.parquet(expired_list).select(*lines.columns[:3])))
     assert len(expired) == sum(row.expired_files for row in report) > 0
-    kept = [line for line in rows_of(lines) if line[:3] not in expired]
+    kept = {line for line in rows_of(lines) if line[:3] not in expired}
     assert_same_rows(rows_of(spark.read.parquet(archive).select(*lines.columns)), kept)
     assert stored_rows(awkward_dir, "count_log") == awkward_tables["count_log"]

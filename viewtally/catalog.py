@@ -18,7 +18,7 @@ from viewtally.plans.monitoring import alerts, consumers, metrics, topics, traff
 from viewtally.plans.upkeep import dead_letters, files
 from viewtally.streaming.counting import recovery, stored, watermarked
 from viewtally.streaming.tables import counts, faults, leaders, service, users
-from viewtally.streaming.topics import archive, consumer
+from viewtally.streaming.topics import archive, consumer, rolling
 
 Job = Callable[..., DataFrame]
 
@@ -35,8 +35,8 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
     ],
     "Copying a topic": [
         archive.raw_archive_stream,
-        archive.timed_file_rolling,
         consumer.resume_from_commits,
+        rolling.timed_file_rolling,
     ],
     "Tables kept from a stream": [
         counts.sliding_counts_stream,

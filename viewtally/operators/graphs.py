@@ -1,5 +1,8 @@
 """Iterative graph algorithms on edge tables. Every iteration is checkpointed to the shared folder."""
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -47,6 +50,31 @@ def _numbered_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return numbered.union(loops).hint("rebalance", "target_id")
 
 
+def contract_in_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each task's edges by stars that connect the same nodes, without a shuffle.
+
+    Like a partial aggregate, this leaves ``connected_components`` fewer edges and shorter chains.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, schema = {}, None
+
+        def root_of(node: Hashable) -> Hashable:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            schema = batch.schema
+            for ends in zip(*batch.to_pydict().values(), strict=True):
+                smaller, larger = sorted(map(root_of, ends))
+                parents[larger] = smaller
+        if parents:
+            yield pa.record_batch([list(parents), list(map(root_of, parents))], schema=schema)
+
+    return edges.mapInArrow(stars, edges.schema.toNullable())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node, ``root``, of the component of every ``node`` that is not itself the smallest.
 

@@ -46,9 +46,11 @@ def daily_scorecards(samples: DataFrame) -> DataFrame:
 def _health_by_minute(samples: DataFrame) -> DataFrame:
     metric, reading = F.col("metric"), F.col("reading")
     counters = series.with_increase(series.usable_samples(samples, series.REJECTED))
-    gauges = series.finite_readings(samples).where(metric != series.REJECTED).distinct()
+    # Repeats matter only where readings are added up or counted. The others just show that a minute was observed.
+    finite, is_tallied = series.finite_readings(samples), metric.isin(series.RECORDS_IN, series.CHECKPOINT_DURATION)
+    readings = stack(counters, finite.where(is_tallied).distinct(), finite.where(~is_tallied))
     inflow, is_checkpoint = F.when(metric == series.RECORDS_IN, reading), metric == series.CHECKPOINT_DURATION
-    return by_minute(stack(counters, gauges), "scraped_at", "deployment").agg(
+    return by_minute(readings, "scraped_at", "deployment").agg(
         F.bool_or(inflow > 0).alias("is_flowing"),
         F.sum(inflow).alias("inflow"),
         F.sum("increase").alias("rejected"),

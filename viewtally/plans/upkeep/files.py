@@ -24,20 +24,20 @@ _HOUR_FOLDER = ["sink", "date", "hour"]
 
 
 def collected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every collected line once, with its ``sink``. Some files were collected twice."""
+    """The collected lines with their ``sink``. Some files were collected twice, so rows may repeat."""
     sinks = (read_table(spark, data_dir, table).withColumn("sink", F.lit(sink)) for sink, table in SINK_TABLES.items())
-    return stack(*sinks).distinct()
+    return stack(*sinks)
 
 
 def compact_lines(
     lines: DataFrame, folder: str, text_bytes_per_file: int = COMPACTED_TEXT_BYTES, load_id: str = DEFAULT_LOAD
 ) -> DataFrame:
-    """Copy lines into few large Parquet files by sink, date and hour, and report on what was written.
+    """Copy each line once into few large Parquet files by sink, date and hour, and report on what was written.
 
     An hour gets as many files as its text needs, but never more than it had.
     """
     spark, part = lines.sparkSession, load_part(load_id)
-    lines = materialize(lines.withColumns({"date": utc_day("committed_at"), "hour": utc_hour_of_day("committed_at")}))
+    lines = lines.withColumns({"date": utc_day("committed_at"), "hour": utc_hour_of_day("committed_at")})
     hours = materialize(
         lines.groupBy(*_HOUR_FOLDER).agg(
             F.count_distinct("deployment", "file_path").alias("files_before"),
@@ -45,8 +45,9 @@ def compact_lines(
         )
     )
     plan = hours.select(*_HOUR_FOLDER, F.least("files_before", "files_needed").alias("file_count"))
-    arranged = split_into_files(lines, plan, LINE_KEY).sortWithinPartitions(*_HOUR_FOLDER, *LINE_KEY)
-    publish(spark, folder, part, arranged.write.partitionBy(*_HOUR_FOLDER).parquet)
+    arranged = split_into_files(lines.distinct(), plan, _HOUR_FOLDER, LINE_KEY)
+    in_order = arranged.sortWithinPartitions(*_HOUR_FOLDER, *LINE_KEY)
+    publish(spark, folder, part, in_order.write.partitionBy(*_HOUR_FOLDER).parquet)
 
     hour_start = F.timestamp_seconds(F.unix_date("date").cast("bigint") * DAY + F.col("hour") * HOUR)
     return hours.join(_written_hours(spark, f"{folder}/{part}"), _HOUR_FOLDER).select(
@@ -77,18 +78,19 @@ def apply_retention(
     """
     spark, part = lines.sparkSession, f"as_of={now.astimezone(UTC):%Y%m%dT%H%M%SZ}"
     cutoffs = F.create_map(*(F.lit(item) for sink, kept_for in retention.items() for item in (sink, now - kept_for)))
-    lines = materialize(lines)
     files = materialize(
-        lines.groupBy(*_FILE)
+        lines.select(*_FILE, "line_no", "committed_at", (F.octet_length("line_text") + 1).alias("line_bytes"))
+        .distinct()
+        .groupBy(*_FILE)
         .agg(
             F.max("committed_at").alias("last_committed_at"),
             F.count("*").alias("line_count"),
-            F.sum(F.octet_length("line_text") + 1).alias("file_bytes"),
+            F.sum("line_bytes").alias("file_bytes"),
         )
         .withColumn("is_expired", F.coalesce(F.col("last_committed_at") < cutoffs[F.col("sink")], F.lit(False)))
     )
     expired = files.where("is_expired").drop("is_expired")
-    kept_lines = lines.join(expired, _FILE, "left_anti")
+    kept_lines = lines.join(expired, _FILE, "left_anti").distinct()
     run_together(
         spark,
         lambda: publish(spark, archive, part, kept_lines.write.partitionBy("sink").parquet),

@@ -83,7 +83,7 @@ class CountJob(StreamJob):
         return self.state.rows(self.state.last_batch())
 
     def finish(self) -> Self:
-        """Declare the end of input and fire every window that is still open. Safe to repeat."""
+        """After the last ``drain`` or ``replay``, fire every window that is still open. Safe to repeat."""
         storage.remember(self.spark, self._finished_flag, True)
         progress = read_progress(self.spark, self.checkpoint)
         if progress.marks:
@@ -111,7 +111,10 @@ class CountJob(StreamJob):
             )
 
     def _check_against_checkpoint(self) -> None:
-        """Open windows only make sense under the rules that opened them. Validation and rolling may change."""
+        """Open windows only make sense under the rules that opened them.
+
+        Validation may change, but only after a clean stop: a repeated batch must be judged as it was before.
+        """
         fixed = asdict(self.rules) | {
             "final_only": self.settings.final_only,
             "lane_per_partition": self._lane_per_partition,

@@ -1,5 +1,8 @@
 """The audit trail: every decoded event, valid or not, as one JSON line in the folder of its arrival hour."""
 
+from collections.abc import Sequence
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ class RawArchive(StreamJob):
     therefore set the trigger interval, and its size limit sets how many files each hour of a batch gets.
     """
 
+    folder_levels: ClassVar[Sequence[str]] = ("hour",)
+
     def __init__(
         self, spark: SparkSession, folder: str, checkpoint: str, rolling: RollingPolicy = RollingPolicy()
     ) -> None:
@@ -31,43 +36,31 @@ class RawArchive(StreamJob):
         self.rolling = rolling
         self.interval_s = rolling.interval_s
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.withColumn("hour", start_of("arrived_at", HOUR))
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("hour", start_of("arrived_at", HOUR))
+
+    def plan_files(self, events: DataFrame) -> DataFrame:
+        """The folders of a batch, each with its ``file_count``."""
         file_count = files_needed(F.sum(event_line_bytes()), self.rolling.max_bytes)
-        with cached(events.groupBy("hour").agg(file_count.alias("file_count"))) as plan:
+        return events.groupBy("hour").agg(file_count.alias("file_count"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self.plan_files(batch)) as files:
             # Lines are built after the shuffle, as they are larger than the fields that they hold.
-            arranged = split_into_files(events, plan, RECORD_KEY)
-            writer = arranged.select(hour_label("hour").alias("hour"), event_line()).write.partitionBy("hour")
+            arranged = split_into_files(batch, files, self.folder_levels, RECORD_KEY)
+            lines = arranged.withColumn("hour", hour_label("hour")).select(*self.folder_levels, event_line())
+            writer = lines.write.partitionBy(*self.folder_levels)
             publish_in_subfolders(self.spark, self.folder, self.part_name(batch_id), writer.text)
 
     def lines(self) -> DataFrame:
         """The published lines with their hour and file."""
         return read_lines(self.spark, self.folder, "hour").withColumnRenamed("hour", "hour_folder")
 
-    def files(self) -> DataFrame:
-        """The published files with their sizes."""
-        return (
-            self.lines()
-            .groupBy("hour_folder", F.substring_index("file_path", "/", -2).alias("file_name"))
-            .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("file_bytes"))
-            .withColumn("within_size_limit", F.col("file_bytes") <= self.rolling.max_bytes)
-        )
 
-
-def archive_views(spark: SparkSession, data_dir: str, rolling: RollingPolicy, work_dir: str | None) -> RawArchive:
-    """Archive those files of the stored ``page_views`` that the archive in ``work_dir`` does not hold yet."""
-    work_dir = work_dir or new_run_folder(spark, "raw_archive")
-    archive = RawArchive(spark, f"{work_dir}/raw", f"{work_dir}/checkpoint", rolling)
-    return archive.drain(stream_table(spark, data_dir, "page_views"))
-
-
-def raw_archive_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Archive every page view exactly once in hourly folders; returns the lines read back."""
-    return archive_views(spark, data_dir, RollingPolicy(), work_dir).lines().drop("file_path")
-
-
-def timed_file_rolling(
-    spark: SparkSession, data_dir: str, rolling: RollingPolicy = RollingPolicy(), work_dir: str | None = None
+def raw_archive_stream(
+    spark: SparkSession, data_dir: str, max_bytes: int = RollingPolicy.max_bytes, work_dir: str | None = None
 ) -> DataFrame:
-    """Archive the page views under a rolling policy; returns the files that it published."""
-    return archive_views(spark, data_dir, rolling, work_dir).files()
+    """Archive every page view exactly once in hourly folders; returns the lines read back."""
+    work_dir = work_dir or new_run_folder(spark, "raw_archive")
+    archive = RawArchive(spark, f"{work_dir}/raw", f"{work_dir}/checkpoint", RollingPolicy(max_bytes=max_bytes))
+    return archive.drain(stream_table(spark, data_dir, "page_views")).lines().drop("file_path")

@@ -1,0 +1,72 @@
+"""An archive whose files roll by age, idleness and size even when one batch holds a backlog of hours."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from viewtally.config import RollingPolicy
+from viewtally.functions.lines import event_line_bytes
+from viewtally.functions.times import MICROS, plus_seconds, start_of
+from viewtally.operators.spans import with_chain_start
+from viewtally.session import new_run_folder
+from viewtally.sinks.lines import read_lines
+from viewtally.sinks.sized_files import files_needed
+from viewtally.sources.streams import stream_table
+from viewtally.streaming.topics.archive import RawArchive
+
+
+class RollingArchive(RawArchive):
+    """Cuts each batch into the files that a writer who had kept up with the arrivals would have closed.
+
+    A *span* of arrivals ends after ``max_idle_s`` without one, and at every multiple of ``max_age_s``. Each
+    span gets a sub-folder, ``span=<first>-<last>`` in epoch microseconds, and as many files as its size needs.
+    """
+
+    folder_levels = ("hour", "span")
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        period, slot = start_of("arrived_at", self.rolling.max_age_s), start_of("arrived_at", self.rolling.max_idle_s)
+        return super().plan(stream).withColumns({"period": period, "slot": slot})
+
+    def plan_files(self, events: DataFrame) -> DataFrame:
+        period = ["hour", "period"]
+        slots = events.groupBy(*period, "slot").agg(
+            F.min("arrived_at").alias("first_at"),
+            F.max("arrived_at").alias("last_at"),
+            F.sum(event_line_bytes()).alias("bytes"),
+        )
+        in_span = Window.partitionBy(*period, "chain_start")
+        return with_chain_start(slots, period, "first_at", "last_at", self.rolling.max_idle_s * MICROS).select(
+            *period,
+            "slot",
+            F.concat_ws("-", F.unix_micros("chain_start"), F.unix_micros(F.max("last_at").over(in_span))).alias("span"),
+            files_needed(F.sum("bytes").over(in_span), self.rolling.max_bytes).alias("file_count"),
+        )
+
+    def files(self) -> DataFrame:
+        """The published files: their span, their size, and the limit that closed them."""
+        files = (
+            read_lines(self.spark, self.folder, "span")
+            .groupBy("span", F.substring_index("file_path", "/", -4).alias("file_name"))
+            .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("file_bytes"))
+        )
+        opened_at, last_at = (F.timestamp_micros(F.substring_index("span", "-", end).cast("bigint")) for end in (1, -1))
+        too_old_at = plus_seconds(start_of(opened_at, self.rolling.max_age_s), self.rolling.max_age_s)
+        too_idle_at = plus_seconds(last_at, self.rolling.max_idle_s)
+        was_split = F.count("*").over(Window.partitionBy("span")) > 1
+        return files.select(
+            "file_name",
+            opened_at.alias("opened_at"),
+            F.least(too_old_at, too_idle_at).alias("closed_at"),
+            F.when(was_split, "size").when(too_idle_at < too_old_at, "idle").otherwise("age").alias("closed_by"),
+            "line_count",
+            "file_bytes",
+        )
+
+
+def timed_file_rolling(
+    spark: SparkSession, data_dir: str, rolling: RollingPolicy = RollingPolicy(), work_dir: str | None = None
+) -> DataFrame:
+    """Archive the page views in files that close after a minute, 30 idle seconds or 10 MiB; returns the files."""
+    work_dir = work_dir or new_run_folder(spark, "timed_file_rolling")
+    archive = RollingArchive(spark, f"{work_dir}/raw", f"{work_dir}/checkpoint", rolling)
+    return archive.drain(stream_table(spark, data_dir, "page_views")).files()
