@@ -84,7 +84,8 @@ def test_backfill_of_one_day(spark, tmp_path, command, awkward_dir):
 def test_publish_sends_what_it_can_encode(monkeypatch, command, awkward_dir, awkward_tables):
     sent = {}
     monkeypatch.setattr(cli, "send_records", lambda records, topic: sent.update({topic.name: records.count()}))
-    printed = command("publish", "--data-dir", awkward_dir, "--servers", "broker.example:9092", "--topic", "views")
+    topic = ["--servers", "broker.example:9092", "--topic", "views"]
+    printed = command("publish", "--data-dir", awkward_dir, *topic, "--schema-id", 11)
     withheld = sum(None in view for view in awkward_tables["page_views"])
     assert json.loads(printed) == {"withheld": withheld}
     assert sent == {"views": len(awkward_tables["page_views"]) - withheld}

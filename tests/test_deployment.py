@@ -9,17 +9,22 @@ from urllib.error import HTTPError
 import pytest
 
 from tests import by_hand
-from tests.made_up import WRITER_SCHEMAS, Inbox
+from tests.made_up import WRITER_SCHEMAS, Inbox, views_at
 from viewtally.config import OutputFolders, RollingPolicy, ValidationRules, WindowRules
+from viewtally.operators.avro_decoding import event_layout
+from viewtally.plans.monitoring.metrics import service_level_scorecard
 from viewtally.session import default_settings, shared_folder
 from viewtally.sinks.lines import read_lines
 from viewtally.sources import registry
 from viewtally.sources.broker import Topic
 from viewtally.sources.credentials import Credentials
-from viewtally.streaming.counting import live
+from viewtally.sources.tables import read_table
+from viewtally.streaming.counting import live, metrics
+from viewtally.streaming.counting.count_job import CountJob
 
 PASSWORD = 'made-up"pass\\word'
 TOPIC = Topic("broker.example:9092", "views")
+REGISTRY = registry.Registry("https://registry.example")
 
 
 @pytest.fixture
@@ -91,7 +96,7 @@ def test_live_job_runs_on_and_keeps_its_login_to_itself(spark, tmp_path, monkeyp
     monkeypatch.setattr(registry.urllib.request, "urlopen", answer)
     caplog.set_level("INFO", "viewtally")
     folders, checkpoint = OutputFolders.under(str(tmp_path)), str(tmp_path / "checkpoint")
-    query = live.start_live_count(spark, TOPIC, folders, checkpoint, registry_url="https://registry.example/")
+    query = live.live_count_job(spark, folders, checkpoint, registry_url="https://registry.example/").subscribe(TOPIC)
     try:
         while query.lastProgress is None:
             query.awaitTermination(1)
@@ -110,12 +115,49 @@ def test_a_short_registry_outage_is_waited_out(monkeypatch):
     answers = [TimeoutError(), HTTPError("", 503, "", {}, None), io.StringIO('[{"id": 1, "schema": "{}"}]')]
     monkeypatch.setattr(registry, "RETRY_PAUSES_S", (0, 0))
     monkeypatch.setattr(registry.urllib.request, "urlopen", Mock(side_effect=answers))
-    assert registry.fetch_schemas("https://registry.example") == {1: "{}"}
+    assert REGISTRY.schemas() == {1: "{}"}
 
 
 def test_a_refused_registry_login_is_not_tried_again(monkeypatch):
     refuse = Mock(side_effect=HTTPError("", 401, "", {}, None))
     monkeypatch.setattr(registry.urllib.request, "urlopen", refuse)
     with pytest.raises(HTTPError):
-        registry.fetch_schemas("https://registry.example")
+        REGISTRY.schemas()
     assert refuse.call_count == 1
+
+
+def test_a_topics_event_schema_is_looked_up_or_registered(monkeypatch):
+    versions = json.dumps([{"subject": "views-value", "id": key, "schema": WRITER_SCHEMAS[key]} for key in (-7, 11)])
+    answer = Mock(side_effect=map(io.StringIO, [versions, versions, '{"id": 5}']))
+    monkeypatch.setattr(registry.urllib.request, "urlopen", answer)
+    assert REGISTRY.event_schema_id("views") == 11
+    assert REGISTRY.event_schema_id("new") == 5
+    (posted,) = answer.call_args.args
+    assert posted.full_url == "https://registry.example/subjects/new-value/versions"
+    assert event_layout(json.loads(posted.data)["schema"]) == by_hand.EVENT_TYPES
+
+
+def test_partitions_without_a_start_offset_begin_at_their_earliest_record(spark, tmp_path, monkeypatch, logins):
+    job = live.live_count_job(spark, OutputFolders(), str(tmp_path), source_partitions=range(2))
+    monkeypatch.setattr(live, "stream_topic", lambda _, options: options)
+    monkeypatch.setattr(job, "start", lambda options: json.loads(options["startingOffsets"]))
+    assert job.subscribe(TOPIC, start_offsets={1: 42}) == {"views": {"0": -2, "1": 42}}
+
+
+def test_a_running_job_feeds_the_monitoring_jobs(spark, tmp_path, monkeypatch):
+    job = CountJob(spark, OutputFolders(), str(tmp_path / "checkpoint"))
+    query = job.start(Inbox(spark, tmp_path).add(views_at(0) + views_at(1, 2, postcode="")))
+    read = metrics.current_readings
+
+    def stop_after_the_first_batch(job, query):
+        if query.lastProgress:
+            query.stop()
+        return read(job, query)
+
+    monkeypatch.setattr(metrics, "current_readings", stop_after_the_first_batch)
+    metrics.record_metrics(job, query, str(tmp_path), "shop")
+
+    highest = dict(read_table(spark, str(tmp_path), "metric_samples").groupBy("metric").max("reading").collect())
+    assert highest.keys() == {"uptime_ms", "checkpoint_duration_ms", "records_in_per_second", "dlq_routed_count"}
+    assert highest["dlq_routed_count"] == 2
+    assert {day.deployment for day in service_level_scorecard(spark, str(tmp_path)).collect()} == {"shop"}

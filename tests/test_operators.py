@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.by_hand import smallest_connected
 from tests.compare import assert_same_rows, rows_of
 from viewtally.operators import frames
-from viewtally.operators.graphs import connected_components, contract_in_tasks
+from viewtally.operators.graphs import connected_components, stars_within_tasks
 from viewtally.operators.offsets import missing_offsets
 from viewtally.operators.ordered_scan import largest, latest, smallest, summed, with_earlier
 from viewtally.operators.overlaps import overlap_groups
@@ -62,13 +62,13 @@ def test_only_small_tables_are_marked_for_broadcast(spark):
     assert frames.broadcast_if_small(small) is not small
 
 
-@pytest.mark.parametrize("contracted", [False, True])
-def test_components_of_long_chains_and_cycles(spark, contracted):
+@pytest.mark.parametrize("combined_first", [False, True])
+def test_components_of_long_chains_and_cycles(spark, combined_first):
     scrambled = random.Random(0).sample(range(100, 160), 60)
     links = [*pairwise(range(60)), *pairwise(scrambled), (200, 201), (201, 202), (202, 200), (201, 200), (300, 300)]
     roots = smallest_connected({node for link in links for node in link}, links)
     edges = spark.createDataFrame(links, "a bigint, b bigint")
-    found = connected_components(contract_in_tasks(edges.repartition(3)) if contracted else edges)
+    found = connected_components(stars_within_tasks(edges.repartition(3)) if combined_first else edges)
     assert_same_rows(rows_of(found), [(node, root) for node, root in roots.items() if node != root])
 
 

@@ -12,7 +12,13 @@ from tests.failures import crash_after_output
 from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at, write_rows
 from viewtally.catalog import JOBS
 from viewtally.sources.registry import stored_schemas
-from viewtally.streaming.tables.counts import DeduplicatedCounts, SlidingCounts, TwoTopicCounts, two_topic_counts_stream
+from viewtally.streaming.tables.counts import (
+    DeduplicatedCounts,
+    HourlyUsers,
+    SlidingCounts,
+    TwoTopicCounts,
+    two_topic_counts_stream,
+)
 from viewtally.streaming.tables.faults import RejectedViews
 from viewtally.streaming.tables.leaders import FloodAlerts, TopPostcodes
 from viewtally.streaming.tables.service import LatestCounts, MetricRollup
@@ -44,6 +50,25 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, awkward_dir, awkwar
     assert_matches_sql(job.result(), awkward_dir, statement)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "settings", "count", "keys_per_view"),
+    [
+        (SlidingCounts, {"window_minutes": 1}, "view_count", 1),
+        (DeduplicatedCounts, {}, "view_count", 1),
+        (HourlyUsers, {}, "view_count", 1),
+        (TopPostcodes, {}, "view_count", 2),
+        (FloodAlerts, {"min_views": 1}, "user_views", 2),
+    ],
+)
+def test_a_horizon_bounds_the_state_and_keeps_the_table(spark, tmp_path, job_type, settings, count, keys_per_view):
+    old, new, too_late = views_at(0, 20_000, 1)
+    job = job_type(spark, str(tmp_path / "job"), horizon_s=7_200, **settings)
+    inbox = Inbox(spark, tmp_path)
+    job.drain(inbox.add([old, new])).drain(inbox.add([too_late]))
+    assert rows_of(job.result().select(count)) == [(1,), (1,)]
+    assert spark.read.format("statestore").load(f"{job.checkpoint}/query").count() == keys_per_view
+
+
 def test_a_long_run_compacts_its_table(spark, tmp_path, awkward_dir, awkward_tables):
     job = RejectedViews(spark, str(tmp_path / "job"))
     job.batches_per_compaction = 2

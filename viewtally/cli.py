@@ -11,11 +11,13 @@ from viewtally.config import CountSettings, OutputFolders
 from viewtally.options import add_options, chosen_options
 from viewtally.plans.counts.backfill import DailyCountTable
 from viewtally.plans.counts.reload import reload_views
-from viewtally.plans.ingest.exports import EVENT_SCHEMA_ID, is_encodable, keyed_records
+from viewtally.plans.ingest.exports import is_encodable, keyed_records
 from viewtally.session import build_session
 from viewtally.sources.broker import SECURITY_PROTOCOLS, Topic, send_records
+from viewtally.sources.registry import Registry
 from viewtally.sources.tables import read_table
-from viewtally.streaming.counting.live import start_live_count
+from viewtally.streaming.counting.live import live_count_job
+from viewtally.streaming.counting.metrics import record_metrics
 from viewtally.streaming.counting.progress import read_progress
 from viewtally.streaming.counting.stored import count_binary_topic, count_decoded_topic, count_json_topic
 
@@ -51,17 +53,18 @@ def count(args: Namespace) -> None:
 
 def live(args: Namespace) -> None:
     """Run the count job on a broker topic until it is stopped."""
-    start_live_count(
+    job = live_count_job(
         build_session(),
-        _topic(args),
         _folders(args),
         args.checkpoint,
         _count_settings(args),
         registry_url=args.registry_url,
-        group=args.group,
-        start_offsets=args.start_offsets,
         source_partitions=range(args.partitions) if args.partitions else None,
-    ).awaitTermination()
+    )
+    query = job.subscribe(_topic(args), args.group, args.start_offsets)
+    if args.metrics_dir:
+        record_metrics(job, query, args.metrics_dir, args.deployment or args.topic)
+    query.awaitTermination()
 
 
 def status(args: Namespace) -> None:
@@ -85,7 +88,8 @@ def backfill(args: Namespace) -> None:
 def publish(args: Namespace) -> None:
     """Send the stored page views to a broker topic as binary records keyed by postcode."""
     events = read_table(build_session(), args.data_dir, "page_views")
-    send_records(keyed_records(events, args.schema_id), _topic(args))
+    schema_id = Registry(args.registry_url).event_schema_id(args.topic) if args.registry_url else args.schema_id
+    send_records(keyed_records(events, schema_id), _topic(args))
     print(json.dumps({"withheld": events.where(~is_encodable()).count()}))
 
 
@@ -101,6 +105,10 @@ def _count_settings(args: Namespace) -> CountSettings:
     return CountSettings(**chosen_options(args, CountSettings))
 
 
+def _offsets(text: str) -> dict[int, int]:
+    return {int(partition): offset for partition, offset in json.loads(text).items()}
+
+
 def _stored_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")
 
@@ -137,8 +145,10 @@ def _count_options(parser: ArgumentParser) -> None:
 def _live_options(parser: ArgumentParser) -> None:
     parser.add_argument("--registry-url", help="the schema registry; without one, payloads are JSON")
     parser.add_argument("--group", help="the consumer group, if the broker demands a certain one")
-    parser.add_argument("--start-offsets", type=json.loads, help='for the first run, as {"0": 42, "1": 7}')
+    parser.add_argument("--start-offsets", type=_offsets, help='for the first run, as {"0": 42, "1": 7}')
     parser.add_argument("--partitions", type=int, help="follow the slowest of this many partitions")
+    parser.add_argument("--metrics-dir", help="record the job's metrics in this folder's metric_samples table")
+    parser.add_argument("--deployment", help="the name to record them under; by default, the topic's")
     add_options(parser, CountSettings)
 
 
@@ -153,7 +163,9 @@ def _backfill_options(parser: ArgumentParser) -> None:
 
 
 def _publish_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--schema-id", type=int, default=EVENT_SCHEMA_ID)
+    schema = parser.add_mutually_exclusive_group(required=True)
+    schema.add_argument("--registry-url", help="look the event schema up in this registry, or register it there")
+    schema.add_argument("--schema-id", type=int, help="the id that the event schema is known to have")
 
 
 _COMMANDS = {
@@ -181,6 +193,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("viewtally").setLevel(logging.INFO)

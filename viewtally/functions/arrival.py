@@ -23,10 +23,12 @@ def position() -> Column:
 
 
 def before_all() -> Column:
+    """A position before every record."""
     return _position(-_LONG_MAX, 0, 0)
 
 
 def after_all() -> Column:
+    """A position after every record."""
     return _position(_LONG_MAX, 0, 0)
 
 

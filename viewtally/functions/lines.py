@@ -18,6 +18,7 @@ def json_line(*fields: Column | str) -> Column:
 
 
 def event_line() -> Column:
+    """An event as it is archived, with ``event_ts`` under its name in payloads."""
     return json_line("user_id", "postcode", "webpage", F.col("event_ts").alias("timestamp"))
 
 
@@ -27,10 +28,12 @@ def event_line_bytes() -> Column:
 
 
 def late_line() -> Column:
+    """The dead letter of an event that came too late to count."""
     return F.concat(F.lit(LATE_PREFIX), event_line())
 
 
 def count_line() -> Column:
+    """A window's result, with its bounds in UTC."""
     return json_line("postcode", "window_start", "window_end", F.col("view_count").alias("count"))
 
 

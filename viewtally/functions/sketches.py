@@ -8,4 +8,5 @@ LOG_REGISTERS = 14
 
 
 def user_sketch() -> Column:
+    """An aggregate of ``user_id`` from which the number of distinct users can be estimated."""
     return F.hll_sketch_agg("user_id", LOG_REGISTERS)

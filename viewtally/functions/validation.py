@@ -23,6 +23,7 @@ def is_blank(text: Column) -> Column:
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
+    """Unlike ``^`` and ``$``, these anchors let no trailing line break through."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 

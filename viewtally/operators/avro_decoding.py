@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,15 +58,6 @@ def decode_avro_events(records: DataFrame, schemas: Mapping[int, str]) -> DataFr
     Fields are matched by name; other fields and trailing bytes are dropped.
     """
     layouts = {schema_id: layout for schema_id, text in schemas.items() if (layout := event_layout(text))}
-    found = ", ".join(f"{name} bigint, {name}_end bigint" for name in EVENT_RECORD)
-
-    @F.arrow_udf(StructType.fromDDL(f"is_broken boolean, {found}"))
-    def scan(schema_ids: pa.Array, payloads: pa.Array) -> pa.Array:
-        return scan_records(schema_ids, payloads, layouts, list(EVENT_RECORD), HEADER_BYTES)
-
-    def text(name: str) -> str:
-        return f"make_valid_utf8(string(substring(payload, body.{name}_end - body.{name} + 1, body.{name})))"
-
     schema_id = F.col("schema_id")
     status = (
         F.when(schema_id.isNull(), "bad_header")
@@ -75,16 +66,32 @@ def decode_avro_events(records: DataFrame, schemas: Mapping[int, str]) -> DataFr
         .when(F.col("body.is_broken"), "bad_body")
         .otherwise(OK)
     )
-    event = {
-        "user_id": "body.user_id",
-        "postcode": text("postcode"),
-        "webpage": text("webpage"),
-        "event_ts": "body.timestamp",
-    }
     scanned = (
         records.withColumn("schema_id", schema_id_of("payload"))
-        .withColumn("body", scan("schema_id", "payload"))
+        .withColumn("body", _scanned_body(layouts))
         .withColumn("status", status)
     )
-    fields = {name: F.expr(f"if(status = '{OK}', {value}, NULL)") for name, value in event.items()}
+    event = {
+        "user_id": F.col("body.user_id"),
+        "postcode": _text_field("postcode"),
+        "webpage": _text_field("webpage"),
+        "event_ts": F.col("body.timestamp"),
+    }
+    fields = {name: F.when(F.col("status") == OK, value) for name, value in event.items()}
     return with_columns_once(scanned, status=F.col("status"), **fields).drop("schema_id", "body")
+
+
+def _scanned_body(layouts: Mapping[int, Mapping[str, AvroType]]) -> Column:
+    found = ", ".join(f"{name} bigint, {name}_end bigint" for name in EVENT_RECORD)
+
+    @F.arrow_udf(StructType.fromDDL(f"is_broken boolean, {found}"))
+    def scan(schema_ids: pa.Array, payloads: pa.Array) -> pa.Array:
+        return scan_records(schema_ids, payloads, layouts, list(EVENT_RECORD), HEADER_BYTES)
+
+    return scan("schema_id", "payload")
+
+
+def _text_field(name: str) -> Column:
+    """Cut a string out of the payload where the scan found it. Malformed UTF-8 becomes U+FFFD."""
+    size, end = F.col("body")[name], F.col("body")[f"{name}_end"]
+    return F.make_valid_utf8(F.substring("payload", end - size + 1, size).cast("string"))

@@ -50,7 +50,7 @@ def _numbered_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return numbered.union(loops).hint("rebalance", "target_id")
 
 
-def contract_in_tasks(edges: DataFrame) -> DataFrame:
+def stars_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace each task's edges by stars that connect the same nodes, without a shuffle.
 
     Like a partial aggregate, this leaves ``connected_components`` fewer edges and shorter chains.

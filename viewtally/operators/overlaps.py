@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.frames import materialize, stack
-from viewtally.operators.graphs import connected_components, contract_in_tasks
+from viewtally.operators.graphs import connected_components, stars_within_tasks
 from viewtally.operators.ordered_scan import summed, with_earlier
 
 MAX_NARROW_SETS = 32
@@ -41,7 +41,7 @@ def overlap_groups(
         links = matches.groupBy(*_PAIR).count().where("count >= need")
     else:
         links = _links_with_wide_members(matches, wide, shared)
-    roots = connected_components(contract_in_tasks(links.select("set", "partner"))).withColumnRenamed("node", "set")
+    roots = connected_components(stars_within_tasks(links.select("set", "partner"))).withColumnRenamed("node", "set")
     return sizes.join(roots, "set", "left").selectExpr("set", "size", "coalesce(root, set) AS root")
 
 

@@ -24,6 +24,7 @@ def is_finite() -> Column:
 
 
 def finite_readings(samples: DataFrame) -> DataFrame:
+    """The samples whose reading is neither null, NaN nor infinite."""
     return samples.where(is_finite())
 
 

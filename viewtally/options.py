@@ -16,6 +16,7 @@ def _instant(text: str) -> datetime:
 
 _PARSING = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},

@@ -27,6 +27,8 @@ FEATURES = {
     "instant_share": "count_if(pause_s <= 2) / count(*)",
     "quick_share": "count_if(pause_s <= 8) / count(*)",
     "visit_start_share": "count_if(pause_s IS NULL) / count(*)",
+    "home_share": "count_if(path = '/home') / count(*)",
+    "aisle_share": "count_if(startswith(path, '/aisle/')) / count(*)",
     "item_share": "count_if(startswith(path, '/item/')) / count(*)",
     "search_share": "count_if(path = '/find') / count(*)",
     "checkout_share": "count_if(path IN ('/basket', '/pay', '/thanks')) / count(*)",

@@ -1,5 +1,7 @@
 """Kinds of postcode, told apart by the time of day at which their visitors are active."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -10,9 +12,10 @@ from viewtally.functions.aggregates import totals_by_hour
 from viewtally.functions.times import utc_hour_of_day
 from viewtally.operators.frames import materialize
 from viewtally.operators.views import read_valid_views
+from viewtally.session import run_together
 
 MAX_ITERATIONS = 100
-MAX_STARTS = 5
+STARTS = 4
 
 
 def daily_profiles(valid: DataFrame, min_views: int) -> DataFrame:
@@ -30,11 +33,10 @@ def daily_profiles(valid: DataFrame, min_views: int) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add each profile's k-means ``cluster_no`` and its ``centre_distance`` from the mean of that cluster."""
     profiles = materialize(profiles)
-    fillable = profiles.select("profile").distinct().limit(clusters).count()
-    if fillable == 0:
+    if profiles.isEmpty():
         return profiles.withColumns({"cluster_no": F.lit(0), "centre_distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
-    assigned = _fit(points, clusters, fillable).transform(points)
+    assigned = _fit(points, clusters).transform(points)
     centres = assigned.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
@@ -43,15 +45,18 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     return with_centre.select(*profiles.columns, "cluster_no", distance.alias("centre_distance"))
 
 
-def _fit(points: DataFrame, clusters: int, fillable: int) -> KMeansModel:
-    """K-means, started again from other centres in the rare case that fewer than ``fillable`` clusters are used."""
-    for seed in range(MAX_STARTS):
+def _fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """The best of a few k-means runs, since one alone may spend a cluster on an outlier or leave it empty."""
+
+    def fit_from(seed: int) -> KMeansModel:
         # The default solver fails if there are fewer distinct points than clusters.
         k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=MAX_ITERATIONS, seed=seed, solver="row")
-        model = k_means.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
-            break
-    return model
+        return k_means.fit(points)
+
+    def merit(model: KMeansModel) -> tuple[int, float]:
+        return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
+
+    return max(run_together(points.sparkSession, *(partial(fit_from, seed) for seed in range(STARTS))), key=merit)
 
 
 def postcode_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 3, min_views: int = 50) -> DataFrame:

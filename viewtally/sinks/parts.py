@@ -60,4 +60,5 @@ def publish_in_subfolders(spark: SparkSession, folder: str, part: str, write: Pa
 
 
 def read_report(spark: SparkSession, folder: str, part: str) -> dict:
+    """The report that a part's writer returned."""
     return storage.read_json(spark, f"{folder}/{part}/{_REPORT}")

@@ -13,6 +13,7 @@ FILL = 0.9
 
 
 def files_needed(total_bytes: Column, max_file_bytes: int) -> Column:
+    """How many files it takes to keep each below the limit; at least one."""
     return F.greatest(F.ceil(total_bytes / (FILL * max_file_bytes)), F.lit(1))
 
 

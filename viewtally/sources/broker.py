@@ -10,6 +10,8 @@ from viewtally.sources.credentials import Credentials
 
 LOGIN_VARIABLES = "VIEWTALLY_BROKER"
 SECURITY_PROTOCOLS = ("SASL_PLAINTEXT", "SASL_SSL")
+# The start offset that the connector takes to mean a partition's earliest record.
+EARLIEST_OFFSET = -2
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,8 @@ from typing import Self
 
 @dataclass(frozen=True)
 class Credentials:
+    """A login that shows neither of its parts when it is printed."""
+
     username: str = field(repr=False)
     password: str = field(repr=False)
 

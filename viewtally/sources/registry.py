@@ -5,53 +5,78 @@ import json
 import logging
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from viewtally.operators.avro_decoding import EVENT_RECORD, event_layout
 from viewtally.sources.credentials import Credentials
 from viewtally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+LOGIN_VARIABLES = "VIEWTALLY_REGISTRY"
 # Schemas become part of the query plan, so a table far larger than any real registry is refused.
 MAX_SCHEMAS = 100_000
 REQUEST_TIMEOUT_S = 30
 RETRY_PAUSES_S = (1, 5, 25)
 
 
-def collect_schemas(registry: DataFrame) -> dict[int, str]:
-    rows = registry.select("schema_id", "schema_text").take(MAX_SCHEMAS + 1)
+def stored_schemas(spark: SparkSession, data_dir: str) -> dict[int, str]:
+    """Every schema in the ``schema_versions`` table."""
+    rows = read_table(spark, data_dir, "schema_versions").select("schema_id", "schema_text").take(MAX_SCHEMAS + 1)
     if len(rows) > MAX_SCHEMAS:
         raise ValueError(f"the registry table holds more than {MAX_SCHEMAS} schemas")
     return dict(rows)
 
 
-def stored_schemas(spark: SparkSession, data_dir: str) -> dict[int, str]:
-    return collect_schemas(read_table(spark, data_dir, "schema_versions"))
-
-
-def fetch_schemas(url: str, credentials: Credentials | None = None) -> dict[int, str]:
-    """Every schema that the registry at ``url`` knows now.
-
-    A short outage is waited out. A longer one is raised, because going on with stale schemas would drop
-    the records of a new version as undecodable.
-    """
-    request = urllib.request.Request(f"{url.rstrip('/')}/schemas", headers={"Accept": "application/json"})
-    if credentials:
-        token = base64.b64encode(f"{credentials.username}:{credentials.password}".encode()).decode()
-        request.add_unredirected_header("Authorization", f"Basic {token}")
-    for pause_s in RETRY_PAUSES_S:
-        try:
-            return _read_schemas(request)
-        except OSError as error:
-            if isinstance(error, urllib.error.HTTPError) and error.code < 500:
-                raise
-            log.warning("the schema registry did not answer (%s); trying again in %d s", error, pause_s)
-            time.sleep(pause_s)
-    return _read_schemas(request)
-
-
-def _read_schemas(request: urllib.request.Request) -> dict[int, str]:
+@dataclass(frozen=True)
+class Registry:
+    """Where a schema registry is. Its login, if it needs one, is read from the environment for each request."""
+
+    url: str
+
+    def schemas(self) -> dict[int, str]:
+        """Every schema that the registry knows now."""
+        return {entry["id"]: entry["schema"] for entry in self._ask("schemas")}
+
+    def event_schema_id(self, topic: str) -> int:
+        """The id to frame a topic's events with. Their schema is registered if the topic has none like it yet."""
+        subject = f"{topic}-value"
+        for entry in self._ask("schemas"):
+            layout = event_layout(entry["schema"]) or {}
+            if entry["subject"] == subject and list(layout.items()) == list(EVENT_RECORD.items()):
+                return entry["id"]
+        fields = [{"name": name, "type": kind} for name, kind in EVENT_RECORD.items()]
+        schema = json.dumps({"type": "record", "name": "View", "namespace": "viewtally", "fields": fields})
+        return self._ask(f"subjects/{urllib.parse.quote(subject, safe='')}/versions", {"schema": schema})["id"]
+
+    def _ask(self, path: str, posted: dict | None = None) -> Any:
+        """Wait out a short outage. A longer one is raised, as stale schemas would drop a new version's records."""
+        request = self._request(path, posted)
+        for pause_s in RETRY_PAUSES_S:
+            try:
+                return _answer_to(request)
+            except OSError as error:
+                if isinstance(error, urllib.error.HTTPError) and error.code < 500:
+                    raise
+                log.warning("the schema registry did not answer (%s); trying again in %d s", error, pause_s)
+                time.sleep(pause_s)
+        return _answer_to(request)
+
+    def _request(self, path: str, posted: dict | None) -> urllib.request.Request:
+        body = json.dumps(posted).encode() if posted else None
+        headers = {"Accept": "application/json", "Content-Type": "application/json"}
+        request = urllib.request.Request(f"{self.url.rstrip('/')}/{path}", body, headers)
+        if login := Credentials.optional(LOGIN_VARIABLES):
+            token = base64.b64encode(f"{login.username}:{login.password}".encode()).decode()
+            request.add_unredirected_header("Authorization", f"Basic {token}")
+        return request
+
+
+def _answer_to(request: urllib.request.Request) -> Any:
     with urllib.request.urlopen(request, timeout=REQUEST_TIMEOUT_S) as response:
-        return {entry["id"]: entry["schema"] for entry in json.load(response)}
+        return json.load(response)

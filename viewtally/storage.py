@@ -65,6 +65,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small value to a file that must not exist yet."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:

@@ -6,49 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.config import CountSettings, OutputFolders
-from viewtally.sources.broker import Topic, as_topic_records, stream_topic
-from viewtally.sources.credentials import Credentials
-from viewtally.sources.registry import fetch_schemas
+from viewtally.sources.broker import EARLIEST_OFFSET, Topic, as_topic_records, stream_topic
+from viewtally.sources.registry import Registry
 from viewtally.streaming.counting.count_job import CountJob
 from viewtally.streaming.counting.formats import avro_payloads, json_payloads
 
-REGISTRY_LOGIN_VARIABLES = "VIEWTALLY_REGISTRY"
-
 
 class BrokerCountJob(CountJob):
-    """The count job on the rows of Spark's Kafka connector."""
+    """The count job on the rows of Spark's Kafka connector.
+
+    Validation takes a record's broker timestamp as "now", so the topic should use ``LogAppendTime``.
+    """
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return as_topic_records(stream)
 
+    def subscribe(
+        self, topic: Topic, group: str | None = None, start_offsets: Mapping[int, int] | None = None
+    ) -> StreamingQuery:
+        """Count a topic until stopped.
+
+        A first run starts at ``start_offsets``, and at the earliest record in those of the job's source
+        partitions that have none. From then on the checkpoint decides.
+        """
+        if start_offsets:
+            start_offsets = {**dict.fromkeys(self.source_partitions or (), EARLIEST_OFFSET), **start_offsets}
+        return self.start(stream_topic(self.spark, topic.consumer_options(group, start_offsets)))
 
-def start_live_count(
+
+def live_count_job(
     spark: SparkSession,
-    topic: Topic,
     folders: OutputFolders,
     checkpoint: str,
     settings: CountSettings = CountSettings(),
     *,
     registry_url: str | None = None,
-    group: str | None = None,
-    start_offsets: Mapping[int, int] | None = None,
     source_partitions: Collection[int] | None = None,
-) -> StreamingQuery:
-    """Start counting a topic of Avro payloads or, without ``registry_url``, of JSON payloads.
-
-    Validation takes a record's broker timestamp as "now", so the topic should use ``LogAppendTime``.
-    """
-    message_format = json_payloads
-    if registry_url:
-        login = Credentials.optional(REGISTRY_LOGIN_VARIABLES)
-        message_format = avro_payloads(lambda: fetch_schemas(registry_url, login))
-    stream = stream_topic(spark, topic.consumer_options(group, start_offsets))
-    job = BrokerCountJob(
-        spark,
-        folders,
-        checkpoint,
-        settings,
-        message_format=message_format,
-        source_partitions=source_partitions,
+) -> BrokerCountJob:
+    """A job for a topic of Avro payloads or, without ``registry_url``, of JSON payloads."""
+    payloads = avro_payloads(Registry(registry_url).schemas) if registry_url else json_payloads
+    return BrokerCountJob(
+        spark, folders, checkpoint, settings, message_format=payloads, source_partitions=source_partitions
     )
-    return job.start(stream)

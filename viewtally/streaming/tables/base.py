@@ -15,8 +15,8 @@ from viewtally.streaming.job import StreamJob, advance_state
 class TableStream(StreamJob):
     """Upserts the rows that a streaming aggregate updates. Table and checkpoint both live in ``folder``.
 
-    Aggregates combine rows before their shuffle, so a hot key costs one row per task. As no row is too
-    late there is no watermark, and state grows with the number of keys.
+    Aggregates combine rows before their shuffle, so a hot key costs one row per task. By default no row
+    is too late, so state grows with the number of keys; see ``with_horizon``.
     """
 
     output_mode = "update"
@@ -82,6 +82,14 @@ class MergingStream(TableStream):
         return partials.unionByName(stored).groupBy(*self.keys).agg(*aggregates)
 
 
+def with_horizon(stream: DataFrame, time_key: str, horizon_s: int | None) -> DataFrame:
+    """Bound the state of an aggregate that groups by ``time_key``, at the price of ignoring very late rows.
+
+    Keys more than ``horizon_s`` behind the newest leave the state store. Their rows stay in the table as they are.
+    """
+    return stream if horizon_s is None else stream.withWatermark(time_key, f"{horizon_s} seconds")
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first appears. Needs update mode.
 

@@ -12,7 +12,7 @@ from viewtally.operators.groups import most_viewed
 from viewtally.operators.views import valid_views
 from viewtally.session import new_run_folder
 from viewtally.sources.streams import stream_table
-from viewtally.streaming.tables.base import MergingStream
+from viewtally.streaming.tables.base import MergingStream, with_horizon
 
 
 class TopPostcodes(MergingStream):
@@ -21,13 +21,14 @@ class TopPostcodes(MergingStream):
     schema = "hour_start timestamp, view_rank int, postcode string, view_count bigint, view_share double"
     keys = ("hour_start", "view_rank")
 
-    def __init__(self, spark: SparkSession, folder: str, places: int = 10) -> None:
+    def __init__(self, spark: SparkSession, folder: str, places: int = 10, horizon_s: int | None = None) -> None:
         super().__init__(spark, folder)
         self.places = places
+        self.horizon_s = horizon_s
 
     def plan(self, stream: DataFrame) -> DataFrame:
         views = valid_views(stream).withColumn("hour_start", start_of("event_time", HOUR))
-        return _count_members(views, ["hour_start"], "postcode")
+        return _count_members(with_horizon(views, "hour_start", self.horizon_s), ["hour_start"], "postcode")
 
     def changes(self, summary: DataFrame) -> DataFrame:
         """Counts only grow, so the new leaders are among the old ones and the postcodes just updated."""
@@ -56,13 +57,15 @@ class FloodAlerts(MergingStream):
     )
     keys = ("postcode", "window_start", "user_id")
 
-    def __init__(self, spark: SparkSession, folder: str, min_views: int = 30) -> None:
+    def __init__(self, spark: SparkSession, folder: str, min_views: int = 30, horizon_s: int | None = None) -> None:
         super().__init__(spark, folder)
         self.min_views = min_views
+        self.horizon_s = horizon_s
 
     def plan(self, stream: DataFrame) -> DataFrame:
         views = valid_views(stream).withColumn("window_start", start_of("event_time", MINUTE))
-        counts = _count_members(views, ["postcode", "window_start"], "user_id")
+        recent = with_horizon(views, "window_start", self.horizon_s)
+        counts = _count_members(recent, ["postcode", "window_start"], "user_id")
         return counts.where(f"view_count >= {self.min_views}")
 
     def changes(self, summary: DataFrame) -> DataFrame:
@@ -86,16 +89,16 @@ def _count_members(views: DataFrame, window: list[str], member: str) -> DataFram
 
 
 def top_postcodes_stream(
-    spark: SparkSession, data_dir: str, places: int = 10, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, places: int = 10, horizon_s: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """The ten busiest postcodes of each hour, kept as a live leaderboard."""
-    job = TopPostcodes(spark, work_dir or new_run_folder(spark, "top_postcodes"), places)
+    job = TopPostcodes(spark, work_dir or new_run_folder(spark, "top_postcodes"), places, horizon_s)
     return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 
 def flood_alerts_stream(
-    spark: SparkSession, data_dir: str, min_views: int = 30, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, min_views: int = 30, horizon_s: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Users with 30 or more views in one postcode and minute, and their share of its count."""
-    job = FloodAlerts(spark, work_dir or new_run_folder(spark, "flood_alerts"), min_views)
+    job = FloodAlerts(spark, work_dir or new_run_folder(spark, "flood_alerts"), min_views, horizon_s)
     return job.drain(stream_table(spark, data_dir, "page_views")).result()

@@ -52,16 +52,17 @@ class UserSessions(MergingStream):
         stored = self.table.read(within_reach, summary.select("user_id"))
         spans = stack(summary.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False)))
         # Every span goes into its chain's session. A stored one whose start has moved also deletes its old key.
-        roles = "if(is_new OR session_start = chain_start, array(false), array(false, true))"
+        has_moved = ~F.col("is_new") & (F.col("session_start") != F.col("chain_start"))
+        key = F.when(F.col(DELETED), F.col("session_start")).otherwise(F.col("chain_start"))
         return (
             with_chain_start(spans, ["user_id"], "session_start", "session_end", self.gap_s * MICROS)
-            .withColumn(DELETED, F.expr(f"explode({roles})"))
-            .groupBy("user_id", DELETED, F.expr(f"if({DELETED}, session_start, chain_start)"))
+            .withColumn(DELETED, F.explode(F.when(has_moved, F.lit([False, True])).otherwise(F.lit([False]))))
+            .groupBy("user_id", DELETED, key)
             .agg(
                 *_session_of("session_start", "session_end", "view_count", "first_view", "last_view"),
-                F.expr("bool_or(is_new) AS is_touched"),
+                F.bool_or("is_new").alias("is_touched"),
             )
-            .where(f"is_touched OR {DELETED}")
+            .where(F.col("is_touched") | F.col(DELETED))
         )
 
     def result(self) -> DataFrame:
