@@ -16,8 +16,6 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         # Four cores, and a second attempt for a task that fails, as on a cluster.
         "spark.master": "local[4,2]",
-        # The queries are too short for the JVM's optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "ERROR",

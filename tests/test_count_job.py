@@ -153,6 +153,12 @@ def test_raw_files_roll_at_about_the_size_limit(new_job, inbox):
     assert 1_500 < max(sizes) <= 2_000
 
 
+def test_a_small_batch_writes_few_files(new_job, inbox):
+    views = [view for number in range(40) for view in views_at(0, 100, postcode=f"P{number}")]
+    job = new_job().drain(inbox.add([view._replace(record_offset=n) for n, view in enumerate(views)]))
+    assert len(list(Path(job.folders.counts).rglob("*.txt"))) == len(job.open_windows().inputFiles()) == 1
+
+
 def test_a_checkpoint_refuses_other_windows(new_job):
     assert new_job().interval_s == 10
     with pytest.raises(ValueError, match="checkpoint holds windows"):

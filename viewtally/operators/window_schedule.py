@@ -95,13 +95,14 @@ def with_timing(valid: DataFrame, schedule: DataFrame, rules: WindowRules) -> Da
     )
 
 
-def replay_windows(valid: DataFrame, rules: WindowRules) -> DataFrame:
-    """``with_timing`` for stored views that all move one clock.
+def single_clock_schedule(events: DataFrame, rules: WindowRules) -> DataFrame:
+    """The schedule of stored events that all move one clock, ready to be joined back to them."""
+    arrivals = first_arrivals(events, rules).withColumn("lane", F.lit(SINGLE_LANE))
+    return broadcast_if_small(materialize(window_schedule(arrivals, rules, {SINGLE_LANE: NO_MARK})))
 
-    ``emitted_at`` is when the first result that includes a view is made, or null if none is.
-    """
-    arrivals = first_arrivals(valid, rules).withColumn("lane", F.lit(SINGLE_LANE))
-    schedule = materialize(window_schedule(arrivals, rules, {SINGLE_LANE: NO_MARK}))
+
+def replay_windows(valid: DataFrame, rules: WindowRules) -> DataFrame:
+    """``with_timing`` for stored views, and ``emitted_at``: when the first result that includes each is made."""
     timing = F.col("timing")
     emitted_at = F.when(timing == ON_TIME, arrival_time("fires_at")).when(timing == GRACE, F.col("arrived_at"))
-    return with_timing(valid, broadcast_if_small(schedule), rules).withColumn("emitted_at", emitted_at)
+    return with_timing(valid, single_clock_schedule(valid, rules), rules).withColumn("emitted_at", emitted_at)

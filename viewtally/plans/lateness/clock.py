@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from viewtally.config import WindowRules
 from viewtally.functions.arrival import ARRIVAL_ORDER
 from viewtally.functions.times import floor_to
+from viewtally.operators.frames import materialize, stack
 from viewtally.operators.ordered_scan import largest, with_earlier
 from viewtally.operators.quantiles import count_above, cumulative_histogram, percentile_of
 from viewtally.operators.views import read_valid_views
-from viewtally.operators.window_schedule import GRACE, LATE, ON_TIME
+from viewtally.operators.window_schedule import GRACE, LATE, ON_TIME, single_clock_schedule, with_timing
 from viewtally.sources.tables import RECORD_KEY
 
 
@@ -25,18 +26,37 @@ def replay_clock(valid: DataFrame, rules: WindowRules = WindowRules()) -> DataFr
     return clocked.withColumns({"window_end": F.timestamp_seconds(window_start + rules.length_s), "timing": timing})
 
 
+def pioneers_and_latecomers(valid: DataFrame, rules: WindowRules) -> DataFrame:
+    """The views that can move the clock and those that are late, each with the ``clock_ts`` that it met.
+
+    Only a *pioneer*, the first view to arrive for its second of event time, can move the clock. It comes with
+    the ``views`` of that second. All other views but those marked ``is_late`` stay out of the shuffle.
+    """
+    pioneers = materialize(
+        valid.groupBy("event_ts")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER, "user_id", "postcode")).alias("first"), F.count("*").alias("views"))
+        .select("first.*", "event_ts", "views", F.lit(False).alias("is_late"))
+    )
+    latecomers = materialize(
+        with_timing(valid, single_clock_schedule(pioneers, rules), rules)
+        .where(F.col("timing") == LATE)
+        .select(*ARRIVAL_ORDER, "postcode", "event_ts", F.lit(True).alias("is_late"))
+    )
+    return with_earlier(stack(pioneers, latecomers), [], [*ARRIVAL_ORDER, "is_late"], clock_ts=largest("event_ts"))
+
+
 def clock_jumps(valid: DataFrame, rules: WindowRules) -> DataFrame:
     """The views that moved the clock further ahead of their arrival than a window waits, with their victims."""
     advances = F.isnull("clock_ts") | (F.col("event_ts") > F.col("clock_ts"))
     is_jump = advances & (F.col("ahead_s") > rules.bound_s + rules.grace_s)
     # A jump and its victims meet in the group of the clock value that it set, so no join is needed.
     return (
-        replay_clock(valid, rules)
+        pioneers_and_latecomers(valid, rules)
         .withColumn("ahead_s", F.col("event_ts") - F.unix_seconds("arrived_at"))
         .withColumn("jump", F.when(is_jump, F.struct(*RECORD_KEY, "user_id", "postcode", "event_ts", "ahead_s")))
-        .where(is_jump | (F.col("timing") == LATE))
+        .where(is_jump | F.col("is_late"))
         .groupBy(F.coalesce("jump.event_ts", "clock_ts"))
-        .agg(F.max("jump").alias("culprit"), F.count_if(F.isnull("jump")).alias("late_views"))
+        .agg(F.max("jump").alias("culprit"), F.count_if("is_late").alias("late_views"))
         .where("culprit IS NOT NULL")
         .select("culprit.*", "late_views")
     )

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 from itertools import product
+from math import gcd
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from viewtally.config import WindowRules
 from viewtally.functions.times import MINUTE, floor_to
 from viewtally.operators.views import read_valid_views
-from viewtally.plans.lateness.clock import replay_clock
+from viewtally.plans.lateness.clock import pioneers_and_latecomers
 
 
 def sweep_settings(valid: DataFrame, candidates: Sequence[WindowRules]) -> DataFrame:
@@ -39,27 +40,24 @@ def sweep_settings(valid: DataFrame, candidates: Sequence[WindowRules]) -> DataF
 def _overdue_by_length(valid: DataFrame, lengths: list[int], delays: list[int]) -> DataFrame:
     """For each window length, a map from delay to the views, and their windows, that were at least so overdue.
 
-    A view is overdue by as much as the clock had passed its window's end. The clock is the same under
-    every setting, so it is replayed once.
+    A view is overdue by as much as the clock had passed its window's end. The clock is the same under every
+    setting, so it is replayed once, and only for the views that a setting stricter than all would call late.
     """
-    length_s = F.col("window_minutes") * MINUTE
+    strictest = WindowRules(gcd(*lengths), bound_s=min(delays), grace_s=0)
+    length_s, is_late = F.col("window_minutes") * MINUTE, F.col("is_late")
     overdue_s = F.col("clock_ts") - F.col("window_end_s")
 
-    def if_overdue(name: str) -> Column:
-        """Views that beat their window's end are on time under any setting, and all share one group."""
-        return F.when(overdue_s >= 0, F.col(name)).alias(name)
-
     def overdue_by(delay: int) -> Column:
         views = F.col(f"overdue_{delay}")
         return F.struct(F.sum(views).alias("views"), F.count_if(views > 0).alias("windows"))
 
     return (
-        replay_clock(valid)
+        pioneers_and_latecomers(valid, strictest)
         .withColumn("window_minutes", F.explode(F.lit(lengths)))
-        .withColumn("window_end_s", floor_to("event_ts", length_s) + length_s)
-        .groupBy("window_minutes", if_overdue("postcode"), if_overdue("window_end_s"))
+        .withColumn("window_end_s", F.when(is_late, floor_to("event_ts", length_s) + length_s))
+        .groupBy("window_minutes", F.when(is_late, F.col("postcode")), "window_end_s")
         .agg(
-            F.count("*").alias("views"),
+            F.sum("views").alias("views"),
             *(F.count_if(overdue_s >= delay).alias(f"overdue_{delay}") for delay in delays),
         )
         .groupBy("window_minutes")

@@ -23,6 +23,8 @@ STREAM_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A cached batch lives for seconds, and compressing it would double the cost of caching it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Let a small cached aggregate shrink to few partitions, or each batch writes a tiny file for every one.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
