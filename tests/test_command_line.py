@@ -14,6 +14,7 @@ from viewtally.options import chosen_options
 from viewtally.plans.counts.backfill import DailyCountTable
 from viewtally.plans.ingest.intake import STRICT_RULES
 from viewtally.sinks.lines import read_lines
+from viewtally.sources.tables import read_table
 
 
 @pytest.fixture
@@ -68,6 +69,19 @@ def test_count_with_a_settings_file_and_its_status(tmp_path, command, outputs, a
     assert f"viewtally_late_routed_count {len(late)}" in command("status", checkpoint).splitlines()
 
 
+def test_collected_outputs_can_be_corrected_to_the_true_counts(spark, tmp_path, command, outputs, awkward_dir):
+    command("count", "page_views", "--data-dir", awkward_dir, "--checkpoint", tmp_path / "job", *outputs)
+    # An unpublished file, made up for the test, as a crash would leave it.
+    (tmp_path / "counts" / "_staging" / "part.txt").write_text("cut")
+    tables, collector = str(tmp_path / "tables"), ["--checkpoint", tmp_path / "collector", "--deployment", "shop"]
+    for _ in range(2):
+        command("collect", "--data-dir", tables, *collector, *outputs[1:])
+
+    assert read_table(spark, tables, "count_log").count() == read_lines(spark, str(tmp_path / "counts")).count()
+    corrected = JOBS["late_correction_merge"](spark, tables).drop("deployment", "published_count", "late_count")
+    assert_matches_sql(corrected, awkward_dir, "postcode_minute_counts")
+
+
 def test_reload_under_other_rules(spark, tmp_path, command, outputs, awkward_dir, awkward_tables):
     command("reload", "--data-dir", awkward_dir, "--postcode-pattern", "QA1", *outputs)
     rejected = sum(not view.is_valid or view.postcode != "QA1" for view in awkward_tables["page_views"])

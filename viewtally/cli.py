@@ -16,6 +16,7 @@ from viewtally.session import build_session
 from viewtally.sources.broker import SECURITY_PROTOCOLS, Topic, send_records
 from viewtally.sources.registry import Registry
 from viewtally.sources.tables import read_table
+from viewtally.streaming.counting.collector import collect_outputs
 from viewtally.streaming.counting.live import live_count_job
 from viewtally.streaming.counting.metrics import record_metrics
 from viewtally.streaming.counting.progress import read_progress
@@ -72,6 +73,12 @@ def status(args: Namespace) -> None:
     print(read_progress(build_session(), args.checkpoint).as_metrics(), end="")
 
 
+def collect(args: Namespace) -> None:
+    """Add a count job's new files to the count_log and dead_letters tables."""
+    folders = OutputFolders(counts=args.counts, dead_letters=args.dead_letters)
+    collect_outputs(build_session(), folders, args.deployment, args.data_dir, args.checkpoint)
+
+
 def reload(args: Namespace) -> None:
     """Write the raw, count and dead-letter lines of the stored page views, with nothing late."""
     events = read_table(build_session(), args.data_dir, "page_views")
@@ -152,6 +159,12 @@ def _live_options(parser: ArgumentParser) -> None:
     add_options(parser, CountSettings)
 
 
+def _collect_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--counts", required=True, metavar="FOLDER")
+    parser.add_argument("--dead-letters", required=True, metavar="FOLDER")
+    parser.add_argument("--deployment", required=True, help="the name to file the lines under")
+
+
 def _reload_options(parser: ArgumentParser) -> None:
     add_options(parser, reload_views)
 
@@ -174,6 +187,7 @@ _COMMANDS = {
     count: [_stored_options, _output_options, _checkpoint_options, _count_options],
     live: [_broker_options, _output_options, _checkpoint_options, _live_options],
     status: [_checkpoint_options],
+    collect: [_stored_options, _checkpoint_options, _collect_options],
     reload: [_stored_options, _output_options, _reload_options],
     backfill: [_stored_options, _backfill_options],
     publish: [_stored_options, _broker_options, _publish_options],

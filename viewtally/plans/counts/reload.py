@@ -14,6 +14,9 @@ from viewtally.sinks.lines import publish_lines, read_lines
 from viewtally.sinks.parts import DEFAULT_LOAD, load_part
 from viewtally.sources.tables import read_table
 
+# Nobody waits for a reload's files, so they may be larger than a stream's: about 120 MB.
+LINES_PER_FILE = 1_000_000
+
 
 def reload_views(
     events: DataFrame,
@@ -28,8 +31,8 @@ def reload_views(
         (folders.counts, window_counts(valid_views(events, rules), window_minutes).select(count_line())),
         (folders.dead_letters, rejected_views(events, rules).hint("rebalance").select(event_line())),
     ]
-    part = load_part(load_id)
-    writes = [partial(publish_lines, lines.toDF("line_text"), folder, part) for folder, lines in outputs if folder]
+    publish = partial(publish_lines, part=load_part(load_id), lines_per_file=LINES_PER_FILE)
+    writes = [partial(publish, lines.toDF("line_text"), folder) for folder, lines in outputs if folder]
     run_together(events.sparkSession, *writes)
 
 
