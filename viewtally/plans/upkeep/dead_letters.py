@@ -9,7 +9,7 @@ from viewtally.functions.lines import event_line, parse_event_line
 from viewtally.functions.times import utc_day
 from viewtally.functions.validation import is_valid, verdict
 from viewtally.operators.decoding import OK, decode_dead_letters
-from viewtally.operators.frames import cached
+from viewtally.operators.frames import materialize
 from viewtally.session import new_run_folder, run_together
 from viewtally.sinks.keyed_table import DELETED, KeyedTable
 from viewtally.sources.tables import LINE_KEY, SCHEMAS, read_table
@@ -53,10 +53,9 @@ class DeadLetterReplay:
 
     def replay(self, dead_letters: DataFrame, now: datetime) -> None:
         """Repair times sent in milliseconds, publish the events that are valid at ``now`` and keep the rest."""
-        with cached(_repaired(dead_letters, now)) as letters:
-            recovered = letters.where("is_recovered")
-            records = recovered.withColumns({"record_key": F.col("postcode"), "payload": event_line()})
-            run_together(self.spark, lambda: self.topic.insert_new(records), lambda: self._update_quarantine(letters))
+        letters = materialize(_repaired(dead_letters, now))
+        records = letters.where("is_recovered").withColumns({"record_key": F.col("postcode"), "payload": event_line()})
+        run_together(self.spark, lambda: self.topic.insert_new(records), lambda: self._update_quarantine(letters))
 
     def published_events(self) -> DataFrame:
         """The events in the topic, each with the position of its letter."""

@@ -45,7 +45,7 @@ def compact_lines(
         )
     )
     plan = hours.select(*_HOUR_FOLDER, F.least("files_before", "files_needed").alias("file_count"))
-    arranged = split_into_files(lines.distinct(), plan, _HOUR_FOLDER, LINE_KEY)
+    arranged = split_into_files(lines.distinct(), plan, LINE_KEY)
     in_order = arranged.sortWithinPartitions(*_HOUR_FOLDER, *LINE_KEY)
     publish(spark, folder, part, in_order.write.partitionBy(*_HOUR_FOLDER).parquet)
 

@@ -1,0 +1,35 @@
+"""Text files whose names and contents the job chooses.
+
+Spark's own writer starts a new file on demand only by starting a new folder, which is slow for thousands
+of them. Here tasks write through PyArrow, which needs ``libhdfs`` on the executors to reach HDFS.
+"""
+
+import posixpath
+import uuid
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+
+from viewtally import storage
+
+
+def write_named_files(lines: DataFrame, folder: str) -> None:
+    """Write each ``line_text`` to its ``file_name`` below ``folder``. The caller keeps every file small.
+
+    A file is drafted in a hidden folder and then renamed, so a task that runs twice does no harm.
+    """
+    uri = storage.uri_of(lines.sparkSession, folder)
+
+    def write_file(file: pa.Table) -> pa.Table:
+        system, root = FileSystem.from_uri(uri)
+        draft, target = f"{root}/_drafts/{uuid.uuid4().hex}", f"{root}/{file['file_name'][0]}"
+        for path in (draft, target):
+            system.create_dir(posixpath.dirname(path))
+        with system.open_output_stream(draft) as output:
+            output.write("\n".join([*file["line_text"].to_numpy(), ""]).encode())
+        system.move(draft, target)
+        return pa.table({"written": [target]})
+
+    written = lines.groupBy("file_name").applyInArrow(write_file, "written string")
+    written.write.format("noop").mode("append").save()

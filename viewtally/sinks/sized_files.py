@@ -17,15 +17,15 @@ def files_needed(total_bytes: Column, max_file_bytes: int) -> Column:
     return F.greatest(F.ceil(total_bytes / (FILL * max_file_bytes)), F.lit(1))
 
 
-def split_into_files(rows: DataFrame, plan: DataFrame, folder: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """Shuffle ``rows`` so that each ``folder``'s rows lie in ``file_count`` tasks, which write one file each.
+def split_into_files(rows: DataFrame, plan: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` so that each folder's rows lie in ``file_count`` tasks, which write one file each.
 
-    ``plan`` holds the ``folder`` columns and ``file_count``, and has one match for each row on the columns
-    that the two share. It is read twice, so it should be cached or checkpointed. ``identity`` tells rows apart.
+    ``plan`` holds ``file_count`` and the columns that name a folder; it is read twice, so it should be
+    cached or checkpointed. ``identity`` tells rows apart. A busy folder gets as many tasks as files.
     """
-    plan_rows, most_files = plan.agg(F.count("*"), F.max("file_count")).first()
+    folder = plan.drop("file_count").columns
+    folder_count, most_files = plan.agg(F.count("*"), F.max("file_count")).first()
     tasks = max(most_files or 1, shuffle_width(rows.sparkSession))
     task = F.pmod(F.hash(*folder) + F.pmod(F.xxhash64(*identity), F.col("file_count")), F.lit(tasks))
-    shared = [name for name in plan.columns if name in rows.columns]
-    planned = rows.join(broadcast_if_small(plan, plan_rows), shared)
+    planned = rows.join(broadcast_if_small(plan, folder_count), folder)
     return planned.repartitionById(tasks, task.cast("int")).drop("file_count")

@@ -1,33 +1,62 @@
 """An archive whose files roll by age, idleness and size even when one batch holds a backlog of hours."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.config import RollingPolicy
-from viewtally.functions.lines import event_line_bytes
-from viewtally.functions.times import MICROS, plus_seconds, start_of
+from viewtally.functions.lines import event_line, event_line_bytes
+from viewtally.functions.times import HOUR, MICROS, hour_label, plus_seconds, start_of
+from viewtally.operators.frames import broadcast_if_small, cached
 from viewtally.operators.spans import with_chain_start
 from viewtally.session import new_run_folder
-from viewtally.sinks.lines import read_lines
+from viewtally.sinks.named_files import write_named_files
+from viewtally.sinks.parts import publish_in_subfolders
 from viewtally.sinks.sized_files import files_needed
 from viewtally.sources.streams import stream_table
+from viewtally.sources.tables import RECORD_KEY
 from viewtally.streaming.topics.archive import RawArchive
 
 
 class RollingArchive(RawArchive):
     """Cuts each batch into the files that a writer who had kept up with the arrivals would have closed.
 
-    A *span* of arrivals ends after ``max_idle_s`` without one, and at every multiple of ``max_age_s``. Each
-    span gets a sub-folder, ``span=<first>-<last>`` in epoch microseconds, and as many files as its size needs.
+    A *span* of arrivals ends after ``max_idle_s`` without one, and at every multiple of ``max_age_s``. It gets
+    as many files as its size needs, named ``<first>-<last>-<number>.txt`` by its arrivals in epoch microseconds.
     """
 
-    folder_levels = ("hour", "span")
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        steps_s = {"hour": HOUR, "period": self.rolling.max_age_s, "slot": self.rolling.max_idle_s}
+        events = batch.withColumns({name: start_of("arrived_at", step_s) for name, step_s in steps_s.items()})
+        file_name = F.concat("span", F.lit("-"), F.pmod(F.xxhash64(*RECORD_KEY), "file_count"), F.lit(".txt"))
+        with cached(self._span_of_each_slot(events)) as spans:
+            lines = events.join(broadcast_if_small(spans), list(steps_s)).select(
+                file_name.alias("file_name"), event_line().alias("line_text")
+            )
+            publish_in_subfolders(self.spark, self.folder, self.part_name(batch_id), partial(write_named_files, lines))
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        period, slot = start_of("arrived_at", self.rolling.max_age_s), start_of("arrived_at", self.rolling.max_idle_s)
-        return super().plan(stream).withColumns({"period": period, "slot": slot})
+    def files(self) -> DataFrame:
+        """The published files: their span, their size, and the limit that closed them."""
+        opened_at, last_at = _arrival_in_name(1), _arrival_in_name(2)
+        too_old_at = plus_seconds(start_of(opened_at, self.rolling.max_age_s), self.rolling.max_age_s)
+        too_idle_at = plus_seconds(last_at, self.rolling.max_idle_s)
+        was_split = F.count("*").over(Window.partitionBy(F.substring_index("file_name", "/", 2), opened_at)) > 1
+        return (
+            self.lines()
+            .groupBy(F.substring_index("file_path", "/", -3).alias("file_name"))
+            .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("file_bytes"))
+            .select(
+                "file_name",
+                opened_at.alias("opened_at"),
+                F.least(too_old_at, too_idle_at).alias("closed_at"),
+                F.when(was_split, "size").when(too_idle_at < too_old_at, "idle").otherwise("age").alias("closed_by"),
+                "line_count",
+                "file_bytes",
+            )
+        )
 
-    def plan_files(self, events: DataFrame) -> DataFrame:
+    def _span_of_each_slot(self, events: DataFrame) -> DataFrame:
         period = ["hour", "period"]
         slots = events.groupBy(*period, "slot").agg(
             F.min("arrived_at").alias("first_at"),
@@ -35,32 +64,17 @@ class RollingArchive(RawArchive):
             F.sum(event_line_bytes()).alias("bytes"),
         )
         in_span = Window.partitionBy(*period, "chain_start")
+        first, last = F.unix_micros("chain_start"), F.unix_micros(F.max("last_at").over(in_span))
         return with_chain_start(slots, period, "first_at", "last_at", self.rolling.max_idle_s * MICROS).select(
             *period,
             "slot",
-            F.concat_ws("-", F.unix_micros("chain_start"), F.unix_micros(F.max("last_at").over(in_span))).alias("span"),
+            F.format_string("hour=%s/%d-%d", hour_label("hour"), first, last).alias("span"),
             files_needed(F.sum("bytes").over(in_span), self.rolling.max_bytes).alias("file_count"),
         )
 
-    def files(self) -> DataFrame:
-        """The published files: their span, their size, and the limit that closed them."""
-        files = (
-            read_lines(self.spark, self.folder, "span")
-            .groupBy("span", F.substring_index("file_path", "/", -4).alias("file_name"))
-            .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("file_bytes"))
-        )
-        opened_at, last_at = (F.timestamp_micros(F.substring_index("span", "-", end).cast("bigint")) for end in (1, -1))
-        too_old_at = plus_seconds(start_of(opened_at, self.rolling.max_age_s), self.rolling.max_age_s)
-        too_idle_at = plus_seconds(last_at, self.rolling.max_idle_s)
-        was_split = F.count("*").over(Window.partitionBy("span")) > 1
-        return files.select(
-            "file_name",
-            opened_at.alias("opened_at"),
-            F.least(too_old_at, too_idle_at).alias("closed_at"),
-            F.when(was_split, "size").when(too_idle_at < too_old_at, "idle").otherwise("age").alias("closed_by"),
-            "line_count",
-            "file_bytes",
-        )
+
+def _arrival_in_name(which: int) -> Column:
+    return F.timestamp_micros(F.regexp_extract("file_name", r"/(-?\d+)-(-?\d+)-\d+\.txt\z", which).cast("bigint"))
 
 
 def timed_file_rolling(
