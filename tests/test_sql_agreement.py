@@ -1,4 +1,6 @@
-"""Every job that SQL can describe returns exactly what its SQL statement does."""
+"""Every job that SQL can describe returns exactly what its SQL statement does, by a plan that scales."""
+
+import re
 
 import pytest
 
@@ -6,7 +8,12 @@ from tests.compare import assert_matches_sql
 from viewtally.catalog import JOBS
 from viewtally.sql import has_sql
 
+STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|collect_list|collect_set"
+
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+def test_job_agrees_with_its_sql(spark, capsys, data_dir, name):
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, name)
+    result.explain()
+    assert not re.findall(STEPS_THAT_DO_NOT_SCALE, capsys.readouterr().out)

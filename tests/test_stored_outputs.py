@@ -4,6 +4,8 @@ import time
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
+
 from tests.by_hand import SECOND, View, decoded_views, in_arrival_order
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.failures import crash_after_output
@@ -77,11 +79,12 @@ def test_exports_count_what_they_withhold(spark, tmp_path, awkward_dir, awkward_
         assert report == {"written": decodable, "withheld": len(messages) - decodable}
 
 
-def test_archive_survives_a_crash(spark, tmp_path, awkward_dir, awkward_tables):
+@pytest.mark.parametrize("archive_type", [RawArchive, RollingArchive])
+def test_archive_survives_a_crash(spark, tmp_path, awkward_dir, awkward_tables, archive_type):
     folders = str(tmp_path / "raw"), str(tmp_path / "checkpoint")
     stream = Inbox(spark, tmp_path).add(*thirds(awkward_tables["page_views"]), [])
-    crash_after_output(RawArchive(spark, *folders), stream)
-    lines = RawArchive(spark, *folders).drain(stream).lines()
+    crash_after_output(archive_type(spark, *folders), stream)
+    lines = archive_type(spark, *folders).drain(stream).lines()
     assert_matches_sql(lines.drop("file_path"), awkward_dir, "raw_archive_stream")
 
 
