@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from viewtally.sources.tables import SCHEMAS
 from viewtally.sql import load_sql
 
 
@@ -23,10 +22,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run one of the library's SQL statements in DuckDB, over the stored tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(load_sql(statement)))
 
 

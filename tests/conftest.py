@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
-from viewtally.operators import ordered_scan
+from viewtally.operators import frames, joins, ordered_scan
 from viewtally.session import build_session
 
 
@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "ERROR",
+        # Recorded plans name the files that they scan in full.
+        "spark.sql.maxMetadataStringLength": "1000",
         # Results are in UTC whatever the session's zone; this one is not even a whole hour from it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -42,6 +44,14 @@ def _awkward_files(tmp_path_factory, awkward_tables) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables)
 
 
+@pytest.fixture
+def logins(monkeypatch) -> None:
+    """Logins for a broker and a registry, made up for the tests."""
+    for prefix in ("VIEWTALLY_BROKER", "VIEWTALLY_REGISTRY"):
+        monkeypatch.setenv(f"{prefix}_USERNAME", "nobody")
+        monkeypatch.setenv(f"{prefix}_PASSWORD", 'made-up"pass\\word')
+
+
 @pytest.fixture
 def small_blocks(monkeypatch) -> None:
     """Have ordered scans cut even a few rows into blocks, as they do with large tables."""
@@ -57,3 +67,14 @@ def awkward_dir(_awkward_files, small_blocks) -> str:
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_join(request, monkeypatch, spark) -> Iterator[str]:
+    """Run a test with the plans for small tables, and again with those for tables too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield request.param
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import smallest_connected
 from tests.compare import assert_same_rows, rows_of
-from viewtally.operators import frames
-from viewtally.operators.graphs import connected_components, stars_within_tasks
+from tests.watch import watching
+from viewtally.operators import frames, graphs, overlaps
+from viewtally.operators.graphs import connected_components, page_rank
+from viewtally.operators.joins import look_up
 from viewtally.operators.offsets import missing_offsets
 from viewtally.operators.ordered_scan import largest, latest, smallest, summed, with_earlier
 from viewtally.operators.overlaps import overlap_groups
@@ -62,18 +64,18 @@ def test_only_small_tables_are_marked_for_broadcast(spark):
     assert frames.broadcast_if_small(small) is not small
 
 
-@pytest.mark.parametrize("combined_first", [False, True])
-def test_components_of_long_chains_and_cycles(spark, combined_first):
+def test_components_of_long_chains_and_cycles(spark, any_join):
     scrambled = random.Random(0).sample(range(100, 160), 60)
     links = [*pairwise(range(60)), *pairwise(scrambled), (200, 201), (201, 202), (202, 200), (201, 200), (300, 300)]
     roots = smallest_connected({node for link in links for node in link}, links)
     edges = spark.createDataFrame(links, "a bigint, b bigint")
-    found = connected_components(stars_within_tasks(edges.repartition(3)) if combined_first else edges)
+    found = connected_components(edges)
     assert_same_rows(rows_of(found), [(node, root) for node, root in roots.items() if node != root])
 
 
 @pytest.mark.parametrize("max_narrow", [1, 3])
-def test_overlap_groups_with_members_that_are_everywhere(spark, max_narrow):
+def test_overlap_groups_with_members_that_are_everywhere(spark, monkeypatch, max_narrow):
+    monkeypatch.setattr(overlaps, "CLASSES_PER_PAGE", 5)
     rng = random.Random(max_narrow)
     sets = {f"s{n:02}": {-1, *rng.sample(range(600), rng.randrange(1, 12))} for n in range(50)}
     for crawler, reach in [(-2, 12), (-3, 8)]:
@@ -91,3 +93,36 @@ def test_overlap_groups_with_members_that_are_everywhere(spark, max_narrow):
     members = spark.createDataFrame(memberships, "set string, member bigint")
     groups = overlap_groups(frames.materialize(members), min_shared=2, min_percent=37, max_narrow=max_narrow)
     assert_same_rows(rows_of(groups), [(name, len(sets[name]), roots[name]) for name in sets])
+
+
+def test_thousands_of_unlinked_sets_with_shared_crawlers_are_not_paired(spark):
+    # Every set has one crawler of each of two kinds. Sets of 150 need three shared members, so none of them link.
+    shared = spark.range(3_000).selectExpr("string(id) AS set", "explode(array(-1 - id % 3, -10 - id % 5)) AS member")
+    small = spark.range(3_000).selectExpr("concat('s', id)", "explode(array(-100 - id % 3, -110 - id % 5))")
+    own = spark.range(3_000 * 148).selectExpr("string(id % 3000)", "id")
+    members = frames.materialize(shared.union(small).union(own))
+    with watching(spark) as work:
+        groups = rows_of(overlap_groups(members, min_shared=2, min_percent=2))
+    roots = {n: min(f"s{other}" for other in range(n, 3_000, 15)) for n in range(15)}
+    expected = [row for n in range(3_000) for row in ((str(n), 150, str(n)), (f"s{n}", 2, roots[n % 15]))]
+    assert_same_rows(groups, expected)
+    assert work.most_joined_rows() <= 12_000
+
+
+def test_a_lookup_spreads_a_hot_key(spark, any_join):
+    rows = spark.range(40_000).selectExpr("if(id % 10 = 0, nullif(id % 70, 0), 5) AS key", "id")
+    table = spark.range(50).selectExpr("id AS key", "string(id) AS name")
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        joined = rows_of(look_up(rows, table, ["key"], ["id"], "left").withColumn("task", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert_same_rows([row[:3] for row in joined], rows_of(rows.join(table, "key", "left")))
+    assert max(Counter(row[3] for row in joined).values()) < 30_000
+
+
+def test_page_rank_is_the_same_when_hubs_are_split(spark, monkeypatch, any_join):
+    monkeypatch.setattr(graphs, "EDGES_PER_PIECE", 2)
+    edges = [("hub", f"leaf{n}", n + 1) for n in range(4)] + [("leaf0", "hub", 7)]
+    scores = page_rank(spark.createDataFrame(edges, "source string, target string, weight long"), 1, damping=0.5)
+    assert_same_rows(rows_of(scores), [("hub", 0.26), *((f"leaf{n}", 0.17 + 0.01 * n) for n in range(4))])

@@ -1,13 +1,14 @@
 """Iterative graph algorithms on edge tables. Every iteration is checkpointed to the shared folder."""
 
-from collections.abc import Hashable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from viewtally.operators.frames import broadcast_if_small, materialize
-from viewtally.operators.groups import with_share
+from viewtally.operators.frames import broadcast_if_small, cached, materialize
+from viewtally.operators.joins import look_up
+from viewtally.session import shuffle_width
+
+# A hub's outgoing edges are split into pieces of about this many, and its score is sent to each.
+EDGES_PER_PIECE = 100_000
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -15,64 +16,44 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Scores sum to 1, so whatever is not passed along an edge, from damping and from nodes without outgoing
     edges alike, is known from one observed total and shared equally.
+    The edges are partitioned by source once; only scores move in an iteration.
     """
-    edges = with_share(edges, ["source"], "weight", "share")
-    names = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    nodes = materialize(names.withColumn("id", F.monotonically_increasing_id()))
+    edges = materialize(edges)
+    sent = edges.selectExpr("source AS node", "weight", "1 AS edges")
+    ends = sent.union(edges.selectExpr("target", "0", "0")).groupBy("node")
+    totals = ends.agg(F.expr("sum(weight) AS total"), F.expr(f"sum(edges) div {EDGES_PER_PIECE} + 1 AS pieces"))
+    nodes = materialize(totals.withColumn("id", F.monotonically_increasing_id()))
     node_count = nodes.count()
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    links = materialize(_numbered_links(edges, nodes))
-    scores = nodes.select("id", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        passed = Observation()
-        received = materialize(
-            links.join(broadcast_if_small(scores, node_count), "id")
-            .groupBy(F.col("target_id").alias("id"))
-            .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
-            .observe(passed, F.sum("score").alias("total"))
-        )
-        equal_share = (1 - passed.get["total"]) / node_count
-        scores = received.withColumn("score", F.col("score") + equal_share)
+    tasks = min(shuffle_width(edges.sparkSession), (edges.count() + node_count) // EDGES_PER_PIECE + 1)
+    by_source = materialize(_numbered_links(edges, nodes)).repartition(tasks, "id", "piece")
+    scores = nodes.select("id", "pieces", F.lit(1 / node_count).alias("score"))
+    with cached(by_source.sortWithinPartitions("id", "piece")) as links:
+        for _ in range(iterations):
+            passed = Observation()
+            copies = scores.selectExpr("id", "explode(sequence(0, pieces - 1)) AS piece", "score")
+            received = materialize(
+                links.join(broadcast_if_small(copies, node_count), ["id", "piece"])
+                .groupBy(F.col("target_id").alias("id"), "pieces")
+                .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
+                .observe(passed, F.sum("score").alias("total"))
+            )
+            equal_share = (1 - passed.get["total"]) / node_count
+            scores = received.withColumn("score", F.col("score") + equal_share)
     return nodes.join(scores, "id").select("node", "score")
 
 
 def _numbered_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges between node ids, clustered by target so that each iteration's sums shrink before their shuffle."""
-    numbered = (
-        edges.join(nodes.toDF("source", "id"), "source")
-        .join(nodes.toDF("target", "target_id"), "target")
-        .select("id", "target_id", "share")
+    """Edges from a ``piece`` of node ``id``, with their ``share`` of its score and their target's ``pieces``."""
+    targets = nodes.selectExpr("node AS target", "id AS target_id", "pieces")
+    from_ids = look_up(edges, nodes.withColumnRenamed("node", "source"), ["source"], ["target"]).selectExpr(
+        "id", "pmod(xxhash64(target), pieces) AS piece", "weight / total AS share", "target"
     )
     # A loop that carries nothing keeps nodes without incoming edges in every aggregate.
-    loops = nodes.selectExpr("id", "id AS target_id", "0D AS share")
-    return numbered.union(loops).hint("rebalance", "target_id")
-
-
-def stars_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace each task's edges by stars that connect the same nodes, without a shuffle.
-
-    Like a partial aggregate, this leaves ``connected_components`` fewer edges and shorter chains.
-    """
-
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, schema = {}, None
-
-        def root_of(node: Hashable) -> Hashable:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node], node = parents[parent], parent
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for ends in zip(*batch.to_pydict().values(), strict=True):
-                smaller, larger = sorted(map(root_of, ends))
-                parents[larger] = smaller
-        if parents:
-            yield pa.record_batch([list(parents), list(map(root_of, parents))], schema=schema)
-
-    return edges.mapInArrow(stars, edges.schema.toNullable())
+    loops = nodes.selectExpr("id", "0L AS piece", "0D AS share", "id AS target_id", "pieces")
+    return look_up(from_ids, targets, ["target"], ["id"]).drop("target").unionByName(loops)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -95,13 +76,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
-    return _downward(links.join(neighbourhoods.withColumnRenamed("node", "root"), "root").select("node", "smallest"))
+    around_roots = neighbourhoods.selectExpr("node AS root", "smallest")
+    return _downward(look_up(links, around_roots, ["root"], ["node"]).select("node", "smallest"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    return _downward(links.join(smallest, "node").select("root", "smallest").union(smallest))
+    smallest = materialize(links.groupBy("node").agg(F.min("root").alias("smallest")))
+    return _downward(look_up(links, smallest, ["node"], ["root"]).select("root", "smallest").union(smallest))
 
 
 def _downward(pairs: DataFrame) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.operators.frames import materialize
+from viewtally.operators.joins import look_up
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add each row's share of its group's total.
 
-    Unlike a window, the aggregate and join keep a large group spread over tasks.
+    Unlike a window, the aggregate and the lookup keep a large group spread over tasks.
     """
     rows = materialize(rows)
-    group_totals = rows.groupBy(*keys).agg(F.sum(value).alias("group_total"))
-    return rows.join(group_totals, list(keys)).selectExpr(*rows.columns, f"{value} / group_total AS {name}")
+    group_totals = materialize(rows.groupBy(*keys).agg(F.sum(value).alias("group_total")))
+    return look_up(rows, group_totals, keys, rows.columns).selectExpr(*rows.columns, f"{value} / group_total AS {name}")
 
 
 def most_viewed(counts: DataFrame, keys: Sequence[str], item: str, how_many: int) -> DataFrame:

@@ -20,15 +20,21 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Inner- or left-join ``rows`` to a ``table`` that has few rows for each key.
 
     A table that is measured to be small is broadcast. Otherwise each key's rows are salted by ``spread_by``,
     which should differ among them, and the table's rows are copied to just the salts in use. Both sides are
-    read twice, so anything costlier than a scan should be materialized first.
+    read twice, so anything costlier than a scan should be materialized first. A table of fixed-width columns
+    is not measured if ``most_rows``, a known bound on its rows, already shows that it is small.
     """
-    if fits_broadcast(table):
+    if (most_rows is not None and most_rows * ROW_BYTES <= MAX_BROADCAST_BYTES) or fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows.sparkSession))))
     salted_keys = [*keys, "_salt"]

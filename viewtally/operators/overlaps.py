@@ -2,22 +2,26 @@
 
 Two sets are linked if they share as many members as the smaller one *needs*. Most members are *narrow*:
 they lie in a few sets, and matching those costs a bounded number of rows per membership. A *wide* member,
-such as a crawler that visits every postcode, would pair all sets with each other. Two exact steps avoid that:
+such as a crawler that visits every postcode, would pair all sets with each other. Three exact steps avoid that:
 
-* Prefix filtering. A set that needs n shared members can put its n - 1 widest aside, as they cannot make
+* Classes. Sets with the same wide members are compared as one, under the smallest need among them.
+* Prefix filtering. A class that needs n shared members can put its n - 1 widest aside, as they cannot make
   a link alone. They are only looked up for partners that the other members have found.
-* Anchoring. A set with further wide members is first tested against the largest set that holds one of
-  them. Sets linked to the same anchor are in one group already and are not compared.
+* Anchoring. A class with further wide members is first tested against the largest class that holds one of
+  them. Classes linked to the same anchor are in one group already and are not compared.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.frames import materialize, stack
-from viewtally.operators.graphs import connected_components, stars_within_tasks
+from viewtally.operators.graphs import connected_components
+from viewtally.operators.joins import look_up
 from viewtally.operators.ordered_scan import summed, with_earlier
 
 MAX_NARROW_SETS = 32
+# The classes that hold one wide member are met in pages of about this many, which go to different tasks.
+CLASSES_PER_PAGE = 1_000
 
 _PAIR = ["set", "partner", "need"]
 
@@ -30,18 +34,14 @@ def overlap_groups(
     ``members`` holds distinct, materialized rows of ``set`` and ``member``. A link needs ``min_shared``
     members and ``min_percent`` of the smaller set. ``max_narrow`` affects only the cost.
     """
-    sizes = members.groupBy("set").agg(
-        F.expr("count(*) AS size"), F.expr(f"greatest({min_shared}, (count(*) * {min_percent} + 99) div 100) AS need")
-    )
-    degrees = members.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1")
-    shared = materialize(members.join(degrees, "member").join(sizes, "set"))
+    need = F.expr(f"greatest({min_shared}, (count(*) * {min_percent} + 99) div 100) AS need")
+    sizes = materialize(members.groupBy("set").agg(F.expr("count(*) AS size"), need))
+    degrees = materialize(members.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1"))
+    shared = materialize(look_up(look_up(members, degrees, ["member"], ["set"]), sizes, ["set"], ["member"]))
     narrow, wide = shared.where(f"degree <= {max_narrow}"), shared.where(f"degree > {max_narrow}")
-    matches = _larger_partners(narrow, narrow, ["member"])
-    if wide.isEmpty():
-        links = matches.groupBy(*_PAIR).count().where("count >= need")
-    else:
-        links = _links_with_wide_members(matches, wide, shared)
-    roots = connected_components(stars_within_tasks(links.select("set", "partner"))).withColumnRenamed("node", "set")
+    counted = _larger_partners(narrow, narrow, ["member"]).groupBy(*_PAIR).count()
+    links = counted.where("count >= need") if wide.isEmpty() else _links_with_wide_members(materialize(counted), wide)
+    roots = connected_components(links.select("set", "partner")).withColumnRenamed("node", "set")
     return sizes.join(roots, "set", "left").selectExpr("set", "size", "coalesce(root, set) AS root")
 
 
@@ -56,45 +56,64 @@ def _held_by_partner(lookups: DataFrame, holders: DataFrame) -> DataFrame:
     return lookups.join(holders.selectExpr("set AS partner", "member"), ["partner", "member"], "left_semi")
 
 
-def _links_with_wide_members(narrow_matches: DataFrame, wide: DataFrame, shared: DataFrame) -> DataFrame:
-    ranked = with_earlier(wide, ["set"], [F.negative("degree"), "member"], wider=summed(F.lit(1)))
+def _completed(counted: DataFrame, uncounted: DataFrame, wide: DataFrame) -> DataFrame:
+    """The ``counted`` pairs that are links, once the ``uncounted`` members are looked up for those that fall short."""
+    reserves = materialize(uncounted.groupBy("set").agg(F.count("*").alias("reserve")))
+    undecided = look_up(counted, reserves, ["set"], ["partner"]).where("count < need AND count + reserve >= need")
+    also_shared = _held_by_partner(undecided.join(uncounted.select("set", "member"), "set"), wide)
+    recounted = also_shared.groupBy(*_PAIR).agg((F.max("count") + F.count("*")).alias("count"))
+    return stack(counted, recounted).where("count >= need")
+
+
+def _links_with_wide_members(narrow_counts: DataFrame, wide: DataFrame) -> DataFrame:
+    """The links that have a narrow member, and enough of those that have none to connect the same sets.
+
+    A class is led by its smallest set. If the class's wide members link that to any set, they link it to all of
+    that set's class, and to all of its own. So such classes hang together, and their leaders carry their links.
+    """
+    signature = (F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(f"half{half}") for half in (0, 1))
+    signed = materialize(wide.groupBy("set", "size", "need").agg(*signature, F.count("*").alias("wide_members")))
+    leaders = materialize(signed.groupBy("half0", "half1").agg(F.expr("min(struct(size, set)).set AS partner")))
+    classes = materialize(look_up(signed, leaders, ["half0", "half1"], ["set"]))
+    leading = classes.where("set = partner")
+    between = materialize(_class_links(look_up(wide, leading.select("set"), ["set"], ["member"])))
+    linked = between.select(F.explode(F.array("set", "partner")).alias("partner"))
+    cohesive = materialize(stack(linked, leading.where("wide_members >= need").select("partner")).distinct())
+    return stack(_completed(narrow_counts, wide, wide), between, look_up(classes, cohesive, ["partner"], ["set"]))
+
+
+def _class_links(wide: DataFrame) -> DataFrame:
+    ranked = with_earlier(materialize(wide), ["set"], [F.negative("degree"), "member"], wider=summed(F.lit(1)))
     wide = materialize(ranked.withColumn("is_aside", F.expr("coalesce(wider, 0) < need - 1")))
-    anchored = materialize(_anchor_links(wide, shared))
-    counted = materialize(stack(narrow_matches, _matches_across_anchors(wide, anchored)).groupBy(*_PAIR).count())
-    return stack(anchored, counted, _with_members_put_aside(counted, wide)).where("count >= need")
+    anchored = materialize(_anchor_links(wide))
+    counted = materialize(_matches_across_anchors(wide, anchored).groupBy(*_PAIR).count())
+    return stack(anchored, _completed(counted, wide.where("is_aside"), wide))
 
 
-def _anchor_links(wide: DataFrame, shared: DataFrame) -> DataFrame:
+def _anchor_links(wide: DataFrame) -> DataFrame:
     """The sets that are linked to the largest holder of one of their wide members."""
-    largest_holders = wide.groupBy("member").agg(F.expr("max(struct(size, set)) AS holder"))
-    anchors = (
-        wide.where("NOT is_aside")
-        .join(largest_holders, "member")
+    largest = wide.groupBy("member").agg(F.expr("max(struct(size, set)) AS holder"))
+    holders = materialize(largest.selectExpr("member", "holder.size AS holder_size", "holder.set AS holder"))
+    anchors = materialize(
+        look_up(wide.where("NOT is_aside"), holders, ["member"], ["set"])
         .groupBy("set")
-        .agg(F.expr("max(holder).set AS partner"))
+        .agg(F.expr("max(struct(holder_size, holder)).holder AS partner"))
         .where("set != partner")
     )
-    return _held_by_partner(shared.join(anchors, "set"), shared).groupBy(*_PAIR).count().where("count >= need")
+    also_held = _held_by_partner(look_up(wide, anchors, ["set"], ["member"]), wide)
+    return also_held.groupBy(*_PAIR).count().where("count >= need")
 
 
 def _matches_across_anchors(wide: DataFrame, anchored: DataFrame) -> DataFrame:
     """Matches on wide members, between sets that are not yet known to be in one group."""
-    labelled = wide.join(anchored.select("set", "partner"), "set", "left").select(
-        *wide.columns, F.coalesce("partner", "set").alias("anchor")
-    )
+    page = F.expr(f"pmod(xxhash64(set), degree div {CLASSES_PER_PAGE} + 1) AS page")
+    with_anchors = look_up(wide, anchored.select("set", "partner"), ["set"], ["member"], "left")
+    labelled = materialize(with_anchors.select(*wide.columns, F.coalesce("partner", "set").alias("anchor"), page))
+    pages = materialize(labelled.select("member", "page").distinct())
+    probing = labelled.where("NOT is_aside").drop("page").withColumnRenamed("anchor", "own_anchor")
     probes = (
-        labelled.where("NOT is_aside")
-        .withColumnRenamed("anchor", "own_anchor")
-        .join(labelled.select("member", "anchor").distinct(), "member")
+        look_up(probing, pages, ["member"], ["set"])
+        .join(labelled.select("member", "page", "anchor").distinct(), ["member", "page"])
         .where("anchor != own_anchor")
     )
-    return _larger_partners(probes, labelled, ["member", "anchor"])
-
-
-def _with_members_put_aside(counted: DataFrame, wide: DataFrame) -> DataFrame:
-    """The full counts of the pairs that fall short, but that the members put aside could still link."""
-    aside = wide.where("is_aside").select("set", "member")
-    reserves = aside.groupBy("set").agg(F.count("*").alias("put_aside"))
-    undecided = counted.join(reserves, "set").where("count < need AND count + put_aside >= need")
-    also_shared = _held_by_partner(undecided.join(aside, "set"), wide)
-    return also_shared.groupBy(*_PAIR).agg((F.max("count") + F.count("*")).alias("count"))
+    return _larger_partners(probes, labelled, ["member", "page", "anchor"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.operators.frames import materialize
+from viewtally.operators.joins import look_up
 from viewtally.operators.overlaps import overlap_groups
 from viewtally.operators.views import read_valid_views
 
@@ -12,8 +13,8 @@ def catchment_areas(valid: DataFrame, min_users: int, min_percent: int) -> DataF
     """Each postcode with its area, which is named after its smallest postcode."""
     members = materialize(valid.selectExpr("postcode AS set", "user_id AS member").distinct())
     postcodes = materialize(overlap_groups(members, min_users, min_percent))
-    groups = postcodes.groupBy("root").agg(F.count("*").alias("group_size"))
-    return postcodes.join(groups, "root").selectExpr(
+    groups = materialize(postcodes.groupBy("root").agg(F.count("*").alias("group_size")))
+    return look_up(postcodes, groups, ["root"], ["set"]).selectExpr(
         "set AS postcode", "size AS audience_size", "root AS group_postcode", "group_size"
     )
 

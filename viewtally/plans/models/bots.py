@@ -12,6 +12,7 @@ from viewtally.functions.arrival import VISIT_ORDER
 from viewtally.functions.pages import path_of
 from viewtally.functions.times import MINUTE, start_of, utc_hour_of_day
 from viewtally.operators.frames import materialize
+from viewtally.operators.joins import look_up
 from viewtally.operators.ordered_scan import largest, with_earlier
 from viewtally.operators.views import read_valid_views
 from viewtally.sources.tables import read_table
@@ -91,10 +92,10 @@ def bot_scores(valid: DataFrame, reviews: DataFrame, test_from: datetime) -> Dat
 def counts_by_kind(valid: DataFrame, users: DataFrame, max_score: float) -> DataFrame:
     """Minute counts split between people and bots. A user's verdict goes before their score."""
     bots = users.where(F.coalesce("is_bot", F.col("bot_score") > max_score))
+    bots = materialize(bots.select("user_id", F.lit(True).alias("is_bot")))
+    minutes = valid.groupBy("postcode", start_of("event_time", MINUTE).alias("window_start"), "user_id")
     return (
-        valid.groupBy("postcode", start_of("event_time", MINUTE).alias("window_start"), "user_id")
-        .agg(F.count("*").alias("views"))
-        .join(bots.select("user_id", F.lit(True).alias("is_bot")), "user_id", "left")
+        look_up(minutes.agg(F.count("*").alias("views")), bots, ["user_id"], ["postcode", "window_start"], "left")
         .groupBy("postcode", "window_start")
         .agg(
             total(F.when(F.isnull("is_bot"), F.col("views"))).alias("human_views"),
