@@ -18,7 +18,7 @@ def store_audiences(valid: DataFrame, folder: str, load_id: str = DEFAULT_LOAD)
     """Store one sketch of the users of each page and day, so that their ids need not be kept."""
     page_days = page_visits(valid).groupBy("page", utc_day("event_time").alias("event_day"))
     sketches = page_days.agg(user_sketch().alias("users"))
-    publish(valid.sparkSession, folder, load_part(load_id), sketches.write.parquet)
+    publish(valid.sparkSession, folder, load_part(valid, [folder], load_id), sketches.write.parquet)
 
 
 def reach_to_date(spark: SparkSession, folder: str) -> DataFrame:

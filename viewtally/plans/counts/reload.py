@@ -31,7 +31,8 @@ def reload_views(
         (folders.counts, window_counts(valid_views(events, rules), window_minutes).select(count_line())),
         (folders.dead_letters, rejected_views(events, rules).hint("rebalance").select(event_line())),
     ]
-    publish = partial(publish_lines, part=load_part(load_id), lines_per_file=LINES_PER_FILE)
+    part = load_part(events, [folder for folder, _ in outputs if folder], load_id, window_minutes, rules)
+    publish = partial(publish_lines, part=part, lines_per_file=LINES_PER_FILE)
     writes = [partial(publish, lines.toDF("line_text"), folder) for folder, lines in outputs if folder]
     run_together(events.sparkSession, *writes)
 

@@ -27,7 +27,7 @@ def split_by_verdict(
     load_id: str = DEFAULT_LOAD,
 ) -> None:
     """Write valid views unchanged to one folder, and the others with their verdict to the quarantine."""
-    spark, part = events.sparkSession, load_part(load_id)
+    spark, part = events.sparkSession, load_part(events, [valid_folder, quarantine], load_id, rules)
     run_together(
         spark,
         lambda: publish(spark, valid_folder, part, events.where(is_valid(rules=rules)).write.parquet),

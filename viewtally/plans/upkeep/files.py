@@ -36,7 +36,7 @@ def compact_lines(
 
     An hour gets as many files as its text needs, but never more than it had.
     """
-    spark, part = lines.sparkSession, load_part(load_id)
+    spark, part = lines.sparkSession, load_part(lines, [folder], load_id, text_bytes_per_file)
     lines = lines.withColumns({"date": utc_day("committed_at"), "hour": utc_hour_of_day("committed_at")})
     hours = materialize(
         lines.groupBy(*_HOUR_FOLDER).agg(

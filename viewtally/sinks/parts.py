@@ -4,11 +4,12 @@ A part is written under ``_staging``, which readers ignore, and renamed into pla
 work after a failure finds the part there and leaves it alone, so nothing is ever overwritten or doubled.
 """
 
+import hashlib
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from viewtally import storage
 
@@ -21,8 +22,15 @@ DEFAULT_LOAD = "initial"
 _REPORT = "_report.json"
 
 
-def load_part(load_id: str) -> str:
-    """The part of one batch load. Repeating a load id changes nothing; new input needs a new id."""
+def load_part(source: DataFrame, folders: Iterable[str], load_id: str, *settings: object) -> str:
+    """The part that a batch load of ``source`` adds to ``folders``. Repeating a load changes nothing.
+
+    An id that was used there for other input files or ``settings`` is refused, as its part would be stale.
+    """
+    made_from = hashlib.sha256(repr((storage.input_sizes(source), settings)).encode()).hexdigest()
+    for folder in folders:
+        if storage.remember(source.sparkSession, f"{folder}/_loads/{load_id}.json", made_from) != made_from:
+            raise ValueError(f"load {load_id!r} in {folder} has other input or settings; use a new id or folder")
     return f"load={load_id}"
 
 

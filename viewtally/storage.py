@@ -6,8 +6,9 @@ Like Spark's own streaming checkpoints, they rely on renames being atomic.
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -15,12 +16,6 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def uri_of(spark: SparkSession, path: str) -> str:
-    """A path in full, with the scheme of its file system."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -40,9 +35,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
+def input_sizes(rows: DataFrame) -> dict[str, int]:
+    """The path and size of each file that ``rows`` are read from."""
+    return {path: size_in_bytes(rows.sparkSession, path) for path in sorted(map(unquote, rows.inputFiles()))}
+
+
+def set_modified_at(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    system, location = _locate(spark, path)
+    system.setTimes(location, epoch_ms, -1)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
