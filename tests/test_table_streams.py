@@ -1,6 +1,8 @@
 """Table streams reach the same result when rows come in several batches, with a crash and restarts."""
 
+import re
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,15 +12,10 @@ from tests.by_hand import SECOND, View, in_arrival_order
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.failures import crash_after_output
 from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at, write_rows
+from tests.watch import watching
 from viewtally.catalog import JOBS
 from viewtally.sources.registry import stored_schemas
-from viewtally.streaming.tables.counts import (
-    DeduplicatedCounts,
-    HourlyUsers,
-    SlidingCounts,
-    TwoTopicCounts,
-    two_topic_counts_stream,
-)
+from viewtally.streaming.tables.counts import DeduplicatedCounts, SlidingCounts, TwoTopicCounts, two_topic_counts_stream
 from viewtally.streaming.tables.faults import RejectedViews
 from viewtally.streaming.tables.leaders import FloodAlerts, TopPostcodes
 from viewtally.streaming.tables.service import LatestCounts, MetricRollup
@@ -50,23 +47,31 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, awkward_dir, awkwar
     assert_matches_sql(job.result(), awkward_dir, statement)
 
 
-@pytest.mark.parametrize(
-    ("job_type", "settings", "count", "keys_per_view"),
-    [
-        (SlidingCounts, {"window_minutes": 1}, "view_count", 1),
-        (DeduplicatedCounts, {}, "view_count", 1),
-        (HourlyUsers, {}, "view_count", 1),
-        (TopPostcodes, {}, "view_count", 2),
-        (FloodAlerts, {"min_views": 1}, "user_views", 2),
-    ],
-)
-def test_a_horizon_bounds_the_state_and_keeps_the_table(spark, tmp_path, job_type, settings, count, keys_per_view):
-    old, new, too_late = views_at(0, 20_000, 1)
-    job = job_type(spark, str(tmp_path / "job"), horizon_s=7_200, **settings)
-    inbox = Inbox(spark, tmp_path)
-    job.drain(inbox.add([old, new])).drain(inbox.add([too_late]))
-    assert rows_of(job.result().select(count)) == [(1,), (1,)]
-    assert spark.read.format("statestore").load(f"{job.checkpoint}/query").count() == keys_per_view
+@pytest.mark.parametrize("job_type", [DeduplicatedCounts, UserSessions, partial(FloodAlerts, min_views=1)])
+def test_a_years_stale_view_costs_only_its_own_day(spark, tmp_path, job_type):
+    stale_s = -1_000 * 86_400
+    job, inbox = job_type(spark, str(tmp_path / "job")), Inbox(spark, tmp_path)
+    job.batches_per_compaction = 2
+    job.drain(inbox.add(views_at(stale_s, *range(-5 * 86_400, 1, 86_400))))
+    with watching(spark) as work:
+        job.drain(inbox.add(views_at(stale_s + 1, 1)))
+
+    touched = {"day=2022-07-03", "day=2025-03-29"}
+    assert set(re.findall(r"day=[\d-]+", " ".join(work.scans_of(job.table.folder)))) == touched
+    assert {path.name for path in Path(job.table.folder).glob("*-complete/day=*")} == touched
+    views = "user_views" if "user_views" in job.result().columns else "view_count"
+    assert sorted(rows_of(job.result().select(views))) == [(1,)] * 5 + [(2,)] * 2
+
+
+def test_a_batch_writes_only_the_counters_that_it_changes_and_expired_days_go(spark, tmp_path):
+    def visits(day, *users):
+        return [View(0, user, (START + day * 86_400) * SECOND, user, "QA1", None, START) for user in users]
+
+    job, inbox = UserCounters(spark, str(tmp_path / "job")), Inbox(spark, tmp_path)
+    job.drain(inbox.add(visits(0, *range(50)), visits(0, 7)))
+    assert spark.read.parquet(f"{job.table.folder}/version={1:012d}").select("view_count").collect() == [(2,)]
+    assert [row.user_id for row in job.drain(inbox.add(visits(2, 8))).table.read().collect()] == [8]
+    assert {path.name for path in Path(job.table.folder).glob("*/day=*")} == {"day=2025-03-31"}
 
 
 def test_a_long_run_compacts_its_table(spark, tmp_path, awkward_dir, awkward_tables):

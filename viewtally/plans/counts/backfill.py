@@ -1,84 +1,69 @@
 """The minute-count table, built in daily loads that may amend earlier days."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import DAY, first_second, utc_day
-from viewtally.functions.validation import is_valid
-from viewtally.operators.views import rejected_views, valid_views, window_counts
+from viewtally.functions.times import DAY, MINUTE, first_second, start_of, utc_day
+from viewtally.operators.frames import cached
+from viewtally.operators.views import rejected_views, valid_views
 from viewtally.session import new_run_folder, run_together
 from viewtally.sinks.keyed_table import KeyedTable
-from viewtally.sinks.parts import publish
-from viewtally.sources.tables import read_table
+from viewtally.sources.tables import RECORD_KEY, SCHEMAS, read_table
 
-_KEYS = ["event_day", "postcode", "window_start"]
-_SCHEMA = "postcode string, window_start timestamp, view_count bigint, load_days array<date>, event_day date"
+_KEYS = ["postcode", "window_start", "load_day"]
+_SCHEMA = "postcode string, window_start timestamp, load_day timestamp, view_count bigint"
 
 
 class DailyCountTable:
-    """Minute counts stored by event day and loaded by arrival day, once that day is complete.
+    """Minute counts stored by event day and loaded by arrival day.
 
-    Each row lists the loads that it includes, and a load is stored whole or not at all. Loads may therefore
-    come in any order, be interrupted and be repeated.
+    The table holds each load's share of a window, and a load replaces its own shares, all at once or not at all.
+    Loads may therefore come in any order, be interrupted, and be repeated, also after their day has gained views.
     """
 
     def __init__(self, spark: SparkSession, folder: str, quarantine: str) -> None:
         self.spark = spark
-        self.table = KeyedTable(spark, folder, _SCHEMA, _KEYS, stored_by=["event_day"])
-        self.quarantine = quarantine
+        self.table = KeyedTable(spark, folder, _SCHEMA, _KEYS, stored_by="window_start")
+        rejected = f"{SCHEMAS['page_views']}, verdict string"
+        self.quarantine = KeyedTable(spark, quarantine, rejected, ["arrived_at", *RECORD_KEY], stored_by="arrived_at")
 
     def backfill(self, events: DataFrame, days: Iterable[date] | None = None) -> None:
         """Load the given arrival days, or all of them. Days without arrivals are passed over."""
         chosen = None if days is None else list(days)
-        touched = event_days_by_arrival_day(_arrived_on(events, min(chosen), max(chosen)) if chosen else events)
-        for day in touched if chosen is None else chosen:
-            if day in touched:
-                self.load(events, day, touched[day])
-
-    def load(self, events: DataFrame, day: date, event_days: Sequence[date]) -> None:
-        """Merge the valid views that arrived on ``day`` into their ``event_days``, and quarantine the others."""
-        arrivals = _arrived_on(events, day, day)
-        rejected = rejected_views(arrivals).hint("rebalance")
-        run_together(
-            self.spark,
-            lambda: self.table.upsert(self._merged(window_counts(valid_views(arrivals)), day, event_days)),
-            lambda: publish(self.spark, self.quarantine, f"load_day={day}", rejected.write.parquet),
-        )
+        if chosen == []:
+            return
+        if chosen:
+            events = _arrived_on(events, min(chosen), max(chosen)).where(utc_day("arrived_at").isin(chosen))
+        staged = self.stage(events)
+        for day in chosen or staged.days():
+            self.load(staged.read(days=[day]))
+
+    def stage(self, events: DataFrame) -> KeyedTable:
+        """Quarantine the invalid events and count the others by arrival day, in one scan each however many days."""
+        staged = KeyedTable(self.spark, new_run_folder(self.spark, "daily_counts"), _SCHEMA, _KEYS, "load_day")
+        minute, day = start_of("event_time", MINUTE), start_of("arrived_at", DAY)
+        counts = valid_views(events).groupBy("postcode", minute, day).count().toDF(*staged.columns)
+        with cached(counts), cached(rejected_views(events)) as rejected:
+            run_together(self.spark, lambda: staged.upsert(counts), lambda: self.quarantine.insert_new(rejected))
+        return staged
+
+    def load(self, shares: DataFrame) -> None:
+        """Store those of one day's staged counts that differ. Other event days are neither read nor written."""
+        self.table.upsert(shares.join(self.table.read_touched(shares, _KEYS), shares.columns, "left_anti"))
 
     def read(self) -> DataFrame:
         """Each window's count, with the number and the latest of the loads that it came from."""
-        return self.table.read().select(
-            "postcode",
-            "window_start",
-            "event_day",
-            "view_count",
-            F.size("load_days").cast("bigint").alias("load_count"),
-            F.array_max("load_days").alias("last_load_day"),
-        )
-
-    def _merged(self, counts: DataFrame, day: date, event_days: Sequence[date]) -> DataFrame:
-        """The rows that a load changes. The folders of other event days are neither read nor written."""
-        stored = self.table.read(F.col("event_day").isin(*event_days)).withColumnRenamed("view_count", "stored_count")
-        earlier_loads = F.coalesce("load_days", F.array())
-        return (
-            counts.withColumn("event_day", utc_day("window_start"))
-            .join(stored, _KEYS, "left")
-            .where(~F.array_contains(earlier_loads, day))
-            .withColumn("view_count", F.col("view_count") + F.zeroifnull("stored_count"))
-            .withColumn("load_days", F.array_append(earlier_loads, day))
+        windows = self.table.read().groupBy("postcode", "window_start", utc_day("window_start").alias("event_day"))
+        return windows.agg(
+            F.sum("view_count").alias("view_count"),
+            F.count("*").alias("load_count"),
+            utc_day(F.max("load_day")).alias("last_load_day"),
         )
 
 
-def event_days_by_arrival_day(events: DataFrame) -> dict[date, list[date]]:
-    """The arrival days in order, each with the event days of its valid views. The calendar bounds both."""
-    event_day = F.when(is_valid(), utc_day(F.timestamp_seconds("event_ts")))
-    pairs = events.select(utc_day("arrived_at").alias("arrival_day"), event_day.alias("event_day")).distinct()
-    return dict(sorted(pairs.groupBy("arrival_day").agg(F.collect_list("event_day")).collect()))
-
-
 def _arrived_on(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Written as a range of ``arrived_at``, which the scan can use to skip other days."""
     start = F.timestamp_seconds(F.lit(first_second(first_day)))
@@ -91,7 +76,7 @@ def daily_count_backfill(spark: SparkSession, data_dir: str, work_dir: str | Non
     work_dir = work_dir or new_run_folder(spark, "daily_count_backfill")
     events = read_table(spark, data_dir, "page_views")
     counts = DailyCountTable(spark, f"{work_dir}/counts", f"{work_dir}/quarantine")
-    loads = list(event_days_by_arrival_day(events).items())
-    for day, event_days in loads + loads[:1]:
-        counts.load(events, day, event_days)
+    staged = counts.stage(events)
+    for day in staged.days() + staged.days()[:1]:
+        counts.load(staged.read(days=[day]))
     return counts.read()

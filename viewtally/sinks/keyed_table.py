@@ -1,35 +1,44 @@
 """A Parquet table that takes upserts without rewriting what it holds."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtally import storage
-from viewtally.operators.frames import empty_frame
-from viewtally.sinks.parts import publish
+from viewtally.functions.times import first_second, utc_day
+from viewtally.operators.frames import empty_frame, stack
+from viewtally.sinks.parts import publish, read_report
 
 DELETED = "is_deleted"
 _COMPLETE = "-complete"
+# For each day's sub-folder, the parts that hold its live versions. A table without days has the one sub-folder "".
+Layout = Mapping[str, Sequence[str]]
 
 
 class KeyedTable:
     """Each version is a write-once part holding only changed rows; readers take a key's latest row.
 
-    An upsert therefore costs as much as its changes, and repeating a version changes nothing.
-    One job at a time writes a table.
+    An upsert therefore costs as much as its changes, and repeating a version changes nothing. With ``stored_by``,
+    a timestamp among the keys, each UTC day has its own sub-folders, which are read and compacted apart from the
+    others. One job at a time writes a table.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], stored_by: Sequence[str] = ()
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], stored_by: str | None = None
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
-        self.stored_by = list(stored_by)
+        self.stored_by = stored_by
+        self._contents: dict[str, dict[str, str]] = {}
+        self._written_here: set[str] = set()
 
     def is_empty(self) -> bool:
         """Whether no version has been written yet."""
@@ -38,49 +47,111 @@ class KeyedTable:
     def has(self, version: int) -> bool:
         return storage.exists(self.spark, f"{self.folder}/{_part(version)}")
 
-    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that meet ``where`` and agree with some row of ``matching``.
+    def days(self) -> list[date]:
+        """The days that have rows, in order."""
+        return sorted(map(_day_of, self._layout()))
 
-        Both narrow the scan before versions are compared, so once they hold for a key they must hold for
+    def read(
+        self, where: Column | None = None, matching: DataFrame | None = None, days: Collection[date] | None = None
+    ) -> DataFrame:
+        """The current rows, or those of some ``days`` that meet ``where`` and agree with some row of ``matching``.
+
+        All three narrow the scan before versions are compared, so once they hold for a key they must hold for
         all its later versions, as conditions on key columns do.
         """
-        parts = self._live_parts()
-        if not parts:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean, version string")
-        rows = reader.option("basePath", self.folder).parquet(*(f"{self.folder}/{part}" for part in parts))
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(parts) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        layout = {name: parts for name, parts in self._layout().items() if days is None or _day_of(name) in days}
+        revised = {name: parts for name, parts in layout.items() if len(parts) > 1}
+        rows = self._scan({name: layout[name] for name in layout.keys() - revised.keys()}, where, matching)
+        if revised:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            rows = stack(rows, self._scan(revised, where, matching).withColumn("age", age).where("age = 1"))
         return rows.where(f"{DELETED} IS NOT TRUE").select(*self.columns)
 
+    def read_touched(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that agree with some of ``rows`` in the keys ``on``. Only the days of ``rows`` are read."""
+        if self.stored_by is None or self.is_empty():
+            return self.read(matching=rows.select(*on))
+        instant = F.col(self.stored_by)
+        earliest, where = dict(rows.groupBy(utc_day(instant)).agg(F.min(F.unix_seconds(instant))).collect()), None
+        if earliest and self.stored_by in on:
+            # Most rows belong to the end of the last day, so the scan can skip the row groups before that.
+            last_day, first_s = max(earliest.items())
+            day_start, first = (F.timestamp_seconds(F.lit(second)) for second in (first_second(last_day), first_s))
+            where = (instant < day_start) | (instant >= first)
+        return self.read(where, rows.select(*on), earliest)
+
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace one row per key, as ``version`` or else as the next one.
 
-        A row whose optional ``is_deleted`` column is true removes its key.
+        A row whose optional ``is_deleted`` column is true removes its key. A table with days samples the changes
+        to sort them into files, so what is costly about them should be cached.
         """
-        self._publish(changes, _part(self._latest_version() + 1 if version is None else version))
+        part = _part(self._latest_version() + 1 if version is None else version)
+        if publish(self.spark, self.folder, part, partial(self._write, changes)):
+            self._written_here.add(part)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Insert the rows whose keys the table does not hold yet."""
-        self.upsert(rows.join(self.read().select(*self.keys), self.keys, "left_anti"))
+        stored = self.read_touched(rows, self.keys) if self.stored_by else self.read()
+        self.upsert(rows.join(stored.select(*self.keys), self.keys, "left_anti"))
 
-    def compact(self) -> None:
-        """Fold all versions into one part. Readers skip the older ones, which may then be retired."""
-        if len(self._live_parts()) > 1:
-            self._publish(self.read(), _part(self._latest_version()) + _COMPLETE)
+    def compact(self, first_day: date | None = None) -> None:
+        """Fold the versions of each day that has several, and drop the days before ``first_day``.
 
-    def _publish(self, rows: DataFrame, part: str) -> None:
+        The new part lists where every day now lies, so readers skip what it replaces, which may then be retired.
+        Files of dropped days that this object wrote are removed at once.
+        """
+        layout = self._layout()
+        dropped = {name for name in layout if first_day and _day_of(name) < first_day}
+        settled = {name: parts[0] for name, parts in layout.items() if len(parts) == 1 and name not in dropped}
+        revised = layout.keys() - settled.keys() - dropped
+        part = _part(self._latest_version()) + _COMPLETE
+
+        def write(path: str) -> dict[str, str]:
+            self._write(self.read(days=set(map(_day_of, revised)) if self.stored_by else None), path)
+            return settled | dict.fromkeys(self._sub_folders(path), part)
+
+        if (dropped or len(self._live_parts()) > 1) and publish(self.spark, self.folder, part, write):
+            for name in dropped:
+                for own in self._written_here.intersection(layout[name]):
+                    storage.remove_own(self.spark, f"{self.folder}/{own}/{name}")
+            self._written_here = self._written_here.intersection(settled.values()) | {part}
+
+    def _scan(self, layout: Layout, where: Column | None, matching: DataFrame | None) -> DataFrame:
+        schema = f"{self.schema}, {DELETED} boolean, version string"
+        paths = [f"{self.folder}/{part}/{name}" for name, parts in layout.items() for part in parts]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        rows = rows if where is None else rows.where(where)
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.select(*self.columns, *({DELETED} & set(rows.columns)))
-        if self.stored_by:
-            rows = rows.hint("rebalance", *self.stored_by)
-        publish(self.spark, self.folder, part, rows.write.partitionBy(*self.stored_by).parquet)
+        if self.stored_by is None:
+            rows.write.parquet(path)
+            return
+        in_time = rows.withColumn("day", utc_day(self.stored_by)).repartitionByRange(self.stored_by, *self.keys)
+        in_time.sortWithinPartitions("day", self.stored_by).write.partitionBy("day").parquet(path)
+
+    def _layout(self) -> Layout:
+        self._contents = {part: self._contents.get(part) or self._contents_of(part) for part in self._live_parts()}
+        layout = defaultdict(list)
+        for contents in self._contents.values():
+            for name, holder in contents.items():
+                layout[name].append(holder)
+        return layout
+
+    def _contents_of(self, part: str) -> dict[str, str]:
+        if part.endswith(_COMPLETE):
+            return read_report(self.spark, self.folder, part)
+        return dict.fromkeys(self._sub_folders(f"{self.folder}/{part}"), part)
+
+    def _sub_folders(self, path: str) -> list[str]:
+        return storage.list_names(self.spark, path) if self.stored_by else [""]
 
     def _live_parts(self) -> list[str]:
+        """The last compaction and the versions since."""
         parts = storage.list_names(self.spark, self.folder)
         first = max((index for index, part in enumerate(parts) if part.endswith(_COMPLETE)), default=0)
         return parts[first:]
@@ -92,3 +163,7 @@ class KeyedTable:
 
 def _part(version: int) -> str:
     return f"version={version:012d}"
+
+
+def _day_of(sub_folder: str) -> date:
+    return date.fromisoformat(sub_folder.removeprefix("day="))

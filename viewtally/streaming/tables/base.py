@@ -15,8 +15,8 @@ from viewtally.streaming.job import StreamJob, advance_state
 class TableStream(StreamJob):
     """Upserts the rows that a streaming aggregate updates. Table and checkpoint both live in ``folder``.
 
-    Aggregates combine rows before their shuffle, so a hot key costs one row per task. By default no row
-    is too late, so state grows with the number of keys; see ``with_horizon``.
+    Aggregates combine rows before their shuffle, so a hot key costs one row per task. No row is ever
+    too late, so state grows with the number of keys.
     """
 
     output_mode = "update"
@@ -24,10 +24,11 @@ class TableStream(StreamJob):
     batches_per_compaction = 360
     schema: ClassVar[str]
     keys: ClassVar[Sequence[str]]
+    stored_by: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, f"{folder}/checkpoint")
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys, self.stored_by)
 
     def result(self) -> DataFrame:
         """The table as its readers see it."""
@@ -51,7 +52,10 @@ class TableStream(StreamJob):
 
 
 class MergingStream(TableStream):
-    """A table stream whose changes depend on the rows that the table already holds."""
+    """A table stream whose changes depend on the rows that the table already holds.
+
+    The table is stored by day, so a batch reads, and later compacts, only the days that it touches.
+    """
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         """Reduce a batch to what ``changes`` needs. This is computed once."""
@@ -65,29 +69,11 @@ class MergingStream(TableStream):
         with cached(self.summarise(batch)) as summary:
             self.table.upsert(self.changes(summary), batch_id)
 
-    def since_earliest(self, rows: DataFrame, instant: str, stored_instant: str, margin_s: int = 0) -> Column | None:
-        """A filter that lets the table's scan skip everything older than the earliest of ``rows``."""
-        if self.table.is_empty():
-            return None
-        (earliest_s,) = rows.agg(F.min(F.unix_seconds(instant))).first()
-        if earliest_s is None:
-            return F.lit(False)
-        return F.col(stored_instant) >= F.timestamp_seconds(F.lit(earliest_s - margin_s))
-
-    def combined(self, partials: DataFrame, instant: str, aggregates: Sequence[Column]) -> DataFrame:
-        """Partial rows, one per key, combined with the stored rows of their keys. ``instant`` is one of the keys."""
+    def combined(self, partials: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+        """Partial rows, one per key, combined with the stored rows of their keys."""
         if self.table.is_empty():
             return partials
-        stored = self.table.read(self.since_earliest(partials, instant, instant), partials.select(*self.keys))
-        return partials.unionByName(stored).groupBy(*self.keys).agg(*aggregates)
-
-
-def with_horizon(stream: DataFrame, time_key: str, horizon_s: int | None) -> DataFrame:
-    """Bound the state of an aggregate that groups by ``time_key``, at the price of ignoring very late rows.
-
-    Keys more than ``horizon_s`` behind the newest leave the state store. Their rows stay in the table as they are.
-    """
-    return stream if horizon_s is None else stream.withWatermark(time_key, f"{horizon_s} seconds")
+        return partials.unionByName(self.table.read_touched(partials, self.keys)).groupBy(*self.keys).agg(*aggregates)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

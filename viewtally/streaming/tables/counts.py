@@ -16,7 +16,7 @@ from viewtally.operators.views import valid_views
 from viewtally.session import new_run_folder
 from viewtally.sources.registry import stored_schemas
 from viewtally.sources.streams import stream_table
-from viewtally.streaming.tables.base import MergingStream, TableStream, first_sightings, with_horizon
+from viewtally.streaming.tables.base import MergingStream, TableStream, first_sightings
 
 
 class SlidingCounts(TableStream):
@@ -25,21 +25,13 @@ class SlidingCounts(TableStream):
     schema = "postcode string, window_start timestamp, window_end timestamp, view_count bigint"
     keys = ("postcode", "window_start")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        window_minutes: int = 5,
-        slide_minutes: int = 1,
-        horizon_s: int | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, window_minutes: int = 5, slide_minutes: int = 1) -> None:
         super().__init__(spark, folder)
         self.window = F.window("event_time", f"{window_minutes} minutes", f"{slide_minutes} minutes")
-        self.horizon_s = horizon_s
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return (
-            with_horizon(valid_views(stream), "event_time", self.horizon_s)
+            valid_views(stream)
             .groupBy("postcode", self.window)
             .agg(F.count("*").alias("view_count"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -47,23 +39,16 @@ class SlidingCounts(TableStream):
 
 
 class DeduplicatedCounts(MergingStream):
-    """Minute counts of distinct events. The state store remembers every event, however long ago it came.
-
-    With a horizon it remembers only the recent ones, and any row from beyond it is taken for a duplicate.
-    """
+    """Minute counts of distinct events. The state store remembers every event, however long ago it came."""
 
     schema = "postcode string, window_start timestamp, view_count bigint, row_count bigint"
     keys = ("postcode", "window_start")
-
-    def __init__(self, spark: SparkSession, folder: str, horizon_s: int | None = None) -> None:
-        super().__init__(spark, folder)
-        self.horizon_s = horizon_s
+    stored_by = "window_start"
 
     def plan(self, stream: DataFrame) -> DataFrame:
         views = valid_views(stream).select("user_id", "postcode", "webpage", "event_time")
-        events = first_sightings(with_horizon(views, "event_time", self.horizon_s))
         return stack(
-            events.selectExpr("postcode", "event_time", "1 AS view_count"),
+            first_sightings(views).selectExpr("postcode", "event_time", "1 AS view_count"),
             views.selectExpr("postcode", "event_time", "1 AS row_count"),
         )
 
@@ -72,7 +57,7 @@ class DeduplicatedCounts(MergingStream):
         return batch.groupBy("postcode", minute).agg(*totals("view_count", "row_count"))
 
     def changes(self, summary: DataFrame) -> DataFrame:
-        return self.combined(summary, "window_start", totals("view_count", "row_count"))
+        return self.combined(summary, totals("view_count", "row_count"))
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(*self.keys, "view_count", "row_count - view_count AS duplicates_dropped")
@@ -84,17 +69,9 @@ class HourlyUsers(TableStream):
     schema = "postcode string, hour_start timestamp, view_count bigint, approx_users bigint"
     keys = ("postcode", "hour_start")
 
-    def __init__(self, spark: SparkSession, folder: str, horizon_s: int | None = None) -> None:
-        super().__init__(spark, folder)
-        self.horizon_s = horizon_s
-
     def plan(self, stream: DataFrame) -> DataFrame:
-        views = valid_views(stream).withColumn("hour_start", start_of("event_time", HOUR))
-        return (
-            with_horizon(views, "hour_start", self.horizon_s)
-            .groupBy("postcode", "hour_start")
-            .agg(F.count("*").alias("view_count"), F.hll_sketch_estimate(user_sketch()).alias("approx_users"))
-        )
+        windows = valid_views(stream).groupBy("postcode", start_of("event_time", HOUR).alias("hour_start"))
+        return windows.agg(F.count("*").alias("view_count"), F.hll_sketch_estimate(user_sketch()).alias("approx_users"))
 
 
 class TwoTopicCounts(TableStream):
@@ -138,32 +115,23 @@ class TwoTopicCounts(TableStream):
 
 
 def sliding_counts_stream(
-    spark: SparkSession,
-    data_dir: str,
-    window_minutes: int = 5,
-    slide_minutes: int = 1,
-    horizon_s: int | None = None,
-    work_dir: str | None = None,
+    spark: SparkSession, data_dir: str, window_minutes: int = 5, slide_minutes: int = 1, work_dir: str | None = None
 ) -> DataFrame:
     """Each postcode's views over five minutes, for a window starting at every minute."""
     work_dir = work_dir or new_run_folder(spark, "sliding_counts")
-    job = SlidingCounts(spark, work_dir, window_minutes, slide_minutes, horizon_s)
+    job = SlidingCounts(spark, work_dir, window_minutes, slide_minutes)
     return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 
-def deduplicated_counts_stream(
-    spark: SparkSession, data_dir: str, horizon_s: int | None = None, work_dir: str | None = None
-) -> DataFrame:
+def deduplicated_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Minute counts without resent events, so that producer restarts do not inflate them."""
-    job = DeduplicatedCounts(spark, work_dir or new_run_folder(spark, "deduplicated_counts"), horizon_s)
+    job = DeduplicatedCounts(spark, work_dir or new_run_folder(spark, "deduplicated_counts"))
     return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 
-def approx_hourly_users_stream(
-    spark: SparkSession, data_dir: str, horizon_s: int | None = None, work_dir: str | None = None
-) -> DataFrame:
+def approx_hourly_users_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimated distinct users per postcode and hour, in bounded memory per window."""
-    job = HourlyUsers(spark, work_dir or new_run_folder(spark, "hourly_users"), horizon_s)
+    job = HourlyUsers(spark, work_dir or new_run_folder(spark, "hourly_users"))
     return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 

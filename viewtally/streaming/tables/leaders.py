@@ -12,7 +12,7 @@ from viewtally.operators.groups import most_viewed
 from viewtally.operators.views import valid_views
 from viewtally.session import new_run_folder
 from viewtally.sources.streams import stream_table
-from viewtally.streaming.tables.base import MergingStream, with_horizon
+from viewtally.streaming.tables.base import MergingStream
 
 
 class TopPostcodes(MergingStream):
@@ -20,20 +20,20 @@ class TopPostcodes(MergingStream):
 
     schema = "hour_start timestamp, view_rank int, postcode string, view_count bigint, view_share double"
     keys = ("hour_start", "view_rank")
+    stored_by = "hour_start"
 
-    def __init__(self, spark: SparkSession, folder: str, places: int = 10, horizon_s: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, places: int = 10) -> None:
         super().__init__(spark, folder)
         self.places = places
-        self.horizon_s = horizon_s
 
     def plan(self, stream: DataFrame) -> DataFrame:
         views = valid_views(stream).withColumn("hour_start", start_of("event_time", HOUR))
-        return _count_members(with_horizon(views, "hour_start", self.horizon_s), ["hour_start"], "postcode")
+        return _count_members(views, ["hour_start"], "postcode")
 
     def changes(self, summary: DataFrame) -> DataFrame:
         """Counts only grow, so the new leaders are among the old ones and the postcodes just updated."""
         hours = summary.where("postcode IS NULL").selectExpr("hour_start", "view_count AS hour_views")
-        old_leaders = self.table.read(matching=hours.select("hour_start")).select(*summary.columns)
+        old_leaders = self.table.read_touched(hours, ["hour_start"]).select(*summary.columns)
         contenders = (
             most_viewed(summary.where("postcode IS NOT NULL"), ["hour_start"], "postcode", self.places)
             .drop("view_rank")
@@ -56,23 +56,22 @@ class FloodAlerts(MergingStream):
         " user_views bigint, window_views bigint, view_share double"
     )
     keys = ("postcode", "window_start", "user_id")
+    stored_by = "window_start"
 
-    def __init__(self, spark: SparkSession, folder: str, min_views: int = 30, horizon_s: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, min_views: int = 30) -> None:
         super().__init__(spark, folder)
         self.min_views = min_views
-        self.horizon_s = horizon_s
 
     def plan(self, stream: DataFrame) -> DataFrame:
         views = valid_views(stream).withColumn("window_start", start_of("event_time", MINUTE))
-        recent = with_horizon(views, "window_start", self.horizon_s)
-        counts = _count_members(recent, ["postcode", "window_start"], "user_id")
+        counts = _count_members(views, ["postcode", "window_start"], "user_id")
         return counts.where(f"view_count >= {self.min_views}")
 
     def changes(self, summary: DataFrame) -> DataFrame:
         """Earlier alerts change too when other users add to their window."""
         window = ["postcode", "window_start"]
         windows = summary.where("user_id IS NULL").selectExpr(*window, "view_count AS window_views")
-        earlier = self.table.read(matching=windows.select(*window)).select(*self.keys, "user_views")
+        earlier = self.table.read_touched(windows, window).select(*self.keys, "user_views")
         return (
             summary.where("user_id IS NOT NULL")
             .withColumnRenamed("view_count", "user_views")
@@ -89,16 +88,16 @@ def _count_members(views: DataFrame, window: list[str], member: str) -> DataFram
 
 
 def top_postcodes_stream(
-    spark: SparkSession, data_dir: str, places: int = 10, horizon_s: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, places: int = 10, work_dir: str | None = None
 ) -> DataFrame:
     """The ten busiest postcodes of each hour, kept as a live leaderboard."""
-    job = TopPostcodes(spark, work_dir or new_run_folder(spark, "top_postcodes"), places, horizon_s)
+    job = TopPostcodes(spark, work_dir or new_run_folder(spark, "top_postcodes"), places)
     return job.drain(stream_table(spark, data_dir, "page_views")).result()
 
 
 def flood_alerts_stream(
-    spark: SparkSession, data_dir: str, min_views: int = 30, horizon_s: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, min_views: int = 30, work_dir: str | None = None
 ) -> DataFrame:
     """Users with 30 or more views in one postcode and minute, and their share of its count."""
-    job = FloodAlerts(spark, work_dir or new_run_folder(spark, "flood_alerts"), min_views, horizon_s)
+    job = FloodAlerts(spark, work_dir or new_run_folder(spark, "flood_alerts"), min_views)
     return job.drain(stream_table(spark, data_dir, "page_views")).result()

@@ -22,6 +22,7 @@ class LatestCounts(MergingStream):
         " view_count bigint, updated_at timestamp"
     )
     keys = ("deployment", "postcode", "window_start", "window_end")
+    stored_by = "window_start"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -40,7 +41,7 @@ class LatestCounts(MergingStream):
         return batch.withColumnRenamed("committed_at", "updated_at").groupBy(*self.keys).agg(*self._largest_count())
 
     def changes(self, summary: DataFrame) -> DataFrame:
-        return self.combined(summary, "window_start", self._largest_count())
+        return self.combined(summary, self._largest_count())
 
     @staticmethod
     def _largest_count() -> list[Column]:
@@ -58,6 +59,7 @@ class MetricRollup(MergingStream):
         " min_reading double, max_reading double, reading_sum double, last_reading double, last_at timestamp"
     )
     keys = (*SERIES, "minute_start")
+    stored_by = "minute_start"
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return first_sightings(finite_readings(stream))
@@ -68,7 +70,7 @@ class MetricRollup(MergingStream):
         return by_minute(samples, "scraped_at", *SERIES).agg(*self._merged_summary())
 
     def changes(self, summary: DataFrame) -> DataFrame:
-        return self.combined(summary, "minute_start", self._merged_summary())
+        return self.combined(summary, self._merged_summary())
 
     def result(self) -> DataFrame:
         summaries = self.table.read().withColumn("mean_reading", F.col("reading_sum") / F.col("sample_count"))

@@ -1,18 +1,19 @@
 """Per-user state: sessions in event time, and view counters that expire."""
 
+import math
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.arrival import VISIT_ORDER
 from viewtally.functions.times import DAY, MICROS, MINUTE, start_of
-from viewtally.operators.frames import cached, stack
+from viewtally.operators.frames import stack
 from viewtally.operators.spans import with_chain_start
 from viewtally.operators.views import valid_views
 from viewtally.session import new_run_folder
 from viewtally.sinks.keyed_table import DELETED
 from viewtally.sources.streams import stream_table
-from viewtally.streaming.job import StreamJob
-from viewtally.streaming.state import SavedState
 from viewtally.streaming.tables.base import MergingStream
 
 _VIEW = (
@@ -25,7 +26,8 @@ class UserSessions(MergingStream):
     """Sessions that end after ``gap_s`` idle seconds. A late view may extend one or join several.
 
     ``session_window`` either drops late rows or rewrites all sessions in every batch, so sessions are
-    merged in the table instead: only those that a batch touches are written again.
+    merged in the table instead: only those that a batch touches are written again. The table holds each day's
+    share of a session, so that no batch looks beyond its own days, and reading joins the shares across midnight.
     """
 
     schema = (
@@ -33,6 +35,7 @@ class UserSessions(MergingStream):
         f" first_view {_VIEW}, last_view {_VIEW}"
     )
     keys = ("user_id", "session_start")
+    stored_by = "session_start"
 
     def __init__(self, spark: SparkSession, folder: str, gap_s: int = 30 * MINUTE) -> None:
         super().__init__(spark, folder)
@@ -44,18 +47,18 @@ class UserSessions(MergingStream):
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         """Views in one slot of the gap's length cannot be parted, so each slot becomes one span."""
-        slots = batch.groupBy("user_id", start_of("event_time", self.gap_s).alias("slot"))
+        slot = F.greatest(start_of("event_time", self.gap_s), start_of("event_time", DAY))
+        slots = batch.groupBy("user_id", slot.alias("slot"))
         return slots.agg(*_session_of("event_time", "event_time", F.lit(1), "view", "view")).drop("slot")
 
     def changes(self, summary: DataFrame) -> DataFrame:
-        within_reach = self.since_earliest(summary, "session_start", "session_end", margin_s=self.gap_s)
-        stored = self.table.read(within_reach, summary.select("user_id"))
+        stored = self.table.read_touched(summary, ["user_id"])
         spans = stack(summary.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False)))
         # Every span goes into its chain's session. A stored one whose start has moved also deletes its old key.
         has_moved = ~F.col("is_new") & (F.col("session_start") != F.col("chain_start"))
         key = F.when(F.col(DELETED), F.col("session_start")).otherwise(F.col("chain_start"))
         return (
-            with_chain_start(spans, ["user_id"], "session_start", "session_end", self.gap_s * MICROS)
+            self._chained(spans.withColumn("day_start", start_of("session_start", DAY)), "day_start")
             .withColumn(DELETED, F.explode(F.when(has_moved, F.lit([False, True])).otherwise(F.lit([False]))))
             .groupBy("user_id", DELETED, key)
             .agg(
@@ -66,7 +69,9 @@ class UserSessions(MergingStream):
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        shares = self._chained(self.table.read()).groupBy("user_id", "chain_start")
+        sessions = shares.agg(*_session_of("session_start", "session_end", "view_count", "first_view", "last_view"))
+        return sessions.selectExpr(
             *self.keys,
             "session_end",
             "view_count",
@@ -75,6 +80,9 @@ class UserSessions(MergingStream):
             "last_view.webpage AS exit_webpage",
         )
 
+    def _chained(self, spans: DataFrame, *within: str) -> DataFrame:
+        return with_chain_start(spans, ["user_id", *within], "session_start", "session_end", self.gap_s * MICROS)
+
 
 def _session_of(start: str, end: str, views: Column | str, first_view: str, last_view: str) -> list[Column]:
     return [
@@ -86,35 +94,59 @@ def _session_of(start: str, end: str, views: Column | str, first_view: str, last
     ]
 
 
-class UserCounters(StreamJob):
+class UserCounters(MergingStream):
     """A view counter per user that expires ``ttl_s`` after their last arrival. Needs a stream in arrival order.
 
-    The state holds live counters only. Time is told by the arrivals, so a replay expires the same ones.
+    A batch writes only the counters that it changes, each under the day of its last arrival. A day is dropped once
+    all its counters have expired or moved on. Time is told by the arrivals, so a replay expires the same ones.
     """
 
-    schema = "user_id bigint, view_count bigint, counting_since timestamp, last_seen_at timestamp"
+    schema = "user_id bigint, last_day timestamp, view_count bigint, counting_since timestamp, last_seen_at timestamp"
+    keys = ("user_id", "last_day")
+    stored_by = "last_day"
 
-    def __init__(self, spark: SparkSession, checkpoint: str, ttl_s: int = DAY) -> None:
-        super().__init__(spark, checkpoint)
+    def __init__(self, spark: SparkSession, folder: str, ttl_s: int = DAY) -> None:
+        super().__init__(spark, folder)
         self.ttl_s = ttl_s
-        self.state = SavedState(spark, f"{checkpoint}/counters", self.schema)
+
+    def narrow(self, records: DataFrame) -> DataFrame:
+        return records.drop("webpage")
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return valid_views(stream).selectExpr(
             "user_id", "1L AS view_count", "arrived_at AS counting_since", "arrived_at AS last_seen_at"
         )
 
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        return _add_up(batch, start_of("last_seen_at", self.ttl_s))
+
+    def changes(self, summary: DataFrame) -> DataFrame:
+        spans = stack(summary, _latest(self.table.read(matching=summary.select("user_id"))))
+        chains = with_chain_start(spans, ["user_id"], "counting_since", "last_seen_at", self.ttl_s * MICROS)
+        return _latest(_add_up(chains, F.col("chain_start"))).withColumn("last_day", start_of("last_seen_at", DAY))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ttl_us = self.ttl_s * MICROS
-        slots = _add_up(batch, start_of("last_seen_at", self.ttl_s))
-        with cached(stack(slots, self.state.rows(batch_id - 1))) as spans:
-            (now_us,) = spans.agg(F.expr("coalesce(unix_micros(max(last_seen_at)), 0)")).first()
-            chains = with_chain_start(spans, ["user_id"], "counting_since", "last_seen_at", ttl_us)
-            live = _add_up(chains, F.col("chain_start")).where(f"unix_micros(last_seen_at) > {now_us - ttl_us}")
-            self.state.save(batch_id, live, {})
+        super().process(batch, batch_id)
+        if (days := self.table.days()) and days[0] < self._first_live_day():
+            self.compact()
+
+    def compact(self) -> None:
+        self.table.compact(self._first_live_day())
 
     def result(self) -> DataFrame:
-        return self.state.rows(self.state.last_batch())
+        counters = self.table.read()
+        (now_us,) = counters.agg(F.expr("coalesce(unix_micros(max(last_seen_at)), 0)")).first()
+        return _latest(counters.where(f"unix_micros(last_seen_at) > {now_us - self.ttl_s * MICROS}"))
+
+    def _first_live_day(self) -> date | None:
+        days = self.table.days()
+        return days[-1] - timedelta(days=math.ceil(self.ttl_s / DAY)) if days else None
+
+
+def _latest(counters: DataFrame) -> DataFrame:
+    """Each user's most recent counter."""
+    values = ("view_count", "counting_since", "last_seen_at")
+    return counters.groupBy("user_id").agg(*(F.max_by(name, "last_seen_at").alias(name) for name in values))
 
 
 def _add_up(counters: DataFrame, span: Column) -> DataFrame:
