@@ -1,31 +1,55 @@
 """How far consumer groups are behind their topic.
 
-These are as-of lookups. Commits are sorted in among their partition's records, so no commit is ever
-paired with a range of records.
+Lag is an as-of lookup. Records are first reduced to one row for each run of them that no commit divides, and the
+commits are sorted in among those, so neither is the topic sorted nor a commit paired with a range of records.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.aggregates import total
 from viewtally.functions.times import HOUR, plus_seconds
-from viewtally.operators.frames import materialize, stack
+from viewtally.operators.frames import broadcast_if_small, materialize, stack
+from viewtally.operators.joins import look_up
 from viewtally.operators.offsets import committed_positions
-from viewtally.operators.ordered_scan import Fold, largest, latest, smallest, summed, with_earlier
+from viewtally.operators.ordered_scan import Fold, largest, latest, with_earlier
 from viewtally.session import run_together
 from viewtally.sources.tables import read_table
 
+# A record is compared only with the commits of its own stretch: of about nine minutes, or of 4,096 offsets.
+TIME_STRETCH_BITS, OFFSET_STRETCH_BITS = 29, 12
 TOPIC_RETENTION_HOURS = 7 * 24
 
 
 def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Each commit's distance from the end of the log, and since when its oldest unread record had waited."""
     commits = materialize(commits.distinct())
-    in_time = F.coalesce("arrived_at", "committed_at")
-    ends, next_records = run_together(
-        commits.sparkSession,
-        lambda: _over_records_before(commits, records, in_time, last_offset=largest("record_offset")),
-        lambda: _over_unread_records(commits, records, unread_since=latest("arrived_at")),
-    )
+    commit_count = commits.count()
+
+    def runs(position: Column, cut: Column, stretch_bits: int) -> GroupedData:
+        """The records, grouped by stretch and by how many of its commits' cuts lie before their position."""
+        stretches = commits.groupBy("partition_id", F.shiftright(cut, stretch_bits).alias("stretch"))
+        cuts = broadcast_if_small(stretches.agg(F.collect_set(cut).alias("cuts")), commit_count)
+        return (
+            records.withColumn("stretch", F.shiftright(position, stretch_bits))
+            .join(cuts, ["partition_id", "stretch"], "left")
+            .groupBy("partition_id", "stretch", F.size(F.filter("cuts", lambda own: own < position)).alias("run"))
+        )
+
+    def log_ends() -> DataFrame:
+        in_time = runs(F.unix_micros("arrived_at"), F.unix_micros("committed_at"), TIME_STRETCH_BITS)
+        lasts = in_time.agg(F.max("arrived_at").alias("arrived_at"), F.max("record_offset").alias("record_offset"))
+        order = F.coalesce("arrived_at", "committed_at")
+        return _over_records_before(commits, lasts, order, last_offset=largest("record_offset"))
+
+    def first_unread() -> DataFrame:
+        in_log = runs(F.col("record_offset"), F.col("next_offset") - 1, OFFSET_STRETCH_BITS)
+        first_arrival = F.min_by("arrived_at", "record_offset").alias("arrived_at")
+        firsts = in_log.agg(first_arrival, F.min("record_offset").alias("record_offset"))
+        backwards = F.bitwise_not(F.coalesce("record_offset", "next_offset"))
+        return _over_records_before(commits, firsts, backwards, unread_since=latest("arrived_at"))
+
+    ends, next_records = run_together(commits.sparkSession, log_ends, first_unread)
     log_end = F.col("last_offset") + 1
     is_behind = log_end > F.col("next_offset")
     return ends.join(next_records, commits.columns).select(
@@ -38,28 +62,27 @@ def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 def backlog_at_positions(commits: DataFrame, records: DataFrame, retention_hours: int) -> DataFrame:
     """What each group has left to read in each partition where it has committed, and when the first of it expires."""
-    backlog = _over_unread_records(
-        materialize(committed_positions(commits)),
-        records.withColumn("payload_bytes", F.length("payload")),
-        unread_records=summed(F.isnotnull("record_offset").cast("int")),
-        unread_bytes=summed("payload_bytes"),
-        oldest_unread_at=smallest("arrived_at"),
+    positions = materialize(committed_positions(commits))
+    unread = (
+        look_up(records, positions, ["partition_id"], ["record_offset"])
+        .where("record_offset >= next_offset")
+        .groupBy(*positions.columns)
+        .agg(
+            F.count("*").alias("unread_records"),
+            total(F.length("payload")).alias("unread_bytes"),
+            F.min("arrived_at").alias("oldest_unread_at"),
+        )
     )
+    backlog = positions.join(unread, positions.columns, "left")
     expires_at = plus_seconds("oldest_unread_at", retention_hours * HOUR)
     return backlog.fillna(0, ["unread_records", "unread_bytes"]).withColumn("expires_at", expires_at)
 
 
-def _over_unread_records(commits: DataFrame, records: DataFrame, **folds: Fold) -> DataFrame:
-    """Add folds over the records from the end of the log back to each commit's ``next_offset``."""
-    backwards = F.bitwise_not(F.coalesce("record_offset", "next_offset"))
-    return _over_records_before(commits, records, backwards, **folds)
-
-
 def _over_records_before(commits: DataFrame, records: DataFrame, order: Column, **folds: Fold) -> DataFrame:
     """Add folds over the records of each commit's partition that ``order`` does not put after it."""
     is_commit = F.isnull("record_offset")
     total_order = [order, is_commit, F.coalesce("record_offset", "next_offset")]
-    scanned = with_earlier(stack(commits, records), ["partition_id"], total_order, **folds)
+    scanned = with_earlier(stack(commits, materialize(records)), ["partition_id"], total_order, **folds)
     return scanned.where(is_commit).select(*commits.columns, *folds)
 
 
