@@ -7,6 +7,7 @@ import pytest
 
 from tests import by_hand
 from tests.compare import assert_matches_sql
+from tests.stand_ins import StandInTopic
 from viewtally import cli
 from viewtally.catalog import JOBS
 from viewtally.config import ValidationRules, WindowRules
@@ -95,11 +96,12 @@ def test_backfill_of_one_day(spark, tmp_path, command, awkward_dir):
     assert [str(day) for (day,) in load_days] == ["2025-03-30"]
 
 
-def test_publish_sends_what_it_can_encode(monkeypatch, command, awkward_dir, awkward_tables):
-    sent = {}
-    monkeypatch.setattr(cli, "send_records", lambda records, topic: sent.update({topic.name: records.count()}))
+def test_publish_sends_what_it_can_encode(tmp_path, monkeypatch, command, logins, awkward_dir, awkward_tables):
+    broker = StandInTopic()
+    monkeypatch.setattr(cli, "_topic", lambda _: broker)
     topic = ["--servers", "broker.example:9092", "--topic", "views"]
-    printed = command("publish", "--data-dir", awkward_dir, *topic, "--schema-id", 11)
+    printed = command("publish", "--data-dir", awkward_dir, *topic, "--schema-id", 11, "--delivery-log", tmp_path)
     withheld = sum(None in view for view in awkward_tables["page_views"])
-    assert json.loads(printed) == {"withheld": withheld}
-    assert sent == {"views": len(awkward_tables["page_views"]) - withheld}
+    sent = len(awkward_tables["page_views"]) - withheld
+    assert json.loads(printed) == {"acknowledged": sent, "refused": 0, "unencodable": withheld}
+    assert len(broker.received) == sent

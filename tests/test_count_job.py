@@ -1,6 +1,8 @@
 """The streaming count job: event-by-event semantics, whatever the batches, stops and crashes."""
 
+import json
 from collections import Counter
+from dataclasses import astuple
 from functools import partial
 from pathlib import Path
 
@@ -11,8 +13,9 @@ from tests import by_hand
 from tests.by_hand import SECOND, View, in_arrival_order
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.failures import crash_after_output, losing_first_attempts
-from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at, write_tables
+from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at, write_rows, write_tables
 from viewtally import storage
+from viewtally.catalog import JOBS
 from viewtally.config import CountSettings, OutputFolders, RollingPolicy, ValidationRules, WindowRules
 from viewtally.sinks.lines import read_count_lines, read_lines
 from viewtally.sources import streams
@@ -21,6 +24,7 @@ from viewtally.streaming.counting.count_job import CountJob
 from viewtally.streaming.counting.formats import avro_payloads
 from viewtally.streaming.counting.stored import count_json_topic, emission_log_stream, topic_count_job
 from viewtally.streaming.counting.watermarked import WatermarkedCounts, watermarked_counts_stream
+from viewtally.streaming.job import stop_when
 
 
 @pytest.fixture
@@ -55,6 +59,7 @@ def assert_outputs(job, views, expected):
     assert_same_rows(rows_of(read_count_lines(job.spark, job.folders.counts).drop("line_text")), expected.emissions)
     assert job.counters()["dlq_routed_count"] == len(expected.invalid)
     assert job.counters()["late_routed_count"] == len(expected.late)
+    assert job.counters()["records_out"] == len(expected.emissions)
 
 
 def test_a_window_fires_is_revised_and_closes(spark, new_job, inbox):
@@ -108,7 +113,7 @@ def test_crashes_lose_and_repeat_nothing(new_job, inbox, awkward_tables, monkeyp
 def test_binary_topic_under_the_slowest_partitions_clock(spark, tmp_path, new_job, awkward_tables, rules):
     records = in_arrival_order(awkward_tables["topic_records"])
     stream = Inbox(spark, tmp_path, "topic_records").add(records[:30], records[30:333], records[333:])
-    binary = avro_payloads(lambda: WRITER_SCHEMAS)
+    binary = avro_payloads(lambda _: WRITER_SCHEMAS)
     job = new_job(CountSettings(rules), message_format=binary, source_partitions=[0, 1, 5]).drain(stream).finish()
 
     views = by_hand.decoded_views(records, WRITER_SCHEMAS)
@@ -153,6 +158,26 @@ def test_raw_files_roll_at_about_the_size_limit(new_job, inbox):
     assert 1_500 < max(sizes) <= 2_000
 
 
+def test_runs_of_long_escaped_lines_keep_all_files_near_the_limit(new_job, inbox):
+    def escaped(views):
+        return [view._replace(webpage='"\n' * 500, postcode=view.postcode and "\x01" * 200) for view in views]
+
+    counted, rejected = views_at(*range(0, 60_000, 60)), views_at(*range(1_000), postcode="")
+    views = counted + escaped(counted[-1:] * 400) + escaped(counted) + escaped(rejected) + rejected
+    views = [view._replace(record_offset=n, arrived_at=views[0].arrived_at + n) for n, view in enumerate(views)]
+    settings = CountSettings(WindowRules(grace_s=30_000), rolling=RollingPolicy(max_bytes=200_000))
+    job = new_job(settings).drain(inbox.add(views)).finish()
+    for folder in astuple(job.folders):
+        assert 100_000 < max(path.stat().st_size for path in Path(folder).rglob("*.txt")) < 250_000
+
+
+def test_raw_lines_are_filed_under_the_hour_of_their_own_arrival(spark, new_job, inbox):
+    views = views_at(1_799) + views_at(1_800) + views_at(90_000)
+    job = new_job().drain(inbox.add(views))
+    filed = dict(rows_of(read_lines(spark, job.folders.raw, "hour").select("line_text", "hour")))
+    assert [filed[view.line] for view in views] == ["2025-03-29--23", "2025-03-30--00", "2025-03-31--00"]
+
+
 def test_a_small_batch_writes_few_files(new_job, inbox):
     views = [view for number in range(40) for view in views_at(0, 100, postcode=f"P{number}")]
     job = new_job().drain(inbox.add([view._replace(record_offset=n) for n, view in enumerate(views)]))
@@ -189,51 +214,77 @@ def test_lost_tasks_change_no_output(new_job, inbox, awkward_tables):
 def test_replay_delivers_batches_in_arrival_order(spark, tmp_path, awkward_dir, awkward_tables):
     batches = []
     replay = partial(streams.replay_topic, spark, awkward_dir, "page_views", str(tmp_path / "replay"), min_batches=4)
-    # A first run releases one batch and stops without reading it.
-    next(replay())
-    for stream in replay():
-        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(in_arrival_order(rows_of(batch))))
-        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "query")).awaitTermination()
+    # A first run takes the topic in and stops without reading it.
+    replay()
+    writer = replay().writeStream.foreachBatch(lambda batch, _: batches.append(in_arrival_order(rows_of(batch))))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "query")).awaitTermination()
     assert len(batches) == 4
     assert [View(*row) for batch in batches for row in batch] == in_arrival_order(awkward_tables["page_views"])
 
 
-def test_a_replay_refuses_a_topic_that_has_changed(spark, tmp_path):
-    def first_batch(views):
+def test_a_replay_refuses_a_file_that_was_rewritten(spark, tmp_path):
+    def take_in(views):
         data_dir = write_tables(tmp_path, page_views=views)
-        return next(streams.replay_topic(spark, data_dir, "page_views", str(tmp_path / "replay"), min_batches=2))
+        return streams.replay_topic(spark, data_dir, "page_views", str(tmp_path / "replay"))
 
-    first_batch(views_at(1, 2))
+    take_in(views_at(1, 2))
     with pytest.raises(ValueError, match="has changed"):
-        first_batch(views_at(1, 2, 3))
+        take_in(views_at(1, 2, 3))
 
 
 def test_a_topic_larger_than_one_batch_and_a_second_run(spark, tmp_path, monkeypatch, awkward_dir):
     size = storage.size_in_bytes(spark, f"{awkward_dir}/page_views.parquet")
-    monkeypatch.setattr(streams, "BATCH_BYTES_PER_CORE", size // 10)
+    monkeypatch.setattr(streams, "REPLAY_BYTES_PER_CORE", size // 10)
     for _ in range(2):
         emitted = emission_log_stream(spark, awkward_dir, work_dir=str(tmp_path))
         assert_matches_sql(emitted, awkward_dir, "emission_log_stream")
     assert len(storage.list_names(spark, f"{tmp_path}/checkpoint/query/commits")) == 3
 
 
-def test_the_watermark_closes_windows_between_batches(spark, tmp_path, inbox):
-    new_watermarked_job = partial(WatermarkedCounts, spark, str(tmp_path / "counts"), str(tmp_path / "checkpoint"))
-    views = views_at(10, 94, 30, 95, 31, 200, 32, 70)
-    new_watermarked_job().drain(inbox.add(views[:2], views[2:5]))
+@pytest.mark.parametrize("bytes_per_core", [2_000, 2**20])
+@pytest.mark.parametrize("name", ["closed_windows_stream", "user_counters_stream"])
+def test_a_second_run_takes_in_appended_files(spark, tmp_path, monkeypatch, awkward_dir, name, bytes_per_core):
+    monkeypatch.setattr(streams, "REPLAY_BYTES_PER_CORE", bytes_per_core)
+    views = in_arrival_order(stored_rows(awkward_dir, "page_views"))
+    for day, rows in {"sunday": views[:400], "monday": views[400:]}.items():
+        write_rows(tmp_path / "page_views.parquet" / f"{day}.parquet", "page_views", rows[::-1])
+        result = JOBS[name](spark, str(tmp_path), work_dir=str(tmp_path / "job"))
+    assert_matches_sql(result, awkward_dir, name)
+
+
+def test_a_running_job_commits_every_ten_seconds(new_job, inbox):
+    job = new_job()
+    query = job.start(inbox.add(*([view] for view in views_at(1, 2, 3))))
+    commits = Path(job.checkpoint, "query", "commits")
+    stop_when(query, (commits / "2").exists)
+    logged = ((commits.parent / "offsets" / batch).read_text().splitlines()[1] for batch in "02")
+    first_ms, third_ms = (json.loads(entry)["batchTimestampMs"] for entry in logged)
+    assert (commits / "2").exists() and third_ms // 10_000 - first_ms // 10_000 == 2
+
+
+def test_the_watermark_closes_windows_and_drops_no_view_unreported(spark, tmp_path, folders, inbox):
+    new_watermarked_job = partial(WatermarkedCounts, spark, folders, str(tmp_path / "checkpoint"))
+    times = [(10, 10), (94, 3_694), (94, 30), (95, 31), (95, 3_695), (96, 32), (154, 70), (155, 3_755)]
+    views = [View(0, n, (START + now) * SECOND, 1, "QA1", "", START + own) for n, (now, own) in enumerate(times)]
+    new_watermarked_job().drain(inbox.add(views[:2], [], views[2:5]))
     crash_after_output(new_watermarked_job(), inbox.add(views[5:7]))
-    job = new_watermarked_job().drain(inbox.stream).drain(inbox.add(views[7:]))
-    published = rows_of(read_count_lines(spark, job.folder).select("window_start", "view_count"))
-    assert sorted(published) == [(START * SECOND, 3), ((START + 60) * SECOND, 2)]
-
-
-def test_watermarked_counts_of_a_topic_that_fits_one_batch(spark, data_dir):
-    valid = [view for view in map(View._make, stored_rows(data_dir, "page_views")) if view.is_valid]
-    clock = max(view.event_ts for view in valid)
-    counts = Counter((view.postcode, view.event_ts // 60 * 60) for view in valid)
-    closed = [
-        (postcode, start * SECOND, (start + 60) * SECOND, count)
-        for (postcode, start), count in counts.items()
-        if start + 95 <= clock
-    ]
-    assert_same_rows(rows_of(watermarked_counts_stream(spark, data_dir)), closed)
+    new_watermarked_job().drain(inbox.stream).drain(inbox.add(views[7:]))
+    published = rows_of(read_count_lines(spark, folders.counts).select("window_start", "view_count"))
+    assert sorted(published) == [(START * SECOND, 2), ((START + 60) * SECOND, 1)]
+    assert lines_in(spark, folders.dead_letters) == [f"[LATE] {views[n].line}" for n in (3, 5)]
+
+
+@pytest.mark.parametrize("bytes_per_core", [30_000, 2**20])
+def test_watermarked_counts_are_the_same_for_any_batches(spark, monkeypatch, sample_dir, bytes_per_core):
+    monkeypatch.setattr(streams, "REPLAY_BYTES_PER_CORE", bytes_per_core)
+    valid = [view for view in map(View._make, stored_rows(sample_dir, "page_views")) if view.is_valid]
+    clock, closed, late = max(view.event_ts for view in valid), Counter(), Counter()
+    for view in valid:
+        start = view.event_ts // 60 * 60
+        window = (view.postcode, start * SECOND, (start + 60) * SECOND)
+        if view.arrived_at >= (start + 95) * SECOND:
+            late[window] += 1
+        elif start + 95 + 3_600 <= clock:
+            closed[window] += 1
+    expected = [(*window, closed[window], late[window]) for window in closed + late]
+    assert_same_rows(rows_of(watermarked_counts_stream(spark, sample_dir)), expected)

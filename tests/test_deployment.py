@@ -9,7 +9,9 @@ from urllib.error import HTTPError
 import pytest
 
 from tests import by_hand
-from tests.made_up import WRITER_SCHEMAS, Inbox, views_at
+from tests.compare import rows_of
+from tests.made_up import WRITER_SCHEMAS, Inbox, views_at, write_tables
+from tests.stand_ins import StandInTopic, registry_answer
 from viewtally.config import OutputFolders, RollingPolicy, ValidationRules, WindowRules
 from viewtally.operators.avro_decoding import event_layout
 from viewtally.plans.monitoring.metrics import service_level_scorecard
@@ -18,20 +20,13 @@ from viewtally.sinks.lines import read_lines
 from viewtally.sources import registry
 from viewtally.sources.broker import Topic
 from viewtally.sources.credentials import Credentials
+from viewtally.sources.groups import ConsumerGroup
 from viewtally.sources.tables import read_table
 from viewtally.streaming.counting import live, metrics
 from viewtally.streaming.counting.count_job import CountJob
 
-PASSWORD = 'made-up"pass\\word'
 TOPIC = Topic("broker.example:9092", "views")
-REGISTRY = registry.Registry("https://registry.example")
-
-
-@pytest.fixture
-def logins(monkeypatch):
-    for prefix in ("VIEWTALLY_BROKER", "VIEWTALLY_REGISTRY"):
-        monkeypatch.setenv(f"{prefix}_USERNAME", "nobody")
-        monkeypatch.setenv(f"{prefix}_PASSWORD", PASSWORD)
+REGISTRY_URL = "https://registry.example/"
 
 
 @pytest.mark.parametrize(
@@ -79,24 +74,12 @@ def test_broker_options(logins):
 
 
 def test_live_job_runs_on_and_keeps_its_login_to_itself(spark, tmp_path, monkeypatch, caplog, logins, awkward_tables):
-    records, requests = awkward_tables["topic_records"], []
-    connector_rows = Inbox(spark, tmp_path, "topic_records").add(records).selectExpr(
-        "binary(record_key) AS key",
-        "payload AS value",
-        "int(partition_id) AS partition",
-        "record_offset AS offset",
-        "arrived_at AS timestamp",
-    )
-
-    def answer(request, timeout):
-        requests.append(request)
-        return io.StringIO(json.dumps([{"id": key, "schema": text} for key, text in WRITER_SCHEMAS.items()]))
-
-    monkeypatch.setattr(live, "stream_topic", lambda *_: connector_rows)
+    records, answer = awkward_tables["topic_records"], Mock(side_effect=registry_answer)
     monkeypatch.setattr(registry.urllib.request, "urlopen", answer)
     caplog.set_level("INFO", "viewtally")
-    folders, checkpoint = OutputFolders.under(str(tmp_path)), str(tmp_path / "checkpoint")
-    query = live.live_count_job(spark, folders, checkpoint, registry_url="https://registry.example/").subscribe(TOPIC)
+    folders, group = OutputFolders.under(str(tmp_path)), ConsumerGroup("counter", str(tmp_path))
+    job = live.live_count_job(spark, folders, str(tmp_path / "job"), group, registry=registry.Registry(REGISTRY_URL))
+    query = job.subscribe(StandInTopic(inbox=Inbox(spark, tmp_path, "topic_records"), batches=[records]))
     try:
         while query.lastProgress is None:
             query.awaitTermination(1)
@@ -105,43 +88,66 @@ def test_live_job_runs_on_and_keeps_its_login_to_itself(spark, tmp_path, monkeyp
         query.stop()
 
     assert read_lines(spark, folders.raw).count() == len(by_hand.decoded_views(records, WRITER_SCHEMAS))
-    assert requests[0].full_url == "https://registry.example/schemas"
-    assert requests[0].get_header("Authorization").startswith("Basic ")
+    (request,) = answer.call_args.args
+    assert request.full_url.startswith("https://registry.example/schemas/ids/")
+    assert request.get_header("Authorization").startswith("Basic ")
     assert "dlq_routed_count" in caplog.text and "made-up" not in caplog.text
     assert not any(b"made-up" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
 
 
-def test_a_short_registry_outage_is_waited_out(monkeypatch):
-    answers = [TimeoutError(), HTTPError("", 503, "", {}, None), io.StringIO('[{"id": 1, "schema": "{}"}]')]
+def payloads_of(spark, *schema_ids):
+    return spark.createDataFrame([(b"\0" + number.to_bytes(4),) for number in schema_ids], "payload binary")
+
+
+def test_only_new_and_unknown_schema_ids_are_asked_for(spark, monkeypatch):
+    client, answer = registry.Registry(REGISTRY_URL), Mock(side_effect=registry_answer)
+    monkeypatch.setattr(registry.urllib.request, "urlopen", answer)
+    assert client.schemas_of(payloads_of(spark, 11, 11, 5)).keys() == {11}
+    assert client.schemas_of(payloads_of(spark, 11, 40, 5)).keys() == {11, 40}
+    assert sorted(int(call.args[0].full_url.rpartition("/")[2]) for call in answer.call_args_list) == [5, 5, 11, 40]
+
+
+def test_a_large_stored_registry_gives_the_schemas_in_use(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(registry, "FEW_SCHEMAS", 2)
+    versions = [(number, "views-value", number, "{}") for number in range(9)]
+    data_dir = write_tables(tmp_path, schema_versions=versions, topic_records=[(0, 0, 0, None, b"\0\0\0\0\x08")])
+    assert registry.stored_schemas(spark, data_dir) == {8: "{}"}
+
+
+def test_a_short_registry_outage_is_waited_out(spark, monkeypatch):
+    answers = [TimeoutError(), HTTPError("", 503, "", {}, None), io.StringIO('{"schema": "{}"}')]
     monkeypatch.setattr(registry, "RETRY_PAUSES_S", (0, 0))
     monkeypatch.setattr(registry.urllib.request, "urlopen", Mock(side_effect=answers))
-    assert REGISTRY.schemas() == {1: "{}"}
+    assert registry.Registry(REGISTRY_URL).schemas_of(payloads_of(spark, 1)) == {1: "{}"}
 
 
-def test_a_refused_registry_login_is_not_tried_again(monkeypatch):
+def test_a_refused_registry_login_is_not_tried_again(spark, monkeypatch):
     refuse = Mock(side_effect=HTTPError("", 401, "", {}, None))
     monkeypatch.setattr(registry.urllib.request, "urlopen", refuse)
     with pytest.raises(HTTPError):
-        REGISTRY.schemas()
+        registry.Registry(REGISTRY_URL).schemas_of(payloads_of(spark, 1))
     assert refuse.call_count == 1
 
 
 def test_a_topics_event_schema_is_looked_up_or_registered(monkeypatch):
-    versions = json.dumps([{"subject": "views-value", "id": key, "schema": WRITER_SCHEMAS[key]} for key in (-7, 11)])
-    answer = Mock(side_effect=map(io.StringIO, [versions, versions, '{"id": 5}']))
+    versions = [json.dumps({"id": key, "schema": WRITER_SCHEMAS[key]}) for key in (-7, 11)]
+    no_subject = HTTPError("", 404, "", {}, None)
+    answer = Mock(side_effect=[*map(io.StringIO, ["[1, 2]", *versions]), no_subject, io.StringIO('{"id": 5}')])
     monkeypatch.setattr(registry.urllib.request, "urlopen", answer)
-    assert REGISTRY.event_schema_id("views") == 11
-    assert REGISTRY.event_schema_id("new") == 5
+    assert registry.Registry(REGISTRY_URL).event_schema_id("views") == 11
+    assert registry.Registry(REGISTRY_URL).event_schema_id("new") == 5
     (posted,) = answer.call_args.args
     assert posted.full_url == "https://registry.example/subjects/new-value/versions"
     assert event_layout(json.loads(posted.data)["schema"]) == by_hand.EVENT_TYPES
 
 
 def test_partitions_without_a_start_offset_begin_at_their_earliest_record(spark, tmp_path, monkeypatch, logins):
-    job = live.live_count_job(spark, OutputFolders(), str(tmp_path), source_partitions=range(2))
-    monkeypatch.setattr(live, "stream_topic", lambda _, options: options)
-    monkeypatch.setattr(job, "start", lambda options: json.loads(options["startingOffsets"]))
-    assert job.subscribe(TOPIC, start_offsets={1: 42}) == {"views": {"0": -2, "1": 42}}
+    group = ConsumerGroup("counter", str(tmp_path))
+    group.commit(spark.sql("SELECT * FROM VALUES (1L, 42L), (2L, 99L) AS t(partition_id, next_offset)"))
+    records = [(partition, offset, 0, None, None) for partition in range(3) for offset in (40, 50)]
+    job = live.live_count_job(spark, OutputFolders(), str(tmp_path / "job"), group)
+    job.join(StandInTopic(inbox=Inbox(spark, tmp_path, "json_messages"), batches=[records]))
+    assert dict(rows_of(job.partition_report().select("partition_id", "start_offset"))) == {0: 40, 1: 42, 2: 40}
 
 
 def test_a_running_job_feeds_the_monitoring_jobs(spark, tmp_path, monkeypatch):
@@ -158,6 +164,7 @@ def test_a_running_job_feeds_the_monitoring_jobs(spark, tmp_path, monkeypatch):
     metrics.record_metrics(job, query, str(tmp_path), "shop")
 
     highest = dict(read_table(spark, str(tmp_path), "metric_samples").groupBy("metric").max("reading").collect())
-    assert highest.keys() == {"uptime_ms", "checkpoint_duration_ms", "records_in_per_second", "dlq_routed_count"}
+    rates = {"records_in_per_second", "records_out_per_second"}
+    assert highest.keys() == {"uptime_ms", "checkpoint_duration_ms", "dlq_routed_count", *rates}
     assert highest["dlq_routed_count"] == 2
     assert {day.deployment for day in service_level_scorecard(spark, str(tmp_path)).collect()} == {"shop"}

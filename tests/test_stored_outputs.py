@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.by_hand import SECOND, View, decoded_views, in_arrival_order
+from tests.by_hand import SECOND, View, decoded_views
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.failures import crash_after_output
 from tests.made_up import START, Inbox, thirds, views_at, write_tables
+from tests.watch import watching
+from viewtally.catalog import JOBS
 from viewtally.config import OutputFolders, RollingPolicy
-from viewtally.plans.counts.backfill import DailyCountTable, event_days_by_arrival_day
+from viewtally.plans.counts.backfill import DailyCountTable
 from viewtally.plans.counts.corrections import CorrectedCounts
 from viewtally.plans.counts.reload import reload_views
 from viewtally.plans.ingest.exports import write_keyed_records, write_redacted
@@ -21,11 +23,11 @@ from viewtally.plans.upkeep.files import apply_retention, collected_lines, compa
 from viewtally.sinks.keyed_table import KeyedTable
 from viewtally.sinks.lines import read_lines
 from viewtally.sources.tables import LINE_KEY, read_table
-from viewtally.streaming.topics.archive import RawArchive, raw_archive_stream
+from viewtally.streaming.topics.archive import RawArchive, raw_archive_stream, timed_file_rolling
 from viewtally.streaming.topics.consumer import consume_topic
-from viewtally.streaming.topics.rolling import RollingArchive, timed_file_rolling
 
 NOW = datetime(2025, 4, 2, tzinfo=UTC)
+ROLL_EARLY = RollingPolicy(max_bytes=200_000)
 
 
 def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
@@ -79,12 +81,11 @@ def test_exports_count_what_they_withhold(spark, tmp_path, awkward_dir, awkward_
         assert report == {"written": decodable, "withheld": len(messages) - decodable}
 
 
-@pytest.mark.parametrize("archive_type", [RawArchive, RollingArchive])
-def test_archive_survives_a_crash(spark, tmp_path, awkward_dir, awkward_tables, archive_type):
+def test_archive_survives_a_crash(spark, tmp_path, awkward_dir, awkward_tables):
     folders = str(tmp_path / "raw"), str(tmp_path / "checkpoint")
     stream = Inbox(spark, tmp_path).add(*thirds(awkward_tables["page_views"]), [])
-    crash_after_output(archive_type(spark, *folders), stream)
-    lines = archive_type(spark, *folders).drain(stream).lines()
+    crash_after_output(RawArchive(spark, *folders), stream)
+    lines = RawArchive(spark, *folders).drain(stream).lines()
     assert_matches_sql(lines.drop("file_path"), awkward_dir, "raw_archive_stream")
 
 
@@ -96,7 +97,7 @@ def test_a_busy_hour_of_the_archive_is_split_by_size(spark, tmp_path):
 
 def test_archive_files_roll_by_size_and_time(spark, tmp_path):
     rolling = RollingPolicy(max_age_s=60, max_idle_s=1, max_bytes=100_000)
-    archive = RollingArchive(spark, str(tmp_path / "raw"), str(tmp_path / "checkpoint"), rolling)
+    archive = RawArchive(spark, str(tmp_path / "raw"), str(tmp_path / "checkpoint"), rolling)
     query = archive.start(Inbox(spark, tmp_path).add(views_at(*[0] * 12_000)))
     try:
         deadline = time.monotonic() + 120
@@ -111,20 +112,16 @@ def test_archive_files_roll_by_size_and_time(spark, tmp_path):
     assert all(rolling.max_bytes / 2 < file.file_bytes <= rolling.max_bytes for file in files)
 
 
-def test_a_backlog_is_rolled_by_its_arrival_times(spark, tmp_path, awkward_dir, awkward_tables):
-    expected = []
-    for view in in_arrival_order(awkward_tables["page_views"]):
-        opened_at, lines, size = view.arrived_at, 0, 0
-        if expected and view.arrived_at < expected[-1][1]:
-            opened_at, _, _, lines, size = expected.pop()
-        minute_end = (opened_at // (60 * SECOND) + 1) * 60 * SECOND
-        closing = min((minute_end, "age"), (view.arrived_at + 30 * SECOND, "idle"))
-        expected.append((opened_at, *closing, lines + 1, size + len(view.line.encode()) + 1))
-    assert {file[2] for file in expected} == {"age", "idle"}
-
-    files = rows_of(timed_file_rolling(spark, awkward_dir, work_dir=str(tmp_path)))
-    assert_same_rows([file[1:] for file in files], expected)
-    assert all((tmp_path / "raw" / name).stat().st_size == size for name, *_, size in files)
+def test_rolled_files_are_reported_with_their_real_sizes_and_times(spark, tmp_path):
+    views = [view._replace(webpage='"\n' * 500) for view in views_at(*[0] * 1_000)]
+    started_us = time.time_ns() // 1_000
+    rolled = timed_file_rolling(spark, write_tables(tmp_path, page_views=views), ROLL_EARLY, str(tmp_path / "job"))
+    files = rows_of(rolled)
+    assert sum(file[3] for file in files) == 1_000
+    for name, opened_at, published_at, _, size in files:
+        written = (tmp_path / "job" / "raw" / name).stat()
+        assert ROLL_EARLY.max_bytes >= size == written.st_size
+        assert started_us < opened_at < written.st_mtime_ns // 1_000 < published_at < opened_at + 30 * SECOND
 
 
 def test_a_consumer_reads_each_record_once(spark, tmp_path):
@@ -146,7 +143,7 @@ def test_a_consumer_reads_each_record_once(spark, tmp_path):
 def test_backfill_in_any_order_with_repeats(spark, tmp_path, awkward_dir):
     views = read_table(spark, awkward_dir, "page_views")
     folders = str(tmp_path / "counts"), str(tmp_path / "quarantine")
-    days = list(event_days_by_arrival_day(views))
+    days = sorted({datetime.fromtimestamp(row[2] // SECOND, UTC).date() for row in rows_of(views)})
     DailyCountTable(spark, *folders).backfill(views, days[1:2])
     resumed = DailyCountTable(spark, *folders)
     resumed.backfill(views, reversed(days))
@@ -154,6 +151,49 @@ def test_backfill_in_any_order_with_repeats(spark, tmp_path, awkward_dir):
     assert spark.read.parquet(folders[1]).count() == sum(not View(*row).is_valid for row in rows_of(views))
 
 
+def test_a_day_that_has_gained_views_is_loaded_again_in_full(spark, tmp_path):
+    counts = DailyCountTable(spark, str(tmp_path / "counts"), str(tmp_path / "quarantine"))
+    views = [view._replace(postcode="" if n % 3 == 2 else "QA1") for n, view in enumerate(views_at(*range(6)))]
+    for size, expected in [(3, (2, 1)), (6, (4, 2)), (6, (4, 2))]:
+        counts.backfill(read_table(spark, write_tables(tmp_path / str(size), page_views=views[:size]), "page_views"))
+        assert (counts.read().first().view_count, counts.quarantine.read().count()) == expected
+
+
+def test_a_backfill_scans_its_source_twice_however_many_days(spark, sample_dir):
+    with watching(spark) as work:
+        JOBS["daily_count_backfill"](spark, sample_dir).collect()
+    assert len(work.scans_of("page_views")) == 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bounded_count_job",
+        "validate_views",
+        "publish_keyed_records",
+        "redacted_raw_export",
+        "approx_user_reach",
+        "compact_output_files",
+    ],
+)
+def test_a_load_is_refused_if_its_input_has_changed(spark, tmp_path, awkward_tables, name):
+    def load(size):
+        data_dir = write_tables(tmp_path, **{table: rows[:size] for table, rows in awkward_tables.items()})
+        JOBS[name](spark, data_dir, work_dir=str(tmp_path / "job"))
+
+    load(5)
+    with pytest.raises(ValueError, match="other input or settings"):
+        load(50)
+
+
+def test_a_load_is_refused_if_its_settings_have_changed(spark, tmp_path, awkward_dir):
+    views, folders = read_table(spark, awkward_dir, "page_views"), OutputFolders(counts=str(tmp_path))
+    reload_views(views, folders, window_minutes=1)
+    with pytest.raises(ValueError, match="other input or settings"):
+        reload_views(views, folders, window_minutes=5)
+    reload_views(views, folders, window_minutes=5, load_id="longer")
+
+
 def test_late_letters_are_merged_once(spark, tmp_path, awkward_dir):
     letters = read_table(spark, awkward_dir, "dead_letters")
     counts = CorrectedCounts(spark, str(tmp_path))

@@ -9,16 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from viewtally.plans.audience import catchments, estimates, journeys, volumes
-from viewtally.plans.capacity import keys, sizing
+from viewtally.plans.capacity import keys, migration, sizing
 from viewtally.plans.counts import backfill, corrections, published, reload
-from viewtally.plans.ingest import content_audits, delivery_audits, exports, intake
-from viewtally.plans.lateness import clock, partitions, silences, sweep
+from viewtally.plans.ingest import content_audits, delivery, delivery_audits, exports, intake
+from viewtally.plans.lateness import clock, idleness, partitions, silences, sweep
 from viewtally.plans.models import anomalies, bots, clusters, forecast
 from viewtally.plans.monitoring import alerts, consumers, metrics, topics, traffic
 from viewtally.plans.upkeep import dead_letters, files
-from viewtally.streaming.counting import recovery, stored, watermarked
+from viewtally.streaming.counting import live, recovery, stored, watermarked
 from viewtally.streaming.tables import counts, faults, leaders, service, users
-from viewtally.streaming.topics import archive, consumer, rolling
+from viewtally.streaming.topics import archive, consumer
 
 Job = Callable[..., DataFrame]
 
@@ -31,12 +31,13 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         stored.five_minute_count_stream,
         stored.closed_windows_stream,
         recovery.restart_count_job,
+        live.catch_up_count_job,
         watermarked.watermarked_counts_stream,
     ],
     "Copying a topic": [
         archive.raw_archive_stream,
         consumer.resume_from_commits,
-        rolling.timed_file_rolling,
+        archive.timed_file_rolling,
     ],
     "Tables kept from a stream": [
         counts.sliding_counts_stream,
@@ -74,6 +75,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         delivery_audits.offset_gaps,
         delivery_audits.duplicate_bursts,
         exports.publish_keyed_records,
+        delivery.publish_recovery_job,
         exports.redacted_raw_export,
     ],
     "Lateness": [
@@ -84,6 +86,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         partitions.poisoned_watermark_loss,
         silences.idle_partitions,
         sweep.lateness_setting_sweep,
+        idleness.idle_timeout_sweep,
     ],
     "Monitoring": [
         alerts.consumer_lag_alerts,
@@ -102,6 +105,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
     "Capacity": [
         keys.postcode_skew,
         keys.repartition_load,
+        migration.topic_migration_job,
         sizing.live_window_load,
         sizing.peak_load_sizing,
     ],

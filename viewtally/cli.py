@@ -11,9 +11,10 @@ from viewtally.config import CountSettings, OutputFolders
 from viewtally.options import add_options, chosen_options
 from viewtally.plans.counts.backfill import DailyCountTable
 from viewtally.plans.counts.reload import reload_views
-from viewtally.plans.ingest.exports import is_encodable, keyed_records
+from viewtally.plans.ingest.delivery import deliver_views
 from viewtally.session import build_session
-from viewtally.sources.broker import SECURITY_PROTOCOLS, Topic, send_records
+from viewtally.sources.broker import SECURITY_PROTOCOLS, Topic
+from viewtally.sources.groups import ConsumerGroup
 from viewtally.sources.registry import Registry
 from viewtally.sources.tables import read_table
 from viewtally.streaming.counting.collector import collect_outputs
@@ -58,11 +59,12 @@ def live(args: Namespace) -> None:
         build_session(),
         _folders(args),
         args.checkpoint,
+        ConsumerGroup(args.group, args.commits_dir or args.checkpoint),
         _count_settings(args),
-        registry_url=args.registry_url,
-        source_partitions=range(args.partitions) if args.partitions else None,
+        registry=Registry(args.registry_url) if args.registry_url else None,
+        single_clock=args.single_clock,
     )
-    query = job.subscribe(_topic(args), args.group, args.start_offsets)
+    query = job.subscribe(_topic(args))
     if args.metrics_dir:
         record_metrics(job, query, args.metrics_dir, args.deployment or args.topic)
     query.awaitTermination()
@@ -93,11 +95,11 @@ def backfill(args: Namespace) -> None:
 
 
 def publish(args: Namespace) -> None:
-    """Send the stored page views to a broker topic as binary records keyed by postcode."""
-    events = read_table(build_session(), args.data_dir, "page_views")
+    """Send the stored page views that a broker topic has not yet acknowledged, as records keyed by postcode."""
+    spark, topic = build_session(), _topic(args)
+    events, partitions = read_table(spark, args.data_dir, "page_views"), topic.log_bounds(spark).count()
     schema_id = Registry(args.registry_url).event_schema_id(args.topic) if args.registry_url else args.schema_id
-    send_records(keyed_records(events, schema_id), _topic(args))
-    print(json.dumps({"withheld": events.where(~is_encodable()).count()}))
+    print(json.dumps(deliver_views(events, topic, args.delivery_log, schema_id, partitions)))
 
 
 def _folders(args: Namespace) -> OutputFolders:
@@ -112,10 +114,6 @@ def _count_settings(args: Namespace) -> CountSettings:
     return CountSettings(**chosen_options(args, CountSettings))
 
 
-def _offsets(text: str) -> dict[int, int]:
-    return {int(partition): offset for partition, offset in json.loads(text).items()}
-
-
 def _stored_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet")
 
@@ -151,9 +149,9 @@ def _count_options(parser: ArgumentParser) -> None:
 
 def _live_options(parser: ArgumentParser) -> None:
     parser.add_argument("--registry-url", help="the schema registry; without one, payloads are JSON")
-    parser.add_argument("--group", help="the consumer group, if the broker demands a certain one")
-    parser.add_argument("--start-offsets", type=_offsets, help='for the first run, as {"0": 42, "1": 7}')
-    parser.add_argument("--partitions", type=int, help="follow the slowest of this many partitions")
+    parser.add_argument("--group", default="view-counter", help="the consumer group; default: %(default)s")
+    parser.add_argument("--commits-dir", help="the folder of the group's offset_commits; by default, the checkpoint")
+    parser.add_argument("--single-clock", action="store_true", help="do not wait for the slowest partition")
     parser.add_argument("--metrics-dir", help="record the job's metrics in this folder's metric_samples table")
     parser.add_argument("--deployment", help="the name to record them under; by default, the topic's")
     add_options(parser, CountSettings)
@@ -176,6 +174,7 @@ def _backfill_options(parser: ArgumentParser) -> None:
 
 
 def _publish_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--delivery-log", required=True, metavar="FOLDER", help="give it again to send only the rest")
     schema = parser.add_mutually_exclusive_group(required=True)
     schema.add_argument("--registry-url", help="look the event schema up in this registry, or register it there")
     schema.add_argument("--schema-id", type=int, help="the id that the event schema is known to have")

@@ -4,8 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LATE_PREFIX = "[LATE] "
-# The bytes of an event line and its line end besides the postcode and webpage, for numbers of the usual length.
-EVENT_LINE_OVERHEAD = 76
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
 _EVENT_LINE = "user_id bigint, postcode string, webpage string, timestamp bigint"
@@ -22,9 +20,9 @@ def event_line() -> Column:
     return json_line("user_id", "postcode", "webpage", F.col("event_ts").alias("timestamp"))
 
 
-def event_line_bytes() -> Column:
-    """About how much of a file an event's line takes, without building the line."""
-    return F.zeroifnull(F.octet_length("postcode")) + F.zeroifnull(F.octet_length("webpage")) + EVENT_LINE_OVERHEAD
+def file_bytes(line: Column | str) -> Column:
+    """How much of a file a line takes, its line end included."""
+    return F.octet_length(line) + 1
 
 
 def late_line() -> Column:
@@ -37,6 +35,12 @@ def count_line() -> Column:
     return json_line("postcode", "window_start", "window_end", F.col("view_count").alias("count"))
 
 
+def count_line_bytes(view_count: Column) -> Column:
+    """``file_bytes`` of a ``count_line``, without formatting its bounds, whose length is fixed."""
+    bounds = ',"window_start":"yyyy-MM-ddTHH:mm:ssZ","window_end":"yyyy-MM-ddTHH:mm:ssZ"'
+    return file_bytes(json_line("postcode", view_count.alias("count"))) + len(bounds)
+
+
 def is_late_line(line: str) -> Column:
     return F.col(line).startswith(LATE_PREFIX)
 

@@ -1,6 +1,8 @@
 """The results that a step of the clock publishes, and the window counts that it leaves open."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.config import WindowRules
@@ -13,50 +15,68 @@ OPEN_WINDOWS = "postcode string, window_start_s bigint, view_count bigint"
 END_OF_TIME = (1 << 63) - 1
 
 
-def tally(open_windows: DataFrame, timed: DataFrame | None = None) -> DataFrame:
-    """Add a step's events, as ``with_timing`` judged them, to the open windows.
+def tally(open_windows: DataFrame, timed: DataFrame | None = None, **sums: Column) -> DataFrame:
+    """Add a step's events, as ``with_timing`` judged them, to the open windows, and total ``sums`` over them.
 
     For each window, ``settled`` is its count before this step's ``revisions``. ``late_views`` came too late.
     """
     rows = open_windows.selectExpr("postcode", "window_start_s", "view_count AS settled", "0L AS revisions")
     if timed is None:
         return rows
-    measures = {"settled": ON_TIME, "revisions": GRACE, "late_views": LATE}
-    flags = ((F.col("timing") == timing).cast("int").alias(name) for name, timing in measures.items())
-    events = timed.select("postcode", "window_start_s", *flags)
+    timings = {"settled": ON_TIME, "revisions": GRACE, "late_views": LATE}
+    measures = {name: F.expr(f"int(timing = '{timing}')") for name, timing in timings.items()} | sums
+    events = timed.select("postcode", "window_start_s", *(value.alias(name) for name, value in measures.items()))
     return stack(events, rows).groupBy("postcode", "window_start_s").agg(*totals(*measures))
 
 
-def running_results(windows: DataFrame, rules: WindowRules, clock_before: int, clock_after: int) -> DataFrame:
-    """One result for each window that fires in this step, and the new total for each of its revisions."""
-    fired = _passing(windows, rules.fires_after_s, clock_before, clock_after)
-    revised = explode_range(windows, "running_total", F.expr("settled + 1"), F.expr("settled + revisions"))
-    return stack(_results(fired, rules, "settled", ON_TIME), _results(revised, rules, "running_total", GRACE))
-
-
-def final_results(windows: DataFrame, rules: WindowRules, clock_before: int, clock_after: int) -> DataFrame:
-    """One result for each window that closes in this step."""
-    closed = _passing(windows, rules.closes_after_s, clock_before, clock_after)
-    return _results(closed, rules, "settled + revisions", FINAL)
-
-
-def still_open(windows: DataFrame, rules: WindowRules, clock: int) -> DataFrame:
-    """The windows to carry into the next step. Those whose grace has ended are dropped."""
-    return windows.where(f"window_start_s + {rules.closes_after_s} > {clock}").selectExpr(
-        "postcode", "window_start_s", "settled + revisions AS view_count"
-    )
-
-
-def _passing(windows: DataFrame, offset_s: int, clock_before: int, clock_after: int) -> DataFrame:
-    due = f"window_start_s + {offset_s}"
-    return windows.where(f"{clock_before} < {due} AND {due} <= {clock_after}")
+@dataclass(frozen=True)
+class ClockStep:
+    """A move of the clock over tallied windows.
 
+    It publishes one result for each window that fires, and the new total for each revision. With ``final_only``
+    it publishes one result for each window that closes instead.
+    """
 
-def _results(windows: DataFrame, rules: WindowRules, count: str, emission: str) -> DataFrame:
-    return windows.where(f"{count} > 0").selectExpr(
-        "postcode",
-        "timestamp_seconds(window_start_s) AS window_start",
-        f"timestamp_seconds(window_start_s + {rules.length_s}) AS window_end",
-        f"{count} AS view_count",
-        f"'{emission}' AS emission",
-    )
+    rules: WindowRules
+    final_only: bool
+    before: int
+    after: int
+
+    def results(self, windows: DataFrame, with_revisions: bool = True) -> DataFrame:
+        """The results with their kind of ``emission``. Leaving out revisions, if there are none, saves a shuffle."""
+        emission, count, is_due = self._first_result()
+        results = self._as_results(windows.where(is_due), count, emission)
+        if self.final_only or not with_revisions:
+            return results
+        revised = explode_range(windows, "running_total", F.expr("settled + 1"), F.expr("settled + revisions"))
+        return stack(results, self._as_results(revised, "running_total", GRACE))
+
+    def result_counts(self) -> dict[str, Column]:
+        """How many ``results`` of each kind a window gives."""
+        emission, _, is_due = self._first_result()
+        return {emission: F.expr(f"int({is_due})")} | ({} if self.final_only else {GRACE: F.col("revisions")})
+
+    def still_open(self, windows: DataFrame) -> DataFrame:
+        """The windows to carry into the next step. Those whose grace has ended are dropped."""
+        return windows.where(f"window_start_s + {self.rules.closes_after_s} > {self.after}").selectExpr(
+            "postcode", "window_start_s", "settled + revisions AS view_count"
+        )
+
+    @property
+    def first_emission(self) -> str:
+        return FINAL if self.final_only else ON_TIME
+
+    def _first_result(self) -> tuple[str, str, str]:
+        """The kind and the count of a window's first result, and whether it falls into this step."""
+        count = "settled + revisions" if self.final_only else "settled"
+        due = f"window_start_s + {self.rules.closes_after_s if self.final_only else self.rules.fires_after_s}"
+        return self.first_emission, count, f"{self.before} < {due} AND {due} <= {self.after} AND {count} > 0"
+
+    def _as_results(self, windows: DataFrame, count: str, emission: str) -> DataFrame:
+        return windows.selectExpr(
+            "postcode",
+            "timestamp_seconds(window_start_s) AS window_start",
+            f"timestamp_seconds(window_start_s + {self.rules.length_s}) AS window_end",
+            f"{count} AS view_count",
+            f"'{emission}' AS emission",
+        )

@@ -1,8 +1,8 @@
 """Positions in a partitioned log: where consumers stand, and which offsets the log lacks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.operators.frames import broadcast_if_small, materialize, stack
@@ -18,20 +18,39 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy("consumer_group", "partition_id").agg(last_commit["next_offset"].alias("next_offset"))
 
 
-def unread_ranges(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each partition's offsets from one consumer's position on, or all of them if it has none inside the log."""
-    logs = records.groupBy("partition_id").agg(
+def log_bounds(records: DataFrame) -> DataFrame:
+    """Each partition's ``earliest`` offset, and the ``end_offset`` after its last."""
+    return records.groupBy("partition_id").agg(
         F.min("record_offset").alias("earliest"), (F.max("record_offset") + 1).alias("end_offset")
     )
+
+
+def unread_ranges(logs: DataFrame, positions: DataFrame, keys: Sequence[str] = ("partition_id",)) -> DataFrame:
+    """Each of the ``log_bounds`` from a consumer's position on, or all of it if that has none inside the log."""
     is_usable = F.col("next_offset").between(F.col("earliest"), F.col("end_offset"))
-    return logs.join(positions, "partition_id", "left").select(
-        "partition_id",
+    return logs.join(positions, list(keys), "left").select(
+        *keys,
         F.when(is_usable, "commit").otherwise("earliest").alias("started_from"),
         F.when(is_usable, F.col("next_offset")).otherwise(F.col("earliest")).alias("start_offset"),
         "end_offset",
     )
 
 
+def within_offsets(ranges: Mapping[int, range]) -> Column:
+    """Whether a record lies in its partition's range, in plain comparisons that a scan can skip row groups by."""
+
+    def any_of(tests: Sequence[str]) -> str:
+        half = len(tests) // 2
+        return f"({any_of(tests[:half])} OR {any_of(tests[half:])})" if half else tests[0]
+
+    tests = [
+        f"partition_id = {partition}L AND record_offset >= {own.start}L AND record_offset <= {own.stop - 1}L"
+        for partition, own in ranges.items()
+        if own
+    ]
+    return F.expr(any_of(tests or ["false"]))
+
+
 def missing_offsets(records: DataFrame, log: Sequence[str]) -> DataFrame:
     """The runs of offsets that each ``log`` lacks, and when the record after each run arrived.
 

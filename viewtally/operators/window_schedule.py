@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from viewtally.config import WindowRules
 from viewtally.functions.arrival import after_all, arrival_time, before_all, position
 from viewtally.functions.times import floor_to
-from viewtally.operators.frames import broadcast_if_small, materialize
+from viewtally.operators.frames import materialize
+from viewtally.operators.joins import look_up
 
 ON_TIME, GRACE, LATE = "on_time", "grace", "late"
 SINGLE_LANE = 0
@@ -84,21 +85,24 @@ def window_schedule(
     ).where(F.col("window_start_s") % rules.length_s == 0)
 
 
-def with_timing(valid: DataFrame, schedule: DataFrame, rules: WindowRules) -> DataFrame:
-    """Add the schedule of each valid event's window, and its ``timing``: on time, in grace or late."""
+def with_timing(
+    valid: DataFrame, schedule: DataFrame, rules: WindowRules, most_windows: int | None = None
+) -> DataFrame:
+    """Add the schedule of each valid event's window, and its ``timing``: on time, in grace or late.
+
+    A known bound on the schedule's rows, ``most_windows``, may spare counting them.
+    """
     place = position()
     timing = F.when(place <= F.col("fires_at"), ON_TIME).when(place <= F.col("closes_at"), GRACE).otherwise(LATE)
-    return (
-        valid.withColumn("window_start_s", floor_to("event_ts", rules.length_s))
-        .join(schedule, "window_start_s", "left")
-        .withColumn("timing", timing)
-    )
+    in_windows = valid.withColumn("window_start_s", floor_to("event_ts", rules.length_s))
+    scheduled = look_up(in_windows, schedule, ["window_start_s"], ["record_offset"], "left", most_windows)
+    return scheduled.withColumn("timing", timing)
 
 
 def single_clock_schedule(events: DataFrame, rules: WindowRules) -> DataFrame:
     """The schedule of stored events that all move one clock, ready to be joined back to them."""
     arrivals = first_arrivals(events, rules).withColumn("lane", F.lit(SINGLE_LANE))
-    return broadcast_if_small(materialize(window_schedule(arrivals, rules, {SINGLE_LANE: NO_MARK})))
+    return materialize(window_schedule(arrivals, rules, {SINGLE_LANE: NO_MARK}))
 
 
 def replay_windows(valid: DataFrame, rules: WindowRules) -> DataFrame:

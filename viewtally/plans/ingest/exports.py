@@ -12,6 +12,7 @@ from viewtally.functions.partitioner import key_hash
 from viewtally.operators.decoding import OK, decode_json_events
 from viewtally.operators.frames import use_all_cores
 from viewtally.session import new_run_folder
+from viewtally.sinks.folder_topic import FolderTopic
 from viewtally.sinks.parts import DEFAULT_LOAD, load_part, publish, read_report
 from viewtally.sources.tables import RECORD_KEY, read_table
 
@@ -27,10 +28,13 @@ def is_encodable() -> Column:
     return F.expr("user_id IS NOT NULL AND postcode IS NOT NULL AND webpage IS NOT NULL AND event_ts IS NOT NULL")
 
 
-def keyed_records(views: DataFrame, schema_id: int = EVENT_SCHEMA_ID, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def keyed_records(
+    views: DataFrame, schema_id: int = EVENT_SCHEMA_ID, partitions: int = TOPIC_PARTITIONS, *carried: str
+) -> DataFrame:
     """Encodable views as binary records keyed by postcode, with the partition that the broker would choose."""
     return views.where(is_encodable()).select(
         *RECORD_KEY,
+        *carried,
         F.col("postcode").alias("record_key"),
         encode_event(schema_id).alias("payload"),
         (key_hash("postcode") % partitions).cast("int").alias("target_partition"),
@@ -49,7 +53,7 @@ def write_keyed_records(
     def write(rows: DataFrame, path: str) -> None:
         keyed_records(rows, schema_id, partitions).write.partitionBy("target_partition").parquet(path)
 
-    return _export(views, is_encodable(), write, folder, load_id)
+    return _export(views, is_encodable(), write, folder, load_part(views, [folder], load_id, schema_id, partitions))
 
 
 def write_redacted(messages: DataFrame, folder: str, load_id: str = DEFAULT_LOAD) -> dict[str, int]:
@@ -64,11 +68,11 @@ def write_redacted(messages: DataFrame, folder: str, load_id: str = DEFAULT_LOAD
         events.select(*RECORD_KEY, line.alias("line_text")).write.parquet(path)
 
     decoded = decode_json_events(use_all_cores(messages, *RECORD_KEY))
-    return _export(decoded, F.col("status") == OK, write, folder, load_id)
+    return _export(decoded, F.col("status") == OK, write, folder, load_part(messages, [folder], load_id))
 
 
 def _export(
-    rows: DataFrame, accepted: Column, write: Callable[[DataFrame, str], None], folder: str, load_id: str
+    rows: DataFrame, accepted: Column, write: Callable[[DataFrame, str], None], folder: str, part: str
 ) -> dict[str, int]:
     """Publish the accepted rows, counting them and the others in the same pass."""
 
@@ -78,8 +82,8 @@ def _export(
         write(observed.where(accepted), path)
         return counts.get
 
-    publish(rows.sparkSession, folder, load_part(load_id), write_and_count)
-    report = read_report(rows.sparkSession, folder, load_part(load_id))
+    publish(rows.sparkSession, folder, part, write_and_count)
+    report = read_report(rows.sparkSession, folder, part)
     log.info("%s: %s", folder, report)
     return report
 
@@ -88,8 +92,7 @@ def publish_keyed_records(spark: SparkSession, data_dir: str, work_dir: str | No
     """Publish page views as binary records so that each postcode stays in one partition; returns the records."""
     topic = work_dir or new_run_folder(spark, "publish_keyed_records")
     write_keyed_records(read_table(spark, data_dir, "page_views"), topic)
-    schema = "partition_id bigint, record_offset bigint, record_key string, payload binary, target_partition int"
-    records = spark.read.schema(schema).parquet(topic)
+    records = FolderTopic(topic).records(spark)
     return records.selectExpr(*RECORD_KEY, "record_key", "hex(payload) AS payload_hex", "target_partition")
 
 

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Timestamps of the default type have no statistics, so scans could skip nothing by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a repeated name in a JSON payload the last counts. Decoding switches this on in any other session.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Keep generated code across the many queries of a job and the sessions of its streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

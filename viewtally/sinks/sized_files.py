@@ -1,8 +1,11 @@
 """Arranging rows so that a partitioned write makes a chosen number of files in each folder."""
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from viewtally.operators.frames import broadcast_if_small
@@ -12,6 +15,34 @@ from viewtally.session import shuffle_width
 FILL = 0.9
 
 
+class Volume(NamedTuple):
+    """A number of lines and their size."""
+
+    lines: int = 0
+    size: int = 0
+
+    def plus(self, lines: int, size: int) -> "Volume":
+        return Volume(self.lines + lines, self.size + size)
+
+
+def sized_line_writer(
+    lines: DataFrame, label: str, volumes: Mapping[str, Volume], max_bytes: int, identity: Sequence[str]
+) -> DataFrameWriter:
+    """A writer of ``line_text`` into a sub-folder for each ``label``, in as many files as its known volume needs.
+
+    Lines are dealt to a folder's files by ``identity``, so a run of long ones is spread over them all.
+    """
+    plan, file_count, total = {}, 0, Volume()
+    for name, volume in volumes.items():
+        plan[name] = {"first": file_count, "files": max(1, math.ceil(volume.size / (FILL * max_bytes)))}
+        file_count, total = file_count + plan[name]["files"], total.plus(*volume)
+    tasks = max([1, min(file_count, shuffle_width(lines.sparkSession)), *(own["files"] for own in plan.values())])
+    own = F.from_json(F.lit(json.dumps(plan)), "map<string, struct<first: int, files: int>>")[F.col(label)]
+    task = F.pmod(own["first"] + F.pmod(F.xxhash64(*identity), own["files"]), F.lit(tasks)).cast("int")
+    writer = lines.repartitionById(tasks, task).select(label, "line_text").write.partitionBy(label)
+    return writer.option("maxRecordsPerFile", max(1, max_bytes * total.lines // max(total.size, 1)))
+
+
 def files_needed(total_bytes: Column, max_file_bytes: int) -> Column:
     """How many files it takes to keep each below the limit; at least one."""
     return F.greatest(F.ceil(total_bytes / (FILL * max_file_bytes)), F.lit(1))

@@ -1,22 +1,34 @@
 """A Kafka topic behind SASL/PLAIN. Needs the ``spark-sql-kafka`` connector on the cluster."""
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewtally.operators.frames import materialize
 from viewtally.sources.credentials import Credentials
 
+log = logging.getLogger(__name__)
+
 LOGIN_VARIABLES = "VIEWTALLY_BROKER"
 SECURITY_PROTOCOLS = ("SASL_PLAINTEXT", "SASL_SSL")
-# The start offset that the connector takes to mean a partition's earliest record.
-EARLIEST_OFFSET = -2
+# What one core takes on in one micro-batch of a backlog: about the work between two checkpoints.
+RECORDS_PER_CORE = 120_000
+# A producer's default limit on a request, less room for the framing of one record.
+MAX_RECORD_BYTES = 1_048_000
+TOO_LARGE, UNAVAILABLE = "record_too_large", "partition_unavailable"
 
 
 @dataclass(frozen=True)
 class Topic:
-    """Where a topic is. The login is read from the environment when a connection is made."""
+    """Where a topic is. The login is read from the environment when a connection is made.
+
+    Only ``log_bounds``, ``read_stream`` and ``write`` reach the broker.
+    """
 
     servers: str
     name: str
@@ -46,30 +58,57 @@ class Topic:
     def producer_options(self) -> dict[str, str]:
         return self.client_options() | {"topic": self.name, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
+    def stream(self, spark: SparkSession, group: str, start_offsets: Mapping[int, int]) -> DataFrame:
+        """The records from ``start_offsets`` on, in the layout of a stored topic."""
+        return self.read_stream(spark, self.consumer_options(group, start_offsets)).selectExpr(
+            "bigint(partition) AS partition_id",
+            "offset AS record_offset",
+            "timestamp AS arrived_at",
+            "string(key) AS record_key",
+            "value AS payload",
+        )
+
+    def send(self, records: DataFrame) -> DataFrame:
+        """Send ``record_key`` and ``payload``; returns the records, with a ``refusal`` unless they were acknowledged.
+
+        The connector fails a write as a whole, so each ``target_partition`` gets its own, and a failure refuses all
+        of that partition's records. Some of them may have arrived all the same, as may those of a retried task.
+        """
+        is_too_large = F.octet_length("record_key") + F.length("payload") > MAX_RECORD_BYTES
+        records, failed = materialize(records), []
+        for (partition,) in sorted(records.select("target_partition").distinct().collect()):
+            own = records.where((F.col("target_partition") == partition) & ~is_too_large)
+            try:
+                self.write(own.selectExpr("record_key AS key", "payload AS value"), self.producer_options())
+            except Py4JError:
+                log.exception("partition %d of %s did not take its records", partition, self.name)
+                failed.append(partition)
+        refusal = F.when(is_too_large, TOO_LARGE).when(F.col("target_partition").isin(failed), UNAVAILABLE)
+        return records.withColumn("refusal", refusal)
+
+    def log_bounds(self, spark: SparkSession) -> DataFrame:
+        """Each ``partition_id`` with its ``earliest`` offset and its ``end_offset``, from the connector's client."""
+        settings = {name.removeprefix("kafka."): value for name, value in self.client_options().items()}
+        kafka = spark._jvm.org.apache.kafka
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        client = kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)
+        try:
+            logs = [kafka.common.TopicPartition(self.name, own.partition()) for own in client.partitionsFor(self.name)]
+            earliest, ends = client.beginningOffsets(logs), client.endOffsets(logs)
+            bounds = [(own.partition(), earliest.get(own), ends.get(own)) for own in logs]
+        finally:
+            client.close()
+        return spark.createDataFrame(bounds, "partition_id bigint, earliest bigint, end_offset bigint")
+
+    def read_stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+        """The topic as a stream of connector rows. A busy partition's range is split over several tasks."""
+        cores = spark.sparkContext.defaultParallelism
+        sizing = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * RECORDS_PER_CORE}
+        return spark.readStream.format("kafka").options(**sizing, **options).load()
+
+    def write(self, connector_rows: DataFrame, options: Mapping[str, str]) -> None:
+        connector_rows.write.format("kafka").options(**options).save()
+
 
 def _quoted(text: str) -> str:
     return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
-
-
-def stream_topic(spark: SparkSession, options: Mapping[str, str], records_per_core: int = 1_000_000) -> DataFrame:
-    """The topic as a stream of connector rows. A busy partition's range is split over several tasks."""
-    cores = spark.sparkContext.defaultParallelism
-    sizing = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * records_per_core}
-    return spark.readStream.format("kafka").options(**sizing, **options).load()
-
-
-def as_topic_records(connector_rows: DataFrame) -> DataFrame:
-    """The connector's rows in the layout of a stored topic."""
-    return connector_rows.selectExpr(
-        "bigint(partition) AS partition_id",
-        "offset AS record_offset",
-        "timestamp AS arrived_at",
-        "string(key) AS record_key",
-        "value AS payload",
-    )
-
-
-def send_records(records: DataFrame, topic: Topic) -> None:
-    """Send ``record_key`` and ``payload``. A retried task sends its records again."""
-    rows = records.selectExpr("record_key AS key", "payload AS value")
-    rows.write.format("kafka").options(**topic.producer_options()).save()

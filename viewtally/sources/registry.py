@@ -7,11 +7,12 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from dataclasses import dataclass
+from http import HTTPStatus
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from viewtally.functions.avro import schema_id_of
 from viewtally.operators.avro_decoding import EVENT_RECORD, event_layout
 from viewtally.sources.credentials import Credentials
 from viewtally.sources.tables import read_table
@@ -19,53 +20,75 @@ from viewtally.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 LOGIN_VARIABLES = "VIEWTALLY_REGISTRY"
-# Schemas become part of the query plan, so a table far larger than any real registry is refused.
-MAX_SCHEMAS = 100_000
+# A stored registry of up to this many schemas is cheaper to read whole than to look for the ids in use.
+FEW_SCHEMAS = 1_000
 REQUEST_TIMEOUT_S = 30
 RETRY_PAUSES_S = (1, 5, 25)
 
 
 def stored_schemas(spark: SparkSession, data_dir: str) -> dict[int, str]:
-    """Every schema in the ``schema_versions`` table."""
-    rows = read_table(spark, data_dir, "schema_versions").select("schema_id", "schema_text").take(MAX_SCHEMAS + 1)
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError(f"the registry table holds more than {MAX_SCHEMAS} schemas")
-    return dict(rows)
+    """The schemas of the ``schema_versions`` table, or at least all that ``topic_records`` refers to."""
+    versions = read_table(spark, data_dir, "schema_versions").select("schema_id", "schema_text")
+    first = versions.take(FEW_SCHEMAS + 1)
+    if len(first) <= FEW_SCHEMAS:
+        return dict(first)
+    return dict(versions.join(_ids_in(read_table(spark, data_dir, "topic_records")), "schema_id").collect())
+
+
+def _ids_in(records: DataFrame) -> DataFrame:
+    return records.select(schema_id_of("payload").alias("schema_id")).dropna().distinct()
 
 
-@dataclass(frozen=True)
 class Registry:
-    """Where a schema registry is. Its login, if it needs one, is read from the environment for each request."""
+    """A client of a schema registry. Its login, if it needs one, is read from the environment for each request."""
 
-    url: str
+    def __init__(self, url: str) -> None:
+        self.url = url
+        self._schemas: dict[int, str] = {}
 
-    def schemas(self) -> dict[int, str]:
-        """Every schema that the registry knows now."""
-        return {entry["id"]: entry["schema"] for entry in self._ask("schemas")}
+    def schemas_of(self, records: DataFrame) -> dict[int, str]:
+        """The schemas that these and earlier payloads refer to. Only ids that were not found before are asked for."""
+        for (schema_id,) in _ids_in(records).collect():
+            if schema_id not in self._schemas and (entry := self._find(f"schemas/ids/{schema_id}")):
+                self._schemas[schema_id] = entry["schema"]
+        return dict(self._schemas)
 
     def event_schema_id(self, topic: str) -> int:
         """The id to frame a topic's events with. Their schema is registered if the topic has none like it yet."""
-        subject = f"{topic}-value"
-        for entry in self._ask("schemas"):
-            layout = event_layout(entry["schema"]) or {}
-            if entry["subject"] == subject and list(layout.items()) == list(EVENT_RECORD.items()):
+        versions = f"subjects/{urllib.parse.quote(f'{topic}-value', safe='')}/versions"
+        for version in self._find(versions) or ():
+            entry = self._ask(f"{versions}/{version}")
+            if list((event_layout(entry["schema"]) or {}).items()) == list(EVENT_RECORD.items()):
                 return entry["id"]
         fields = [{"name": name, "type": kind} for name, kind in EVENT_RECORD.items()]
         schema = json.dumps({"type": "record", "name": "View", "namespace": "viewtally", "fields": fields})
-        return self._ask(f"subjects/{urllib.parse.quote(subject, safe='')}/versions", {"schema": schema})["id"]
+        return self._ask(versions, {"schema": schema})["id"]
+
+    def answer_to(self, request: urllib.request.Request) -> Any:
+        """The one step that goes over the network."""
+        with urllib.request.urlopen(request, timeout=REQUEST_TIMEOUT_S) as response:
+            return json.load(response)
+
+    def _find(self, path: str) -> Any:
+        try:
+            return self._ask(path)
+        except urllib.error.HTTPError as error:
+            if error.code != HTTPStatus.NOT_FOUND:
+                raise
+            return None
 
     def _ask(self, path: str, posted: dict | None = None) -> Any:
         """Wait out a short outage. A longer one is raised, as stale schemas would drop a new version's records."""
         request = self._request(path, posted)
         for pause_s in RETRY_PAUSES_S:
             try:
-                return _answer_to(request)
+                return self.answer_to(request)
             except OSError as error:
                 if isinstance(error, urllib.error.HTTPError) and error.code < 500:
                     raise
                 log.warning("the schema registry did not answer (%s); trying again in %d s", error, pause_s)
                 time.sleep(pause_s)
-        return _answer_to(request)
+        return self.answer_to(request)
 
     def _request(self, path: str, posted: dict | None) -> urllib.request.Request:
         body = json.dumps(posted).encode() if posted else None
@@ -75,8 +98,3 @@ class Registry:
             token = base64.b64encode(f"{login.username}:{login.password}".encode()).decode()
             request.add_unredirected_header("Authorization", f"Basic {token}")
         return request
-
-
-def _answer_to(request: urllib.request.Request) -> Any:
-    with urllib.request.urlopen(request, timeout=REQUEST_TIMEOUT_S) as response:
-        return json.load(response)

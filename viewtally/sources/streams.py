@@ -1,69 +1,71 @@
 """Stored tables read as streams, in any order or in the order in which the broker took the records."""
 
 import math
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewtally import storage
 from viewtally.config import MEBIBYTE
 from viewtally.functions.arrival import ARRIVAL_ORDER
-from viewtally.sinks.parts import publish
+from viewtally.sinks.parts import publish, read_report
 from viewtally.sources.tables import SCHEMAS, read_table, table_path
 
-# Parquet bytes that one core takes on in one micro-batch.
+# Parquet bytes that one core takes on in one micro-batch of a table.
 BATCH_BYTES_PER_CORE = 64 * MEBIBYTE
+# The same for a replayed topic: some 120,000 records, or the count job's work between two checkpoints.
+REPLAY_BYTES_PER_CORE = 2 * MEBIBYTE
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files as they are found, in batches sized to the cluster."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _batch_bytes(spark))
-    return reader.parquet(_files_of(data_dir, name))
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # As a glob, the path of a single file is accepted as well as that of a folder.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def replay_topic(
-    spark: SparkSession, data_dir: str, name: str, folder: str, min_batches: int = 1
-) -> Iterator[DataFrame]:
-    """Yield a stream over a stored topic again and again, each time with the next batch of arrivals in it.
-
-    Stored rows are in no order, so they are first copied into ``folder`` as consecutive slices of arrival
-    order. The copy is made once, and a restart goes on with the slices that are left. A topic that fits
-    one batch needs no copy.
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    folder: str,
+    narrow: Callable[[DataFrame], DataFrame] = lambda records: records,
+    min_batches: int = 1,
+) -> DataFrame:
+    """A stream whose batches follow a stored topic's arrival order.
+
+    Stored rows are in no order. So the topic's files that ``folder`` has not yet taken in are sorted into it, as
+    files of consecutive arrivals, after ``narrow`` has dropped what the job does not need. A batch is the next
+    file for each core. Files that are added to the topic later follow all that was taken in before.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    size = storage.size_in_bytes(spark, table_path(data_dir, name))
-    planned = {"size": size, "batches": max(min_batches, math.ceil(size / _batch_bytes(spark)))}
-    layout = storage.remember(spark, f"{folder}/layout.json", planned)
-    if layout["batches"] == 1:
-        yield reader.parquet(_files_of(data_dir, name))
-        return
-    if layout["size"] != size:
-        raise ValueError(f"{name} has changed since it was copied to {folder}; replay it with a new checkpoint")
-
-    slices = _in_arrival_slices(read_table(spark, data_dir, name), layout["batches"])
-    publish(spark, folder, "waiting", slices.write.partitionBy("slice").parquet)
-    storage.make_folder(spark, f"{folder}/released")
-    stream = reader.option("recursiveFileLookup", True).parquet(f"{folder}/released")
-    if storage.list_names(spark, f"{folder}/released"):
-        # An earlier run may have stopped before it finished its last slice.
-        yield stream
-    for waiting in storage.list_names(spark, f"{folder}/waiting"):
-        storage.move(spark, f"{folder}/waiting/{waiting}", f"{folder}/released/{waiting}")
-        yield stream
-
-
-def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
-def _files_of(data_dir: str, name: str) -> str:
-    """The table's path as a glob, which a file stream accepts for a single file as well as a folder."""
-    return table_path(data_dir, f"{{{name}}}")
-
-
-def _in_arrival_slices(records: DataFrame, slices: int) -> DataFrame:
-    """Label records with their ``slice`` of arrival order. Every core gets a share of each slice."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    ranges = records.repartitionByRange(slices * cores, *ARRIVAL_ORDER)
-    return ranges.withColumn("slice", F.expr(f"lpad(string(spark_partition_id() div {cores}), 9, '0')"))
+    records = narrow(read_table(spark, data_dir, name))
+    intakes = [read_report(spark, folder, part) for part in storage.list_names(spark, folder)]
+    taken = {path: size for intake in intakes for path, size in intake["files"].items()}
+    stored = storage.input_sizes(records)
+    is_rewritten = any(taken.get(path, size) != size for path, size in stored.items())
+    if is_rewritten or any(intake["columns"] != records.columns for intake in intakes):
+        raise ValueError(f"what {folder} took in from {name} has changed since; replay it with a new checkpoint")
+
+    cores = spark.sparkContext.defaultParallelism
+    new = {path: size for path, size in stored.items() if path not in taken}
+    if new or not intakes:
+        added = narrow(spark.read.schema(SCHEMAS[name]).parquet(*new)) if intakes else records
+        batches = max(min_batches, math.ceil(sum(new.values()) / (cores * REPLAY_BYTES_PER_CORE)))
+        in_ranges = added.repartitionByRange(batches * cores, *ARRIVAL_ORDER)
+        first_ms = max([time.time_ns() // 1_000_000, *(intake["next_ms"] for intake in intakes)])
+        publish(spark, folder, f"intake={len(intakes):09d}", partial(_write_in_order, in_ranges, new, first_ms))
+    reader = spark.readStream.schema(records.schema).options(maxFilesPerTrigger=cores, recursiveFileLookup=True)
+    return reader.parquet(folder)
+
+
+def _write_in_order(in_ranges: DataFrame, sources: Mapping[str, int], first_ms: int, path: str) -> dict:
+    """A file stream goes by modification times, so each range's file is dated after the one before it."""
+    spark = in_ranges.sparkSession
+    in_ranges.write.option("maxRecordsPerFile", 0).parquet(path)
+    names = sorted(storage.list_names(spark, path), key=lambda name: int(name.split("-")[1]))
+    for number, name in enumerate(names):
+        storage.set_modified_at(spark, f"{path}/{name}", first_ms + number)
+    return {"files": sources, "columns": in_ranges.columns, "next_ms": first_ms + len(names)}

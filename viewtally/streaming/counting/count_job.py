@@ -2,26 +2,29 @@
 
 import logging
 from collections.abc import Collection
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally import storage
 from viewtally.config import CHECKPOINT_INTERVAL_S, CountSettings, OutputFolders
 from viewtally.functions.aggregates import total
 from viewtally.functions.arrival import ARRIVAL_ORDER
-from viewtally.functions.lines import event_line_bytes
+from viewtally.functions.lines import count_line_bytes, event_line, file_bytes, late_line
+from viewtally.functions.times import hour_label
 from viewtally.functions.validation import VALID, verdict
-from viewtally.operators import emissions
 from viewtally.operators.decoding import OK
-from viewtally.operators.frames import broadcast_if_small, cached
-from viewtally.operators.window_schedule import LATE, SINGLE_LANE, first_arrivals, window_schedule, with_timing
+from viewtally.operators.emissions import END_OF_TIME, ClockStep, tally
+from viewtally.operators.frames import cached
+from viewtally.operators.window_schedule import GRACE, LATE, SINGLE_LANE, first_arrivals, window_schedule, with_timing
 from viewtally.session import run_together
+from viewtally.sinks.sized_files import Volume
 from viewtally.streaming.counting.formats import Format, decoded_events
 from viewtally.streaming.counting.outputs import BatchOutputs
-from viewtally.streaming.counting.progress import BatchSummary, Progress, read_progress, window_state
+from viewtally.streaming.counting.progress import BatchSummary, Progress, finished_flag, read_progress, window_state
 from viewtally.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -32,7 +35,7 @@ class _Step:
     """One batch's move of the job."""
 
     batch_id: int
-    valid_times: range
+    summary: BatchSummary
     before: Progress
     after: Progress
     outputs: BatchOutputs
@@ -71,11 +74,10 @@ class CountJob(StreamJob):
         self.state = window_state(spark, checkpoint)
         self._lane_per_partition = source_partitions is not None
         self._writes_events = bool(folders.raw or folders.dead_letters)
-        self._finished_flag = f"{checkpoint}/finished.json"
         self._check_against_checkpoint()
 
     def counters(self) -> dict[str, int]:
-        """Records read, dropped, rejected and late so far, and the number with each fault."""
+        """Records read, dropped, rejected and late so far, the number with each fault, and the results written."""
         return read_progress(self.spark, self.checkpoint).counters
 
     def open_windows(self) -> DataFrame:
@@ -84,31 +86,41 @@ class CountJob(StreamJob):
 
     def finish(self) -> Self:
         """After the last ``drain`` or ``replay``, fire every window that is still open. Safe to repeat."""
-        storage.remember(self.spark, self._finished_flag, True)
+        storage.remember(self.spark, finished_flag(self.checkpoint), True)
         progress = read_progress(self.spark, self.checkpoint)
-        if progress.marks:
-            outputs = BatchOutputs(self.folders, self.settings, f"hour={progress.hour}/{self.part_name('end')}")
-            outputs.publish_counts(emissions.tally(self.open_windows()), progress.clock, emissions.END_OF_TIME)
+        last_step = self._clock_step(progress.clock, END_OF_TIME)
+        if progress.pending.lines:
+            results = last_step.results(tally(self.open_windows()), with_revisions=False)
+            outputs = BatchOutputs(self.folders, self.settings, progress.hour, self.part_name("end"))
+            outputs.publish_counts(results, {last_step.first_emission: progress.pending})
         return self
 
+    def narrow(self, records: DataFrame) -> DataFrame:
+        return records.drop("record_key", *(() if self._writes_events else ("user_id", "webpage")))
+
     def plan(self, stream: DataFrame) -> DataFrame:
-        """Columns are not pruned across ``foreachBatch``, so those that only event lines need go here."""
-        return stream if self._writes_events else stream.drop("user_id", "webpage")
+        """Columns are not pruned across ``foreachBatch``, so those that no output needs go here."""
+        return self.narrow(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if storage.exists(self.spark, self._finished_flag):
+        if storage.exists(self.spark, finished_flag(self.checkpoint)):
             raise RuntimeError("this job has fired all its windows; further input needs a new checkpoint")
-        with cached(self._decode_and_validate(batch)) as records:
+        with ExitStack() as caches:
+            records = caches.enter_context(cached(self._decode_and_validate(batch)))
             summary = BatchSummary.of(records)
             if not summary.groups:
                 self.state.save(batch_id, self.state.rows(batch_id - 1), self.state.facts(batch_id - 1))
                 return
             step = self._step(batch_id, summary)
-            run_together(
+            late, _ = run_together(
                 batch.sparkSession,
-                lambda: step.outputs.publish_raw(records),
-                lambda: self._count(records, step),
+                lambda: self._count(records, step, caches),
+                lambda: step.outputs.publish_raw(records, summary.raw_volumes),
             )
+            self.after_outputs(batch_id, records, late)
+
+    def after_outputs(self, batch_id: int, records: DataFrame, late: DataFrame) -> None:
+        """Called once all of a batch is published, with its judged records and the late ones among them."""
 
     def _check_against_checkpoint(self) -> None:
         """Open windows only make sense under the rules that opened them.
@@ -127,11 +139,13 @@ class CountJob(StreamJob):
         status = F.col("status")
         judgement = F.when(status == OK, verdict(rules=self.settings.validation)).otherwise(status)
         records = self.message_format(batch).withColumn("verdict", judgement)
-        for_counting = [*ARRIVAL_ORDER, "postcode", "event_ts", "verdict", "is_dropped"]
+        hour = hour_label("arrived_at").alias("hour")
+        for_counting = [*ARRIVAL_ORDER, hour, "postcode", "event_ts", "verdict", "is_dropped"]
         if not self._writes_events:
-            return records.select(*for_counting, F.lit(1).alias("line_bytes"))
-        line_bytes = F.coalesce(F.octet_length("as_received") + 1, event_line_bytes())
-        return records.select(*for_counting, "user_id", "webpage", "as_received", line_bytes.alias("line_bytes"))
+            return records.select(*for_counting, F.lit("").alias("line_text"))
+        is_written = F.lit(bool(self.folders.raw)) | (F.col("verdict") != VALID)
+        line = F.when(is_written, F.coalesce("as_received", event_line()))
+        return records.select(*for_counting, "user_id", "webpage", line.alias("line_text"))
 
     def _step(self, batch_id: int, summary: BatchSummary) -> _Step:
         lanes = [SINGLE_LANE]
@@ -139,37 +153,58 @@ class CountJob(StreamJob):
             lanes = [*self.source_partitions, *(group.partition_id for group in summary.groups)]
         before = Progress.from_facts(self.state.facts(batch_id - 1)).with_lanes(lanes)
         after = before.after(summary, self._lane_per_partition)
-        outputs = BatchOutputs(
-            self.folders,
-            self.settings,
-            part=f"hour={after.hour}/{self.part_name(batch_id)}",
-            events_per_file=summary.lines_per_file(self.settings.rolling.max_bytes),
-        )
-        return _Step(batch_id, summary.valid_times, before, after, outputs)
+        outputs = BatchOutputs(self.folders, self.settings, after.hour, self.part_name(batch_id))
+        return _Step(batch_id, summary, before, after, outputs)
 
-    def _schedule(self, records: DataFrame, step: _Step) -> DataFrame:
+    def _clock_step(self, before: int, after: int) -> ClockStep:
+        return ClockStep(self.rules, self.settings.final_only, before, after)
+
+    def _timed(self, records: DataFrame, step: _Step, caches: ExitStack) -> DataFrame:
+        """The valid records, each judged as on time, in grace or late."""
+        valid, valid_times = records.where(F.col("verdict") == VALID), step.summary.valid_times
         if self._lane_per_partition:
             ticks, lane = records.where("event_ts IS NOT NULL"), F.col("partition_id")
         else:
-            ticks, lane = records.where(F.col("verdict") == VALID), F.lit(SINGLE_LANE)
-        arrivals = first_arrivals(ticks, self.rules, lane.alias("lane"), valid_times=step.valid_times)
-        return window_schedule(arrivals, self.rules, step.before.marks, step.valid_times)
-
-    def _count(self, records: DataFrame, step: _Step) -> None:
-        with cached(self._schedule(records, step)) as schedule:
-            timed = with_timing(records.where(F.col("verdict") == VALID), broadcast_if_small(schedule), self.rules)
-            late = timed.where(F.col("timing") == LATE)
-            tallied = timed if self.folders.counts else late
-            with cached(emissions.tally(self.state.rows(step.batch_id - 1), tallied)) as windows:
-                run_together(
-                    records.sparkSession,
-                    lambda: step.outputs.publish_counts(windows, step.before.clock, step.after.clock),
-                    lambda: step.outputs.publish_dead_letters(records, late),
-                    lambda: self._save_state(windows, step),
-                )
-
-    def _save_state(self, windows: DataFrame, step: _Step) -> None:
-        (late_views,) = windows.agg(total("late_views")).first()
-        progress = step.after.with_late(late_views)
-        self.state.save(step.batch_id, emissions.still_open(windows, self.rules, progress.clock), asdict(progress))
+            ticks, lane = valid, F.lit(SINGLE_LANE)
+        arrivals = first_arrivals(ticks, self.rules, lane.alias("lane"), valid_times=valid_times)
+        schedule = caches.enter_context(cached(window_schedule(arrivals, self.rules, step.before.marks, valid_times)))
+        # Every window of the schedule lies within the valid times and holds a record or a lane's mark.
+        most_windows = min(
+            (len(valid_times) + self.rules.closes_after_s) // self.rules.length_s + 2,
+            sum(group.records for group in step.summary.groups) + len(step.before.marks),
+        )
+        return with_timing(valid, schedule, self.rules, most_windows)
+
+    def _count(self, records: DataFrame, step: _Step, caches: ExitStack) -> DataFrame:
+        """Publish a batch's results and dead letters, and save the state after it; returns its late records."""
+        timed, is_late = self._timed(records, step, caches), F.col("timing") == LATE
+        late = timed.where(is_late)
+        late_bytes = F.when(is_late, file_bytes(late_line())) if self._writes_events else F.lit(0)
+        earlier, tallied = self.state.rows(step.batch_id - 1), timed if self.folders.counts else late
+        windows = caches.enter_context(cached(tally(earlier, tallied, late_bytes=late_bytes)))
+
+        clock = self._clock_step(step.before.clock, step.after.clock)
+        too_late, pending, due = self._volumes(windows, clock)
+        letters = step.summary.rejected_volumes | ({LATE: too_late} if too_late.lines else {})
+        progress = step.after.with_outcome(too_late.lines, sum(volume.lines for volume in due.values()), pending)
+        run_together(
+            records.sparkSession,
+            lambda: step.outputs.publish_counts(clock.results(windows, with_revisions=GRACE in due), due),
+            lambda: step.outputs.publish_dead_letters(records, late, letters),
+            lambda: self.state.save(step.batch_id, clock.still_open(windows), asdict(progress)),
+        )
         log.info("batch %d: clock %d, counters %s", step.batch_id, progress.clock, progress.counters)
+        return late
+
+    def _volumes(self, windows: DataFrame, clock: ClockStep) -> tuple[Volume, Volume, dict[str, Volume]]:
+        """In one pass: the late letters, the first results that remain to come, and each kind of result now due."""
+        line_bytes = count_line_bytes(F.expr("settled + revisions"))
+
+        def volume(lines: Column) -> Column:
+            return F.array(total(lines), total(lines * line_bytes))
+
+        due = clock.result_counts()
+        to_come = self._clock_step(clock.after, END_OF_TIME).result_counts()[clock.first_emission]
+        totals = windows.agg(F.array(total("late_views"), total("late_bytes")), *map(volume, [to_come, *due.values()]))
+        too_late, pending, *volumes = map(Volume._make, totals.collect()[0])
+        return too_late, pending, {kind: own for kind, own in zip(due, volumes, strict=True) if own.lines}

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from viewtally.operators.avro_decoding import decode_avro_events
 from viewtally.operators.decoding import OK, decode_json_events
-from viewtally.operators.frames import use_all_cores
 
 Format = Callable[[DataFrame], DataFrame]
 
@@ -24,19 +23,18 @@ def decoded_events(batch: DataFrame) -> DataFrame:
 
 def json_payloads(batch: DataFrame) -> DataFrame:
     """JSON payloads, kept as received. Undecodable ones are rejected, and only null ones are dropped."""
-    messages = use_all_cores(batch, "record_offset").withColumn("payload", F.col("payload").cast("string"))
-    events = decode_json_events(messages)
+    events = decode_json_events(batch.withColumn("payload", F.col("payload").cast("string")))
     return events.withColumns({"is_dropped": F.isnull("payload"), "as_received": F.col("payload")})
 
 
-def avro_payloads(schemas: Callable[[], Mapping[int, str]]) -> Format:
+def avro_payloads(schemas: Callable[[DataFrame], Mapping[int, str]]) -> Format:
     """Schema-framed binary payloads. Undecodable ones have no text form and are dropped.
 
-    ``schemas`` is called for every batch, so versions registered while the job runs are picked up.
+    ``schemas`` is called with every batch, so versions registered while the job runs are picked up.
     """
 
     def decode(batch: DataFrame) -> DataFrame:
-        events = decode_avro_events(batch, schemas())
+        events = decode_avro_events(batch, schemas(batch))
         return events.withColumns({"is_dropped": F.col("status") != OK, "as_received": _no_text()})
 
     return decode

@@ -1,50 +1,146 @@
-"""The count job as a service: endless, on an authenticated broker and its schema registry."""
-
-from collections.abc import Collection, Mapping
+"""The count job as a consumer group: endless on a broker and its schema registry, or catching up on a backlog."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewtally import storage
 from viewtally.config import CountSettings, OutputFolders
-from viewtally.sources.broker import EARLIEST_OFFSET, Topic, as_topic_records, stream_topic
-from viewtally.sources.registry import Registry
+from viewtally.functions.aggregates import totals
+from viewtally.functions.validation import VALID
+from viewtally.operators.frames import cached, empty_frame, stack
+from viewtally.operators.offsets import unread_ranges
+from viewtally.session import new_run_folder
+from viewtally.sinks.parts import publish
+from viewtally.sources.broker import Topic
+from viewtally.sources.groups import ConsumerGroup, StoredTopic
+from viewtally.sources.registry import Registry, stored_schemas
 from viewtally.streaming.counting.count_job import CountJob
-from viewtally.streaming.counting.formats import avro_payloads, json_payloads
+from viewtally.streaming.counting.formats import Format, avro_payloads, json_payloads
+from viewtally.streaming.counting.progress import WRITTEN
+
+_COUNTERS = ("records_in", "undecodable_records", "invalid_views", "late_views", "counted_views")
+_BATCH_METRICS = ", ".join(f"{name} bigint" for name in ("partition_id", "next_offset", *_COUNTERS))
 
 
-class BrokerCountJob(CountJob):
-    """The count job on the rows of Spark's Kafka connector.
+class GroupCountJob(CountJob):
+    """The count job that starts at a group's positions and commits new ones once a batch is published.
 
+    A broker cuts a backlog into batches by offsets, so it delivers some partitions ahead of others. The clock is
+    therefore that of the slowest partition. ``single_clock`` is for topics with partitions that stay silent.
     Validation takes a record's broker timestamp as "now", so the topic should use ``LogAppendTime``.
     """
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return as_topic_records(stream)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folders: OutputFolders,
+        checkpoint: str,
+        settings: CountSettings = CountSettings(),
+        *,
+        group: ConsumerGroup,
+        message_format: Format,
+        single_clock: bool = False,
+    ) -> None:
+        lanes = None if single_clock else ()
+        super().__init__(spark, folders, checkpoint, settings, message_format=message_format, source_partitions=lanes)
+        self.group = group
+        self._metrics_folder = f"{checkpoint}/partition_metrics"
+        self._positions: dict[int, int] = {}
+
+    def subscribe(self, topic: Topic | StoredTopic) -> StreamingQuery:
+        """Count a topic until stopped."""
+        return self.start(self.join(topic))
 
-    def subscribe(
-        self, topic: Topic, group: str | None = None, start_offsets: Mapping[int, int] | None = None
-    ) -> StreamingQuery:
-        """Count a topic until stopped.
+    def join(self, topic: Topic | StoredTopic) -> DataFrame:
+        """The stream of what the group has not read, in all partitions that the topic has.
 
-        A first run starts at ``start_offsets``, and at the earliest record in those of the job's source
-        partitions that have none. From then on the checkpoint decides.
+        A partition without a usable position starts at its earliest record. After the first run the checkpoint decides.
         """
-        if start_offsets:
-            start_offsets = {**dict.fromkeys(self.source_partitions or (), EARLIEST_OFFSET), **start_offsets}
-        return self.start(stream_topic(self.spark, topic.consumer_options(group, start_offsets)))
+
+        def fix_start(path: str) -> None:
+            unread_ranges(topic.log_bounds(self.spark), self.group.positions(self.spark)).write.parquet(path)
+            self.group.commit(self.spark.read.parquet(path).withColumnRenamed("start_offset", "next_offset"))
+
+        publish(self.spark, self.checkpoint, "start", fix_start)
+        start_offsets = dict(self._start_offsets().collect())
+        self._positions = dict(self.group.positions(self.spark).select("partition_id", "next_offset").collect())
+        if self.source_partitions is not None:
+            self.source_partitions = list(start_offsets)
+        return topic.stream(self.spark, self.group.name, start_offsets)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch is looked through for its schemas and then decoded, but fetched from the broker only once."""
+        with cached(batch):
+            super().process(batch, batch_id)
+
+    def after_outputs(self, batch_id: int, records: DataFrame, late: DataFrame) -> None:
+        read = records.selectExpr(
+            "partition_id",
+            "record_offset + 1 AS next_offset",
+            "1 AS records_in",
+            "int(is_dropped) AS undecodable_records",
+            f"int(verdict != '{VALID}' AND NOT is_dropped) AS invalid_views",
+            f"int(verdict = '{VALID}') AS counted_views",
+        )
+        outcomes = stack(read, late.selectExpr("partition_id", "1 AS late_views", "-1 AS counted_views"))
+        metrics = outcomes.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset"), *totals(*_COUNTERS))
+        part = self.part_name(batch_id)
+        publish(self.spark, self._metrics_folder, part, metrics.write.parquet)
+        reached = self.spark.read.schema(_BATCH_METRICS).parquet(f"{self._metrics_folder}/{part}")
+        for partition, next_offset, *_ in reached.collect():
+            self._positions[partition] = max(next_offset, self._positions.get(partition, next_offset))
+        positions = pa.table({"partition_id": list(self._positions), "next_offset": list(self._positions.values())})
+        self.group.commit(self.spark.createDataFrame(positions))
+
+    def partition_report(self) -> DataFrame:
+        """Where the job started and where the group now stands in each partition, and what became of its records."""
+        metrics = empty_frame(self.spark, _BATCH_METRICS)
+        if storage.exists(self.spark, self._metrics_folder):
+            metrics = self.spark.read.schema(_BATCH_METRICS).parquet(self._metrics_folder)
+        saved = self.group.positions(self.spark).selectExpr("partition_id", "next_offset AS saved_offset")
+        return (
+            stack(self._start_offsets(), metrics)
+            .groupBy("partition_id")
+            .agg(F.max("start_offset").alias("start_offset"), *totals(*_COUNTERS))
+            .join(saved, "partition_id")
+            .select("partition_id", "start_offset", "saved_offset", *_COUNTERS)
+        )
+
+    def _start_offsets(self) -> DataFrame:
+        return self.spark.read.schema("partition_id bigint, start_offset bigint").parquet(f"{self.checkpoint}/start")
 
 
 def live_count_job(
     spark: SparkSession,
     folders: OutputFolders,
     checkpoint: str,
+    group: ConsumerGroup,
     settings: CountSettings = CountSettings(),
     *,
-    registry_url: str | None = None,
-    source_partitions: Collection[int] | None = None,
-) -> BrokerCountJob:
-    """A job for a topic of Avro payloads or, without ``registry_url``, of JSON payloads."""
-    payloads = avro_payloads(Registry(registry_url).schemas) if registry_url else json_payloads
-    return BrokerCountJob(
-        spark, folders, checkpoint, settings, message_format=payloads, source_partitions=source_partitions
+    registry: Registry | None = None,
+    single_clock: bool = False,
+) -> GroupCountJob:
+    """A job for a topic of Avro payloads or, without a ``registry``, of JSON payloads."""
+    payloads = avro_payloads(registry.schemas_of) if registry else json_payloads
+    return GroupCountJob(
+        spark, folders, checkpoint, settings, group=group, message_format=payloads, single_clock=single_clock
+    )
+
+
+def catch_up_count_job(
+    spark: SparkSession, data_dir: str, group: str = "view-counter", work_dir: str | None = None
+) -> DataFrame:
+    """Take over a stopped consumer group and count its backlog; returns each partition's positions and counters."""
+    work_dir = work_dir or new_run_folder(spark, "catch_up_count_job")
+    schemas = stored_schemas(spark, data_dir)
+    job = GroupCountJob(
+        spark,
+        OutputFolders.under(work_dir),
+        f"{work_dir}/checkpoint",
+        group=ConsumerGroup(group, work_dir, inherited_dir=data_dir),
+        message_format=avro_payloads(lambda _: schemas),
     )
+    job.drain(job.join(StoredTopic(data_dir, "topic_records", job.replay_folder))).finish()
+    return job.partition_report().withColumn("job_records_out", F.lit(job.counters().get(WRITTEN, 0)).cast("bigint"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtally.operators import series
 from viewtally.sources.tables import SCHEMAS, table_path
 from viewtally.streaming.counting.count_job import CountJob
-from viewtally.streaming.counting.progress import REJECTED
+from viewtally.streaming.counting.progress import REJECTED, WRITTEN
 
 # Spark reports on a query as a whole, so all series belong to one node.
 NODE = "count-job"
@@ -30,10 +30,15 @@ def current_readings(job: CountJob, query: StreamingQuery) -> dict[str, float]:
 def record_metrics(job: CountJob, query: StreamingQuery, data_dir: str, deployment: str) -> None:
     """Wait for the query to stop, and meanwhile append its readings to ``metric_samples`` in ``data_dir``."""
     started, scrapes = time.monotonic(), {}
+    scraped, written = started, job.counters().get(WRITTEN, 0)
     try:
         while not query.awaitTermination(series.SCRAPE_INTERVAL_S):
-            uptime = {series.UPTIME: (time.monotonic() - started) * 1000}
-            scrapes[datetime.now(UTC)] = current_readings(job, query) | uptime
+            last_scraped, last_written = scraped, written
+            scraped, written = time.monotonic(), job.counters().get(WRITTEN, 0)
+            scrapes[datetime.now(UTC)] = current_readings(job, query) | {
+                series.UPTIME: (scraped - started) * 1000,
+                series.RECORDS_OUT: (written - last_written) / (scraped - last_scraped),
+            }
             if len(scrapes) == SCRAPES_PER_FILE:
                 _append(job, scrapes, data_dir, deployment)
                 scrapes = {}

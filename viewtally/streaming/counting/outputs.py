@@ -1,57 +1,57 @@
-"""The three outputs of the count job. Each batch adds one write-once part to each folder."""
+"""The three outputs of the count job. Each batch adds write-once parts to each folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.config import CountSettings, OutputFolders
-from viewtally.functions.lines import count_line, event_line, late_line
+from viewtally.functions.lines import count_line, late_line
 from viewtally.functions.validation import VALID
-from viewtally.operators import emissions
 from viewtally.operators.frames import stack
 from viewtally.operators.window_schedule import LATE
-from viewtally.sinks.lines import publish_lines
+from viewtally.sinks.parts import PartWriter, publish, publish_in_subfolders
+from viewtally.sinks.sized_files import Volume, sized_line_writer
+from viewtally.sources.tables import RECORD_KEY
 
-# The bytes of a count line with a postcode of the usual length.
-COUNT_LINE_BYTES = 110
+Volumes = Mapping[str, Volume]
 
 
 @dataclass(frozen=True)
 class BatchOutputs:
-    """Publishes the lines of one batch as ``part``. An output without a folder is skipped."""
+    """Publishes the lines of one batch as ``part``. An output without a folder, or without lines, is skipped.
+
+    Raw lines are filed under the hour of their arrival. Results and dead letters are filed under ``hour``, that of
+    the arrival which ended their batch. The volumes say how much each sub-folder gets, and so how many files.
+    """
 
     folders: OutputFolders
     settings: CountSettings
+    hour: str
     part: str
-    events_per_file: int = 0
 
-    def publish_raw(self, records: DataFrame) -> None:
+    def publish_raw(self, records: DataFrame, volumes: Volumes) -> None:
         """Every record that was not dropped, valid or not."""
-        if self.folders.raw:
-            lines = records.where("NOT is_dropped").select(_own_line())
-            publish_lines(lines, self.folders.raw, self.part, self.events_per_file)
+        if self.folders.raw and volumes:
+            write = self._writer(records.where("NOT is_dropped"), "hour", volumes, *RECORD_KEY)
+            publish_in_subfolders(records.sparkSession, self.folders.raw, self.part, write)
 
-    def publish_dead_letters(self, records: DataFrame, late: DataFrame) -> None:
+    def publish_dead_letters(self, records: DataFrame, late: DataFrame, volumes: Volumes) -> None:
         """Rejected records and late events, in a sub-folder for each reason."""
-        if self.folders.dead_letters:
+        if self.folders.dead_letters and volumes:
             rejected = records.where((F.col("verdict") != VALID) & ~F.col("is_dropped"))
-            lines = stack(
-                rejected.select(F.col("verdict").alias("reason"), _own_line()),
-                late.select(F.lit(LATE).alias("reason"), late_line().alias("line_text")),
-            )
-            # Every task finds a few letters, which would make a tiny file for each task and reason.
-            publish_lines(lines.hint("rebalance"), self.folders.dead_letters, self.part, self.events_per_file)
-
-    def publish_counts(self, windows: DataFrame, clock_before: int, clock_after: int) -> None:
-        """The results that a move of the clock makes due, in a sub-folder for each kind of emission."""
-        if self.folders.counts:
-            due = emissions.final_results if self.settings.final_only else emissions.running_results
-            results = due(windows, self.settings.windows, clock_before, clock_after)
-            lines = results.select("emission", count_line().alias("line_text"))
-            lines_per_file = max(1, self.settings.rolling.max_bytes // COUNT_LINE_BYTES)
-            publish_lines(lines, self.folders.counts, self.part, lines_per_file)
-
-
-def _own_line() -> Column:
-    return F.coalesce("as_received", event_line()).alias("line_text")
+            lines = rejected.select(*RECORD_KEY, F.col("verdict").alias("reason"), "line_text")
+            if LATE in volumes:
+                lines = stack(lines, late.select(*RECORD_KEY, F.lit(LATE), late_line()).toDF(*lines.columns))
+            write = self._writer(lines, "reason", volumes, *RECORD_KEY)
+            publish(records.sparkSession, self.folders.dead_letters, f"hour={self.hour}/{self.part}", write)
+
+    def publish_counts(self, results: DataFrame, volumes: Volumes) -> None:
+        """Window results, in a sub-folder for each kind of emission."""
+        if self.folders.counts and volumes:
+            write = self._writer(results.withColumn("line_text", count_line()), "emission", volumes, "line_text")
+            publish(results.sparkSession, self.folders.counts, f"hour={self.hour}/{self.part}", write)
+
+    def _writer(self, lines: DataFrame, label: str, volumes: Volumes, *identity: str) -> PartWriter:
+        return sized_line_writer(lines, label, volumes, self.settings.rolling.max_bytes, identity).text

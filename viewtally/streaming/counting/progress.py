@@ -8,32 +8,39 @@ from typing import Self
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import hour_label
+from viewtally import storage
+from viewtally.functions.aggregates import total
+from viewtally.functions.lines import file_bytes
 from viewtally.functions.validation import VALID
 from viewtally.operators.emissions import OPEN_WINDOWS
 from viewtally.operators.window_schedule import NO_MARK, SINGLE_LANE
+from viewtally.sinks.sized_files import Volume
 from viewtally.streaming.state import SavedState
 
 # Counters that are reported even while they are 0. Each fault that occurs gets one of its own too.
-READ, DROPPED, REJECTED, TOO_LATE = "records_in", "dropped_count", "dlq_routed_count", "late_routed_count"
+READ, WRITTEN = "records_in", "records_out"
+DROPPED, REJECTED, TOO_LATE = "dropped_count", "dlq_routed_count", "late_routed_count"
 
 
 @dataclass(frozen=True)
 class BatchSummary:
-    """One row for each broker partition and verdict in a batch."""
+    """A batch's ``groups``, one for each broker partition and verdict, and the raw lines of each of its hours."""
 
     groups: Sequence[Row]
+    raw_volumes: dict[str, Volume]
 
     @classmethod
     def of(cls, records: DataFrame) -> Self:
-        groups = records.groupBy("partition_id", "verdict", "is_dropped").agg(
-            F.count("*").alias("records"),
-            F.min("event_ts").alias("earliest_ts"),
-            F.max("event_ts").alias("latest_ts"),
-            F.sum("line_bytes").alias("line_bytes"),
-            hour_label(F.max("arrived_at")).alias("hour"),
+        sets = [["partition_id", "verdict", "is_dropped"], ["hour", "is_dropped"]]
+        totals = records.groupingSets(sets, "partition_id", "verdict", "is_dropped", "hour").agg(
+            F.expr("count(*) AS records"),
+            F.expr("min(event_ts) AS earliest_ts"),
+            F.expr("max(event_ts) AS latest_ts"),
+            total(file_bytes("line_text")).alias("size"),
         )
-        return cls(groups.collect())
+        rows = totals.collect()
+        hours = {row.hour: Volume(row.records, row.size) for row in rows if row.hour and not row.is_dropped}
+        return cls([row for row in rows if row.hour is None], hours)
 
     @property
     def valid_times(self) -> range:
@@ -43,13 +50,17 @@ class BatchSummary:
             return range(0)
         return range(min(group.earliest_ts for group in valid), max(group.latest_ts for group in valid) + 1)
 
-    def lines_per_file(self, max_bytes: int) -> int:
-        """How many lines of this batch's mean length fit a file."""
-        records = sum(group.records for group in self.groups)
-        return max(1, max_bytes * records // sum(group.line_bytes for group in self.groups))
+    @property
+    def rejected_volumes(self) -> dict[str, Volume]:
+        """The dead letters of each verdict."""
+        volumes = {}
+        for group in self.groups:
+            if group.verdict != VALID and not group.is_dropped:
+                volumes[group.verdict] = volumes.get(group.verdict, Volume()).plus(group.records, group.size)
+        return volumes
 
     def counters(self) -> Counter[str]:
-        counters = Counter(dict.fromkeys((READ, DROPPED, REJECTED, TOO_LATE), 0))
+        counters = Counter(dict.fromkeys((READ, WRITTEN, DROPPED, REJECTED, TOO_LATE), 0))
         for group in self.groups:
             counters[READ] += group.records
             if group.verdict != VALID:
@@ -60,17 +71,19 @@ class BatchSummary:
 
 @dataclass(frozen=True)
 class Progress:
-    """The marks of the clock's lanes, the counters so far, and the hour of the latest arrival."""
+    """The marks of the clock's lanes, the counters, the latest arrival's hour, and the results still to come."""
 
     marks: dict[int, int] = field(default_factory=dict)
     counters: dict[str, int] = field(default_factory=dict)
     hour: str = ""
+    pending: Volume = Volume()
 
     @classmethod
     def from_facts(cls, facts: dict) -> Self:
         """Undo ``asdict`` and the trip through JSON, which turns lane numbers into text."""
         saved = cls(**facts)
-        return replace(saved, marks={int(lane): mark for lane, mark in saved.marks.items()})
+        marks = {int(lane): mark for lane, mark in saved.marks.items()}
+        return replace(saved, marks=marks, pending=Volume(*saved.pending))
 
     @property
     def clock(self) -> int:
@@ -80,11 +93,12 @@ class Progress:
         """Lanes that are new, as when a topic gains partitions, join at the clock so that it never falls."""
         return replace(self, marks=dict.fromkeys(lanes, self.clock) | self.marks)
 
-    def with_late(self, late_views: int) -> Self:
-        return replace(self, counters=self.counters | {TOO_LATE: self.counters[TOO_LATE] + late_views})
+    def with_outcome(self, late_views: int, results: int, pending: Volume) -> Self:
+        added = {TOO_LATE: self.counters[TOO_LATE] + late_views, WRITTEN: self.counters[WRITTEN] + results}
+        return replace(self, counters=self.counters | added, pending=pending)
 
     def after(self, batch: BatchSummary, lane_per_partition: bool) -> Self:
-        """The progress once a batch has been read, but for its late events, which are counted afterwards."""
+        """The progress once a batch has been read, before its outcome is known."""
         marks = dict(self.marks)
         for group in batch.groups:
             if lane_per_partition or group.verdict == VALID:
@@ -92,8 +106,7 @@ class Progress:
                 marks[lane] = max(marks[lane], group.latest_ts or NO_MARK)
         counters = batch.counters()
         counters.update(self.counters)
-        hour = max(self.hour, *(group.hour for group in batch.groups))
-        return replace(self, marks=marks, counters=dict(counters), hour=hour)
+        return replace(self, marks=marks, counters=dict(counters), hour=max([self.hour, *batch.raw_volumes]))
 
     def as_metrics(self) -> str:
         """The counters and the clock in the text format that Prometheus collects."""
@@ -107,7 +120,15 @@ def window_state(spark: SparkSession, checkpoint: str) -> SavedState:
     return SavedState(spark, f"{checkpoint}/windows", OPEN_WINDOWS)
 
 
+def finished_flag(checkpoint: str) -> str:
+    """The file whose presence says that a count job has fired all its windows."""
+    return f"{checkpoint}/finished.json"
+
+
 def read_progress(spark: SparkSession, checkpoint: str) -> Progress:
-    """How far the count job with this checkpoint has come. It may be running or stopped."""
+    """How far the count job with this checkpoint has come. It may be running, stopped or finished."""
     state = window_state(spark, checkpoint)
-    return Progress.from_facts(state.facts(state.last_batch()))
+    progress = Progress.from_facts(state.facts(state.last_batch()))
+    if progress.pending.lines and storage.exists(spark, finished_flag(checkpoint)):
+        return progress.with_outcome(0, progress.pending.lines, progress.pending)
+    return progress

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from viewtally.config import OutputFolders
 from viewtally.functions.aggregates import totals
+from viewtally.functions.times import DAY
 from viewtally.operators.frames import stack
 from viewtally.operators.window_schedule import LATE
 from viewtally.session import new_run_folder
 from viewtally.sinks.lines import read_current_counts, read_event_lines
 from viewtally.sources.streams import replay_topic
 from viewtally.streaming.counting.count_job import CountJob
+from viewtally.streaming.job import stop_when
 
 
 def reconcile_outputs(spark: SparkSession, folders: OutputFolders) -> DataFrame:
@@ -38,9 +40,10 @@ def restart_count_job(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     # The first job stops after one batch, with input unread and windows open.
     stopped = CountJob(spark, folders, checkpoint)
-    first_batch = next(replay_topic(spark, data_dir, "page_views", stopped.replay_folder, min_batches=2), None)
-    if first_batch is not None:
-        stopped.drain(first_batch)
+    stopped.interval_s = DAY
+    halves = replay_topic(spark, data_dir, "page_views", stopped.replay_folder, stopped.narrow, min_batches=2)
+    query = stopped.start(halves)
+    stop_when(query, lambda: query.lastProgress is not None)
 
     # The second knows of the first only what the checkpoint holds.
     CountJob(spark, folders, checkpoint).replay(data_dir, "page_views").finish()

@@ -11,7 +11,7 @@ from viewtally.functions.aggregates import totals
 from viewtally.operators.frames import stack
 from viewtally.operators.views import window_counts
 from viewtally.operators.window_schedule import LATE
-from viewtally.session import new_run_folder
+from viewtally.session import new_run_folder, run_together
 from viewtally.sinks.lines import read_count_lines, read_current_counts, read_event_lines, read_lines
 from viewtally.sources.registry import stored_schemas
 from viewtally.sources.tables import read_table
@@ -27,14 +27,14 @@ def count_binary_topic(
     settings: CountSettings = CountSettings(),
 ) -> CountJob:
     """Run the production job on ``topic_records`` to its end, under the clock of the slowest partition."""
-    schemas = stored_schemas(spark, data_dir)
-    partitions = read_table(spark, data_dir, "topic_records").select("partition_id").distinct().collect()
+    partition_ids = read_table(spark, data_dir, "topic_records").select("partition_id").distinct()
+    schemas, partitions = run_together(spark, lambda: stored_schemas(spark, data_dir), partition_ids.collect)
     job = CountJob(
         spark,
         folders,
         checkpoint,
         settings,
-        message_format=avro_payloads(lambda: schemas),
+        message_format=avro_payloads(lambda _: schemas),
         source_partitions=[partition.partition_id for partition in partitions],
     )
     return job.replay(data_dir, "topic_records").finish()
@@ -80,7 +80,11 @@ def json_count_job(
     work_dir = work_dir or new_run_folder(spark, "json_count_job")
     folders = OutputFolders.under(work_dir)
     count_json_topic(spark, data_dir, folders, f"{work_dir}/checkpoint", CountSettings(WindowRules(window_minutes)))
+    return read_counts_with_late(spark, folders, window_minutes)
 
+
+def read_counts_with_late(spark: SparkSession, folders: OutputFolders, window_minutes: int) -> DataFrame:
+    """Each window's current count, its late events and its count lines."""
     late = read_event_lines(spark, folders.dead_letters, "reason").where(F.col("reason") == LATE)
     late_counts = window_counts(late.withColumn("event_time", F.timestamp_seconds("event_ts")), window_minutes)
     return (

@@ -1,50 +1,67 @@
-"""Final window counts under Spark's own watermark, for when nobody needs revisions or late events."""
+"""Final window counts under Spark's own watermark, for when nobody needs prompt results or revisions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.config import WindowRules
-from viewtally.functions.lines import count_line
+from viewtally.config import CountSettings, OutputFolders, WindowRules
+from viewtally.functions.lines import count_line, late_line
+from viewtally.functions.times import floor_to
 from viewtally.operators.emissions import FINAL
+from viewtally.operators.frames import cached, stack
 from viewtally.operators.views import valid_views
+from viewtally.operators.window_schedule import LATE
 from viewtally.session import new_run_folder
-from viewtally.sinks.lines import publish_lines, read_count_lines
+from viewtally.sinks.lines import publish_lines
+from viewtally.streaming.counting.stored import read_counts_with_late
 from viewtally.streaming.job import StreamJob, advance_state
 
 
 class WatermarkedCounts(StreamJob):
-    """Publishes each window once, when the watermark has passed its grace, and then forgets it.
+    """Publishes each window once, when the watermark has passed it, and then forgets it.
 
-    This is one aggregation over Spark's state store, and so the cheapest way to count a stream. The
-    watermark moves between batches, so an event that ``CountJob`` calls late still counts here if it
-    comes in the batch that closes its window. Events of later batches are dropped without a dead letter.
+    This is one aggregation over Spark's state store, and so the cheapest way to count a stream. A view is late,
+    and goes to the dead letters, if it *arrives* after its window's grace. The watermark also trails by as much as
+    a valid event may lie ahead of its arrival. So Spark itself never drops a view, and batch sizes do not matter.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, checkpoint: str, rules: WindowRules = WindowRules()) -> None:
+    def __init__(
+        self, spark: SparkSession, folders: OutputFolders, checkpoint: str, settings: CountSettings = CountSettings()
+    ) -> None:
         super().__init__(spark, checkpoint)
-        self.folder = folder
-        self.rules = rules
+        self.folders = folders
+        self.settings = settings
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return (
-            valid_views(stream)
-            .withWatermark("event_time", f"{self.rules.bound_s + self.rules.grace_s} seconds")
-            .groupBy("postcode", F.window("event_time", f"{self.rules.minutes} minutes"))
+        rules, validation = self.settings.windows, self.settings.validation
+        views = valid_views(stream, validation)
+        is_late = F.unix_seconds("arrived_at") >= floor_to("event_ts", rules.length_s) + rules.closes_after_s
+        counts = (
+            views.where(~is_late)
+            .withWatermark("event_time", f"{validation.max_ahead_s + rules.bound_s + rules.grace_s} seconds")
+            .groupBy("postcode", F.window("event_time", f"{rules.minutes} minutes"))
             .agg(F.count("*").alias("view_count"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .select(F.lit(FINAL).alias("emission"), count_line().alias("line_text"))
+        )
+        return stack(
+            counts.select(F.lit(FINAL).alias("emission"), count_line().alias("line_text")),
+            views.where(is_late).select(F.lit(LATE).alias("reason"), late_line().alias("line_text")),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not publish_lines(batch, self.folder, self.part_name(batch_id)):
-            advance_state(batch)
+        with cached(batch) as lines:
+            is_new = [
+                publish_lines(lines.select(label, "line_text").dropna(), folder, self.part_name(batch_id))
+                for label, folder in {"emission": self.folders.counts, "reason": self.folders.dead_letters}.items()
+            ]
+            if not any(is_new):
+                advance_state(lines)
 
 
 def watermarked_counts_stream(
     spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules(), work_dir: str | None = None
 ) -> DataFrame:
-    """Publish each closed minute count once, at the lowest cost, with lateness judged batch by batch."""
+    """Publish each closed minute count once, at the lowest cost; returns them beside the views that came too late."""
     work_dir = work_dir or new_run_folder(spark, "watermarked_counts_stream")
-    job = WatermarkedCounts(spark, f"{work_dir}/counts", f"{work_dir}/checkpoint", rules)
-    job.replay(data_dir, "page_views")
-    return read_count_lines(spark, job.folder).drop("emission", "line_text")
+    folders = OutputFolders.under(work_dir)
+    WatermarkedCounts(spark, folders, f"{work_dir}/checkpoint", CountSettings(rules)).replay(data_dir, "page_views")
+    return read_counts_with_late(spark, folders, rules.minutes).drop("count_lines")

@@ -2,6 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 from typing import Self
 
@@ -26,6 +27,7 @@ STREAM_SETTINGS = {
     # Let a small cached aggregate shrink to few partitions, or each batch writes a tiny file for every one.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+POLL_INTERVAL_S = 0.05
 
 
 class StreamJob(ABC):
@@ -43,6 +45,10 @@ class StreamJob(ABC):
         self.checkpoint = checkpoint
         self.replay_folder = f"{checkpoint}/replay"
 
+    def narrow(self, records: DataFrame) -> DataFrame:
+        """The rows and columns of a stored topic that the job needs, and so all that a replay has to sort."""
+        return records
+
     def plan(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, before ``process``."""
         return stream
@@ -66,9 +72,7 @@ class StreamJob(ABC):
 
     def replay(self, data_dir: str, topic: str) -> Self:
         """Work through a stored topic in arrival order, from where this job last stopped."""
-        for stream in replay_topic(self.spark, data_dir, topic, self.replay_folder):
-            self.drain(stream)
-        return self
+        return self.drain(replay_topic(self.spark, data_dir, topic, self.replay_folder, self.narrow))
 
     def part_name(self, batch: int | str) -> str:
         """What a batch's output is published as. Jobs that share a folder never use the same name."""
@@ -92,6 +96,17 @@ class StreamJob(ABC):
             return writer.start()
 
 
+def stop_when(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
+    """Stop an endless query between two batches, as soon as it ``is_done`` or finds nothing to read."""
+    try:
+        while not query.awaitTermination(POLL_INTERVAL_S):
+            was_done, status = is_done(), query.status
+            if status["message"].startswith("Waiting") and (was_done or not status["isDataAvailable"]):
+                return
+    finally:
+        query.stop()
+
+
 def advance_state(batch: DataFrame) -> None:
     """Compute a repeated batch whose output is published already, as the state store only advances with it."""
     batch.write.format("noop").mode("append").save()

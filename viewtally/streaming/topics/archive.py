@@ -1,19 +1,24 @@
 """The audit trail: every decoded event, valid or not, as one JSON line in the folder of its arrival hour."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally import storage
 from viewtally.config import RollingPolicy
-from viewtally.functions.lines import event_line, event_line_bytes
-from viewtally.functions.times import HOUR, hour_label, start_of
-from viewtally.operators.frames import cached
+from viewtally.functions.lines import event_line, file_bytes
+from viewtally.functions.times import hour_label
+from viewtally.operators.frames import empty_frame
 from viewtally.session import new_run_folder
 from viewtally.sinks.lines import read_lines
 from viewtally.sinks.parts import publish_in_subfolders
-from viewtally.sinks.sized_files import files_needed, split_into_files
+from viewtally.sinks.sized_files import Volume, sized_line_writer
 from viewtally.sources.streams import stream_table
-from viewtally.sources.tables import RECORD_KEY
-from viewtally.streaming.job import StreamJob
+from viewtally.sources.tables import RECORD_KEY, read_table
+from viewtally.streaming.job import StreamJob, stop_when
+
+_PUBLICATION = "part string, opened_s double, published_s double"
 
 
 class RawArchive(StreamJob):
@@ -30,20 +35,43 @@ class RawArchive(StreamJob):
         self.folder = folder
         self.rolling = rolling
         self.interval_s = rolling.interval_s
+        self.lines_archived = 0
+        self._publications = f"{checkpoint}/publications"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.withColumn("hour", start_of("arrived_at", HOUR))
-        file_count = files_needed(F.sum(event_line_bytes()), self.rolling.max_bytes)
-        with cached(events.groupBy("hour").agg(file_count.alias("file_count"))) as plan:
-            # Lines are built after the shuffle, as they are larger than the fields that they hold.
-            arranged = split_into_files(events, plan, RECORD_KEY)
-            writer = arranged.select(hour_label("hour").alias("hour"), event_line()).write.partitionBy("hour")
-            publish_in_subfolders(self.spark, self.folder, self.part_name(batch_id), writer.text)
+        opened_s, part = time.time(), self.part_name(batch_id)
+        lines = batch.select(*RECORD_KEY, hour_label("arrived_at").alias("hour"), event_line().alias("line_text"))
+        hours = lines.groupBy("hour").agg(F.count("*"), F.sum(file_bytes("line_text"))).collect()
+        volumes = {hour: Volume(*volume) for hour, *volume in hours}
+        writer = sized_line_writer(lines, "hour", volumes, self.rolling.max_bytes, RECORD_KEY)
+        publish_in_subfolders(self.spark, self.folder, part, writer.text)
+        publication = {"part": part, "opened_s": opened_s, "published_s": time.time()}
+        storage.remember(self.spark, f"{self._publications}/{batch_id}.json", publication)
+        self.lines_archived += sum(volume.lines for volume in volumes.values())
 
     def lines(self) -> DataFrame:
         """The published lines with their hour and file."""
         return read_lines(self.spark, self.folder, "hour").withColumnRenamed("hour", "hour_folder")
 
+    def files(self) -> DataFrame:
+        """The published files with their size, and when by the wall clock their batch began and was published."""
+        publications = empty_frame(self.spark, _PUBLICATION)
+        if storage.exists(self.spark, self._publications):
+            publications = self.spark.read.json(self._publications, _PUBLICATION, pathGlobFilter="*.json")
+        return (
+            self.lines()
+            .groupBy(F.substring_index("file_path", "/", -3).alias("file_name"))
+            .agg(F.count("*").alias("line_count"), F.sum(file_bytes("line_text")).alias("file_bytes"))
+            .join(publications, F.expr("part = split_part(file_name, '/', 2)"), "left")
+            .selectExpr(
+                "file_name",
+                "timestamp_seconds(opened_s) AS opened_at",
+                "timestamp_seconds(published_s) AS published_at",
+                "line_count",
+                "file_bytes",
+            )
+        )
+
 
 def raw_archive_stream(
     spark: SparkSession, data_dir: str, max_bytes: int = RollingPolicy.max_bytes, work_dir: str | None = None
@@ -52,3 +80,14 @@ def raw_archive_stream(
     work_dir = work_dir or new_run_folder(spark, "raw_archive")
     archive = RawArchive(spark, f"{work_dir}/raw", f"{work_dir}/checkpoint", RollingPolicy(max_bytes=max_bytes))
     return archive.drain(stream_table(spark, data_dir, "page_views")).lines().drop("file_path")
+
+
+def timed_file_rolling(
+    spark: SparkSession, data_dir: str, rolling: RollingPolicy = RollingPolicy(), work_dir: str | None = None
+) -> DataFrame:
+    """Run the archive on its timer, which closes files within 30 seconds and at 10 MiB; returns the files."""
+    work_dir = work_dir or new_run_folder(spark, "timed_file_rolling")
+    archive = RawArchive(spark, f"{work_dir}/raw", f"{work_dir}/checkpoint", rolling)
+    waiting = read_table(spark, data_dir, "page_views").count() - archive.lines().count()
+    stop_when(archive.start(stream_table(spark, data_dir, "page_views")), lambda: archive.lines_archived == waiting)
+    return archive.files()

@@ -1,11 +1,13 @@
 """Taking over a topic from the positions that a consumer group has committed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally import storage
-from viewtally.operators.frames import broadcast_if_small, empty_frame
-from viewtally.operators.offsets import committed_positions, unread_ranges
+from viewtally.operators.frames import empty_frame
+from viewtally.operators.offsets import committed_positions, log_bounds, unread_ranges, within_offsets
 from viewtally.session import new_run_folder
 from viewtally.sinks.parts import publish
 from viewtally.sources.streams import stream_table
@@ -18,17 +20,13 @@ _RANGES = "partition_id bigint, started_from string, start_offset bigint, end_of
 class _RangeCopy(StreamJob):
     """Copies the records inside the given offset ranges to a folder."""
 
-    def __init__(self, ranges: DataFrame, folder: str, checkpoint: str) -> None:
-        super().__init__(ranges.sparkSession, checkpoint)
+    def __init__(self, spark: SparkSession, ranges: Mapping[int, range], folder: str, checkpoint: str) -> None:
+        super().__init__(spark, checkpoint)
         self.ranges = ranges
         self.folder = folder
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.join(broadcast_if_small(self.ranges), "partition_id")
-            .where("start_offset <= record_offset AND record_offset < end_offset")
-            .select(*stream.columns)
-        )
+        return stream.where(within_offsets(self.ranges))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         publish(self.spark, self.folder, self.part_name(batch_id), batch.write.parquet)
@@ -52,12 +50,14 @@ def consume_topic(spark: SparkSession, data_dir: str, group: str, output: str, c
     else:
         commits = read_table(spark, data_dir, "offset_commits")
         positions = committed_positions(commits.where(F.col("consumer_group") == group))
-    unread = unread_ranges(read_table(spark, data_dir, "topic_records"), positions)
+    unread = unread_ranges(log_bounds(read_table(spark, data_dir, "topic_records")), positions)
     publish(spark, f"{checkpoint}/ranges", run, unread.write.parquet)
     ranges = spark.read.schema(_RANGES).parquet(f"{checkpoint}/ranges/{run}")
 
-    copy = _RangeCopy(ranges, f"{output}/{run}", f"{checkpoint}/{run}")
-    copy.drain(stream_table(spark, data_dir, "topic_records"))
+    offsets = {row.partition_id: range(row.start_offset, row.end_offset) for row in ranges.collect()}
+    copy = _RangeCopy(spark, offsets, f"{output}/{run}", f"{checkpoint}/{run}")
+    if any(offsets.values()):
+        copy.drain(stream_table(spark, data_dir, "topic_records"))
     reached = ranges.selectExpr("partition_id", "end_offset AS next_offset")
     publish(spark, f"{checkpoint}/positions", run, reached.write.parquet)
 
