@@ -5,15 +5,18 @@ import re
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.watch import watching
 from viewtally.catalog import JOBS
 from viewtally.sql import has_sql
 
 STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|collect_list|collect_set"
+# The commits of one short stretch of one partition.
+BOUNDED_STEPS = {"commit_lag": {"collect_set"}}
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
-def test_job_agrees_with_its_sql(spark, capsys, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, name)
-    result.explain()
-    assert not re.findall(STEPS_THAT_DO_NOT_SCALE, capsys.readouterr().out)
+def test_job_agrees_with_its_sql(spark, data_dir, name):
+    with watching(spark) as work:
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+    assert work.plans()
+    assert set(re.findall(STEPS_THAT_DO_NOT_SCALE, "".join(work.plans()))) <= BOUNDED_STEPS.get(name, set())
