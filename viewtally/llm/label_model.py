@@ -1,12 +1,13 @@
 """A generative model of noisy voters that learns their accuracies and correlations (Ratner et al., 2017).
 
 Given a row's hidden label, a voter fires with a probability of its own, which may also depend on one other voter.
-These dependencies form the forest of greatest conditional mutual information (Chow and Liu, 1968), so voters that
-echo each other are not counted twice. The model is fitted to the counts of vote patterns, whose number is bounded
-by the voters and not by the rows.
+These dependencies form a forest, as in a tree-augmented naive Bayes model, so voters that echo each other are not
+counted twice. The model is fitted to the counts of vote patterns, whose number is bounded by the voters and not by
+the rows.
 """
 
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -30,69 +31,93 @@ class LabelModel:
     parents: np.ndarray
     rates: np.ndarray
 
-    def evidence(self) -> np.ndarray:
-        """The log likelihood ratio of each ``[voter, parent fired, voter fired]``."""
-        chances = np.stack([1 - self.rates, self.rates], axis=2)
-        return np.log(chances[..., 1] / chances[..., 0])
+    def log_chances(self) -> np.ndarray:
+        """The log probability of each ``[voter, parent fired, voter fired, label]``."""
+        return np.log(np.stack([1 - self.rates, self.rates], axis=2))
 
     def posterior(self, votes: Column) -> Column:
         """The probability of a positive label, given an array with a boolean for each voter."""
-        log_odds = F.lit(_logit(self.positive_share))
-        for voter, (parent, evidence) in enumerate(zip(self.parents.tolist(), self.evidence(), strict=True)):
+        log_odds = F.lit(float(np.log(self.positive_share / (1 - self.positive_share))))
+        for voter, evidence in enumerate(np.diff(self.log_chances())):
+            parent = int(self.parents[voter])
             case = votes[voter].cast("int") + (2 * votes[parent].cast("int") if parent >= 0 else 0)
-            log_odds += F.get(F.lit(evidence.ravel().tolist()), case)
+            log_odds += F.get(F.lit(evidence.ravel()), case)
         return sigmoid(log_odds)
 
 
+@dataclass(frozen=True)
+class _Patterns:
+    """The distinct ``votes``, which of the two labels each pattern may have, and how many rows show it."""
+
+    votes: np.ndarray
+    allowed: np.ndarray
+    counts: np.ndarray
+
+    def first_guess(self) -> np.ndarray:
+        positive = FIRST_GUESSES[np.minimum(self.votes.sum(axis=1), 2)]
+        return self.label_mass(np.stack([1 - positive, positive], axis=1))
+
+    def label_mass(self, chances: np.ndarray) -> np.ndarray:
+        """The expected numbers of negative and positive rows of each pattern."""
+        chances = chances * self.allowed
+        return self.counts[:, None] * chances / chances.sum(axis=1, keepdims=True)
+
+
 def fit_label_model(voted: DataFrame, voter_count: int) -> LabelModel:
     """Fit the model to the ``votes`` of all rows. Where ``label`` is 0 or 1 and not null, it is taken as known.
 
-    Expectation-maximisation runs first for independent voters, and again once that has shown the dependencies.
+    Dependencies are tried from the most to the least promising, and kept if they gain more likelihood than their two
+    parameters cost under the Bayesian information criterion. Each try starts afresh, because a model that takes two
+    echoing voters for independent ones mistakes their agreement for the label.
     """
     if voter_count > MAX_VOTERS:
         raise ValueError(f"the patterns of more than {MAX_VOTERS} voters might not fit in memory; merge some")
-    patterns = sorted(voted.groupBy("votes", F.coalesce("label", F.lit(-1))).count().collect())
-    votes = np.array([pattern[0] for pattern in patterns], int).reshape(-1, voter_count)
-    labels, counts = np.array([pattern[1:] for pattern in patterns], float).reshape(-1, 2).T
-
-    def maximise(positive: np.ndarray, parents: np.ndarray) -> tuple[LabelModel, np.ndarray]:
-        given = np.where(parents >= 0, votes[:, parents], 0)
-        cases = np.stack([1 - given, given], axis=2)
-        for _ in range(ITERATIONS):
-            mass = _label_mass(positive, labels, counts)
-            seen, fired = (np.tensordot(rows, mass, (0, 0)) for rows in (cases, cases * votes[:, :, None]))
-            share = (mass[:, 1].sum() + FIRST_GUESSES[0]) / (counts.sum() + 1)
-            model = LabelModel(share, parents, (fired + PRIOR_ROWS * PRIOR_RATES) / (seen + PRIOR_ROWS))
-            log_odds = _logit(share) + model.evidence()[np.arange(voter_count), given, votes].sum(axis=1)
-            positive = 1 / (1 + np.exp(-log_odds))
-        return model, positive
-
-    _, positive = maximise(FIRST_GUESSES[np.minimum(votes.sum(axis=1), 2)], np.full(voter_count, -1))
-    return maximise(positive, _dependency_forest(votes, _label_mass(positive, labels, counts)))[0]
-
-
-def _logit(chance: float) -> float:
-    return float(np.log(chance / (1 - chance)))
+    rows = sorted(voted.groupBy("votes", F.coalesce("label", F.lit(-1))).count().collect())
+    labels, counts = np.array([row[1:] for row in rows], float).reshape(-1, 2).T
+    votes = np.array([row[0] for row in rows], int).reshape(-1, voter_count)
+    patterns = _Patterns(votes, np.stack([labels != 1, labels != 0], axis=1), counts)
+
+    cost, promise = np.log(counts.sum() + 2), _shared_information(patterns)
+    model, likelihood = _maximise(patterns, np.full(voter_count, -1))
+    for pair in sorted(combinations(range(voter_count), 2), key=lambda pair: -promise[pair]):
+        if promise[pair] > cost and (parents := _linked(model.parents, *pair)) is not None:
+            candidate, its_likelihood = _maximise(patterns, parents)
+            if its_likelihood > likelihood + cost:
+                model, likelihood = candidate, its_likelihood
+    return model
+
+
+def _maximise(patterns: _Patterns, parents: np.ndarray) -> tuple[LabelModel, float]:
+    """The model that expectation-maximisation finds for these dependencies, and its log likelihood."""
+    votes, mass = patterns.votes, patterns.first_guess()
+    given = np.where(parents >= 0, votes[:, parents], 0)
+    cases = np.stack([1.0 - given, given], axis=2)
+    for _ in range(ITERATIONS):
+        seen, fired = (np.tensordot(rows, mass, (0, 0)) for rows in (cases, cases * votes[:, :, None]))
+        share = (mass[:, 1].sum() + FIRST_GUESSES[0]) / (mass.sum() + 1)
+        model = LabelModel(share, parents, (fired + PRIOR_ROWS * PRIOR_RATES) / (seen + PRIOR_ROWS))
+        chances = np.exp(model.log_chances()[np.arange(len(parents)), given, votes].sum(axis=1)) * [1 - share, share]
+        mass = patterns.label_mass(chances)
+    return model, patterns.counts @ np.log((chances * patterns.allowed).sum(axis=1))
+
+
+def _shared_information(patterns: _Patterns) -> np.ndarray:
+    """The mutual information of each two voters, given the first guess at the labels, over all rows."""
+    outcomes = np.stack([1 - patterns.votes, patterns.votes], axis=2)
+    joint = np.einsum("pia,pjb,pl->ijlab", outcomes, outcomes, patterns.first_guess()) + 1e-9
+    apart = joint.sum(4, keepdims=True) * joint.sum(3, keepdims=True) / joint.sum((3, 4), keepdims=True)
+    return (joint * np.log(joint / apart)).sum((2, 3, 4))
 
 
-def _label_mass(positive: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The expected numbers of negative and positive rows of each pattern."""
-    positive = np.where(labels >= 0, labels, positive)
-    return counts[:, None] * np.stack([1 - positive, positive], axis=1)
+def _linked(parents: np.ndarray, parent: int, child: int) -> np.ndarray | None:
+    """The forest with the tree of ``child`` hung, by ``child``, below ``parent``; none if they share a tree."""
 
+    def up_to_root(voter: int) -> list[int]:
+        return [voter, *up_to_root(parents[voter])] if voter >= 0 else []
 
-def _dependency_forest(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    """Each voter's parent. A dependency has to gain more likelihood than its two parameters cost under BIC."""
-    outcomes = np.stack([1 - votes, votes], axis=2)
-    joint = np.einsum("pia,pjb,pl->ijlab", outcomes, outcomes, mass) + 1e-9
-    apart = joint.sum(4, keepdims=True) * joint.sum(3, keepdims=True) / joint.sum((3, 4), keepdims=True)
-    gains = (joint * np.log(joint / apart)).sum((2, 3, 4)) - np.log(mass.sum() + 2)
-
-    parents, best = np.full(len(gains), -1), np.zeros(len(gains))
-    outside = np.ones(len(gains), bool)
-    while outside.any():
-        joining = np.where(outside, best, -1).argmax()
-        outside[joining] = False
-        closer = outside & (gains[joining] > best)
-        parents[closer], best[closer] = joining, gains[joining][closer]
-    return parents
+    path = up_to_root(child)
+    if path[-1] == up_to_root(parent)[-1]:
+        return None
+    linked = parents.copy()
+    linked[path] = [parent, *path[:-1]]
+    return linked

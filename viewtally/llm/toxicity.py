@@ -2,7 +2,7 @@
 
 The voters are hand-written English lexicons and patterns, and lexicons induced from whatever labels there are,
 which is how other languages come in. The label model weighs them over the whole corpus. The classifier then learns
-from its posteriors, and so also picks up terms that merely keep company with the known ones.
+from its posteriors how much each single term counts, and scores a text without any voter.
 """
 
 from collections.abc import Mapping, Sequence
