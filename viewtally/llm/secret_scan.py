@@ -140,9 +140,11 @@ def randomness_scores(token: Column, alphabet: Column) -> Column:
     length, size = F.length(token).cast("double"), F.length(alphabet).cast("double")
     counts = F.transform(F.split(alphabet, ""), lambda symbol: length - F.length(F.replace(token, symbol)))
     chi_squared = total(F.transform(counts, lambda count: count * count)) * size / length - length
-    # Wilson and Hilferty's cube root makes chi-squared about normal.
-    spread = 2 / (9 * (size - 1))
-    uniformity = (F.cbrt(chi_squared / (size - 1)) - (1 - spread)) / F.sqrt(spread)
+    # With few draws per symbol the statistic is more skewed than its usual law. It is mapped to the chi-squared law
+    # that has its first three moments, which Wilson and Hilferty's cube root makes about normal.
+    freedom = 4 * (size - 1) * (length - 1) * length / (2 * length + size - 6) ** 2
+    excess = (chi_squared - (size - 1)) / F.sqrt((size - 1) * (length - 1) / length * freedom)
+    uniformity = (F.cbrt(1 + excess) - 1 + 2 / (9 * freedom)) * F.sqrt(9 * freedom / 2)
 
     def centred(symbol: Column) -> Column:
         return (F.instr(alphabet, symbol) - (size + 1) / 2) / F.sqrt((size * size - 1) / 12)
