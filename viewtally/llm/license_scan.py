@@ -55,7 +55,7 @@ def scan_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] | None = Non
     """
     digests = _known_digests(docs.sparkSession, known_licenses() if known is None else known)
     canonical = with_columns_once(keyed(docs, "doc_id", "text"), lines=canonical_lines(F.col("text")))
-    passages = canonical.select(ROW_KEY, "doc_id", F.inline_outer(_passages(_lengths_by_opening(digests))))
+    passages = canonical.select(ROW_KEY, "doc_id", F.inline_outer(_passages(*_lengths_by_opening(digests))))
     looked_up = passages.join(broadcast_if_small(digests.select("digest", "license")), "digest", "left")
 
     entire, matched = F.col("entire"), F.isnotnull("license")
@@ -88,22 +88,23 @@ def _known_digests(spark: SparkSession, known: Sequence[tuple[str, str]]) -> Dat
     canonical = with_columns_once(texts, text=F.array_join(canonical_lines(F.col("text")), "").cast("binary"))
     described = canonical.where("length(text) > 0").groupBy(
         F.sha2("text", 256).alias("digest"),
-        F.hex(F.substring("text", 1, OPENING_BYTES)).alias("opening"),
+        F.substring("text", 1, OPENING_BYTES).alias("opening"),
         F.length("text").alias("length"),
     )
     return materialize(described.agg(F.min("license").alias("license")))
 
 
-def _lengths_by_opening(digests: DataFrame) -> Column:
-    """A constant map, no larger than the list of known texts, from how those begin to how long they are."""
-    lengths = defaultdict(list)
-    for opening, length in digests.select("opening", "length").distinct().collect():
-        lengths[opening].append(length)
+def _lengths_by_opening(digests: DataFrame) -> tuple[int, Column]:
+    """How many bytes all known texts have to open with, and a constant map from those to the texts' lengths."""
+    known = digests.select("opening", "length").distinct().collect()
+    opening_bytes, lengths = min([OPENING_BYTES, *(length for _, length in known)]), defaultdict(set)
+    for opening, length in known:
+        lengths[opening[:opening_bytes].hex().upper()].add(length)
     entries = ", ".join(f"'{opening}', array({', '.join(map(str, own))})" for opening, own in lengths.items())
-    return F.expr(f"map({entries})").cast("map<string, array<int>>")
+    return opening_bytes, F.expr(f"map({entries})").cast("map<string, array<int>>")
 
 
-def _passages(lengths_by_opening: Column) -> Column:
+def _passages(opening_bytes: int, lengths_by_opening: Column) -> Column:
     """The entire text of ``lines``, and each shorter run of whole lines that could be a known text."""
 
     def passage(line: Column, content: Column, entire: bool) -> Column:
@@ -113,7 +114,7 @@ def _passages(lengths_by_opening: Column) -> Column:
     def passages(whole: Column) -> Column:
         def runs_from(end: Column, line: Column) -> Column:
             start = end - F.get(whole.sizes, line) + 1
-            lengths = F.when(start <= end, lengths_by_opening[F.hex(F.substring(whole.text, start, OPENING_BYTES))])
+            lengths = F.when(start <= end, lengths_by_opening[F.hex(F.substring(whole.text, start, opening_bytes))])
 
             def fits(length: Column) -> Column:
                 ends_a_line = F.substring(whole.line_ends, start + length - 1, 1) == F.lit(b"$")
