@@ -51,10 +51,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the stored documents. Each result is written to the shared folder and read back."""
+    """Apply the stages to the stored documents.
+
+    Each result is written to the shared folder and read back, the last as one sub-folder for each shard.
+    """
     folder = new_run_folder(spark, "corpus_pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result, path = stage(spark, docs, sf_dir), f"{folder}/{name}"
+        if stage is assign_shards:
+            write_shards(result, path)
+        else:
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
