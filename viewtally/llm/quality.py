@@ -17,6 +17,9 @@ from viewtally.llm.records import ROW_KEY, keyed, without
 from viewtally.operators.frames import materialize, with_columns_once
 
 REPEAT_WINDOW = 3
+SENTENCE_END = "[.!?…。！？]"
+SHORT_NON_WORD = r"(?<![^ ])[^\p{L} ]{1,3}+(?![^ ])"
+ODD_WORD = r"""(?:[^\p{L}\p{M}\p{N}\p{Pd}\p{Pi}\p{Pf} .,;:!?¡¿'"()]|[!?]{2})[^ ]*+"""
 # Before any evidence, a rule counts as having been right in this share of so many votes.
 PRIOR_ACCURACY, PRIOR_VOTES = 0.75, 10
 # No rule may turn into its opposite, or outvote all the others.
@@ -132,10 +135,10 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeat_words(F.col("words"), F.col("windows")),
         "n_lines": F.size("lines"),
-        "n_open_lines": F.size(F.filter("lines", lambda line: ~F.right(F.rtrim(line), F.lit(3)).rlike("[.!?…。！？]"))),
+        "n_open_lines": F.size(F.filter("lines", lambda line: ~F.right(F.rtrim(line), F.lit(3)).rlike(SENTENCE_END))),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_short_words": F.size(F.filter("words", lambda word: F.length(word) <= 3)) - matches(_SHORT_NON_WORD),
-        "n_odd_words": matches(_ODD_WORD),
+        "n_short_words": F.size(F.filter("words", lambda word: F.length(word) <= 3)) - matches(SHORT_NON_WORD),
+        "n_odd_words": matches(ODD_WORD),
         "n_letterless_words": matches(r"(?<![^ ])[^\p{L} ]++(?![^ ])"),
         "n_non_letters": matches(r"[^\p{L}\p{M} ]"),
         "n_capitals": matches(r"\p{Lu}"),
@@ -144,10 +147,6 @@ def text_signals(docs: DataFrame) -> DataFrame:
     return split.select(ROW_KEY, "doc_id", *(signal.cast("long").alias(name) for name, signal in signals.items()))
 
 
-_SHORT_NON_WORD = r"(?<![^ ])[^\p{L} ]{1,3}+(?![^ ])"
-_ODD_WORD = r"""(?:[^\p{L}\p{M}\p{N}\p{Pd}\p{Pi}\p{Pf} .,;:!?¡¿'"()]|[!?]{2})[^ ]*+"""
-
-
 def _window_at(words: Column, start: Column) -> list[Column]:
     return [F.get(words, start + step) for step in range(REPEAT_WINDOW)]
 
