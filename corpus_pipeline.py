@@ -1,19 +1,22 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of stored tables, and works on everything
-that the stage before it kept. All but the last return the columns of ``docs``.
+that the stage before it kept. All but the last return the columns of ``docs``. Null, empty and very short texts go in
+the first stage, and repeated rows in the second. Null ids and sources stay, and an empty table gives no shards.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.llm.decontamination import drop_contaminated
 from viewtally.llm.mixing import mix_documents
 from viewtally.llm.quality import drop_low_quality
 from viewtally.llm.queries import MIXTURE, SHARD_COUNT
-from viewtally.llm.sharding import shard_records
+from viewtally.llm.sharding import shard_records, write_shards
 from viewtally.llm.simhash import drop_near_duplicates
 from viewtally.llm.tables import read_corpus_table
-from viewtally.session import new_run_folder
+from viewtally.session import build_session, new_run_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,12 +53,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the stored documents.
 
-    Each result is written to the shared folder and read back, the last as one sub-folder for each shard.
+    Each result is written below ``folder``, by default a new one in the shared folder, and read back. The last has
+    one sub-folder for each shard.
     """
-    folder = new_run_folder(spark, "corpus_pipeline")
+    folder = folder or new_run_folder(spark, "corpus_pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result, path = stage(spark, docs, sf_dir), f"{folder}/{name}"
@@ -65,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn stored documents into training shards.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus_pipeline"), args.data_dir, args.output)
