@@ -18,9 +18,7 @@ from viewtally.llm.tables import read_corpus_table
 def tables(spark, corpus_dir, tmp_path_factory):
     """The documents, and what each stage wrote."""
     folder = tmp_path_factory.mktemp("pipeline")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "new_run_folder", lambda *_: str(folder))
-        shards = corpus_pipeline.run(spark, corpus_dir)
+    shards = corpus_pipeline.run(spark, corpus_dir, str(folder))
     written = [spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     return [read_corpus_table(spark, corpus_dir, "documents"), *written, shards]
 

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
+from viewtally.llm import __main__ as command_line
 from viewtally.llm.chat import format_chats
 from viewtally.llm.decontamination import drop_contaminated, find_contamination
 from viewtally.llm.license_scan import scan_licenses
@@ -65,3 +66,9 @@ def test_secrets_and_quality_need_no_python_and_shuffle_no_text(spark, corpus_di
     operator(spark.read.parquet(f"{corpus_dir}/documents.parquet")).explain()
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path, monkeypatch, corpus_dir, corpus_rows):
+    monkeypatch.setattr(command_line, "build_session", lambda _: spark)
+    command_line.main(["shard_placements", "--data-dir", corpus_dir, "--output", str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).count() == len(corpus_rows)

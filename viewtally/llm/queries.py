@@ -109,3 +109,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic quality counts, whether it is kept, and its probability of being good."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge_quality(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+REPORTS = (
+    simhash_components,
+    document_licenses,
+    secret_spans,
+    source_mix,
+    benchmark_hits,
+    deduplicated_lines,
+    toxicity_scores,
+    shard_placements,
+    quality_verdicts,
+)
