@@ -49,25 +49,31 @@ def near_duplicate_groups(
     rows are all returned and all counted. ``segments`` changes the work but not the result.
     """
     prints, groups = _grouped(docs, shingle_words, max_distance, segments)
-    members = look_up(prints, groups.drop("keeper"), ["fingerprint"], [ROW_KEY])
-    return members.select("doc_id", "fingerprint", "component_id", "component_size")
+    return look_up(prints, groups.drop("keeper"), ["fingerprint"], [ROW_KEY], "left").selectExpr(
+        "doc_id",
+        "fingerprint",
+        "coalesce(component_id, doc_id) AS component_id",
+        "coalesce(component_size, 1) AS component_size",
+    )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: that with the smallest id, ties broken by content."""
-    _, groups = _grouped(docs, shingle_words, max_distance, segments)
-    return fetch(docs, groups.selectExpr(f"keeper AS {ROW_KEY}", "0 AS repeat").distinct())
+    prints, groups = _grouped(docs, shingle_words, max_distance, segments)
+    judged = look_up(prints, groups.select("fingerprint", "keeper"), ["fingerprint"], [ROW_KEY], "left")
+    return fetch(docs, judged.selectExpr(f"coalesce(keeper, {ROW_KEY}) AS {ROW_KEY}", "0 AS repeat").distinct())
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> tuple[DataFrame, DataFrame]:
-    """The fingerprint of each row, and the component of each distinct fingerprint."""
+    """The fingerprint of each row, and the component of each fingerprint whose row is not alone, as most are."""
     prints = materialize(fingerprints(docs, shingle_words))
     precedence = F.struct(F.isnull("doc_id"), "doc_id", ROW_KEY)
     copies = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("n")))
     roots = connected_components(hamming_links(copies.select("fingerprint"), max_distance, segments))
-    rooted = copies.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
+    rooted = copies.join(linked, "fingerprint", "left").where("n > 1 OR root IS NOT NULL")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     components = rooted.groupBy("root").agg(
         F.min("first")["doc_id"].alias("component_id"),
@@ -75,7 +81,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: i
         F.sum("n").alias("component_size"),
     )
     groups = look_up(rooted.select("fingerprint", "root"), materialize(components), ["root"], ["fingerprint"])
-    return prints, groups.drop("root")
+    return prints, materialize(groups.drop("root"))
 
 
 def hamming_links(prints: DataFrame, max_distance: int, segments: int) -> DataFrame:
