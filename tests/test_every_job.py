@@ -10,7 +10,7 @@ from viewtally.catalog import JOBS
 from viewtally.sources.tables import SCHEMAS
 
 # These report on every setting or partition, whether or not it has traffic.
-ROWS_WITHOUT_TRAFFIC = {"lateness_setting_sweep": 18, "repartition_load": 87}
+ROWS_WITHOUT_TRAFFIC = {"lateness_setting_sweep": 18, "idle_timeout_sweep": 10, "repartition_load": 87}
 
 
 @pytest.fixture(scope="module")
