@@ -67,7 +67,7 @@ def _search(
     windows = item_windows.select("window", "length", F.least("length", F.lit(shingle_words)).alias("width"))
     widths = [row.width for row in windows.select("width").distinct().collect()]
     prefixes = materialize(_prefixes(windows.distinct(), docs, widths))
-    probed = materialize(_probe(docs, widths, _bloom_filter(prefixes), window_words))
+    probed = materialize(_probe(docs, widths, _bloom_filter(prefixes), window_words, shingle_words))
 
     postings = probed.select(ROW_KEY, "n_words", F.inline("postings"))
     occurrences = (
@@ -140,18 +140,22 @@ def _bloom_filter(tokens: DataFrame) -> Broadcast:
     return tokens.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
 
 
-def _probe(docs: DataFrame, widths: Sequence[int], bloom: Broadcast, window_words: int) -> DataFrame:
-    """Every row's postings that may be prefixes, each with the ``context`` that a window around it could cover."""
+def _probe(docs: DataFrame, widths: Sequence[int], bloom: Broadcast, window_words: int, full_width: int) -> DataFrame:
+    """Every row's postings that may be prefixes, each with the ``context`` that a window around it could cover.
+
+    A shingle of less than the ``full_width`` is all of its window, so it needs no words around it.
+    """
 
     def with_contexts(words: Column) -> Column:
         def with_context(posting: Column) -> Column:
-            position = posting.position.cast("int")
-            start = F.greatest(position - (window_words - 1), F.lit(0))
+            position, width = posting.position.cast("int"), posting.width.cast("int")
+            reach = F.when(width == full_width, window_words - full_width).otherwise(0)
+            start = F.greatest(position - reach, F.lit(0))
             return F.struct(
                 posting.shingle.alias("shingle"),
                 position.alias("position"),
                 start.alias("context_start"),
-                F.slice(words, start + 1, 2 * window_words - 1).alias("context"),
+                F.slice(words, start + 1, width + 2 * reach).alias("context"),
             )
 
         return F.transform("found.postings", with_context)
