@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
 from viewtally.llm import __main__ as command_line
 from viewtally.llm.chat import format_chats
@@ -72,3 +73,9 @@ def test_the_command_line_writes_a_report(spark, tmp_path, monkeypatch, corpus_d
     monkeypatch.setattr(command_line, "build_session", lambda _: spark)
     command_line.main(["shard_placements", "--data-dir", corpus_dir, "--output", str(tmp_path / "report")])
     assert spark.read.parquet(str(tmp_path / "report")).count() == len(corpus_rows)
+
+
+def test_rows_that_differ_only_in_nested_values_or_in_where_they_are_null_stay_apart(spark):
+    rows = [(1, None, "x", ["a, b"]), (1, "x", None, ["a, b"]), (1, "x", None, ["a", "b"]), (1, "x", None, [None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, tags array<string>")
+    assert_same_rows(rows_of(shard_records(docs, 2).drop("shard", "slot")), rows)

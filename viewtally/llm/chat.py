@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewtally.llm.expressions import WHITE_SPACE, bind, literal_map, or_empty, positions_where, running_totals
 from viewtally.llm.kernels.viterbi import likeliest_states
-from viewtally.llm.records import unpack
+from viewtally.llm.records import put_back, set_aside
 from viewtally.operators.frames import materialize, with_columns_once
 
 # The words by which transcripts name each role.
@@ -109,11 +109,11 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel | None = None) -
     Each row is parsed on its own, so repeated rows get the same turns. Without a ``model``, one is fitted.
     """
     model = model or fit_transcript_model(transcripts)
-    lines = _observed(transcripts.select(F.struct("*").alias("row"), "text"))
+    lines = _observed(transcripts.select(*set_aside(transcripts), "text"))
     parsed = with_columns_once(lines.withColumn("states", model.decode("symbols")), turns=_turns())
     turns = F.col("turns")
     formatted = parsed.withColumns({"chat": render_turns(turns), "assistant_spans": assistant_spans(turns)})
-    return unpack(formatted, "turns", "chat", "assistant_spans")
+    return put_back(transcripts, formatted, "turns", "chat", "assistant_spans")
 
 
 def render_turns(turns: Column) -> Column:

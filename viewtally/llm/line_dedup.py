@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewtally.llm.expressions import WHITE_SPACE, ascii_lower, bind, lines_of
 from viewtally.llm.kernels.perfect_hash import MAX_COUNT, CountArrays, build_shard
-from viewtally.llm.records import ROW_KEY, keyed, unpack
+from viewtally.llm.records import ROW_KEY, keyed, put_back, set_aside
 from viewtally.operators.frames import broadcast_if_small, materialize, with_columns_once
 from viewtally.session import shuffle_width
 
@@ -60,21 +60,20 @@ def drop_common_lines(
     if not (index.least_count if index else 1) <= min_documents <= MAX_COUNT:
         raise ValueError(f"the index cannot tell which lines are in {min_documents} documents")
     index = index or index_lines(docs, min_length, least_count=min(min_documents, 2))
-    packed = keyed(docs, F.struct("*").alias("row"), "text")
+    rows = keyed(docs, *set_aside(docs), "text")
     probe = _probe_in_place if index.size_in_bytes() <= MAX_BROADCAST_BYTES else _probe_at_shards
-    probed = probe(packed, index, min_documents)
+    probed = probe(rows, index, min_documents)
 
     def remaining(lines: Column) -> Column:
         positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "common")
         return F.array_join(F.transform(positions, lambda position: lines[position]), "\n")
 
-    kept = F.when(F.isnotnull("text"), bind(lines_of("text"), remaining))
-    cleaned = probed.select(
-        F.col("row").withField("text", kept).alias("row"),
-        F.size(lines_of("text")).cast("long").alias("n_lines"),
-        F.size("common").cast("long").alias("n_dropped"),
-    )
-    return unpack(cleaned, "n_lines", "n_dropped")
+    outcome = {
+        "text": F.when(F.isnotnull("text"), bind(lines_of("text"), remaining)),
+        "n_lines": F.size(lines_of("text")).cast("long"),
+        "n_dropped": F.size("common").cast("long"),
+    }
+    return put_back(docs, probed.withColumns(outcome), *outcome)
 
 
 def _line_keys(text: Column) -> Column:
@@ -85,16 +84,16 @@ def _hashed(key: Column) -> Column:
     return F.struct(F.xxhash64(key).alias("hash"), F.xxhash64(F.lit(1), key).alias("fingerprint"))
 
 
-def _probe_in_place(packed: DataFrame, index: LineIndex, least: int) -> DataFrame:
+def _probe_in_place(rows: DataFrame, index: LineIndex, least: int) -> DataFrame:
     """Add the positions of the ``common`` lines by sending the arrays to the documents. Nothing is shuffled."""
     arrays = CountArrays.of(index.shards.toArrow().to_pylist(), index.shard_count)
-    shared = packed.sparkSession.sparkContext.broadcast(tuple(arrays))
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(arrays))
     common = F.arrow_udf(lambda keys: CountArrays(*shared.value).positions_reaching(keys, least), "array<int>")
-    hashed = with_columns_once(packed, keys=F.transform(_line_keys(F.col("text")), _hashed))
+    hashed = with_columns_once(rows, keys=F.transform(_line_keys(F.col("text")), _hashed))
     return hashed.withColumn("common", common("keys"))
 
 
-def _probe_at_shards(packed: DataFrame, index: LineIndex, least: int) -> DataFrame:
+def _probe_at_shards(rows: DataFrame, index: LineIndex, least: int) -> DataFrame:
     """The same for arrays too large to broadcast: line hashes travel to their shard, and only the hits come back.
 
     A shard is copied once for every so many probes, so a very frequent line gives it more copies, not larger groups.
@@ -105,7 +104,7 @@ def _probe_at_shards(packed: DataFrame, index: LineIndex, least: int) -> DataFra
         counts = CountArrays.of(shards.to_pylist(), shard_count).probe(probes["hash"], probes["fingerprint"])
         return probes.select([ROW_KEY, "pos"]).filter(pa.array(counts >= least))
 
-    probes = packed.select(ROW_KEY, F.posexplode(F.transform(_line_keys(F.col("text")), _hashed)))
+    probes = rows.select(ROW_KEY, F.posexplode(F.transform(_line_keys(F.col("text")), _hashed)))
     shard = F.pmod("col.hash", F.lit(shard_count)).alias("shard")
     probes = materialize(probes.select(ROW_KEY, "pos", "col.*", shard, F.monotonically_increasing_id().alias("id")))
     loads = probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_GROUP).alias("copies"))
@@ -115,4 +114,4 @@ def _probe_at_shards(packed: DataFrame, index: LineIndex, least: int) -> DataFra
     groups = dealt.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
     found = groups.applyInArrow(hits, dealt.select(ROW_KEY, "pos").schema)
     common = found.groupBy(ROW_KEY).agg(F.collect_set("pos").alias("common"))
-    return packed.join(common, ROW_KEY, "left").withColumn("common", F.coalesce("common", F.array()))
+    return rows.join(common, ROW_KEY, "left").withColumn("common", F.coalesce("common", F.array()))

@@ -6,6 +6,7 @@ it is the same in every scan and in every attempt of a task.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from viewtally.operators.frames import broadcast_if_small, explode_range, materialize
 
@@ -13,10 +14,28 @@ ROW_KEY = "row_key"
 REPEATS_PER_TASK = 20_000
 
 
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def set_aside(rows: DataFrame) -> list[Column]:
+    """All columns under numbered names, so that they cannot clash with those that an operator works with."""
+    return [_column(name).alias(f"aside_{number}") for number, name in enumerate(rows.columns)]
+
+
+def put_back(rows: DataFrame, worked: DataFrame, *added: str) -> DataFrame:
+    """The columns of ``rows`` that were set aside in ``worked``, and its ``added`` ones, which replace namesakes."""
+    columns = {name.lower(): F.col(f"aside_{number}").alias(name) for number, name in enumerate(rows.columns)}
+    return worked.select(*(columns | {name: F.col(name) for name in added}).values())
+
+
 def row_key(rows: DataFrame) -> Column:
     """A key that is equal for rows with equal values."""
-    columns = [rows["`" + name.replace("`", "``") + "`"] for name in rows.columns]
-    values = [part for column in columns for part in (column.isNull(), column.cast("string"))]
+    values = []
+    for field in rows.schema:
+        column = _column(field.name)
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
+        values += [column.isNull(), F.to_json(column) if is_nested else column]
     return F.struct(F.xxhash64(F.lit(0), *values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
 
 
@@ -38,26 +57,18 @@ def fetch(rows: DataFrame, entries: DataFrame, *added: str) -> DataFrame:
     The rows are shuffled once, equal ones as one. If a row is repeated very often, its entries are split over tasks.
     """
     entries = materialize(entries.selectExpr(ROW_KEY, f"repeat div {REPEATS_PER_TASK} AS piece", *added))
-    distinct = (
-        keyed(rows, F.struct("*").alias("row"))
-        .groupBy(ROW_KEY)
-        .agg(F.first("row").alias("row"), F.expr(f"count(*) div {REPEATS_PER_TASK}").alias("last_piece"))
-    )
+    wide = keyed(rows, *set_aside(rows))
+    last_piece = F.expr(f"count(*) div {REPEATS_PER_TASK} AS last_piece")
+    distinct = wide.groupBy(ROW_KEY).agg(last_piece, *(F.first(name).alias(name) for name in wide.columns[1:]))
     if entries.where("piece > 0").isEmpty():
         found = distinct.join(entries, ROW_KEY)
     else:
         pieces = distinct.withColumn("piece", F.explode(F.sequence(F.lit(0), "last_piece")))
         found = pieces.repartition(ROW_KEY, "piece").join(entries, [ROW_KEY, "piece"])
-    return unpack(found, *added)
-
-
-def unpack(packed: DataFrame, *added: str) -> DataFrame:
-    """The fields of the struct ``row`` as columns, and the ``added`` columns in place of fields of their names."""
-    fields = [name for name in packed.schema["row"].dataType.names if name.lower() not in added]
-    return packed.select(*(F.col("row")[name].alias(name) for name in fields), *added)
+    return put_back(rows, found, *added)
 
 
 def without(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows whose key is not among the materialized ``entries``. If those are few, no row is shuffled."""
     unwanted = broadcast_if_small(entries.select(ROW_KEY))
-    return unpack(keyed(rows, F.struct("*").alias("row")).join(unwanted, ROW_KEY, "left_anti"))
+    return put_back(rows, keyed(rows, *set_aside(rows)).join(unwanted, ROW_KEY, "left_anti"))

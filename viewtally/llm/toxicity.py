@@ -16,7 +16,7 @@ from viewtally.llm.expressions import sigmoid, total
 from viewtally.llm.kernels.arrays import list_lengths
 from viewtally.llm.kernels.terms import all_terms, family_of, known_terms, patterns_found, word_terms
 from viewtally.llm.label_model import LabelModel, fit_label_model
-from viewtally.llm.records import unpack
+from viewtally.llm.records import put_back, set_aside
 from viewtally.operators.frames import empty_frame, materialize
 
 # Abusive English words, by kind.
@@ -95,9 +95,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts, like all texts without a known term, get the model's base score.
     """
     weights = F.lit(np.array(model.weights, float))
-    found = docs.select(F.struct("*").alias("row"), _found(model.vocabulary))
+    found = docs.select(*set_aside(docs), _found(model.vocabulary))
     evidence = F.transform(_features(), lambda feature: feature.value * F.get(weights, feature.term))
-    return unpack(found.withColumn("toxicity", sigmoid(model.bias + total(evidence))), "toxicity")
+    return put_back(docs, found.withColumn("toxicity", sigmoid(model.bias + total(evidence))), "toxicity")
 
 
 def _known_labels(docs: DataFrame, labels: DataFrame | None, limit: int) -> DataFrame:
