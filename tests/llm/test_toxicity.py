@@ -65,6 +65,17 @@ def test_accuracies_and_an_echo_are_found_without_labels(spark):
     assert low < 0.05 and high > 0.9
 
 
+def test_two_kinds_of_positives_both_stay_positive_among_many_unlabelled_rows(spark):
+    chance = np.random.default_rng(0)
+    kinds = chance.choice(3, 40_000, p=[0.9, 0.06, 0.04])
+    rates = np.array([[0.001] * 10, [0.85] * 3 + [0] * 6 + [0.99], [0] * 3 + [0.65] * 6 + [0.99]])
+    labels = pa.array((kinds > 0).astype(np.int32), mask=np.arange(40_000) >= 2_000)
+    voted = pa.table({"votes": (chance.random((40_000, 10)) < rates[kinds]).tolist(), "label": labels})
+    model = fit_label_model(spark.createDataFrame(voted), 10)
+    posteriors = spark.createDataFrame(voted).select(model.posterior(F.col("votes"))).toArrow()[0].to_numpy()
+    assert all(np.mean((posteriors[kinds == kind] > 0.7) == (kind > 0)) > 0.99 for kind in range(3))
+
+
 def test_the_written_voters_teach_the_classifier_without_any_labels(spark):
     texts = [laced(n, ["idiot", "scum", "pathetic"]) if n % 6 == 0 else prose(n) for n in range(600)]
     model = fit_toxicity(frame(spark, numbered(texts)))

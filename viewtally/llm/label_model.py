@@ -21,6 +21,8 @@ ITERATIONS = 50
 PRIOR_RATES, PRIOR_ROWS = np.array([0.005, 0.3]), 2.0
 # The first guess at the probability of a positive label, when no voter, one, or several fire.
 FIRST_GUESSES = np.array([0.01, 0.4, 0.9])
+# Once each label is known for so many rows, all other rows together weigh at most this share of the known ones.
+ENOUGH_LABELS, UNLABELLED_WEIGHT = 10, 0.25
 
 
 @dataclass(frozen=True)
@@ -66,29 +68,41 @@ class _Patterns:
 def fit_label_model(voted: DataFrame, voter_count: int) -> LabelModel:
     """Fit the model to the ``votes`` of all rows. Where ``label`` is 0 or 1 and not null, it is taken as known.
 
-    Dependencies are tried from the most to the least promising, and kept if they gain more likelihood than their two
-    parameters cost under the Bayesian information criterion. Each try starts afresh, because a model that takes two
-    echoing voters for independent ones mistakes their agreement for the label.
+    Dependencies are tried from the most to the least promising. One is kept if it gains more likelihood than its two
+    parameters cost under the Bayesian information criterion, and predicts the known labels no worse. Each try starts
+    afresh, because a model that takes two echoing voters for independent ones mistakes their agreement for the label.
     """
     if voter_count > MAX_VOTERS:
         raise ValueError(f"the patterns of more than {MAX_VOTERS} voters might not fit in memory; merge some")
     rows = sorted(voted.groupBy("votes", F.coalesce("label", F.lit(-1))).count().collect())
     labels, counts = np.array([row[1:] for row in rows], float).reshape(-1, 2).T
     votes = np.array([row[0] for row in rows], int).reshape(-1, voter_count)
-    patterns = _Patterns(votes, np.stack([labels != 1, labels != 0], axis=1), counts)
+    patterns = _Patterns(votes, np.stack([labels != 1, labels != 0], axis=1), _weighted(counts, labels))
 
-    cost, promise = np.log(counts.sum() + 2), _shared_information(patterns)
-    model, likelihood = _maximise(patterns, np.full(voter_count, -1))
+    cost, promise = np.log(patterns.counts.sum() + 2), _shared_information(patterns)
+    model, likelihood, label_fit = _maximise(patterns, np.full(voter_count, -1))
     for pair in sorted(combinations(range(voter_count), 2), key=lambda pair: -promise[pair]):
         if promise[pair] > cost and (parents := _linked(model.parents, *pair)) is not None:
-            candidate, its_likelihood = _maximise(patterns, parents)
-            if its_likelihood > likelihood + cost:
-                model, likelihood = candidate, its_likelihood
+            candidate, its_likelihood, its_label_fit = _maximise(patterns, parents)
+            if its_likelihood > likelihood + cost and its_label_fit >= label_fit:
+                model, likelihood, label_fit = candidate, its_likelihood, its_label_fit
     return model
 
 
-def _maximise(patterns: _Patterns, parents: np.ndarray) -> tuple[LabelModel, float]:
-    """The model that expectation-maximisation finds for these dependencies, and its log likelihood."""
+def _weighted(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Keep unlabelled rows from outvoting the known labels (Nigam et al., 2000).
+
+    Positives come in kinds that fire different voters. Left to itself, the model would fit them better by calling
+    one kind negative.
+    """
+    if min(counts[labels == label].sum() for label in (0, 1)) < ENOUGH_LABELS:
+        return counts
+    known, unknown = counts[labels >= 0].sum(), counts[labels < 0].sum()
+    return np.where(labels < 0, counts * min(1, UNLABELLED_WEIGHT * known / max(unknown, 1)), counts)
+
+
+def _maximise(patterns: _Patterns, parents: np.ndarray) -> tuple[LabelModel, float, float]:
+    """The model that expectation-maximisation finds, its log likelihood, and that of the labels given the votes."""
     votes, mass = patterns.votes, patterns.first_guess()
     given = np.where(parents >= 0, votes[:, parents], 0)
     cases = np.stack([1.0 - given, given], axis=2)
@@ -98,7 +112,8 @@ def _maximise(patterns: _Patterns, parents: np.ndarray) -> tuple[LabelModel, flo
         model = LabelModel(share, parents, (fired + PRIOR_ROWS * PRIOR_RATES) / (seen + PRIOR_ROWS))
         chances = np.exp(model.log_chances()[np.arange(len(parents)), given, votes].sum(axis=1)) * [1 - share, share]
         mass = patterns.label_mass(chances)
-    return model, patterns.counts @ np.log((chances * patterns.allowed).sum(axis=1))
+    observed = (chances * patterns.allowed).sum(axis=1)
+    return model, patterns.counts @ np.log(observed), patterns.counts @ np.log(observed / chances.sum(axis=1))
 
 
 def _shared_information(patterns: _Patterns) -> np.ndarray:
