@@ -7,7 +7,10 @@ LATE_PREFIX = "[LATE] "
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
 _EVENT_LINE = "user_id bigint, postcode string, webpage string, timestamp bigint"
-_COUNT_LINE = "postcode string, window_start timestamp, window_end timestamp, count bigint"
+_ESCAPED = r'["\\\x00-\x1F]'
+# What a line holds besides its values.
+_EVENT_FRAME = '{"user_id":,"postcode":"","webpage":"","timestamp":}\n'
+_BOUNDS = ',"window_start":"yyyy-MM-ddTHH:mm:ssZ","window_end":"yyyy-MM-ddTHH:mm:ssZ"'
 
 
 def json_line(*fields: Column | str) -> Column:
@@ -25,6 +28,13 @@ def file_bytes(line: Column | str) -> Column:
     return F.octet_length(line) + 1
 
 
+def event_line_bytes() -> Column:
+    """``file_bytes`` of an ``event_line``. Only a line with escapes or nulls has to be built to tell."""
+    values = F.concat("user_id", "postcode", "webpage", "event_ts")
+    is_plain = ~values.rlike(_ESCAPED)
+    return F.when(is_plain, F.octet_length(values) + len(_EVENT_FRAME)).otherwise(file_bytes(event_line()))
+
+
 def late_line() -> Column:
     """The dead letter of an event that came too late to count."""
     return F.concat(F.lit(LATE_PREFIX), event_line())
@@ -37,8 +47,7 @@ def count_line() -> Column:
 
 def count_line_bytes(view_count: Column) -> Column:
     """``file_bytes`` of a ``count_line``, without formatting its bounds, whose length is fixed."""
-    bounds = ',"window_start":"yyyy-MM-ddTHH:mm:ssZ","window_end":"yyyy-MM-ddTHH:mm:ssZ"'
-    return file_bytes(json_line("postcode", view_count.alias("count"))) + len(bounds)
+    return file_bytes(json_line("postcode", view_count.alias("count"))) + len(_BOUNDS)
 
 
 def is_late_line(line: str) -> Column:
@@ -54,6 +63,14 @@ def parse_event_line(line: Column | str) -> Column:
     return F.from_json(line, _EVENT_LINE)
 
 
-def parse_count_line(line: Column | str) -> Column:
-    """Undo ``count_line``. Text of unknown origin belongs in ``operators.decoding`` instead."""
-    return F.from_json(line, _COUNT_LINE)
+def parse_count_line(line: str) -> Column:
+    """Undo ``count_line``, by position. Text of unknown origin belongs in ``operators.decoding`` instead."""
+
+    def quoted(nth_from_end: int) -> str:
+        return f"""substring_index(substring_index({line}, '"', -{nth_from_end}), '"', 1)"""
+
+    postcode = f"if(contains({line}, chr(92)), get_json_object({line}, '$.postcode'), {quoted(12)})"
+    return F.expr(
+        f"struct({postcode} AS postcode, timestamp({quoted(8)}) AS window_start, timestamp({quoted(4)}) AS window_end,"
+        f" bigint(btrim(substring_index({line}, ':', -1), '}}')) AS count)"
+    )

@@ -43,7 +43,12 @@ def utc_hour_of_day(instant: Column | str) -> Column:
     return (F.pmod(F.unix_seconds(instant), F.lit(DAY)) / HOUR).cast("int")
 
 
-def hour_label(instant: Column | str) -> Column:
-    """The name of a timestamp's hourly folder, ``yyyy-MM-dd--HH``."""
-    hour = F.lpad(utc_hour_of_day(instant).cast("string"), 2, "0")
-    return F.concat(utc_day(instant).cast("string"), F.lit("--"), hour)
+def hour_number(instant: str) -> Column:
+    """The hours from the epoch to a timestamp, which are cheaper to carry and to group by than a label."""
+    return F.expr(f"floor(unix_seconds({instant}) / {HOUR})")
+
+
+def hour_label(number: str) -> Column:
+    """The name of the folder of an ``hour_number``, ``yyyy-MM-dd--HH``."""
+    day, hour = f"date_from_unix_date(int(floor({number} / 24)))", f"lpad(string(pmod({number}, 24)), 2, '0')"
+    return F.expr(f"concat(string({day}), '--', {hour})")

@@ -42,13 +42,14 @@ class ClockStep:
     before: int
     after: int
 
-    def results(self, windows: DataFrame, with_revisions: bool = True) -> DataFrame:
-        """The results with their kind of ``emission``. Leaving out revisions, if there are none, saves a shuffle."""
+    def results(self, windows: DataFrame, revision_count: int) -> DataFrame:
+        """The results with their kind of ``emission``. ``revision_count`` is that of all ``windows`` together."""
         emission, count, is_due = self._first_result()
         results = self._as_results(windows.where(is_due), count, emission)
-        if self.final_only or not with_revisions:
+        if not revision_count:
             return results
-        revised = explode_range(windows, "running_total", F.expr("settled + 1"), F.expr("settled + revisions"))
+        totals_from, totals_to = F.expr("settled + 1"), F.expr("settled + revisions")
+        revised = explode_range(windows, "running_total", totals_from, totals_to, revision_count)
         return stack(results, self._as_results(revised, "running_total", GRACE))
 
     def result_counts(self) -> dict[str, Column]:

@@ -55,8 +55,13 @@ def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
 
 
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """One row for each integer from ``first`` through ``last``. A long range is shared between tasks."""
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column, longest: int | None = None) -> DataFrame:
+    """One row for each integer from ``first`` through ``last``.
+
+    Long ranges are shared between tasks, which takes a shuffle unless the ``longest`` is known to be short.
+    """
+    if longest is not None and longest <= RANGE_PIECE:
+        return rows.where(first <= last).withColumn(name, F.explode(F.sequence(first, last)))
     pieces = rows.where(first <= last).withColumn(name, F.explode(F.sequence(first, last, F.lit(RANGE_PIECE))))
     piece_end = F.least(F.col(name) + (RANGE_PIECE - 1), last)
     return pieces.hint("rebalance").withColumn(name, F.explode(F.sequence(name, piece_end)))

@@ -53,7 +53,12 @@ def publish(spark: SparkSession, folder: str, part: str, write: PartWriter) -> b
 
 
 def publish_in_subfolders(spark: SparkSession, folder: str, part: str, write: PartWriter) -> None:
-    """Publish each sub-folder that ``write`` makes as ``<folder>/<sub-folder>/<part>``.
+    """Publish each sub-folder that ``write`` makes as ``<folder>/<sub-folder>/<part>``."""
+    publish_each(spark, folder, write, lambda name: f"{folder}/{name}/{part}")
+
+
+def publish_each(spark: SparkSession, folder: str, write: PartWriter, target_of: Callable[[str], str]) -> None:
+    """Stage one write in ``folder``, and move each sub-folder that it makes to the target for its name.
 
     A repeat after a failure adds the sub-folders that are still missing.
     """
@@ -61,7 +66,7 @@ def publish_in_subfolders(spark: SparkSession, folder: str, part: str, write: Pa
     write(staging)
     for name in storage.list_names(spark, staging):
         try:
-            storage.move(spark, f"{staging}/{name}", f"{folder}/{name}/{part}")
+            storage.move(spark, f"{staging}/{name}", target_of(name))
         except FileExistsError as published:
             log.info("%s is already published and stays as it is", published)
     storage.remove_own(spark, staging)

@@ -26,20 +26,23 @@ class Volume(NamedTuple):
 
 
 def sized_line_writer(
-    lines: DataFrame, label: str, volumes: Mapping[str, Volume], max_bytes: int, identity: Sequence[str]
+    rows: DataFrame, folder: str, volumes: Mapping, max_bytes: int, identity: Sequence[str], *written: Column | str
 ) -> DataFrameWriter:
-    """A writer of ``line_text`` into a sub-folder for each ``label``, in as many files as its known volume needs.
+    """A writer that gives each value of the column ``folder`` as many files as its known volume needs.
 
-    Lines are dealt to a folder's files by ``identity``, so a run of long ones is spread over them all.
+    Rows are dealt to a folder's files by ``identity``, so a run of long lines is spread over them all. ``written``
+    are the sub-folder's name and the line, which are computed after the shuffle.
     """
-    plan, file_count, total = {}, 0, Volume()
-    for name, volume in volumes.items():
-        plan[name] = {"first": file_count, "files": max(1, math.ceil(volume.size / (FILL * max_bytes)))}
-        file_count, total = file_count + plan[name]["files"], total.plus(*volume)
-    tasks = max([1, min(file_count, shuffle_width(lines.sparkSession)), *(own["files"] for own in plan.values())])
-    own = F.from_json(F.lit(json.dumps(plan)), "map<string, struct<first: int, files: int>>")[F.col(label)]
-    task = F.pmod(own["first"] + F.pmod(F.xxhash64(*identity), own["files"]), F.lit(tasks)).cast("int")
-    writer = lines.repartitionById(tasks, task).select(label, "line_text").write.partitionBy(label)
+    plan, file_count, total = [], 0, Volume()
+    for key, volume in volumes.items():
+        files = max(1, math.ceil(volume.size / (FILL * max_bytes)))
+        plan.append({"key": key, "value": [file_count, files]})
+        file_count, total = file_count + files, total.plus(*volume)
+    tasks = max([1, min(file_count, shuffle_width(rows.sparkSession)), *(entry["value"][1] for entry in plan)])
+    entries = f"array<struct<key: {dict(rows.dtypes)[folder]}, value: array<int>>>"
+    own = F.map_from_entries(F.from_json(F.lit(json.dumps(plan)), entries))[F.col(folder)]
+    task = ((own[0] + F.pmod(F.xxhash64(*identity), own[1])) % tasks).cast("int")
+    writer = rows.repartitionById(tasks, task).select(*written).write.partitionBy(folder)
     return writer.option("maxRecordsPerFile", max(1, max_bytes * total.lines // max(total.size, 1)))
 
 

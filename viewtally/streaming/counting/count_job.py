@@ -14,7 +14,7 @@ from viewtally.config import CHECKPOINT_INTERVAL_S, CountSettings, OutputFolders
 from viewtally.functions.aggregates import total
 from viewtally.functions.arrival import ARRIVAL_ORDER
 from viewtally.functions.lines import count_line_bytes, event_line, file_bytes, late_line
-from viewtally.functions.times import hour_label
+from viewtally.functions.times import hour_number
 from viewtally.functions.validation import VALID, verdict
 from viewtally.operators.decoding import OK
 from viewtally.operators.emissions import END_OF_TIME, ClockStep, tally
@@ -90,7 +90,7 @@ class CountJob(StreamJob):
         progress = read_progress(self.spark, self.checkpoint)
         last_step = self._clock_step(progress.clock, END_OF_TIME)
         if progress.pending.lines:
-            results = last_step.results(tally(self.open_windows()), with_revisions=False)
+            results = last_step.results(tally(self.open_windows()), revision_count=0)
             outputs = BatchOutputs(self.folders, self.settings, progress.hour, self.part_name("end"))
             outputs.publish_counts(results, {last_step.first_emission: progress.pending})
         return self
@@ -139,7 +139,7 @@ class CountJob(StreamJob):
         status = F.col("status")
         judgement = F.when(status == OK, verdict(rules=self.settings.validation)).otherwise(status)
         records = self.message_format(batch).withColumn("verdict", judgement)
-        hour = hour_label("arrived_at").alias("hour")
+        hour = hour_number("arrived_at").alias("hour")
         for_counting = [*ARRIVAL_ORDER, hour, "postcode", "event_ts", "verdict", "is_dropped"]
         if not self._writes_events:
             return records.select(*for_counting, F.lit("").alias("line_text"))
@@ -189,7 +189,7 @@ class CountJob(StreamJob):
         progress = step.after.with_outcome(too_late.lines, sum(volume.lines for volume in due.values()), pending)
         run_together(
             records.sparkSession,
-            lambda: step.outputs.publish_counts(clock.results(windows, with_revisions=GRACE in due), due),
+            lambda: step.outputs.publish_counts(clock.results(windows, due.get(GRACE, Volume()).lines), due),
             lambda: step.outputs.publish_dead_letters(records, late, letters),
             lambda: self.state.save(step.batch_id, clock.still_open(windows), asdict(progress)),
         )

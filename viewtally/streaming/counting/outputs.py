@@ -1,6 +1,6 @@
 """The three outputs of the count job. Each batch adds write-once parts to each folder."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from viewtally.config import CountSettings, OutputFolders
 from viewtally.functions.lines import count_line, late_line
+from viewtally.functions.times import hour_label
 from viewtally.functions.validation import VALID
 from viewtally.operators.frames import stack
 from viewtally.operators.window_schedule import LATE
@@ -15,7 +16,7 @@ from viewtally.sinks.parts import PartWriter, publish, publish_in_subfolders
 from viewtally.sinks.sized_files import Volume, sized_line_writer
 from viewtally.sources.tables import RECORD_KEY
 
-Volumes = Mapping[str, Volume]
+Volumes = Mapping[int | str, Volume]
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class BatchOutputs:
     def publish_raw(self, records: DataFrame, volumes: Volumes) -> None:
         """Every record that was not dropped, valid or not."""
         if self.folders.raw and volumes:
-            write = self._writer(records.where("NOT is_dropped"), "hour", volumes, *RECORD_KEY)
+            write = self._writer(records.where("NOT is_dropped"), "hour", volumes, RECORD_KEY, hour_label)
             publish_in_subfolders(records.sparkSession, self.folders.raw, self.part, write)
 
     def publish_dead_letters(self, records: DataFrame, late: DataFrame, volumes: Volumes) -> None:
@@ -44,14 +45,17 @@ class BatchOutputs:
             lines = rejected.select(*RECORD_KEY, F.col("verdict").alias("reason"), "line_text")
             if LATE in volumes:
                 lines = stack(lines, late.select(*RECORD_KEY, F.lit(LATE), late_line()).toDF(*lines.columns))
-            write = self._writer(lines, "reason", volumes, *RECORD_KEY)
+            write = self._writer(lines, "reason", volumes, RECORD_KEY)
             publish(records.sparkSession, self.folders.dead_letters, f"hour={self.hour}/{self.part}", write)
 
     def publish_counts(self, results: DataFrame, volumes: Volumes) -> None:
         """Window results, in a sub-folder for each kind of emission."""
         if self.folders.counts and volumes:
-            write = self._writer(results.withColumn("line_text", count_line()), "emission", volumes, "line_text")
+            write = self._writer(results.withColumn("line_text", count_line()), "emission", volumes, ["line_text"])
             publish(results.sparkSession, self.folders.counts, f"hour={self.hour}/{self.part}", write)
 
-    def _writer(self, lines: DataFrame, label: str, volumes: Volumes, *identity: str) -> PartWriter:
-        return sized_line_writer(lines, label, volumes, self.settings.rolling.max_bytes, identity).text
+    def _writer(
+        self, lines: DataFrame, folder: str, volumes: Volumes, identity: Sequence[str], label: Callable = F.col
+    ) -> PartWriter:
+        max_bytes, name = self.settings.rolling.max_bytes, label(folder).alias(folder)
+        return sized_line_writer(lines, folder, volumes, max_bytes, identity, name, "line_text").text

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewtally import storage
 from viewtally.functions.aggregates import total
 from viewtally.functions.lines import file_bytes
+from viewtally.functions.times import hour_label
 from viewtally.functions.validation import VALID
 from viewtally.operators.emissions import OPEN_WINDOWS
 from viewtally.operators.window_schedule import NO_MARK, SINGLE_LANE
@@ -27,7 +28,8 @@ class BatchSummary:
     """A batch's ``groups``, one for each broker partition and verdict, and the raw lines of each of its hours."""
 
     groups: Sequence[Row]
-    raw_volumes: dict[str, Volume]
+    raw_volumes: dict[int, Volume]
+    last_hour: str
 
     @classmethod
     def of(cls, records: DataFrame) -> Self:
@@ -38,9 +40,9 @@ class BatchSummary:
             F.expr("max(event_ts) AS latest_ts"),
             total(file_bytes("line_text")).alias("size"),
         )
-        rows = totals.collect()
-        hours = {row.hour: Volume(row.records, row.size) for row in rows if row.hour and not row.is_dropped}
-        return cls([row for row in rows if row.hour is None], hours)
+        rows = totals.withColumn("label", hour_label("hour")).collect()
+        hours = {row.hour: Volume(row.records, row.size) for row in rows if row.label and not row.is_dropped}
+        return cls([row for row in rows if not row.label], hours, max((row.label or "" for row in rows), default=""))
 
     @property
     def valid_times(self) -> range:
@@ -106,7 +108,7 @@ class Progress:
                 marks[lane] = max(marks[lane], group.latest_ts or NO_MARK)
         counters = batch.counters()
         counters.update(self.counters)
-        return replace(self, marks=marks, counters=dict(counters), hour=max([self.hour, *batch.raw_volumes]))
+        return replace(self, marks=marks, counters=dict(counters), hour=max(self.hour, batch.last_hour))
 
     def as_metrics(self) -> str:
         """The counters and the clock in the text format that Prometheus collects."""

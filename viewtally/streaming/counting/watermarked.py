@@ -7,13 +7,13 @@ from viewtally.config import CountSettings, OutputFolders, WindowRules
 from viewtally.functions.lines import count_line, late_line
 from viewtally.functions.times import floor_to
 from viewtally.operators.emissions import FINAL
-from viewtally.operators.frames import cached, stack
+from viewtally.operators.frames import stack
 from viewtally.operators.views import valid_views
 from viewtally.operators.window_schedule import LATE
 from viewtally.session import new_run_folder
-from viewtally.sinks.lines import publish_lines
+from viewtally.sinks.parts import publish_each
 from viewtally.streaming.counting.stored import read_counts_with_late
-from viewtally.streaming.job import StreamJob, advance_state
+from viewtally.streaming.job import StreamJob
 
 
 class WatermarkedCounts(StreamJob):
@@ -43,18 +43,17 @@ class WatermarkedCounts(StreamJob):
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
         return stack(
-            counts.select(F.lit(FINAL).alias("emission"), count_line().alias("line_text")),
-            views.where(is_late).select(F.lit(LATE).alias("reason"), late_line().alias("line_text")),
+            counts.select(F.lit(FINAL).alias("kind"), count_line().alias("line_text")),
+            views.where(is_late).select(F.lit(LATE).alias("kind"), late_line().alias("line_text")),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as lines:
-            is_new = [
-                publish_lines(lines.select(label, "line_text").dropna(), folder, self.part_name(batch_id))
-                for label, folder in {"emission": self.folders.counts, "reason": self.folders.dead_letters}.items()
-            ]
-            if not any(is_new):
-                advance_state(lines)
+        part = self.part_name(batch_id)
+        targets = {
+            f"kind={FINAL}": f"{self.folders.counts}/{part}/emission={FINAL}",
+            f"kind={LATE}": f"{self.folders.dead_letters}/{part}/reason={LATE}",
+        }
+        publish_each(self.spark, self.folders.counts, batch.write.partitionBy("kind").text, targets.get)
 
 
 def watermarked_counts_stream(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from viewtally import storage
 from viewtally.config import RollingPolicy
-from viewtally.functions.lines import event_line, file_bytes
-from viewtally.functions.times import hour_label
+from viewtally.functions.lines import event_line, event_line_bytes, file_bytes
+from viewtally.functions.times import hour_label, hour_number
 from viewtally.operators.frames import empty_frame
 from viewtally.session import new_run_folder
 from viewtally.sinks.lines import read_lines
@@ -40,10 +40,10 @@ class RawArchive(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         opened_s, part = time.time(), self.part_name(batch_id)
-        lines = batch.select(*RECORD_KEY, hour_label("arrived_at").alias("hour"), event_line().alias("line_text"))
-        hours = lines.groupBy("hour").agg(F.count("*"), F.sum(file_bytes("line_text"))).collect()
-        volumes = {hour: Volume(*volume) for hour, *volume in hours}
-        writer = sized_line_writer(lines, "hour", volumes, self.rolling.max_bytes, RECORD_KEY)
+        events = batch.withColumn("hour", hour_number("arrived_at"))
+        hours = events.groupBy("hour").agg(F.count("*"), F.sum(event_line_bytes())).collect()
+        volumes, label = {hour: Volume(*volume) for hour, *volume in hours}, hour_label("hour").alias("hour")
+        writer = sized_line_writer(events, "hour", volumes, self.rolling.max_bytes, RECORD_KEY, label, event_line())
         publish_in_subfolders(self.spark, self.folder, part, writer.text)
         publication = {"part": part, "opened_s": opened_s, "published_s": time.time()}
         storage.remember(self.spark, f"{self._publications}/{batch_id}.json", publication)
