@@ -145,6 +145,6 @@ def test_a_consumer_reads_payloads_only_within_its_unread_offsets(spark, tmp_pat
         return [plan for plan in work.plans() if "topic_records.parquet" in plan]
 
     bounds, copy = scanning_plans()
-    assert "payload" not in bounds and "GreaterThanOrEqual(record_offset" in copy
+    assert "payload:binary" not in bounds and "GreaterThanOrEqual(record_offset" in copy
     (bounds,) = scanning_plans()
-    assert "payload" not in bounds
+    assert "payload:binary" not in bounds

@@ -11,11 +11,19 @@ from tests.by_hand import EVENT_TYPES, SECOND, View, varint
 from tests.compare import assert_same_rows, rows_of, stored_rows
 from tests.made_up import LONG_MAX, START, WRITER_SCHEMAS, record_schema, write_tables
 from viewtally.catalog import JOBS
-from viewtally.functions.lines import event_line
+from viewtally.functions.lines import (
+    count_line,
+    count_line_bytes,
+    event_line,
+    event_line_bytes,
+    file_bytes,
+    parse_count_line,
+)
 from viewtally.functions.partitioner import key_hash
 from viewtally.functions.validation import is_valid, verdict
 from viewtally.operators.avro_decoding import decode_avro_events, event_layout
 from viewtally.operators.decoding import decode_count_lines, decode_json_events
+from viewtally.operators.views import valid_views, window_counts
 from viewtally.sources.registry import stored_schemas
 from viewtally.sources.tables import read_table
 
@@ -199,3 +207,13 @@ def test_repartition_load(spark, data_dir):
             moved = sum(records[key] for key in keys if hashes[key] % 3 != target)
             expected.append((size, target, load, len(keys), moved, load * size / records.total()))
     assert_same_rows(rows_of(JOBS["repartition_load"](spark, data_dir)), expected)
+
+
+def test_line_sizes_are_exact_and_count_lines_read_back(spark, awkward_dir):
+    views = read_table(spark, awkward_dir, "page_views")
+    assert views.where(~event_line_bytes().eqNullSafe(file_bytes(event_line()))).isEmpty()
+    counts = window_counts(valid_views(views))
+    written = counts.withColumn("line_text", count_line())
+    assert written.where(count_line_bytes(written.view_count) != file_bytes("line_text")).isEmpty()
+    read_back = written.select(parse_count_line("line_text").alias("line")).select("line.*")
+    assert_same_rows(rows_of(read_back), rows_of(counts))

@@ -8,6 +8,7 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 PartWriter = Callable[[str], dict | None]
 
 DEFAULT_LOAD = "initial"
+PARALLEL_MOVES = 4
 _REPORT = "_report.json"
 
 
@@ -64,11 +66,15 @@ def publish_each(spark: SparkSession, folder: str, write: PartWriter, target_of:
     """
     staging = _new_staging(folder)
     write(staging)
-    for name in storage.list_names(spark, staging):
+
+    def move(name: str) -> None:
         try:
             storage.move(spark, f"{staging}/{name}", target_of(name))
         except FileExistsError as published:
             log.info("%s is already published and stays as it is", published)
+
+    with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+        list(pool.map(move, storage.list_names(spark, staging)))
     storage.remove_own(spark, staging)
 
 

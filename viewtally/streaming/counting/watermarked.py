@@ -30,13 +30,19 @@ class WatermarkedCounts(StreamJob):
         super().__init__(spark, checkpoint)
         self.folders = folders
         self.settings = settings
+        rules = settings.windows
+        first_open_s = floor_to(F.unix_seconds("arrived_at") - (rules.bound_s + rules.grace_s), rules.length_s)
+        self._is_late = F.col("event_ts") < first_open_s
+
+    def narrow(self, records: DataFrame) -> DataFrame:
+        """Only dead letters need the user and the page."""
+        return records.withColumns({name: F.when(self._is_late, F.col(name)) for name in ("user_id", "webpage")})
 
     def plan(self, stream: DataFrame) -> DataFrame:
         rules, validation = self.settings.windows, self.settings.validation
         views = valid_views(stream, validation)
-        is_late = F.unix_seconds("arrived_at") >= floor_to("event_ts", rules.length_s) + rules.closes_after_s
         counts = (
-            views.where(~is_late)
+            views.where(~self._is_late)
             .withWatermark("event_time", f"{validation.max_ahead_s + rules.bound_s + rules.grace_s} seconds")
             .groupBy("postcode", F.window("event_time", f"{rules.minutes} minutes"))
             .agg(F.count("*").alias("view_count"))
@@ -44,7 +50,7 @@ class WatermarkedCounts(StreamJob):
         )
         return stack(
             counts.select(F.lit(FINAL).alias("kind"), count_line().alias("line_text")),
-            views.where(is_late).select(F.lit(LATE).alias("kind"), late_line().alias("line_text")),
+            views.where(self._is_late).select(F.lit(LATE).alias("kind"), late_line().alias("line_text")),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
