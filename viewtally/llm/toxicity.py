@@ -76,15 +76,15 @@ def fit_toxicity(
     """
     labelled = docs.select("doc_id", "text").join(_known_labels(docs, labels, settings.max_labels), "doc_id", "left")
     examples = _one_of_each_family(labelled.where("label IS NOT NULL")).withColumnRenamed("label", "target")
-    induced = _telling_terms(materialize(examples), LEXICON_PRECISION, settings.max_terms)
+    induced = _telling_terms(examples, LEXICON_PRECISION, settings.max_terms)
     lexicons = [word_terms(words) for words in settings.lexicons.values()]
     lexicons += [induced[first::INDUCED_LEXICONS] for first in range(INDUCED_LEXICONS)]
     patterns = list(settings.patterns.values())
     label_model = fit_label_model(_with_votes(labelled, lexicons, patterns), len(lexicons) + 1 + len(patterns))
 
-    sample = _with_votes(_training_texts(labelled, settings.max_training_texts), lexicons, patterns)
+    sample = _with_votes(_one_of_each_family(_thinned(labelled, settings.max_training_texts)), lexicons, patterns)
     target = F.coalesce(F.col("label").cast("double"), label_model.posterior(F.col("votes")))
-    taught = materialize(sample.select("text", target.alias("target")))
+    taught = _first_families(materialize(sample.withColumn("target", target)), settings.max_training_texts)
     vocabulary = sorted(set(_telling_terms(taught, FEATURE_PRECISION, settings.max_terms)).union(*lexicons))
     return ToxicityModel(vocabulary, *_fit_logistic(taught, vocabulary), label_model)
 
@@ -115,12 +115,15 @@ def _one_of_each_family(texts: DataFrame) -> DataFrame:
     return chosen.select("family", "chosen.*")
 
 
-def _training_texts(texts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` texts. They are thinned before the shuffle, and only their hashes are ranked."""
-    share = limit / max(texts.count(), 1)
-    thinned = materialize(_one_of_each_family(texts.where(F.pmod(F.xxhash64("text"), F.lit(2**50)) < share * 2**50)))
-    first = thinned.select("family").orderBy(F.xxhash64("family")).limit(limit)
-    return thinned.join(F.broadcast(first), "family", "left_semi")
+def _thinned(texts: DataFrame, expected: int) -> DataFrame:
+    """About so many of the texts, chosen by hash where they lie."""
+    return texts.where(F.pmod(F.xxhash64("text"), F.lit(2**50)) < expected / max(texts.count(), 1) * 2**50)
+
+
+def _first_families(texts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of the texts. Only their hashes are ranked."""
+    first = texts.select("family").orderBy(F.xxhash64("family")).limit(limit)
+    return texts.join(F.broadcast(materialize(first)), "family", "left_semi")
 
 
 def _telling_terms(examples: DataFrame, least_precision: float, limit: int) -> list[int]:
@@ -130,18 +133,19 @@ def _telling_terms(examples: DataFrame, least_precision: float, limit: int) -> l
     number of examples, because the more terms there are, the more of them look telling by chance.
     """
     # Sums of decimals do not depend on their order, so reruns choose the same terms.
-    examples = examples.withColumn("target", F.col("target").cast("decimal(7, 6)"))
-    count, toxic = examples.agg(F.count("*"), F.sum("target")).first()
-    base = (float(toxic or 0) + 0.5) / (count + 1)
-    terms = F.array_distinct(F.arrow_udf(all_terms, "array<long>")("text"))
-    rate = F.col("rate")
-    evidence = F.col("texts") * (rate * F.ln(rate / base) + (1 - rate) * F.ln((1 - rate + 1e-9) / (1 - base)))
-    telling = (
+    target, rate = F.col("target").cast("decimal(7, 6)"), F.col("rate")
+    # Every text also has the null term, whose count and rate are therefore those of all examples.
+    terms = F.array_append(F.array_distinct(F.arrow_udf(all_terms, "array<long>")("text")), F.lit(None).cast("long"))
+    rates = materialize(
         examples.select("target", F.explode_outer(terms).alias("term"))
         .groupBy("term")
-        .agg(F.count("term").alias("texts"), F.avg("target").cast("double").alias("rate"))
-        .where((rate >= max(least_precision, base)) & (F.col("texts") > 1) & (evidence >= np.log1p(count)))
+        .agg(F.count("*").alias("texts"), F.avg(target).cast("double").alias("rate"))
+        .where(F.isnull("term") | ((rate >= least_precision) & (F.col("texts") > 1)))
     )
+    _, count, mean = rates.where("term IS NULL").first() or (None, 0, 0)
+    base = (count * mean + 0.5) / (count + 1)
+    evidence = F.col("texts") * (rate * F.ln(rate / base) + (1 - rate) * F.ln((1 - rate + 1e-9) / (1 - base)))
+    telling = rates.dropna().where((rate >= base) & (evidence >= np.log1p(count)))
     return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(limit).collect()]
 
 
