@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from fractions import Fraction
 from itertools import combinations
 
 import xxhash
@@ -55,6 +56,22 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def runs_of(items: list, length: int) -> list[list]:
+    return [items[start : start + length] for start in range(len(items) - length + 1)]
+
+
+def contained_words(text: str | None, window: list[str], width: int, share: Fraction, drift: int) -> set[int]:
+    """The positions in every passage of ``text`` that holds ``share`` of the window's shingles near their places."""
+    width = min(width, len(window))
+    wanted, hit = runs_of(window, width), set()
+    for start, passage in enumerate(runs_of(words(text), len(window))):
+        found = runs_of(passage, width)
+        held = sum(shingle in found[max(at - drift, 0) : at + drift + 1] for at, shingle in enumerate(wanted))
+        if held >= share * len(wanted):
+            hit.update(range(start, start + len(window)))
+    return hit
+
+
 def source_targets(sizes: Mapping, weights: Mapping, budget: float, max_epochs: int) -> dict:
     """Share the budget by weight, and the excess again and again until no source has more than it can give."""
     full = {}

@@ -1,12 +1,16 @@
-"""Benchmark hits against a join of all passages in SQL, and cases worked out by hand."""
+"""Benchmark hits against a join of all passages in SQL, against brute force, and in cases worked out by hand."""
+
+import random
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.llm.brute_force import contained_words, runs_of
 from tests.llm.corpus import frame, numbered, prose
 from viewtally.llm import decontamination
-from viewtally.llm.decontamination import drop_contaminated, find_contamination
+from viewtally.llm.decontamination import Containment, drop_contaminated, find_contamination
 from viewtally.llm.queries import benchmark_hits
 
 ITEM = pa.schema({"item_id": pa.string(), "text": pa.string()})
@@ -49,3 +53,52 @@ def test_only_the_contaminated_one_of_two_rows_with_the_same_id_goes(spark, any_
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(frame(spark, numbered([LETTERS])), frame(spark, [], ITEM))
     assert rows_of(found) == [(0, 12, 0, [], [])]
+
+
+def edited(words: list[str], chance: random.Random) -> list[str]:
+    """The words after up to three made-up insertions, deletions and replacements."""
+    words = words.copy()
+    for _ in range(chance.randrange(4)):
+        at = chance.randrange(len(words) + 1)
+        words[at : at + chance.randrange(2)] = ["x"] * chance.randrange(2)
+    return words
+
+
+@pytest.mark.parametrize(
+    ("window_words", "width", "share", "drift"), [(10, 2, "0.7", 0), (None, 3, "0.6", 2), (None, 4, "0.28", 99)]
+)
+def test_the_filters_lose_no_partly_contained_window(spark, window_words, width, share, drift):
+    chance, vocabulary = random.Random(5), LETTERS.split()
+    items = {f"item{length}": chance.choices(vocabulary, k=length) for length in (2, 5, 9, 16, 28)}
+
+    def filler() -> list[str]:
+        return chance.choices(vocabulary, k=chance.choice((0, 1, 12)))
+
+    texts = [" ".join(filler() + edited(item, chance) + filler()) for item in items.values() for _ in range(12)]
+    texts += [None, "", texts[-1]]
+
+    def hit_by(item: list[str], text: str | None) -> set[int]:
+        windows = runs_of(item, min(window_words or len(item), len(item)))
+        return set().union(*(contained_words(text, window, width, Fraction(share), drift) for window in windows))
+
+    benchmark = frame(spark, [(name, " ".join(item)) for name, item in items.items()], ITEM)
+    docs, containment = frame(spark, numbered(texts)), Containment(float(share), drift)
+    rows = find_contamination(docs, benchmark, window_words, width, containment).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        expected = {name: hit for name, item in items.items() if (hit := hit_by(item, text))}
+        assert {position for span in row.hit_spans for position in range(*span)} == set().union(*expected.values())
+        assert row.item_ids == sorted(expected)
+    assert 20 < sum(row.n_hit > 0 for row in rows) < len(texts) - 2
+
+
+def test_an_edited_item_is_found_but_its_scattered_words_are_not(spark, any_join):
+    scattered = (0, "a b c x x x x d e f x x x x g h i x x x x j k l", "web")
+    docs = frame(spark, [scattered, (1, "a b c d e x f g h i j k l", "web"), (2, "a b c d e x g h i j k l", "web")])
+    kept = drop_contaminated(docs, frame(spark, [("item", LETTERS)], ITEM), None, 2, Containment(0.7, max_drift=1))
+    assert rows_of(kept) == [scattered]
+
+
+@pytest.mark.parametrize(("share", "drift"), [(0, 0), (1.1, 0), (1, -1)])
+def test_a_meaningless_containment_is_refused(share, drift):
+    with pytest.raises(ValueError, match="min_share"):
+        Containment(share, drift)

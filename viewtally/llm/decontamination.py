@@ -1,24 +1,25 @@
 """Benchmark decontamination by a prefix-filtered set join (Chaudhuri et al., 2006; Xiao et al., 2008).
 
-A window of an item is a set of word shingles, ordered by how rare they are in the corpus. A document that contains
-the window contains all of them, so the prefix that has to match is just the rarest. Documents are joined on it,
-matches that cannot hold the window are cut by length and position, and the rest are compared word by word.
+A window of an item is a set of word shingles, ordered by how rare they are in the corpus. A passage that may lack k
+of them must hold one of the k + 1 rarest, the window's prefix. Documents are joined on the prefixes, passages that
+cannot hold the window are cut by length and position, and the containment of the rest is computed from their words.
 
 Words are runs of digits, ASCII letters and non-ASCII characters, with A to Z lower-cased. The corpus is read
 twice, once to count shingles and once to probe, and no text is shuffled beyond the words around a match.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.llm.expressions import ascii_lower, bind, words_of
+from viewtally.llm.expressions import ascii_lower, bind, literal_map, words_of
 from viewtally.llm.kernels.shingles import BLOOM_SHIFTS, shingle_postings
 from viewtally.llm.records import ROW_KEY, keyed, without
-from viewtally.operators.frames import materialize
+from viewtally.operators.frames import materialize, with_columns_once
 from viewtally.operators.joins import look_up
 
 SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
@@ -27,17 +28,54 @@ MIN_BLOOM_CELLS, MAX_BLOOM_CELLS = 2**16, 2**22
 _POSTINGS = "struct<n_words: long, postings: array<struct<position: long, width: long, shingle: long>>>"
 
 
+@dataclass(frozen=True)
+class Containment:
+    """When a passage of as many words as a window counts as an occurrence of it.
+
+    The passage must hold ``min_share`` of the window's shingles, each at most ``max_drift`` words from its own place.
+    A lower share finds copies with changed words, and some drift finds those with added or missing ones.
+    """
+
+    min_share: float = 1.0
+    max_drift: int = 0
+
+    def __post_init__(self):
+        if not 0 < self.min_share <= 1 or self.max_drift < 0:
+            raise ValueError("min_share must be above 0 and at most 1, and max_drift must not be negative")
+
+    def needed(self, shingle_count: Column) -> Column:
+        """How many shingles have to be found. Rounding keeps a product such as 0.28 * 25 from passing 7."""
+        return F.greatest(F.ceil(F.round(self.min_share * shingle_count, 9)).cast("int"), F.lit(1))
+
+    def holds(self, wanted: Column, found: Column) -> Column:
+        """Whether the ``found`` shingles of a passage contain the ``wanted`` ones of a window."""
+
+        def is_near(shingle: Column, at: Column) -> Column:
+            first = F.greatest(at - self.max_drift, F.lit(0))
+            return F.array_contains(F.slice(found, first + 1, at - first + self.max_drift + 1), shingle)
+
+        return F.size(F.filter(wanted, is_near)) >= self.needed(F.size(wanted))
+
+
+VERBATIM = Containment()
+
+
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 4
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int | None = 10,
+    shingle_words: int = 4,
+    containment: Containment = VERBATIM,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``n_hit``, ``hit_spans`` (word positions, end exclusive) and ``item_ids``.
 
-    A window is ``window_words`` consecutive words of an item of ``benchmark`` (``item_id``, ``text``), or all of a
-    shorter item. A word is hit if it lies inside an occurrence of any window. Null texts have no words, so they
-    neither hit nor are hit. An id that several items have is listed once, and items with a null id hit words but
-    are not listed. Repeated rows are all returned. ``shingle_words`` changes the work but not the result.
+    A window is ``window_words`` consecutive words of an item of ``benchmark`` (``item_id``, ``text``), or the whole
+    item if it is shorter or ``window_words`` is None. A word is hit if it lies inside an occurrence of any window.
+    Null texts have no words, so they neither hit nor are hit. An id that several items have is listed once, and
+    items with a null id hit words but are not listed. Repeated rows are all returned. For verbatim occurrences,
+    ``shingle_words`` changes the work but not the result.
     """
-    probed, hits = _search(docs, benchmark, window_words, shingle_words)
+    probed, hits = _search(docs, benchmark, window_words, shingle_words, containment)
     found = probed.drop("postings").join(hits, ROW_KEY, "left")
     hit_words = F.coalesce("hit_words", F.array())
     return found.select(
@@ -50,33 +88,31 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 4
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int | None = 10,
+    shingle_words: int = 4,
+    containment: Containment = VERBATIM,
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds no hit."""
-    _, hits = _search(docs, benchmark, window_words, shingle_words)
+    _, hits = _search(docs, benchmark, window_words, shingle_words, containment)
     return without(docs, materialize(hits.select(ROW_KEY)))
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int
+    docs: DataFrame, benchmark: DataFrame, window_words: int | None, shingle_words: int, containment: Containment
 ) -> tuple[DataFrame, DataFrame]:
     """All rows with their prefix postings, and the hit words and items of those that hold a window."""
-    if min(window_words, shingle_words) < 1:
+    if shingle_words < 1 or (window_words is not None and window_words < 1):
         raise ValueError("windows and shingles need at least one word")
     item_windows = materialize(_item_windows(benchmark, window_words))
     windows = item_windows.select("window", "length", F.least("length", F.lit(shingle_words)).alias("width"))
-    widths = [row.width for row in windows.select("width").distinct().collect()]
-    prefixes = materialize(_prefixes(windows.distinct(), docs, widths))
-    probed = materialize(_probe(docs, widths, _bloom_filter(prefixes), window_words, shingle_words))
+    longest = dict(windows.groupBy("width").agg(F.max("length")).collect())
+    prefixes = materialize(_prefixes(windows.distinct(), docs, list(longest), containment))
+    probed = materialize(_probe(docs, longest, _bloom_filter(prefixes)))
 
     postings = probed.select(ROW_KEY, "n_words", F.inline("postings"))
-    occurrences = (
-        look_up(postings, prefixes, ["shingle"], [ROW_KEY, "position"])
-        .withColumn("start", F.col("position") - F.col("offset"))
-        .where("length <= n_words AND start BETWEEN 0 AND n_words - length")
-        .where("array_join(slice(context, greatest(start - context_start, 0) + 1, length), ' ') = window")
-        .select(ROW_KEY, "window", "start", "length")
-    )
+    occurrences = _occurrences(look_up(postings, prefixes, ["shingle"], [ROW_KEY, "position"]), containment)
     covered = F.transform(
         F.collect_set(F.struct("start", "length")), lambda hit: F.sequence(hit.start, hit.start + hit.length - 1)
     )
@@ -91,6 +127,28 @@ def _search(
     return probed, hits
 
 
+def _occurrences(matches: DataFrame, containment: Containment) -> DataFrame:
+    """The ``start`` of each passage around a matched prefix shingle that contains the shingle's window.
+
+    A passage has to lie within its document, cover the shingle, and have it near enough to its place in the window.
+    """
+
+    def shingles(words: Column) -> Column:
+        starts = F.expr("sequence(1, length - width + 1)")
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, F.col("width")), " "))
+
+    first = F.expr(f"greatest(0, position + width - length, position - offset - {containment.max_drift})")
+    last = F.expr(f"least(int(n_words) - length, position, position - offset + {containment.max_drift})")
+    compared = with_columns_once(
+        matches.where(first <= last).withColumn("start", F.explode(F.sequence(first, last))),
+        wanted=bind(F.split("window", " "), shingles),
+        found=bind(F.expr("slice(context, start - context_start + 1, length)"), shingles),
+    )
+    return compared.where(containment.holds(F.col("wanted"), F.col("found"))).select(
+        ROW_KEY, "window", "start", "length"
+    )
+
+
 def _words(text: str) -> Column:
     return words_of(ascii_lower(F.col(text)), SEPARATORS)
 
@@ -101,7 +159,7 @@ def _postings(text: str, widths: Sequence[int], bloom: Broadcast | None = None)
     return step.asNondeterministic()(text)
 
 
-def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
     """Each item's distinct windows, as their words joined by spaces, with their ``length`` in words."""
 
     def windows(words: Column) -> Column:
@@ -115,19 +173,20 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return benchmark.select("item_id", F.inline(bind(_words("text"), windows))).where("length > 0").distinct()
 
 
-def _prefixes(windows: DataFrame, docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Each window's ``shingle`` that is rarest in the whole corpus, and its ``offset`` in the window."""
+def _prefixes(windows: DataFrame, docs: DataFrame, widths: Sequence[int], containment: Containment) -> DataFrame:
+    """Each ``shingle`` of each window's prefix, by rarity in the whole corpus, and its ``offset`` in the window."""
     tokens = materialize(
         windows.withColumn("token", F.explode(_postings("window", widths).postings))
         .where("token.width = width")
-        .selectExpr("window", "length", "token.shingle", "int(token.position) AS offset")
+        .selectExpr("window", "length", "width", "token.shingle", "int(token.position) AS offset")
     )
     in_corpus = docs.select(F.explode(_postings("text", widths, _bloom_filter(tokens)).postings.shingle))
     frequencies = materialize(in_corpus.toDF("shingle").groupBy("shingle").count())
     rarity = F.struct(F.coalesce("count", F.lit(0)), "shingle", "offset")
     ranked = look_up(tokens, frequencies, ["shingle"], ["window"], "left")
-    rarest = ranked.groupBy("window", "length").agg(F.min(rarity).alias("prefix"))
-    return rarest.select("window", "length", "prefix.shingle", "prefix.offset")
+    ordered = ranked.groupBy(*windows.columns).agg(F.sort_array(F.collect_list(rarity)).alias("tokens"))
+    prefix = F.slice("tokens", 1, F.size("tokens") - containment.needed(F.size("tokens")) + 1)
+    return ordered.withColumn("token", F.explode(prefix)).select(*windows.columns, "token.shingle", "token.offset")
 
 
 def _bloom_filter(tokens: DataFrame) -> Broadcast:
@@ -140,16 +199,16 @@ def _bloom_filter(tokens: DataFrame) -> Broadcast:
     return tokens.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
 
 
-def _probe(docs: DataFrame, widths: Sequence[int], bloom: Broadcast, window_words: int, full_width: int) -> DataFrame:
+def _probe(docs: DataFrame, longest: Mapping[int, int], bloom: Broadcast) -> DataFrame:
     """Every row's postings that may be prefixes, each with the ``context`` that a window around it could cover.
 
-    A shingle of less than the ``full_width`` is all of its window, so it needs no words around it.
+    ``longest`` has, for each width of shingle, the length of the longest window that is cut into such shingles.
     """
 
     def with_contexts(words: Column) -> Column:
         def with_context(posting: Column) -> Column:
             position, width = posting.position.cast("int"), posting.width.cast("int")
-            reach = F.when(width == full_width, window_words - full_width).otherwise(0)
+            reach = literal_map(longest, "map<int, int>")[width] - width
             start = F.greatest(position - reach, F.lit(0))
             return F.struct(
                 posting.shingle.alias("shingle"),
@@ -160,7 +219,7 @@ def _probe(docs: DataFrame, widths: Sequence[int], bloom: Broadcast, window_word
 
         return F.transform("found.postings", with_context)
 
-    scanned = keyed(docs, "doc_id", "text", _postings("text", widths, bloom).alias("found"))
+    scanned = keyed(docs, "doc_id", "text", _postings("text", list(longest), bloom).alias("found"))
     postings = F.when(F.size("found.postings") > 0, bind(_words("text"), with_contexts))
     return scanned.select(ROW_KEY, "doc_id", "found.n_words", postings.alias("postings"))
 
