@@ -15,7 +15,13 @@ from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at, write_
 from tests.watch import watching
 from viewtally.catalog import JOBS
 from viewtally.sources.registry import stored_schemas
-from viewtally.streaming.tables.counts import DeduplicatedCounts, SlidingCounts, TwoTopicCounts, two_topic_counts_stream
+from viewtally.streaming.tables.counts import (
+    DeduplicatedCounts,
+    HourlyUsers,
+    SlidingCounts,
+    TwoTopicCounts,
+    two_topic_counts_stream,
+)
 from viewtally.streaming.tables.faults import RejectedViews
 from viewtally.streaming.tables.leaders import FloodAlerts, TopPostcodes
 from viewtally.streaming.tables.service import LatestCounts, MetricRollup
@@ -47,7 +53,7 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, awkward_dir, awkwar
     assert_matches_sql(job.result(), awkward_dir, statement)
 
 
-@pytest.mark.parametrize("job_type", [DeduplicatedCounts, UserSessions, partial(FloodAlerts, min_views=1)])
+@pytest.mark.parametrize("job_type", [DeduplicatedCounts, HourlyUsers, UserSessions, partial(FloodAlerts, min_views=1)])
 def test_a_years_stale_view_costs_only_its_own_day(spark, tmp_path, job_type):
     stale_s = -1_000 * 86_400
     job, inbox = job_type(spark, str(tmp_path / "job")), Inbox(spark, tmp_path)
@@ -79,7 +85,8 @@ def test_a_long_run_compacts_its_table(spark, tmp_path, awkward_dir, awkward_tab
     job.batches_per_compaction = 2
     result = job.drain(Inbox(spark, tmp_path).add(*thirds(awkward_tables["page_views"]))).result()
     assert_matches_sql(result, awkward_dir, "rejected_view_counter")
-    assert len({Path(path).parent for path in result.inputFiles()}) == 2
+    versions_of_day = Counter(folder.name for folder in {Path(path).parent for path in result.inputFiles()})
+    assert max(versions_of_day.values()) == 2
 
 
 def test_a_run_in_the_same_folder_reads_only_new_files(spark, tmp_path, awkward_dir, awkward_tables):

@@ -16,7 +16,8 @@ class TableStream(StreamJob):
     """Upserts the rows that a streaming aggregate updates. Table and checkpoint both live in ``folder``.
 
     Aggregates combine rows before their shuffle, so a hot key costs one row per task. No row is ever
-    too late, so state grows with the number of keys.
+    too late, so state grows with the number of keys. The table is stored by the day of the key ``stored_by``,
+    so a compaction rewrites only the days that have changed.
     """
 
     output_mode = "update"
@@ -24,7 +25,7 @@ class TableStream(StreamJob):
     batches_per_compaction = 360
     schema: ClassVar[str]
     keys: ClassVar[Sequence[str]]
-    stored_by: ClassVar[str | None] = None
+    stored_by: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, f"{folder}/checkpoint")
@@ -36,7 +37,8 @@ class TableStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch as table version ``batch_id``, which must be the last thing that it writes."""
-        self.table.upsert(batch, batch_id)
+        with cached(batch) as changes:
+            self.table.upsert(changes, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
@@ -54,7 +56,7 @@ class TableStream(StreamJob):
 class MergingStream(TableStream):
     """A table stream whose changes depend on the rows that the table already holds.
 
-    The table is stored by day, so a batch reads, and later compacts, only the days that it touches.
+    A batch reads only the days that it touches.
     """
 
     def summarise(self, batch: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ class SlidingCounts(TableStream):
 
     schema = "postcode string, window_start timestamp, window_end timestamp, view_count bigint"
     keys = ("postcode", "window_start")
+    stored_by = "window_start"
 
     def __init__(self, spark: SparkSession, folder: str, window_minutes: int = 5, slide_minutes: int = 1) -> None:
         super().__init__(spark, folder)
@@ -68,6 +69,7 @@ class HourlyUsers(TableStream):
 
     schema = "postcode string, hour_start timestamp, view_count bigint, approx_users bigint"
     keys = ("postcode", "hour_start")
+    stored_by = "hour_start"
 
     def plan(self, stream: DataFrame) -> DataFrame:
         windows = valid_views(stream).groupBy("postcode", start_of("event_time", HOUR).alias("hour_start"))
@@ -77,11 +79,12 @@ class HourlyUsers(TableStream):
 class TwoTopicCounts(TableStream):
     """Minute counts over the binary and the JSON topic, which one query reads and checkpoints together.
 
-    Undecodable and invalid records are counted in the same aggregate, in rows without a window.
+    Undecodable and invalid records are counted in the same aggregate, under the minute of their arrival.
     """
 
     schema = "outcome string, postcode string, window_start timestamp, binary_views bigint, json_views bigint"
     keys = ("outcome", "postcode", "window_start")
+    stored_by = "window_start"
 
     @staticmethod
     def decoded(records: DataFrame, messages: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
@@ -94,12 +97,13 @@ class TwoTopicCounts(TableStream):
     def plan(self, stream: DataFrame) -> DataFrame:
         outcome = F.when(F.col("status") != OK, "undecodable").when(is_valid(), "counted").otherwise("invalid")
         is_counted = F.col("outcome") == "counted"
+        instant = F.when(is_counted, F.timestamp_seconds("event_ts")).otherwise(F.col("arrived_at"))
         return (
             stream.withColumn("outcome", outcome)
             .groupBy(
                 "outcome",
                 F.when(is_counted, F.col("postcode")).alias("postcode"),
-                F.when(is_counted, start_of(F.timestamp_seconds("event_ts"), MINUTE)).alias("window_start"),
+                start_of(instant, MINUTE).alias("window_start"),
             )
             .agg(F.expr("count_if(is_binary) AS binary_views"), F.expr("count_if(NOT is_binary) AS json_views"))
         )
@@ -110,8 +114,8 @@ class TwoTopicCounts(TableStream):
 
     def faults(self) -> DataFrame:
         """The undecodable and the invalid records of each topic so far."""
-        uncounted = self.table.read(F.col("outcome") != "counted")
-        return uncounted.selectExpr("outcome", "binary_views AS binary_records", "json_views AS json_records")
+        uncounted = self.table.read(F.col("outcome") != "counted").groupBy("outcome")
+        return uncounted.agg(F.sum("binary_views").alias("binary_records"), F.sum("json_views").alias("json_records"))
 
 
 def sliding_counts_stream(
