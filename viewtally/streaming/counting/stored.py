@@ -28,16 +28,16 @@ def count_binary_topic(
 ) -> CountJob:
     """Run the production job on ``topic_records`` to its end, under the clock of the slowest partition."""
     partition_ids = read_table(spark, data_dir, "topic_records").select("partition_id").distinct()
-    schemas, partitions = run_together(spark, lambda: stored_schemas(spark, data_dir), partition_ids.collect)
-    job = CountJob(
+    job = CountJob(spark, folders, checkpoint, settings, source_partitions=())
+    stream, schemas, partitions = run_together(
         spark,
-        folders,
-        checkpoint,
-        settings,
-        message_format=avro_payloads(lambda _: schemas),
-        source_partitions=[partition.partition_id for partition in partitions],
+        lambda: job.take_in(data_dir, "topic_records"),
+        lambda: stored_schemas(spark, data_dir),
+        partition_ids.collect,
     )
-    return job.replay(data_dir, "topic_records").finish()
+    job.message_format = avro_payloads(lambda _: schemas)
+    job.source_partitions = [partition.partition_id for partition in partitions]
+    return job.drain(stream).finish()
 
 
 def count_json_topic(

@@ -70,9 +70,13 @@ class StreamJob(ABC):
             query.stop()
         return self
 
+    def take_in(self, data_dir: str, topic: str) -> DataFrame:
+        """Sort a stored topic's new files into the checkpoint, and return the stream of all taken in so far."""
+        return replay_topic(self.spark, data_dir, topic, self.replay_folder, self.narrow)
+
     def replay(self, data_dir: str, topic: str) -> Self:
         """Work through a stored topic in arrival order, from where this job last stopped."""
-        return self.drain(replay_topic(self.spark, data_dir, topic, self.replay_folder, self.narrow))
+        return self.drain(self.take_in(data_dir, topic))
 
     def part_name(self, batch: int | str) -> str:
         """What a batch's output is published as. Jobs that share a folder never use the same name."""
