@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import made_up
 from viewtally.operators import frames, joins, ordered_scan
-from viewtally.session import build_session
+from viewtally.session import SHUFFLE_PARTITIONS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +59,15 @@ def small_blocks(monkeypatch) -> None:
     monkeypatch.setattr(ordered_scan, "BLOCKS_PER_TASK", 8)
 
 
+@pytest.fixture
+def wide_shuffles(spark) -> Iterator[str]:
+    """Give the session the shuffle width of a large table."""
+    own = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, "250")
+    yield "250"
+    spark.conf.set(SHUFFLE_PARTITIONS, own)
+
+
 @pytest.fixture
 def awkward_dir(_awkward_files, small_blocks) -> str:
     return _awkward_files

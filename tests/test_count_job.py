@@ -288,3 +288,13 @@ def test_watermarked_counts_are_the_same_for_any_batches(spark, monkeypatch, sam
             closed[window] += 1
     expected = [(*window, closed[window], late[window]) for window in closed + late]
     assert_same_rows(rows_of(watermarked_counts_stream(spark, sample_dir)), expected)
+
+
+def test_a_watermarked_replay_has_one_state_partition_for_each_core(spark, tmp_path, wide_shuffles):
+    views = [View(0, n, (START + at) * SECOND, 1, "QA1", "", START + at) for n, at in enumerate([1, 2, 4_000])]
+    write_rows(tmp_path / "page_views.parquet" / "monday.parquet", "page_views", views)
+    counts = watermarked_counts_stream(spark, str(tmp_path), work_dir=str(tmp_path / "job"))
+    assert rows_of(counts) == [("QA1", START * SECOND, (START + 60) * SECOND, 2, 0)]
+    partitions = storage.list_names(spark, f"{tmp_path}/job/checkpoint/query/state/0")
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == wide_shuffles

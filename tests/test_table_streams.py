@@ -97,6 +97,15 @@ def test_a_run_in_the_same_folder_reads_only_new_files(spark, tmp_path, awkward_
     assert_matches_sql(result, awkward_dir, "sliding_counts_stream")
 
 
+def test_the_state_is_narrower_than_the_shuffles_of_a_large_table(spark, tmp_path, monkeypatch, wide_shuffles):
+    monkeypatch.setattr("viewtally.streaming.job.USUAL_PARTITIONS", 2)
+    monkeypatch.setattr("viewtally.streaming.job.PARTITIONS_PER_CORE", 2)
+    job = SlidingCounts(spark, str(tmp_path / "job")).drain(Inbox(spark, tmp_path).add(views_at(1, 2)))
+    assert rows_of(job.result().select("view_count")) == [(2,)] * 5
+    partitions = list(Path(job.checkpoint).glob("query/state/0/[0-9]*"))
+    assert len(partitions) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_a_late_view_joins_two_sessions(spark, tmp_path):
     early, late, apart, bridge = views_at(0, 3_000, 4_800, 1_500)
     inbox, job = Inbox(spark, tmp_path), UserSessions(spark, str(tmp_path / "job"))

@@ -91,6 +91,22 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def limited_settings(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
+    """Lower, for the length of the block, those of the session's settings that lie above their ``limits``."""
+    own = {key: spark.conf.get(key, None) for key, most in limits.items() if int(spark.conf.get(key)) > most}
+    for key in own:
+        spark.conf.set(key, limits[key])
+    try:
+        yield
+    finally:
+        for key, value in own.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and wait for all of them, even if one fails."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

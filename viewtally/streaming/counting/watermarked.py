@@ -1,5 +1,7 @@
 """Final window counts under Spark's own watermark, for when nobody needs prompt results or revisions."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,11 @@ class WatermarkedCounts(StreamJob):
         }
         publish_each(self.spark, self.folders.counts, batch.write.partitionBy("kind").text, targets.get)
 
+    def replay(self, data_dir: str, topic: str) -> Self:
+        """The batches are many and small and the state holds only open windows, so each core gets one partition."""
+        stream = self.take_in(data_dir, topic)
+        return self.drain(stream, most_partitions=self.spark.sparkContext.defaultParallelism)
+
 
 def watermarked_counts_stream(
     spark: SparkSession, data_dir: str, rules: WindowRules = WindowRules(), work_dir: str | None = None

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import storage
 from viewtally.config import CHECKPOINT_INTERVAL_S
-from viewtally.session import SHUFFLE_PARTITIONS, default_settings, shuffle_width
+from viewtally.session import SHUFFLE_PARTITIONS, default_settings, limited_settings, shuffle_width
 from viewtally.sources.streams import replay_topic
 
 STREAM_SETTINGS = {
@@ -28,6 +28,10 @@ STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 POLL_INTERVAL_S = 0.05
+# Batches are sized to the cores, so the partitions of a stream follow the cores too, and not the whole input.
+PARTITIONS_PER_CORE = 16
+# Spark's default, which is always allowed, as a cluster may not have all its executors yet.
+USUAL_PARTITIONS = 200
 
 
 class StreamJob(ABC):
@@ -35,6 +39,9 @@ class StreamJob(ABC):
 
     After a failure Spark offers the last batch again, with the same id and rows. Jobs name what they
     publish after the batch id, which makes their output exactly-once. The checkpoint is never removed.
+
+    In every batch, each state partition costs a task, however few rows it gets, and that task sends the driver
+    a metric for every partition. So a stream limits the shuffle width that the session has for whole tables.
     """
 
     output_mode = "append"
@@ -61,9 +68,12 @@ class StreamJob(ABC):
         """Run until stopped, with a batch and a checkpoint every ``interval_s`` seconds."""
         return self._start(stream, processingTime=f"{self.interval_s} seconds")
 
-    def drain(self, stream: DataFrame) -> Self:
-        """Work through what the source holds now, checkpointing after each batch, and then stop."""
-        query = self._start(stream, availableNow=True)
+    def drain(self, stream: DataFrame, most_partitions: int | None = None) -> Self:
+        """Work through what the source holds now, checkpointing after each batch, and then stop.
+
+        ``most_partitions`` replaces the usual limit on the partitions of a new checkpoint.
+        """
+        query = self._start(stream, most_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -86,7 +96,7 @@ class StreamJob(ABC):
     def _job_id(self) -> str:
         return storage.remember(self.spark, f"{self.checkpoint}/job_id.json", uuid.uuid4().hex[:12])
 
-    def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    def _start(self, stream: DataFrame, most_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
         writer = (
             self.plan(stream)
             .writeStream.outputMode(self.output_mode)
@@ -96,7 +106,9 @@ class StreamJob(ABC):
         )
         # The number of state partitions is fixed when a checkpoint is first used.
         partitions = {SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}
-        with default_settings(self.spark, STREAM_SETTINGS | partitions):
+        usual_limit = max(USUAL_PARTITIONS, PARTITIONS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        limits = {SHUFFLE_PARTITIONS: most_partitions or usual_limit}
+        with default_settings(self.spark, STREAM_SETTINGS | partitions), limited_settings(self.spark, limits):
             return writer.start()
 
 
