@@ -15,7 +15,7 @@ from tests.stand_ins import StandInTopic, registry_answer
 from viewtally.config import OutputFolders, RollingPolicy, ValidationRules, WindowRules
 from viewtally.operators.avro_decoding import event_layout
 from viewtally.plans.monitoring.metrics import service_level_scorecard
-from viewtally.session import default_settings, shared_folder
+from viewtally.session import default_settings, limited_settings, shared_folder
 from viewtally.sinks.lines import read_lines
 from viewtally.sources import registry
 from viewtally.sources.broker import Topic
@@ -57,6 +57,16 @@ def test_defaults_yield_to_the_sessions_own_settings(spark):
     assert spark.conf.get(unset, None) is None
 
 
+@pytest.mark.parametrize(("own", "limited"), [(None, "2048"), ("1GB", "2048"), ("2049", "2048"), ("1k", "1k")])
+def test_limits_lower_only_larger_settings_and_restore_them(spark, own, limited):
+    key, session = "spark.sql.files.maxPartitionBytes", spark.newSession()
+    if own:
+        session.conf.set(key, own)
+    with limited_settings(session, {key: 2_048}):
+        assert session.conf.get(key) == limited
+    assert session.conf.get(key, None) == own
+
+
 def test_a_missing_login_is_named(monkeypatch, logins):
     monkeypatch.delenv("VIEWTALLY_BROKER_USERNAME")
     with pytest.raises(ValueError, match="variables: VIEWTALLY_BROKER_USERNAME$"):

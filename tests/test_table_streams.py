@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.by_hand import SECOND, View, in_arrival_order
@@ -15,6 +16,7 @@ from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at, write_
 from tests.watch import watching
 from viewtally.catalog import JOBS
 from viewtally.sources.registry import stored_schemas
+from viewtally.sources.streams import stream_table
 from viewtally.streaming.tables.counts import (
     DeduplicatedCounts,
     HourlyUsers,
@@ -117,6 +119,46 @@ def test_a_late_view_joins_two_sessions(spark, tmp_path):
     assert_same_rows(rows_of(job.drain(inbox.add([bridge])).result()), expected)
 
 
+def test_a_larger_batch_gets_more_tasks_and_not_larger_ones(spark, tmp_path):
+    most_rows = []
+
+    class WatchedSessions(UserSessions):
+        def summarise(self, batch):
+            most_rows.append(max(rows for _, rows in batch.groupBy(F.spark_partition_id()).count().collect()))
+            return super().summarise(batch)
+
+    for files in (20, 40):
+        folder = tmp_path / str(files)
+        for view in views_at(*range(files)):
+            write_rows(folder / "page_views.parquet" / f"{view.record_offset}.parquet", "page_views", [view])
+        job = WatchedSessions(spark, str(folder / "job")).drain(stream_table(spark, str(folder), "page_views"))
+        assert rows_of(job.result().select("view_count")) == [(files,)]
+    smaller, larger = most_rows
+    assert larger == smaller
+
+
+def test_only_sessions_near_midnight_are_shuffled_to_be_joined(spark, tmp_path):
+    midnight = (START // 86_400 + 1) * 86_400
+    seconds = {1: (-1_799, 0), 2: (-1_800, 0), 3: (-1, 1_798), 4: (-1, 1_799), 5: range(1_800, 80_000, 2_000)}
+    visits = [(user, midnight + second) for user, own in seconds.items() for second in own]
+    views = [View(0, n, at * SECOND, user, "QA1", None, at) for n, (user, at) in enumerate(visits)]
+    job = UserSessions(spark, str(tmp_path / "job")).drain(Inbox(spark, tmp_path).add(views))
+    with watching(spark) as work:
+        sessions = rows_of(job.result().select("user_id", "view_count"))
+    assert Counter(sessions) == {(1, 2): 1, (2, 1): 2, (3, 2): 1, (4, 1): 2, (5, 1): 40}
+    assert work.shuffled_rows() == 8
+
+
+def test_revised_sessions_reach_midnight_and_are_sorted_only_after_their_shuffle(spark, tmp_path):
+    midnight = (START // 86_400 + 1) * 86_400 - START
+    views = views_at(*(midnight + second for second in (-2_000, 100, -500, -3_000)))
+    job = UserSessions(spark, str(tmp_path / "job")).drain(Inbox(spark, tmp_path).add(views[:2], views[2:3], views[3:]))
+    with watching(spark) as work:
+        sessions = rows_of(job.result().select("session_start", "session_end", "view_count"))
+    assert sessions == [(views[3].event_ts * SECOND, views[1].event_ts * SECOND, 4)]
+    assert "WindowGroupLimit" not in " ".join(work.plans())
+
+
 def test_a_displaced_postcode_leaves_the_leaderboard(spark, tmp_path):
     first = views_at(1, 2, postcode="A1") + views_at(3, postcode="B1")
     stream = Inbox(spark, tmp_path).add(first, views_at(4, 5, postcode="B1"))

@@ -26,6 +26,9 @@ class Work:
     def most_joined_rows(self) -> int:
         return max(rows for _, rows in self._measured("Join", "number of output rows"))
 
+    def shuffled_rows(self) -> int:
+        return sum(rows for _, rows in self._measured("Exchange", "shuffle records written"))
+
     def _measured(self, kind: str, metric_name: str) -> Iterator[tuple[str, int]]:
         counted = set()
         for execution in self.executions:

@@ -1,6 +1,7 @@
 """The Spark session, its shared folder, and running several actions on it at once."""
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -94,7 +95,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def limited_settings(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
     """Lower, for the length of the block, those of the session's settings that lie above their ``limits``."""
-    own = {key: spark.conf.get(key, None) for key, most in limits.items() if int(spark.conf.get(key)) > most}
+    own = {key: spark.conf.get(key, None) for key, most in limits.items() if _amount(spark.conf.get(key)) > most}
     for key in own:
         spark.conf.set(key, limits[key])
     try:
@@ -107,6 +108,12 @@ def limited_settings(spark: SparkSession, limits: Mapping[str, int]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def _amount(setting: str) -> int:
+    """A count, or the bytes of a size such as ``64MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and wait for all of them, even if one fails."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

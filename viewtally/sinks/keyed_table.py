@@ -63,8 +63,9 @@ class KeyedTable:
         revised = {name: parts for name, parts in layout.items() if len(parts) > 1}
         rows = self._scan({name: layout[name] for name in layout.keys() - revised.keys()}, where, matching)
         if revised:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            rows = stack(rows, self._scan(revised, where, matching).withColumn("age", age).where("age = 1"))
+            # For a filter on a row number, Spark would also sort each task's whole input before the shuffle.
+            newer = F.lag("version").over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            rows = stack(rows, self._scan(revised, where, matching).withColumn("newer", newer).where("newer IS NULL"))
         return rows.where(f"{DELETED} IS NOT TRUE").select(*self.columns)
 
     def read_touched(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import storage
-from viewtally.config import CHECKPOINT_INTERVAL_S
+from viewtally.config import CHECKPOINT_INTERVAL_S, MEBIBYTE
 from viewtally.session import SHUFFLE_PARTITIONS, default_settings, limited_settings, shuffle_width
 from viewtally.sources.streams import replay_topic
 
@@ -27,6 +27,12 @@ STREAM_SETTINGS = {
     # Let a small cached aggregate shrink to few partitions, or each batch writes a tiny file for every one.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# Spark would give each core its whole share of a batch at once, and rows that are sorted or aggregated take over
+# ten times their stored size. With these limits a larger batch gets more tasks, not larger ones.
+TASK_LIMITS = {
+    "spark.sql.files.maxPartitionBytes": 16 * MEBIBYTE,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * MEBIBYTE,
+}
 POLL_INTERVAL_S = 0.05
 # Batches are sized to the cores, so the partitions of a stream follow the cores too, and not the whole input.
 PARTITIONS_PER_CORE = 16
@@ -73,11 +79,13 @@ class StreamJob(ABC):
 
         ``most_partitions`` replaces the usual limit on the partitions of a new checkpoint.
         """
-        query = self._start(stream, most_partitions, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        # A file source asks this session, not the query's copy, how to split each batch, so the limits last to the end.
+        with limited_settings(self.spark, TASK_LIMITS):
+            query = self._start(stream, most_partitions, availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return self
 
     def take_in(self, data_dir: str, topic: str) -> DataFrame:

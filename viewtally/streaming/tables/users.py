@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.arrival import VISIT_ORDER
-from viewtally.functions.times import DAY, MICROS, MINUTE, start_of
+from viewtally.functions.times import DAY, MICROS, MINUTE, plus_seconds, start_of
 from viewtally.operators.frames import stack
 from viewtally.operators.spans import with_chain_start
 from viewtally.operators.views import valid_views
@@ -69,9 +69,13 @@ class UserSessions(MergingStream):
         )
 
     def result(self) -> DataFrame:
-        shares = self._chained(self.table.read()).groupBy("user_id", "chain_start")
-        sessions = shares.agg(*_session_of("session_start", "session_end", "view_count", "first_view", "last_view"))
-        return sessions.selectExpr(
+        """A known user's share that keeps a gap from both midnights is a whole session, so only others are sorted."""
+        earliest, latest = plus_seconds("session_start", -self.gap_s), plus_seconds("session_end", self.gap_s)
+        is_whole = F.isnotnull("user_id") & (start_of(earliest, DAY) == start_of(latest, DAY))
+        # A share only grows, so one that is near midnight stays so in all its later versions.
+        chains = self._chained(self.table.read(~is_whole)).groupBy("user_id", "chain_start")
+        joined = chains.agg(*_session_of("session_start", "session_end", "view_count", "first_view", "last_view"))
+        return stack(self.table.read().where(is_whole), joined).selectExpr(
             *self.keys,
             "session_end",
             "view_count",
