@@ -1,9 +1,14 @@
 """The sweep of idle timeouts against a replay record by record."""
 
 import math
+import random
+
+import pytest
 
 from tests.by_hand import SECOND, View, in_arrival_order
 from tests.compare import assert_same_rows, rows_of, stored_rows
+from tests.made_up import START, write_tables
+from tests.watch import watching
 from viewtally.plans.lateness import idleness
 
 
@@ -20,13 +25,54 @@ def replay(views, partitions, timeout_s):
     return sum(view.is_valid for view in views), late, stalled
 
 
-def test_every_timeout_and_scope_across_many_blocks(spark, monkeypatch, data_dir):
-    views = in_arrival_order(map(View._make, stored_rows(data_dir, "page_views")))
-    monkeypatch.setattr(idleness, "BLOCK_RECORDS", len(views) // 50)
-    partitions = {view.partition_id for view in views}
-    expected = [
+def sweep_by_hand(views):
+    views, partitions = in_arrival_order(views), {view.partition_id for view in views}
+    return [
         (scope, timeout_s, *replay(replayed, partitions, timeout_s))
         for scope, replayed in {"all": views, "valid": [view for view in views if view.is_valid]}.items()
         for timeout_s in (10, 30, 120, 600, None)
     ]
-    assert_same_rows(rows_of(idleness.idle_timeout_sweep(spark, data_dir)), expected)
+
+
+def test_every_timeout_and_scope_across_many_blocks(spark, monkeypatch, data_dir):
+    views = list(map(View._make, stored_rows(data_dir, "page_views")))
+    monkeypatch.setattr(idleness, "BLOCK_RECORDS", len(views) // 50)
+    assert_same_rows(rows_of(idleness.idle_timeout_sweep(spark, data_dir)), sweep_by_hand(views))
+
+
+def test_each_record_is_shuffled_once(spark, sample_dir):
+    with watching(spark) as work:
+        idleness.idle_timeout_sweep(spark, sample_dir).collect()
+    assert 1 <= work.shuffled_rows() / len(stored_rows(sample_dir, "page_views")) < 1.1
+
+
+@pytest.mark.parametrize("last_postcode", ["QA1", None])
+def test_silences_ties_and_copies_across_stretches(spark, tmp_path, monkeypatch, small_blocks, last_postcode):
+    # Traffic made up for the test: an invalid start, a crowded instant, and partitions that fall silent or join late.
+    phases = [
+        (60, [0, 1], [0, 1], [None, " "]),
+        (150, [0, 1, 1, 1, 2], [0, 0, 1, 10, 30, 120], ["QA1", "QA1", None]),
+        (150, [1, 1, 1, 2], [0], ["QA1"]),
+        (150, [1, 2], [0, 5, 10, 600], ["QA1", "QA1", ""]),
+        (30, [3], [1, 10], [last_postcode]),
+        (60, [0, 1], [1, 30], ["QA1"]),
+    ]
+    pick, now, views = random.Random(7).choice, START, []
+    for count, partitions, gaps_s, postcodes in phases:
+        for _ in range(count):
+            now += pick(gaps_s)
+            event_ts = now - pick([-40, 0, 0, 35, 95, 130, 700])
+            views.append(View(pick(partitions), len(views), now * SECOND, 1, pick(postcodes), None, event_ts))
+    views += views[::7]
+    monkeypatch.setattr(idleness, "BLOCK_RECORDS", 5)
+    swept = idleness.idle_timeout_sweep(spark, write_tables(tmp_path, page_views=views))
+    assert_same_rows(rows_of(swept), sweep_by_hand(views))
+
+
+def test_records_without_a_partition_count_as_one_partition(spark, tmp_path, small_blocks, any_join):
+    views = [
+        View(0 if n % 20 else None, n, (START + 9 * n) * SECOND, 1, "QA1", None, START + 9 * n - n % 4 * 50)
+        for n in range(100)
+    ]
+    swept = idleness.idle_timeout_sweep(spark, write_tables(tmp_path, page_views=views))
+    assert_same_rows(rows_of(swept), sweep_by_hand(views))

idle_timeout_sweep: shuffle each record once

Symptom: The sweep shuffled about seven times the bytes of its input.
Evidence: Records were doubled for the two clock scopes and then shuffled three times, to rank them, to find each partition's holds and to form blocks: 23.8 M shuffled rows for 4 M views.
Fix: Shuffle once into stretches of arrival order, each opened by a summary of every partition's earlier records, and find scopes, ranks, holds and blocks within the task. Levels are columns, so the table of carried peaks has one row per block and outgrows a broadcast later, despite the added blocks.
Effect: at 1 GB of input CPU 1819 -> 1580 s, shuffle 4.56 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.05 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 336 -> 403 MB; at 6 GB of input CPU 7199 -> 4912 s, shuffle 31.57 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 6.32 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 2006 -> 1378 s, shuffle 4.56 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.05 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -81,6 +81,16 @@ def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _with_earlier_blocks(scanned, cut_keys, keys, folds).select(*rows.columns, *folds)
 
 
+def cut_into_stretches(rows: DataFrame, order: Sequence[str], tasks: int) -> tuple[DataFrame, int]:
+    """Add each row's ``stretch`` of consecutive rows, numbered from 0 in ``order``, and say how many there are.
+
+    They are the blocks of a scan by so many ``tasks``. ``rows`` is counted and sampled, but not shuffled.
+    """
+    placed = rows.withColumn("_place", F.struct(F.lit(0).alias("key_hash"), *order))
+    cuts = [cut.place for cut in _sample_cuts(placed, tasks)]
+    return _with_block(placed, cuts).select(*rows.columns, F.col("_block").alias("stretch")), len(cuts) + 1
+
+
 def _rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

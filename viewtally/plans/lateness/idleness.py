@@ -3,13 +3,16 @@
 Between two of its records a partition holds the clock down to its mark, until it has been silent for the timeout.
 Arrival order is cut into blocks, each of which gets the holds that reach into it and finds the lowest over each of
 its records. The highest level of all earlier blocks is then carried in.
+
+Records are shuffled once, into stretches of arrival order. A stretch opens with one record for each partition that
+sums up its earlier ones, so a task finds the ranks, holds and blocks of its stretches without any other's records.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.config import FRESHNESS_TARGET_S, WindowRules
@@ -18,66 +21,138 @@ from viewtally.functions.times import MICROS, floor_to
 from viewtally.functions.validation import is_valid
 from viewtally.operators.frames import materialize, stack
 from viewtally.operators.joins import look_up
-from viewtally.operators.ordered_scan import largest, smallest, summed, with_earlier
+from viewtally.operators.ordered_scan import cut_into_stretches, largest, smallest, summed, with_earlier
+from viewtally.session import shuffle_width
 from viewtally.sources.tables import RECORD_KEY, read_table
 
 SCOPES = ("all", "valid")
 BLOCK_RECORDS = 100_000
+# A task sorts its records three times, so it gets a quarter of a shuffle partition's usual share.
+TASKS_PER_SHUFFLE_PARTITION = 4
 _NO_CLOCK, _NEVER_US = -(1 << 63), 1 << 62
 _SETTING = ["clock_scope", "setting"]
+_COUNTS = ["valid_views", "late_views", "stalled_views"]
+_BLOCK = ["stretch", "block"]
+_ORDER = ["arrived_us", *RECORD_KEY]
 
 
 def sweep_idle_timeouts(
     events: DataFrame, timeouts_s: Sequence[int | None], rules: WindowRules, stall_s: int
 ) -> DataFrame:
     """For each timeout, where ``None`` is never, and each scope of the clock: the valid, late and stalled views."""
+    names = _level_names(timeouts_s)
     levels = materialize(_levels_within_blocks(_holds(events), timeouts_s))
-    levels = levels.select("*", F.posexplode("levels").alias("setting", "level"))
-    peaks = materialize(levels.groupBy(*_SETTING, "block").agg(F.max("level").alias("peak")))
-    carried = materialize(with_earlier(peaks, _SETTING, ["block"], carried=largest("peak")))
-
-    clock = F.greatest("level", "carried")
-    is_late = clock >= floor_to("event_ts", rules.length_s) + rules.closes_after_s
-    is_stalled = clock <= F.unix_seconds(F.timestamp_micros(F.col("arrived_us") - 1)) - stall_s
-    counts = {"valid_views": F.count("*"), "late_views": F.count_if(is_late), "stalled_views": F.count_if(is_stalled)}
+    peaks = materialize(levels.groupBy("clock_scope", *_BLOCK).agg(*(F.max(name).alias(name) for name in names)))
+    folds = {f"carried_{name}": largest(name) for name in names}
+    carried = materialize(with_earlier(peaks, ["clock_scope"], _BLOCK, **folds).drop(*names))
+
+    def outcome(setting: int, level: str) -> Column:
+        clock = F.greatest(level, f"carried_{level}")
+        is_late = clock >= floor_to("event_ts", rules.length_s) + rules.closes_after_s
+        is_stalled = clock <= F.unix_seconds(F.timestamp_micros(F.col("arrived_us") - 1)) - stall_s
+        counts = zip(_COUNTS, (F.count("*"), F.count_if(is_late), F.count_if(is_stalled)), strict=True)
+        return F.struct(F.lit(setting).alias("setting"), *(count.alias(name) for name, count in counts))
+
     counted = (
-        look_up(levels.where("is_valid"), carried, [*_SETTING, "block"], ["arrived_us"])
-        .groupBy(*_SETTING)
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        look_up(levels.where("is_valid"), carried, ["clock_scope", *_BLOCK], ["arrived_us"])
+        .groupBy("clock_scope")
+        .agg(F.array(*(outcome(setting, name) for setting, name in enumerate(names))).alias("outcomes"))
+        .select("clock_scope", F.inline("outcomes"))
     )
     scopes = events.sparkSession.range(1).select(F.explode(F.lit(list(SCOPES))).alias("clock_scope"))
     timeouts = F.posexplode(F.lit(list(timeouts_s)).cast("array<int>")).alias("setting", "idle_timeout_s")
-    return scopes.select("*", timeouts).join(counted, _SETTING, "left").fillna(0, list(counts)).drop("setting")
+    return scopes.select("*", timeouts).join(counted, _SETTING, "left").fillna(0, _COUNTS).drop("setting")
+
+
+def _level_names(timeouts_s: Sequence[int | None]) -> list[str]:
+    return [f"level_{setting}" for setting in range(len(timeouts_s))]
 
 
 def _holds(events: DataFrame) -> DataFrame:
     """Each replayed record with its ``rank``, and its partition's hold since ``held_from``: ``mark`` and ``seen_us``.
 
-    A closing record for each partition, after all others, stands for the hold that follows its last one.
+    ``first_rank`` is the rank at which its stretch begins. The closing records of ``_stretch_ends`` are included.
     """
     records = events.select(
         *RECORD_KEY, "event_ts", F.unix_micros("arrived_at").alias("arrived_us"), is_valid().alias("is_valid")
     )
-    closing = events.selectExpr("partition_id", "0L AS record_offset", f"{_NEVER_US}L AS arrived_us").distinct()
-    scoped = stack(records, materialize(closing)).withColumn("clock_scope", F.explode(F.lit(list(SCOPES))))
-    replayed = scoped.where("clock_scope = 'all' OR is_valid IS NOT FALSE")
-    folds = {"rank": summed(F.lit(1)), "first_us": smallest("arrived_us")}
-    ranked = materialize(with_earlier(replayed, ["clock_scope"], ["arrived_us", *RECORD_KEY], **folds))
-    folds = {"mark": largest("event_ts"), "held_from": largest(F.col("rank") + 1), "seen_us": largest("arrived_us")}
-    held = with_earlier(ranked.fillna({"rank": 0}), ["clock_scope", "partition_id"], ["rank"], **folds)
-    seen_us = F.coalesce("seen_us", "first_us", "arrived_us")
-    return held.withColumn("seen_us", seen_us).fillna({"mark": _NO_CLOCK, "held_from": 0}).drop(*RECORD_KEY, "first_us")
+    tasks = TASKS_PER_SHUFFLE_PARTITION * shuffle_width(events.sparkSession)
+    placed, stretches = cut_into_stretches(records, _ORDER, tasks)
+    dealt = stack(placed, _stretch_ends(placed, stretches)).repartitionById(min(tasks, stretches), "stretch")
+    replayed = _in_scopes(dealt).where("opens_scope IS NULL OR opens_scope = clock_scope")
+
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_stretch = earlier.partitionBy("stretch", "clock_scope").orderBy(*_ORDER)
+    weight = F.coalesce("stands_for", F.lit(1))
+    ranks = {
+        "rank": F.sum(weight).over(in_stretch),
+        "first_rank": F.sum("stands_for").over(in_stretch),
+        "first_us": F.min(F.coalesce("first_us", "arrived_us")).over(in_stretch),
+    }
+    ranked = replayed.withColumns(ranks).fillna({"rank": 0, "first_rank": 0})
+
+    in_partition = earlier.partitionBy("partition_id", "stretch", "clock_scope").orderBy("rank")
+    holds = {
+        "mark": F.max("event_ts").over(in_partition),
+        "held_from": F.max(F.col("rank") + weight).over(in_partition),
+        "seen_us": F.coalesce(F.max("arrived_us").over(in_partition), "first_us", "arrived_us"),
+    }
+    held = ranked.withColumns(holds).fillna({"mark": _NO_CLOCK, "held_from": 0})
+    return held.where("stands_for IS NULL").drop(*RECORD_KEY, "first_us", "opens_scope", "stands_for")
+
+
+def _in_scopes(records: DataFrame) -> DataFrame:
+    """Each record once for every ``clock_scope`` that replays it."""
+    scoped = records.withColumn("clock_scope", F.explode(F.lit(list(SCOPES))))
+    return scoped.where("clock_scope = 'all' OR is_valid IS NOT FALSE")
+
+
+def _stretch_ends(records: DataFrame, stretches: int) -> DataFrame:
+    """The records that open and close each stretch, for each partition.
+
+    An opening record ``stands_for`` all that its partition had in earlier stretches, in the scope that it opens. It
+    has their largest event time and last arrival, so it sorts before the stretch's own records. A closing record,
+    after all others, stands for the hold that follows its partition's last one.
+    """
+    summaries = materialize(
+        _in_scopes(records)
+        .groupBy("clock_scope", "partition_id", "stretch")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("arrived_us").alias("earliest_us"),
+            F.max("arrived_us").alias("latest_us"),
+            F.max("event_ts").alias("latest_ts"),
+        )
+    )
+    partitions = summaries.select("partition_id").distinct()
+    ends = partitions.withColumn("stretch", F.explode(F.sequence(F.lit(0), F.lit(stretches - 1))))
+    starts = ends.withColumns({"clock_scope": F.explode(F.lit(list(SCOPES))), "records": F.lit(0)})
+    opening = with_earlier(
+        materialize(stack(starts, summaries)),
+        ["clock_scope", "partition_id"],
+        ["stretch", "records"],
+        stands_for=summed("records"),
+        first_us=smallest("earliest_us"),
+        arrived_us=largest("latest_us"),
+        event_ts=largest("latest_ts"),
+    ).where("records = 0 AND stands_for > 0")
+    opens_scope = F.col("clock_scope").alias("opens_scope")
+    return stack(
+        opening.select(*ends.columns, "arrived_us", "event_ts", "first_us", "stands_for", opens_scope),
+        ends.withColumn("arrived_us", F.lit(_NEVER_US)),
+    )
 
 
 def _levels_within_blocks(holds: DataFrame, timeouts_s: Sequence[int | None]) -> DataFrame:
-    """Each record's ``levels``: for each timeout, the highest that the lowest hold has been within its block."""
-    block_records, carried = BLOCK_RECORDS, ["clock_scope", "block", "arrived_us", "event_ts", "is_valid"]
+    """Each record's level for each timeout: the highest that the lowest hold has been within its block."""
+    names = _level_names(timeouts_s)
+    block_records, carried = BLOCK_RECORDS, ["clock_scope", *_BLOCK, "arrived_us", "event_ts", "is_valid"]
 
     def sweep(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
-        first = block["block"][0].as_py() * block_records
+        first = block["rank"][0].as_py()
         starts, ends = block["held_from"].to_numpy() - first, block["rank"].to_numpy() + 1 - first
-        own = block.slice(0, np.count_nonzero(ends <= block_records))
+        own = block.slice(0, np.count_nonzero(ends <= block_records - first % block_records))
         levels = []
         for timeout_s in timeouts_s:
             idle_from = len(own)
@@ -87,12 +162,15 @@ def _levels_within_blocks(holds: DataFrame, timeouts_s: Sequence[int | None]) ->
             held_until = np.minimum(ends, np.maximum(idle_from, starts + 1))
             lowest = range_minima(len(own), np.maximum(starts, 0), held_until, block["mark"].to_numpy())
             levels.append(np.maximum.accumulate(lowest))
-        lists = pa.FixedSizeListArray.from_arrays(np.column_stack(levels).ravel(), len(levels))
-        return own.select(carried).append_column("levels", lists.cast(pa.list_(pa.int64())))
-
-    blocks = F.expr(f"explode(sequence(held_from div {block_records}, rank div {block_records}))")
-    schema = "clock_scope string, block long, arrived_us long, event_ts long, is_valid boolean, levels array<long>"
-    return holds.withColumn("block", blocks).groupBy("clock_scope", "block").applyInArrow(sweep, schema)
+        return pa.table([*own.select(carried).columns, *levels], names=[*carried, *names])
+
+    first_block = f"greatest(held_from, first_rank) div {block_records}"
+    blocks = F.expr(f"explode(sequence({first_block}, rank div {block_records}))")
+    schema = "clock_scope string, stretch int, block long, arrived_us long, event_ts long, is_valid boolean"
+    schema += "".join(f", {name} long" for name in names)
+    swept = holds.withColumn("block", blocks).groupBy(*_BLOCK, "clock_scope").applyInArrow(sweep, schema)
+    # At a closing record the partitions look idle, which must not move the clock of later stretches.
+    return swept.where(F.col("arrived_us") < _NEVER_US)
 
 
 def idle_timeout_sweep(
