@@ -14,6 +14,7 @@ from tests.by_hand import SECOND, View, in_arrival_order
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.failures import crash_after_output, losing_first_attempts
 from tests.made_up import START, WRITER_SCHEMAS, Inbox, thirds, views_at, write_rows, write_tables
+from tests.watch import watching
 from viewtally import storage
 from viewtally.catalog import JOBS
 from viewtally.config import CountSettings, OutputFolders, RollingPolicy, ValidationRules, WindowRules
@@ -109,6 +110,32 @@ def test_crashes_lose_and_repeat_nothing(new_job, inbox, awkward_tables, monkeyp
     assert_outputs(job, views, by_hand.count_stream(views))
 
 
+def test_tallied_windows_are_read_only_for_the_state_and_the_results(spark, new_job, inbox):
+    views = views_at(10, 64, 65, 20, 94, 30, 95, 31, 200)
+    with watching(spark) as work:
+        job = new_job().drain(inbox.add(views))
+    assert work.passes_over_cache("settled") == 2
+    assert_outputs(job.finish(), views, by_hand.count_stream(views))
+
+
+@pytest.mark.parametrize("failing", ["windows", "dead_letters"])
+def test_a_repeated_batch_of_odd_rows_is_measured_as_before(new_job, inbox, monkeypatch, failing):
+    views = views_at(10, 65, 20, 95, 31) + views_at(5, postcode=None) + views_at(6, postcode="")
+    views = [view._replace(record_offset=n, webpage=None) for n, view in enumerate(views)]
+    views += [views[2], views[4], views[5]]
+    move = storage.move
+
+    def fail_to_publish(spark, source, target):
+        if f"/{failing}/" in target:
+            raise OSError("outage made up for the test")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="outage"):
+        patched.setattr(storage, "move", fail_to_publish)
+        new_job().drain(inbox.add(views))
+    assert_outputs(new_job().drain(inbox.add([])).finish(), views, by_hand.count_stream(views))
+
+
 @pytest.mark.parametrize("rules", [WindowRules(), WindowRules(minutes=7, bound_s=0, grace_s=500)])
 def test_binary_topic_under_the_slowest_partitions_clock(spark, tmp_path, new_job, awkward_tables, rules):
     records = in_arrival_order(awkward_tables["topic_records"])

@@ -23,6 +23,10 @@ class Work:
         """The descriptions of the scans of a stored table that gave rows."""
         return [text for text, rows in self._measured("Scan", "number of output rows") if rows and table in text]
 
+    def passes_over_cache(self, column: str) -> int:
+        """How many executions read ``column`` from a cache."""
+        return sum(bool(re.search(rf"InMemoryTableScan.*\nOutput .*\b{column}#", plan)) for plan in self.plans())
+
     def most_joined_rows(self) -> int:
         return max(rows for _, rows in self._measured("Join", "number of output rows"))
 

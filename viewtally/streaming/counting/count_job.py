@@ -4,9 +4,9 @@ import logging
 from collections.abc import Collection
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally import storage
@@ -41,6 +41,14 @@ class _Step:
     outputs: BatchOutputs
 
 
+class _Outcome(NamedTuple):
+    """The progress after a batch, its late letters, and each kind of result that is due in it."""
+
+    progress: Progress
+    too_late: Volume
+    due: dict[str, Volume]
+
+
 class CountJob(StreamJob):
     """Counts views per postcode and window, with revisions during a grace period and late events set aside.
 
@@ -109,7 +117,7 @@ class CountJob(StreamJob):
             records = caches.enter_context(cached(self._decode_and_validate(batch)))
             summary = BatchSummary.of(records)
             if not summary.groups:
-                self.state.save(batch_id, self.state.rows(batch_id - 1), self.state.facts(batch_id - 1))
+                self.state.save(batch_id, self.state.rows(batch_id - 1), lambda: self.state.facts(batch_id - 1))
                 return
             step = self._step(batch_id, summary)
             late, _ = run_together(
@@ -184,27 +192,39 @@ class CountJob(StreamJob):
         windows = caches.enter_context(cached(tally(earlier, tallied, late_bytes=late_bytes)))
 
         clock = self._clock_step(step.before.clock, step.after.clock)
-        too_late, pending, due = self._volumes(windows, clock)
+        progress, too_late, due = self._save_state(windows, clock, step)
         letters = step.summary.rejected_volumes | ({LATE: too_late} if too_late.lines else {})
-        progress = step.after.with_outcome(too_late.lines, sum(volume.lines for volume in due.values()), pending)
         run_together(
             records.sparkSession,
             lambda: step.outputs.publish_counts(clock.results(windows, due.get(GRACE, Volume()).lines), due),
             lambda: step.outputs.publish_dead_letters(records, late, letters),
-            lambda: self.state.save(step.batch_id, clock.still_open(windows), asdict(progress)),
         )
         log.info("batch %d: clock %d, counters %s", step.batch_id, progress.clock, progress.counters)
         return late
 
-    def _volumes(self, windows: DataFrame, clock: ClockStep) -> tuple[Volume, Volume, dict[str, Volume]]:
-        """In one pass: the late letters, the first results that remain to come, and each kind of result now due."""
+    def _save_state(self, windows: DataFrame, clock: ClockStep, step: _Step) -> _Outcome:
+        """Save the windows that stay open, and take the batch's outcome from the same pass over all its windows."""
+        measured = Observation()
+        still_open = clock.still_open(windows.observe(measured, *self._volumes(clock)))
+
+        def outcome() -> _Outcome:
+            volumes = {name: Volume(*totals) for name, totals in measured.get.items()}
+            too_late, pending = volumes.pop(LATE), volumes.pop("pending")
+            due = {kind: volume for kind, volume in volumes.items() if volume.lines}
+            results = sum(volume.lines for volume in due.values())
+            return _Outcome(step.after.with_outcome(too_late.lines, results, pending), too_late, due)
+
+        if not self.state.save(step.batch_id, still_open, lambda: asdict(outcome().progress)):
+            # An earlier attempt saved the state. Its outputs may be missing, so the windows are still measured.
+            still_open.write.format("noop").mode("append").save()
+        return outcome()
+
+    def _volumes(self, clock: ClockStep) -> list[Column]:
+        """Totals over windows: the late letters, the first results still to come, and each kind of result now due."""
         line_bytes = count_line_bytes(F.expr("settled + revisions"))
-
-        def volume(lines: Column) -> Column:
-            return F.array(total(lines), total(lines * line_bytes))
-
-        due = clock.result_counts()
         to_come = self._clock_step(clock.after, END_OF_TIME).result_counts()[clock.first_emission]
-        totals = windows.agg(F.array(total("late_views"), total("late_bytes")), *map(volume, [to_come, *due.values()]))
-        too_late, pending, *volumes = map(Volume._make, totals.collect()[0])
-        return too_late, pending, {kind: own for kind, own in zip(due, volumes, strict=True) if own.lines}
+        results = {"pending": to_come} | clock.result_counts()
+        return [
+            F.array(total("late_views"), total("late_bytes")).alias(LATE),
+            *(F.array(total(lines), total(lines * line_bytes)).alias(name) for name, lines in results.items()),
+        ]

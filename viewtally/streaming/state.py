@@ -1,5 +1,7 @@
 """State that a job carries from one micro-batch to the next as a table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally import storage
@@ -33,17 +35,22 @@ class SavedState:
     def facts(self, batch_id: int) -> dict:
         return read_report(self.spark, self.folder, _part(batch_id)) if batch_id >= 0 else {}
 
-    def save(self, batch_id: int, rows: DataFrame, facts: dict) -> None:
-        """Save the state after a batch, and drop states of this run that no restart can need any more."""
+    def save(self, batch_id: int, rows: DataFrame, facts: Callable[[], dict]) -> bool:
+        """Save the state after a batch, and drop states of this run that no restart can need any more.
+
+        ``facts`` is called once the rows are written. Returns false for a repeated batch whose state was there already.
+        """
 
         def write(path: str) -> dict:
             rows.write.parquet(path)
-            return facts
+            return facts()
 
-        if publish(self.spark, self.folder, _part(batch_id), write):
+        is_new = publish(self.spark, self.folder, _part(batch_id), write)
+        if is_new:
             self._saved_here.append(batch_id)
         while self._saved_here and self._saved_here[0] < batch_id - 1:
             storage.remove_own(self.spark, f"{self.folder}/{_part(self._saved_here.pop(0))}")
+        return is_new
 
 
 def _part(batch_id: int) -> str:
