@@ -38,6 +38,11 @@ def new_job(spark, tmp_path, folders):
     return partial(CountJob, spark, folders, str(tmp_path / "checkpoint"))
 
 
+@pytest.fixture
+def new_letter_job(spark, tmp_path, folders):
+    return partial(CountJob, spark, OutputFolders(dead_letters=folders.dead_letters), str(tmp_path / "checkpoint"))
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
@@ -136,6 +141,32 @@ def test_a_repeated_batch_of_odd_rows_is_measured_as_before(new_job, inbox, monk
     assert_outputs(new_job().drain(inbox.add([])).finish(), views, by_hand.count_stream(views))
 
 
+def test_a_job_without_counts_judges_each_batch_once(spark, new_letter_job, inbox):
+    views = views_at(10, 95, 31) + views_at(200, postcode=" ")
+    with watching(spark) as work:
+        job = new_letter_job().drain(inbox.add(views))
+    assert work.joins_run() == 1
+    assert not any("hashpartitioning(postcode" in plan for plan in work.plans())
+    assert lines_in(spark, job.folders.dead_letters) == [f"[LATE] {views[2].line}", views[3].line]
+
+
+def test_a_job_without_counts_routes_odd_rows_once_across_a_crash(spark, new_letter_job, inbox, any_join):
+    # Faults made up for the test: null texts, times at both 64-bit limits, and records that come twice.
+    views = [view._replace(webpage=None) for view in views_at(10, 95, 31, 32, 33, 34, 35, 96)]
+    views[3] = views[3]._replace(postcode=None)
+    views[4], views[5] = views[4]._replace(event_ts=-(2**63)), views[5]._replace(event_ts=2**63 - 1)
+    batches = [views[:2], views[2:4] * 2, views[4:6], [], views[6:]]
+    new_letter_job().drain(inbox.add(batches[0]))
+    crash_after_output(new_letter_job(), inbox.add(batches[1]))
+    job = new_letter_job().drain(inbox.add(*batches[2:])).finish()
+
+    letters = [views[n].line for n in (3, 3, 4, 5)] + [f"[LATE] {views[n].line}" for n in (2, 2, 6)]
+    assert lines_in(spark, job.folders.dead_letters) == sorted(letters)
+    counters = job.counters()
+    assert (counters["dlq_routed_count"], counters["late_routed_count"], counters["records_out"]) == (4, 3, 0)
+    assert rows_of(job.open_windows()) == []
+
+
 @pytest.mark.parametrize("rules", [WindowRules(), WindowRules(minutes=7, bound_s=0, grace_s=500)])
 def test_binary_topic_under_the_slowest_partitions_clock(spark, tmp_path, new_job, awkward_tables, rules):
     records = in_arrival_order(awkward_tables["topic_records"])

@@ -27,6 +27,10 @@ class Work:
         """How many executions read ``column`` from a cache."""
         return sum(bool(re.search(rf"InMemoryTableScan.*\nOutput .*\b{column}#", plan)) for plan in self.plans())
 
+    def joins_run(self) -> int:
+        """How many joins gave rows. One that fills a cache counts once, however often the cache is read."""
+        return sum(rows > 0 for _, rows in self._measured("Join", "number of output rows"))
+
     def most_joined_rows(self) -> int:
         return max(rows for _, rows in self._measured("Join", "number of output rows"))
 

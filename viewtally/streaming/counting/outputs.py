dead_letter_stream: pick out a batch's dead letters in one pass

Symptom: Each cached batch was scanned five times and judged for lateness twice.
Evidence: Three scans served the letters: one grouped late views by window only to total their size, and the write read the batch once for rejected and once for late records.
Fix: One filter finds rejected and late records together. A job without a counts folder keeps those letters for the length of the batch and sizes and writes them from there, with no grouping by window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1170 -> 936 s, shuffle 1.65 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 24.52 -> 16.08 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4189 -> 3694 s, shuffle 9.94 -> 9.91 GB, spill 0.00 -> 0.00 GB, read 146.90 -> 96.29 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 962 -> 1070 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 24.45 -> 16.01 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -3,14 +3,13 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.config import CountSettings, OutputFolders
-from viewtally.functions.lines import count_line, late_line
+from viewtally.functions.lines import count_line
 from viewtally.functions.times import hour_label
 from viewtally.functions.validation import VALID
-from viewtally.operators.frames import stack
 from viewtally.operators.window_schedule import LATE
 from viewtally.sinks.parts import PartWriter, publish, publish_in_subfolders
 from viewtally.sinks.sized_files import Volume, sized_line_writer
@@ -19,6 +18,14 @@ from viewtally.sources.tables import RECORD_KEY
 Volumes = Mapping[int | str, Volume]
 
 
+def dead_letters(timed: DataFrame, late_text: Column) -> DataFrame:
+    """Each rejected record with its own line and each late one with ``late_text``, beside their ``reason``."""
+    is_rejected = (F.col("verdict") != VALID) & ~F.col("is_dropped")
+    reason = F.when(is_rejected, F.col("verdict")).otherwise(LATE).alias("reason")
+    line = F.when(is_rejected, F.col("line_text")).otherwise(late_text).alias("line_text")
+    return timed.where(is_rejected | (F.col("timing") == LATE)).select(*RECORD_KEY, reason, line)
+
+
 @dataclass(frozen=True)
 class BatchOutputs:
     """Publishes the lines of one batch as ``part``. An output without a folder, or without lines, is skipped.
@@ -38,15 +45,11 @@ class BatchOutputs:
             write = self._writer(records.where("NOT is_dropped"), "hour", volumes, RECORD_KEY, hour_label)
             publish_in_subfolders(records.sparkSession, self.folders.raw, self.part, write)
 
-    def publish_dead_letters(self, records: DataFrame, late: DataFrame, volumes: Volumes) -> None:
+    def publish_dead_letters(self, letters: DataFrame, volumes: Volumes) -> None:
         """Rejected records and late events, in a sub-folder for each reason."""
         if self.folders.dead_letters and volumes:
-            rejected = records.where((F.col("verdict") != VALID) & ~F.col("is_dropped"))
-            lines = rejected.select(*RECORD_KEY, F.col("verdict").alias("reason"), "line_text")
-            if LATE in volumes:
-                lines = stack(lines, late.select(*RECORD_KEY, F.lit(LATE), late_line()).toDF(*lines.columns))
-            write = self._writer(lines, "reason", volumes, RECORD_KEY)
-            publish(records.sparkSession, self.folders.dead_letters, f"hour={self.hour}/{self.part}", write)
+            write = self._writer(letters, "reason", volumes, RECORD_KEY)
+            publish(letters.sparkSession, self.folders.dead_letters, f"hour={self.hour}/{self.part}", write)
 
     def publish_counts(self, results: DataFrame, volumes: Volumes) -> None:
         """Window results, in a sub-folder for each kind of emission."""
